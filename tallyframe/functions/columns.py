@@ -25,9 +25,18 @@ def double(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
+def _number_sql(name: str) -> str:
+    return f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)"
+
+
 def number(name: str) -> Column:
     """Read a numeric column as a double, with NaN counting as missing."""
-    return F.expr(f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)")
+    return F.expr(_number_sql(name))
+
+
+def numbers(names: Sequence[str]) -> Column:
+    """Read numeric columns as one array of doubles, with NaN counting as missing."""
+    return F.expr(f"array({', '.join(map(_number_sql, names))})")
 
 
 def finite(value: Column) -> Column:
@@ -75,6 +84,11 @@ def look_up(key: Column, mapping: Mapping[Any, Any]) -> Column:
     return F.try_element_at(F.create_map(*entries), key)
 
 
+def computed_once(value: Column) -> Column:
+    """Keep the optimizer from copying a costly expression into every filter that uses it, by exploding it."""
+    return F.explode(F.array(value))
+
+
 def utc_day(moment: Column) -> Column:
     """Return the UTC date of a timestamp, whatever the session's time zone is."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))

@@ -1,14 +1,14 @@
 """Turn answers into model inputs. Whatever is learned here is learned from the training rows alone."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions import aggregates
-from tallyframe.functions.columns import clip, column, finite, look_up, number, quoted
+from tallyframe.functions.columns import column, finite, look_up, numbers, quoted
 from tallyframe.operators.frequencies import rate_by_level
 from tallyframe.operators.summary import per_measure
 
@@ -19,22 +19,30 @@ _LEVEL_BUCKETS = 4096
 _PRIOR_ROWS = 20
 
 
-def standardised(train: DataFrame, measures: Sequence[str]) -> dict[str, Column]:
-    """Return each measure in sample deviations from its mean in ``train``: null if missing, 0 if it never varies."""
+def numeric_inputs(train: DataFrame, measures: Sequence[str], limit: float = INPUT_LIMIT) -> Column:
+    """Return an array of the measures, in sample deviations from their means in ``train``, held within ``limit``.
+
+    A missing value stands at the mean, as does every value of a measure that does not vary in ``train``.
+    """
     value = finite(F.col("value"))
-    scales = per_measure(train, measures, [aggregates.mean(value), aggregates.deviation(value)]).collect()
-    scale_of = {name: (mean, 1 / deviation) if deviation else (0.0, 0.0) for name, mean, deviation in scales}
-    return {name: (finite(number(name)) - scale_of[name][0]) * scale_of[name][1] for name in measures}
+    found = per_measure(train, measures, [aggregates.mean(value), aggregates.deviation(value)]).collect()
+    scales = {name: (mean, deviation) if deviation else (math.nan, math.nan) for name, mean, deviation in found}
+    means, deviations = (F.lit([scales[name][part] for name in measures]) for part in (0, 1))
+
+    def standardise(answer: Column, place: Column) -> Column:
+        z = F.nanvl(F.coalesce((answer - means[place]) / deviations[place], F.lit(0.0)), F.lit(0.0))
+        return F.least(F.greatest(z, F.lit(-limit)), F.lit(limit))
+
+    return F.transform(numbers(measures), standardise)
 
 
-def numeric_inputs(train: DataFrame, measures: Sequence[str]) -> dict[str, Column]:
-    """Return each measure standardised and bounded, with a missing value standing at the training mean."""
-    lowest, highest = F.lit(-INPUT_LIMIT), F.lit(INPUT_LIMIT)
-    return {name: F.coalesce(clip(z, lowest, highest), F.lit(0.0)) for name, z in standardised(train, measures).items()}
+def gap_inputs(measures: Sequence[str]) -> Column:
+    """Return an array with 1 for each missing measure and 0 for each present one."""
+    return F.transform(numbers(measures), lambda answer: answer.isNull().cast("double"))
 
 
-def category_inputs(train: DataFrame, categories: Sequence[str], flag: str) -> dict[str, Column]:
-    """Return for each category how far its level shifts the log-odds of ``flag`` (its weight of evidence).
+def category_inputs(train: DataFrame, categories: Sequence[str], flag: str) -> Column:
+    """Return an array of how far each category's level shifts the log-odds of ``flag`` (its weight of evidence).
 
     Rare levels are pulled towards no shift, unseen ones get none, and a missing answer is a level of its own. Levels
     are hashed into a fixed number of buckets, which bounds the model however many there are.
@@ -47,13 +55,13 @@ def category_inputs(train: DataFrame, categories: Sequence[str], flag: str) -> d
     for row in counts:
         rate = (row.high_count + _PRIOR_ROWS * base_rate) / (row.row_count + _PRIOR_ROWS)
         shifts[row.column_name][int(row.level)] = _log_odds(rate) - _log_odds(base_rate)
-    return {name: F.coalesce(look_up(buckets[name], shifts[name] or {0: 0.0}), F.lit(0.0)) for name in categories}
+    return F.array(*(F.coalesce(look_up(buckets[name], shifts[name] or {0: 0.0}), F.lit(0.0)) for name in categories))
 
 
 def _log_odds(rate: float) -> float:
     return math.log(rate / (1 - rate))
 
 
-def as_vector(inputs: Iterable[Column]) -> Column:
-    """Pack double columns without nulls into the vector that MLlib takes."""
-    return array_to_vector(F.array(*inputs))
+def as_vector(*inputs: Column) -> Column:
+    """Pack arrays of inputs into the vector that MLlib takes."""
+    return array_to_vector(F.concat(*inputs))

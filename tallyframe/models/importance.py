@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import column, log_loss, look_up, quoted
+from tallyframe.functions.columns import column, log_loss, look_up
 from tallyframe.models.features import as_vector, category_inputs, numeric_inputs
 from tallyframe.models.prediction import logistic_regression
 from tallyframe.operators.ordering import position_in_short_list
-from tallyframe.operators.reshape import melt_measures, with_placeholders
+from tallyframe.operators.reshape import with_placeholders
 from tallyframe.runtime import run_together
 
 
@@ -26,23 +26,21 @@ def rank_inputs(
     encoded, scaled = run_together(
         df.sparkSession, lambda: category_inputs(train, categories, flag), lambda: numeric_inputs(train, measures)
     )
-    inputs = encoded | scaled
-    intercept, weights = _fit(train, list(inputs.values()), flag)
+    names = [*categories, *measures]
+    intercept, weights = _fit(train, as_vector(encoded, scaled), len(names), flag)
 
     # Signed so that a positive contribution favours the outcome that the row really has.
     sign = F.when(column(flag), 1.0).otherwise(-1.0)
-    contributions = df.where(~is_train).select(
-        (sign * intercept).alias("_intercept"),
-        *((sign * weight * value).alias(name) for weight, (name, value) in zip(weights, inputs.items())),
-    )
-    margins = contributions.withColumn("_margin", F.expr(" + ".join(map(quoted, contributions.columns))))
-    losses = margins.withColumn("_loss", log_loss(F.col("_margin")))
-    extra_loss = log_loss(F.col("_margin") - F.col("value")) - F.col("_loss")
-    by_input = with_placeholders(melt_measures(losses, list(inputs), ["_margin", "_loss"]), "measure", list(inputs))
-    scores = by_input.groupBy(F.col("measure").alias("column_name")).agg(
-        F.avg(extra_loss).alias("importance"),
-        F.try_divide(F.stddev_samp(extra_loss), F.sqrt(F.count(extra_loss))).alias("std_error"),
-        F.count(extra_loss).alias("held_out_rows"),
+    parts = F.zip_with(F.concat(encoded, scaled), F.lit(weights), lambda value, weight: sign * value * weight)
+    margin = F.aggregate("_parts", sign * intercept, lambda total, part: total + part)
+    held_out = df.where(~is_train).withColumn("_parts", parts).withColumn("_margin", margin)
+    contributions = held_out.select("_margin", F.posexplode("_parts").alias("place", "part"))
+    extra_loss = log_loss(F.col("_margin") - F.col("part")) - log_loss(F.col("_margin"))
+    losses = contributions.select(F.get(F.lit(names), "place").alias("column_name"), extra_loss.alias("extra_loss"))
+    scores = with_placeholders(losses, "column_name", names).groupBy("column_name").agg(
+        F.avg("extra_loss").alias("importance"),
+        F.try_divide(F.stddev_samp("extra_loss"), F.sqrt(F.count("extra_loss"))).alias("std_error"),
+        F.count("extra_loss").alias("held_out_rows"),
     )
     kind = look_up(F.col("column_name"), dict.fromkeys(categories, "category") | dict.fromkeys(measures, "numeric"))
     position = position_in_short_list(F.desc_nulls_last("importance"), "column_name")
@@ -51,9 +49,9 @@ def rank_inputs(
     )
 
 
-def _fit(train: DataFrame, inputs: Sequence[Column], flag: str) -> tuple[float, list[float]]:
-    if train.isEmpty():
-        return 0.0, [0.0] * len(inputs)
-    examples = train.select(as_vector(inputs).alias("_inputs"), column(flag).cast("double").alias("_label"))
+def _fit(train: DataFrame, inputs: Column, width: int, flag: str) -> tuple[float, list[float]]:
+    if train.select(column(flag)).distinct().count() < 2:
+        return 0.0, [0.0] * width
+    examples = train.select(inputs.alias("_inputs"), column(flag).cast("double").alias("_label"))
     model = logistic_regression(family="binomial").fit(examples)
     return model.intercept, model.coefficients.toArray().tolist()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import clip, column, finite, look_up, number
-from tallyframe.models.features import as_vector, numeric_inputs
+from tallyframe.models.features import as_vector, gap_inputs, numeric_inputs
 
 # A slight ridge penalty keeps the fit finite and unique when inputs are collinear or classes are separable.
 RIDGE = 1e-4
@@ -27,8 +27,7 @@ def logistic_regression(**settings) -> LogisticRegression:
 def _with_inputs(df: DataFrame, measures: Sequence[str], label: Column, is_train: Column) -> tuple[DataFrame, DataFrame]:
     """Return all rows with ``_inputs``, and the labelled training rows with ``_inputs`` and ``_label``."""
     usable = is_train & label.isNotNull()
-    gaps = [finite(number(name)).isNull().cast("double") for name in measures]
-    rows = df.withColumn("_inputs", as_vector([*numeric_inputs(df.where(usable), measures).values(), *gaps]))
+    rows = df.withColumn("_inputs", as_vector(numeric_inputs(df.where(usable), measures), gap_inputs(measures)))
     return rows, rows.where(usable).select("_inputs", label.cast("double").alias("_label"))
 
 

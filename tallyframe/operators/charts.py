@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import look_up, number, quoted
 from tallyframe.functions.hashing import uniform
-from tallyframe.operators.outliers import Fences, fences_by_measure
+from tallyframe.operators.outliers import Fences, fence_crossings, fences_by_measure, find_fences
 from tallyframe.operators.quantiles import QUARTILES, column_quantiles
 from tallyframe.operators.reshape import melt_measures, stacked
 from tallyframe.operators.summary import per_measure, quartiles_by_measure
@@ -72,6 +72,12 @@ def box_plots(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     return per_measure(df, measures, figures)
 
 
+def box_fliers(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Return (measure, value, side, row_count) for the points that box plots draw beyond their whiskers."""
+    crossings = fence_crossings(df, find_fences(df, measures), keep=[])
+    return crossings.groupBy("measure", "value", "side").agg(F.count("*").alias("row_count"))
+
+
 def jitter(value: Column, key: Sequence[str], reach: float, seed: int) -> Column:
     """Add repeatable noise, uniform within ``reach`` either way, so that equal points do not hide one another."""
     return value + (2 * uniform(key, seed) - 1) * reach

@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import quoted
-from tallyframe.functions.hashing import fingerprint
+from tallyframe.functions.hashing import fingerprint, row_hash
+from tallyframe.operators.joins import join_lookup
+from tallyframe.operators.reshape import with_placeholders
+from tallyframe.runtime import materialize
 
 
 def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
@@ -20,8 +23,9 @@ def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame
     """
     if keep is None:
         return df.distinct()
-    others = fingerprint([name for name in df.columns if name not in keep])
-    return df.select(*map(quoted, keep), others.alias("_others")).distinct().drop("_others")
+    # The kept columns are hashed too. Spark then generates the hash as a method of its own; inlined into the scan
+    # loop, it takes the JIT compiler many times longer.
+    return df.select(*map(quoted, keep), fingerprint(df.columns).alias("_row")).distinct().drop("_row")
 
 
 def count_duplicates(df: DataFrame) -> DataFrame:
@@ -39,3 +43,18 @@ def key_versions(df: DataFrame, key: str) -> DataFrame:
         F.count("*").alias("versions"),
         (F.sum("_copies") - F.count("*")).alias("exact_repeats"),
     )
+
+
+def conflicting_columns(df: DataFrame, key: str) -> DataFrame:
+    """Return (column_name, conflicting_keys): for each other column, how many keys have rows that disagree in it.
+
+    Keys with several versions are found first, so that only their rows are taken apart into cells.
+    """
+    others = [name for name in df.columns if name != key]
+    contested = materialize(key_versions(df, key).where(F.col("versions") > 1).select(quoted(key)))
+    hashes = F.posexplode(F.array(*(row_hash([name], seed=0) for name in others))).alias("_place", "_cell")
+    cells = join_lookup(df, contested, [key], "semi").select(quoted(key), hashes)
+    by_key = cells.groupBy(quoted(key), "_place").agg((F.min("_cell") != F.max("_cell")).alias("disagree"))
+    named = by_key.select(F.get(F.lit(others), "_place").alias("column_name"), "disagree")
+    by_column = with_placeholders(named, "column_name", others).groupBy("column_name")
+    return by_column.agg(F.count_if("disagree").alias("conflicting_keys"))

@@ -1,37 +1,53 @@
 """One-pass estimates from mergeable sketches, for a first look at a table too large to profile exactly."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import quoted
+from tallyframe.functions.columns import number, quoted
 from tallyframe.operators.gaps import complete_rows, nan_to_null
 from tallyframe.operators.outliers import Fences, fences_by_measure
 from tallyframe.operators.quantiles import QUARTILES
 from tallyframe.operators.reshape import with_placeholders
 from tallyframe.operators.summary import per_measure, quartiles_by_measure
 
-# The rank of an estimated quartile is off by at most n / QUARTILE_ACCURACY.
-QUARTILE_ACCURACY = 4000
+# A KLL sketch (Karnin, Lang and Liberty, 2016) of this size misplaces a rank by under 0.04% of n, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 8192
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 REGISTER_BITS = 14
 
-# Sketches are merged in this many lanes first, so that no task has to read one sketch from every other task.
 _MERGE_LANES = 64
 
 
-def estimate_quartiles(df: DataFrame, measures: Sequence[str], accuracy: int = QUARTILE_ACCURACY) -> DataFrame:
+def _by_lane(df: DataFrame, *keys: str) -> GroupedData:
+    """Group so that sketches are merged in lanes first, and no task has to read a sketch from every other task."""
+    return df.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy(*keys, "_lane")
+
+
+def _sketch_columns(df: DataFrame, key: str, sketches: Mapping[str, Column]) -> GroupedData:
+    """Aggregate each column to a struct per lane in one scan, and group the structs by the column's name in ``key``."""
+    lanes = _by_lane(df).agg(F.map_from_arrays(F.lit(list(sketches)), F.array(*sketches.values())).alias("sketches"))
+    parts = lanes.select(F.explode("sketches").alias(key, "part")).select(key, "part.*")
+    return with_placeholders(parts, key, list(sketches)).groupBy(key)
+
+
+def estimate_quartiles(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Return (measure, n, min_value, q1, median, q3, max_value). Only the quartiles are estimates."""
-    estimates = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
-    figures = [
-        F.count("value").alias("n"),
-        F.min("value").alias("min_value"),
-        *(estimates[place].alias(name) for place, name in enumerate(QUARTILES)),
-        F.max("value").alias("max_value"),
+    sketch = "struct(count({0}) AS n, min({0}) AS low, max({0}) AS high, kll_sketch_agg_double({0}, {1}) AS sketch)"
+    sketches = {name: F.expr(sketch.format(quoted(name), QUANTILE_SKETCH_SIZE)) for name in measures}
+    merged = _sketch_columns(df.select(*(number(name).alias(name) for name in measures)), "measure", sketches).agg(
+        F.zeroifnull(F.sum("n")).alias("n"),
+        F.min("low").alias("min_value"),
+        F.max("high").alias("max_value"),
+        F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    quartiles = [
+        F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(p))).alias(name)
+        for name, p in QUARTILES.items()
     ]
-    return per_measure(df, measures, figures)
+    return merged.select("measure", "n", "min_value", *quartiles, "max_value")
 
 
 def count_beyond_estimated_fences(df: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -50,28 +66,21 @@ def count_beyond_estimated_fences(df: DataFrame, measures: Sequence[str]) -> Dat
     return per_measure(df, measures, figures)
 
 
-def _hashed(name: str) -> Column:
-    """Bring a value of any type to the one type that the sketch takes, keeping null as null."""
-    return F.expr(f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))")
-
-
-def _lane_sketches(hashes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    in_lanes = hashes.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES)
-    return in_lanes.groupBy(*keys, "_lane").agg(
-        F.count("_hash").alias("_values"), F.hll_sketch_agg("_hash", REGISTER_BITS).alias("_sketch")
-    )
+def _distinct_sketch(name: str) -> Column:
+    """Aggregate a column of any type to its number of values ``n`` and a ``sketch`` of their hashes."""
+    value = quoted(name)
+    hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
+    return F.expr(f"struct(count({value}) AS n, hll_sketch_agg({hashed}, {REGISTER_BITS}) AS sketch)")
 
 
 def _distinct_estimate() -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg("_sketch")).alias("distinct_estimate")
+    return F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate")
 
 
 def estimate_cardinalities(df: DataFrame) -> DataFrame:
     """Return (column_name, non_null_count, distinct_estimate) for every column. The count is exact."""
-    cells = [part for name in df.columns for part in (F.lit(name), _hashed(name))]
-    hashes = nan_to_null(df).select(F.stack(F.lit(len(df.columns)), *cells).alias("column_name", "_hash"))
-    sketches = _lane_sketches(with_placeholders(hashes, "column_name", df.columns), ["column_name"])
-    return sketches.groupBy("column_name").agg(F.sum("_values").alias("non_null_count"), _distinct_estimate())
+    by_column = _sketch_columns(nan_to_null(df), "column_name", {name: _distinct_sketch(name) for name in df.columns})
+    return by_column.agg(F.zeroifnull(F.sum("n")).alias("non_null_count"), _distinct_estimate())
 
 
 def estimate_distinct_cube(df: DataFrame, counted: str, keys: Sequence[str]) -> DataFrame:
@@ -81,5 +90,5 @@ def estimate_distinct_cube(df: DataFrame, counted: str, keys: Sequence[str]) ->
     and a value found in several groups counts once.
     """
     groups = [quoted(key) for key in keys]
-    hashes = complete_rows(df, [counted, *keys]).select(*groups, _hashed(counted).alias("_hash"))
-    return _lane_sketches(hashes, groups).cube(*groups).agg(F.sum("_values").alias("row_count"), _distinct_estimate())
+    finest = _by_lane(complete_rows(df, [counted, *keys]), *groups).agg(_distinct_sketch(counted).alias("part"))
+    return finest.select(*groups, "part.*").cube(*groups).agg(F.sum("n").alias("row_count"), _distinct_estimate())

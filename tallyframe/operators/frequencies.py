@@ -35,13 +35,28 @@ def with_share(counts: DataFrame, count: str, within: Sequence[str] = ()) -> Dat
     return totalled.withColumn("share", F.try_divide(column(count), F.col("_total"))).drop("_total")
 
 
+def _level_counts(df: DataFrame, categories: Sequence[str]) -> DataFrame:
+    return melt_levels(df, categories).groupBy("column_name", "level").agg(F.count("*").alias("row_count"))
+
+
 def level_dictionary(df: DataFrame, categories: Sequence[str]) -> DataFrame:
     """List (column_name, level, level_code, row_count), numbering each column's levels from 0 by code point."""
-    counts = melt_levels(df, categories).groupBy("column_name", "level").agg(F.count("*").alias("row_count"))
-    numbered = with_position(counts, ["level"], within=["column_name"])
+    numbered = with_position(_level_counts(df, categories), ["level"], within=["column_name"])
     return numbered.select("column_name", "level", (F.col("position") - 1).alias("level_code"), "row_count")
 
 
+def spelling_variants(df: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """List (column_name, level, row_count, usual_level, usual_count) for the stray spellings of each column's levels.
+
+    A level is stray if it differs only in case, outer spaces or Unicode form from a more frequent one. Among equally
+    frequent spellings, the first by code point is the usual one.
+    """
+    spellings = Window.partitionBy("column_name", F.collate(F.trim("level"), "UNICODE_CI"))
+    usual_first = spellings.orderBy(F.desc("row_count"), "level")
+    usual = {"usual_level": F.first("level").over(usual_first), "usual_count": F.first("row_count").over(usual_first)}
+    return _level_counts(df, categories).withColumns(usual).where(F.col("level") != F.col("usual_level"))
+
+
 def rate_aggregates(flag: str) -> list[Column]:
     """Return the aggregates ``row_count``, ``high_count`` (rows where the flag is true) and their ratio ``rate``."""
     rows, high = F.count("*"), F.count_if(column(flag))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import any_of, column, double, finite, number, quoted
+from tallyframe.functions.columns import column, double, number, quoted
 from tallyframe.operators.joins import join_lookup
 from tallyframe.operators.quantiles import MEDIAN, column_quantiles, group_quantiles
 from tallyframe.operators.reshape import melt_measures
@@ -25,7 +25,7 @@ def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def finite_rows(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Keep the rows that have a finite value of each of the named measures."""
-    return df.where(~any_of([finite(number(name)).isNull() for name in measures]))
+    return df.where(" AND ".join(f"abs(double({quoted(name)})) < double('Infinity')" for name in measures))
 
 
 def medians(df: DataFrame, measures: Sequence[str]) -> dict[str, float | None]:

@@ -17,9 +17,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import clip, quoted
+from tallyframe.functions.columns import clip, numbers, quoted
 from tallyframe.operators.joins import join_lookup
-from tallyframe.operators.reshape import melt_measures, stacked
+from tallyframe.operators.reshape import stacked
 from tallyframe.runtime import local_table, materialize
 
 MEDIAN = {"median": 0.5}
@@ -40,18 +40,21 @@ def column_quantiles(
     collects at most two brackets per measure and quantile, so ``df`` should be stored or materialized.
     """
     fractions = _checked(quantiles.values())
-    values = melt_measures(df, measures).where(F.col("value").isNotNull())
-    brackets = _first_brackets(values, ["measure"], fractions)
+    brackets = _first_brackets(_numbered_values(df, measures, range(len(measures))), ["place"], fractions)
     settled = defaultdict(list)
     while True:
         unsettled = []
         for bracket in brackets.collect():
-            (settled[bracket["measure"]] if bracket["_low"] == bracket["_high"] else unsettled).append(bracket)
+            (settled[bracket["place"]] if bracket["_low"] == bracket["_high"] else unsettled).append(bracket)
         if not unsettled:
             break
-        members = values.join(F.broadcast(local_table(df.sparkSession, unsettled, brackets.schema)), "measure")
-        brackets = _finer_brackets(members, ["measure"], fractions)
-    return {measure: {name: _read_off(settled[measure], p) for name, p in quantiles.items()} for measure in measures}
+        values = _numbered_values(df, measures, sorted({bracket["place"] for bracket in unsettled}))
+        members = values.join(F.broadcast(local_table(df.sparkSession, unsettled, brackets.schema)), "place")
+        brackets = _finer_brackets(members, ["place"], fractions)
+    return {
+        measure: {name: _read_off(settled[place], p) for name, p in quantiles.items()}
+        for place, measure in enumerate(measures)
+    }
 
 
 def group_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
@@ -78,6 +81,12 @@ def _checked(fractions: Iterable[float]) -> list[float]:
     return fractions
 
 
+def _numbered_values(df: DataFrame, measures: Sequence[str], places: Sequence[int]) -> DataFrame:
+    """Return (place, value) for the present values of the measures at these places. No other column is read."""
+    values = df.select(F.posexplode(numbers([measures[place] for place in places])).alias("i", "value"))
+    return values.where("value IS NOT NULL").select(F.get(F.lit(list(places)), "i").alias("place"), "value")
+
+
 def _coarse_bucket(value: Column) -> Column:
     """Round to a few significant bits (Veltkamp splitting), which keeps the order and needs no known range.
 

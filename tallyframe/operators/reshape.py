@@ -6,13 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import column, number, quoted
+from tallyframe.functions.columns import column, numbers, quoted
 
 
 def melt_measures(df: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Return a row (``keep``..., measure, value) for each row and numeric column. NaN becomes null."""
-    cells = [part for name in measures for part in (F.lit(name), number(name))]
-    return df.select(*map(quoted, keep), F.stack(F.lit(len(measures)), *cells).alias("measure", "value"))
+    values = df.select(*map(quoted, keep), F.posexplode(numbers(measures)).alias("_place", "value"))
+    return values.select(*map(quoted, keep), F.get(F.lit(list(measures)), "_place").alias("measure"), "value")
 
 
 def melt_levels(df: DataFrame, categories: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

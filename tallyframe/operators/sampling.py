@@ -5,27 +5,27 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.columns import computed_once
 from tallyframe.functions.hashing import row_hash, uniform
 from tallyframe.operators.ordering import position_in_short_list
 from tallyframe.runtime import materialize
 
 
-def sample_rows(df: DataFrame, size: int, seed: int, expected_rows: int | None = None) -> DataFrame:
-    """Draw ``size`` rows (or all, if fewer) of a table of distinct rows, numbered from 0 in the column ``item``.
+def sample_distinct_rows(df: DataFrame, size: int, seed: int) -> DataFrame:
+    """Draw ``size`` of the distinct rows (or all, if there are fewer), numbered from 0 in the column ``item``.
 
     The sample is the rows with the lowest seeded hashes. Only rows in the lowest sliver of the hash range are
-    candidates, so the final sort sees a few times ``size`` rows however many partitions there are, and Spark applies
-    the filter before any ``distinct`` in ``df``. ``expected_rows`` saves a count. It only sizes the sliver, which is
-    widened if it turns out too thin, and has no effect on the result.
+    candidates, so just a few times ``size`` rows are ever shuffled and sorted. Copies share a hash and are merged
+    after that filter. If they leave too few candidates, the sliver is widened, which does not change the result.
     """
     if size < 1:
         raise ValueError(f"Expected a sample size of at least 1, got {size}.")
     wanted = 2 * size + 100
-    population = df.count() if expected_rows is None else expected_rows
-    sliver = wanted / population if population else math.inf
-    drawn = df.withColumn("_draw", uniform(df.columns, seed))
+    rows = df.count()
+    sliver = wanted / rows if rows else math.inf
+    drawn = df.withColumn("_draw", computed_once(uniform(df.columns, seed)))
     while True:
-        candidates = materialize(drawn.where(F.col("_draw") <= sliver))
+        candidates = materialize(drawn.where(F.col("_draw") <= sliver).distinct())
         if sliver >= 1 or (found := candidates.count()) >= size:
             break
         sliver *= wanted / max(found, 1)

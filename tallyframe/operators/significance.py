@@ -60,14 +60,17 @@ def welch_tests(df: DataFrame, measures: Sequence[str], flag: str, alpha: float
     return tests.select("measure", "n_high", "n_low", "mean_high", "mean_low", "t_statistic", *VERDICT)
 
 
+def _old_and_new(old: DataFrame, new: DataFrame) -> DataFrame:
+    return stacked(old.withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True)))
+
+
 def measure_drift(old: DataFrame, new: DataFrame, measures: Sequence[str], alpha: float = ALPHA) -> DataFrame:
     """Compare two tables measure by measure: percent missing, means, and Welch's test of new minus old."""
-    both = stacked(old.withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True)))
 
     def missing_percent(side: str) -> Column:
         return 100.0 * (F.col(f"rows_{side}") - F.col(f"n_{side}")) / F.col(f"rows_{side}")
 
-    return _compare_means(both, measures, "_is_new", alpha).select(
+    return _compare_means(_old_and_new(old, new), measures, "_is_new", alpha).select(
         "measure",
         missing_percent("low").alias("missing_percent_old"),
         missing_percent("high").alias("missing_percent_new"),
@@ -117,3 +120,9 @@ def chi_square_tests(cells: DataFrame, categories: Sequence[str], flag: str, alp
     by_column = with_placeholders(cells, "column_name", categories).groupBy("column_name")
     tests = by_column.agg(F.zeroifnull(F.sum("observed")).alias("n"), chi2.alias("chi2"), dof.alias("dof"))
     return _with_verdict(tests, chi_square_upper(F.col("chi2"), F.col("dof")), alpha)
+
+
+def level_drift(old: DataFrame, new: DataFrame, categories: Sequence[str], alpha: float = ALPHA) -> DataFrame:
+    """Test whether two tables mix each category's levels alike, as (column_name, n, chi2, dof, p_value, shifted)."""
+    cells = crosstabs(_old_and_new(old, new), categories, "_is_new")
+    return chi_square_tests(cells, categories, "_is_new", alpha).withColumnRenamed("reject_null", "shifted")

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField, StructType
 
-from tallyframe.functions.columns import look_up, quoted
+from tallyframe.functions.columns import column, look_up, quoted
+from tallyframe.operators.frequencies import with_share
+from tallyframe.operators.gaps import nan_to_null
 from tallyframe.operators.ordering import position_in_short_list
 
 CATEGORY_MARK = {"kind": "category"}
@@ -78,3 +80,14 @@ def rank_missing(df: DataFrame) -> DataFrame:
         "column_name", missing.alias("missing_count"), (100.0 * missing / F.col("row_count")).alias("missing_percent")
     )
     return listed.withColumn("position", position_in_short_list(F.desc("missing_count"), "column_name"))
+
+
+def missing_patterns(df: DataFrame) -> DataFrame:
+    """Return (missing_columns, columns_missing, row_count, share) for each set of columns that rows lack together.
+
+    The names are joined by commas, in table order. Complete rows have the empty set.
+    """
+    lacking = F.array_compact(F.array(*(F.when(column(name).isNull(), name) for name in df.columns)))
+    counts = nan_to_null(df).groupBy(lacking.alias("lacking")).agg(F.count("*").alias("row_count"))
+    described = [F.array_join("lacking", ",").alias("missing_columns"), F.array_size("lacking").alias("columns_missing")]
+    return with_share(counts.select(*described, "row_count"), "row_count")

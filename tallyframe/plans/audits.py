@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.duplicates import key_versions
-from tallyframe.operators.frequencies import level_dictionary
+from tallyframe.operators.duplicates import conflicting_columns, key_versions
+from tallyframe.operators.frequencies import level_dictionary, spelling_variants
 from tallyframe.operators.ordering import first_rows
-from tallyframe.operators.significance import measure_drift
-from tallyframe.operators.structure import describe_columns, rank_missing
+from tallyframe.operators.significance import level_drift, measure_drift
+from tallyframe.operators.structure import describe_columns, missing_patterns, rank_missing
 from tallyframe.sources.store import Store
 from tallyframe.survey import quality
 from tallyframe.survey.cleaning import audit_cleaning
@@ -32,6 +32,11 @@ def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_dictionary(read_raw(spark, data_dir), CATEGORIES)
 
 
+def stray_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the levels that are another spelling of a more frequent one, and so split its rows in every report."""
+    return spelling_variants(read_raw(spark, data_dir), CATEGORIES)
+
+
 def raw_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give count, mean, deviation, range and exact quartiles of every numeric raw column."""
     return quality.describe_numeric_columns(read_raw(spark, data_dir))
@@ -54,11 +59,22 @@ def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_missing(read_raw(spark, data_dir))
 
 
+def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count which answers are missing together, to tell skipped parts of the form from scattered gaps."""
+    return missing_patterns(read_raw(spark, data_dir))
+
+
 def repeated_response_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that occur more than once, telling harmless copies from conflicting versions."""
     return key_versions(read_raw(spark, data_dir), RESPONSE_ID).where(F.col("row_count") > 1)
 
 
+def conflicting_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each column the response ids whose versions disagree in it, to show what respondents correct."""
+    conflicts = conflicting_columns(read_raw(spark, data_dir), RESPONSE_ID)
+    return conflicts.withColumnRenamed("conflicting_keys", "conflicting_ids")
+
+
 def invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the logically impossible responses, with the rules that each one breaks."""
     return quality.review_list(read_raw(spark, data_dir))
@@ -80,6 +96,16 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_cleaning(read_raw(spark, data_dir))
 
 
+def range_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the raw and clean ranges of employees, revenue and adoption rate side by side."""
+    return quality.ranges_before_and_after(read_raw(spark, data_dir))
+
+
 def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the later extract for new gaps and shifted means before it is merged."""
     return measure_drift(read_raw(spark, data_dir), read_table(spark, data_dir, LATER_EXTRACT), FLOAT_COLUMNS)
+
+
+def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the later extract for a changed mix of countries, stages and other categories before it is merged."""
+    return level_drift(read_raw(spark, data_dir), read_table(spark, data_dir, LATER_EXTRACT), CATEGORIES)

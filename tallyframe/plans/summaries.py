@@ -8,7 +8,7 @@ from tallyframe.operators.gaps import fill_from_peers
 from tallyframe.operators.summary import describe_groups
 from tallyframe.runtime import materialize
 from tallyframe.survey import exploration
-from tallyframe.survey.cleaning import valid_responses
+from tallyframe.survey.cleaning import clean_with_repeats, valid_responses
 from tallyframe.survey.schema import (
     EXPLANATORY_CATEGORIES,
     HIGH_ADOPTION,
@@ -82,7 +82,7 @@ def histograms_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _numbered_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exploration.draw_plot_sample(read_clean(spark, data_dir), expected_rows=read_raw(spark, data_dir).count())
+    return exploration.draw_plot_sample(clean_with_repeats(read_raw(spark, data_dir)))
 
 
 def plot_sample(spark: SparkSession, data_dir: str) -> DataFrame:

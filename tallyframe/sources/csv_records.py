@@ -1,11 +1,13 @@
 """Type CSV records against a schema, setting aside those that do not fit instead of failing the load."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
+from tallyframe.functions.columns import computed_once
 from tallyframe.functions.csv_text import missing_to_null, parse_field, split_record
 from tallyframe.runtime import materialize
 
@@ -31,8 +33,7 @@ class ParsedRecords:
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add ``fields``, the fields of ``line`` with missing values as null; the array is null if quoting is broken."""
-    # A one-element explode keeps the optimizer from copying the split into every filter that uses a field.
-    return records.withColumn("fields", F.explode(F.array(missing_to_null(split_record(F.col("line"))))))
+    return records.withColumn("fields", computed_once(missing_to_null(split_record(F.col("line")))))
 
 
 def parse_records(
@@ -45,20 +46,12 @@ def parse_records(
     rejection is the first of ``broken_quoting``, ``too_many_fields`` and ``bad_value`` that applies.
     """
     fields = F.col("fields")
-    texts = [F.get(fields, i if places is None else places[i]) for i in range(len(schema))]
-    values = {f"_value_{i}": parse_field(text, field.dataType) for i, (text, field) in enumerate(zip(texts, schema))}
-    unfit = [
-        F.when(F.isnull(value) & text.isNotNull(), field.name)
-        for value, text, field in zip(values, texts, schema)
-        if not isinstance(field.dataType, StringType)
-    ]
+    aligned = fields if places is None else F.transform(places, lambda place: F.get(fields, place))
     too_wide = F.array_size(fields) > (len(schema) if width is None else width)
     misshapen = F.when(fields.isNull(), "broken_quoting").when(too_wide, "too_many_fields")
-    bad_column = F.when(misshapen.isNull(), F.coalesce(*unfit, F.lit(None).cast("string")))
-    checked = with_fields(records).withColumns(values).withColumn("bad_column", bad_column)
-
+    typed, record, first_unfit = _convert(with_fields(records).withColumn("texts", aligned), schema)
+    checked = typed.withColumn("bad_column", F.when(misshapen.isNull(), F.get(F.lit(schema.names), first_unfit)))
     reason = F.coalesce(misshapen, F.when(F.isnotnull("bad_column"), "bad_value"))
-    record = F.struct(*(F.col(value).alias(field.name, metadata=field.metadata) for value, field in zip(values, schema)))
     return ParsedRecords(
         checked.select(
             *(name for name in records.columns if name != "line"),
@@ -68,3 +61,31 @@ def parse_records(
             record.alias("record"),
         )
     )
+
+
+def _convert(records: DataFrame, schema: StructType) -> tuple[DataFrame, Column, Column]:
+    """Convert the array ``texts``. Returns the table, the typed struct and the place of the leftmost unfit field.
+
+    All columns of one type are converted in one loop. An expression per column would make the generated code of a
+    wide schema too large for the JIT compiler.
+    """
+    texts = F.col("texts")
+    values = [F.get(texts, place) for place in range(len(schema))]
+    unfit_places = [F.array().cast("array<int>")]
+    other_types = dict.fromkeys(field.dataType for field in schema if field.dataType != StringType())
+    for group, kind in enumerate(other_types):
+        places = [place for place, field in enumerate(schema) if field.dataType == kind]
+        converted = f"_converted_{group}"
+        texts_of_kind = F.transform(F.lit(places), lambda place: F.get(texts, place))
+        records = records.withColumn(converted, F.transform(texts_of_kind, _parser(kind)))
+        unfit_places.append(
+            F.zip_with(F.lit(places), converted, lambda i, value: F.when(value.isNull() & F.get(texts, i).isNotNull(), i))
+        )
+        for i, place in enumerate(places):
+            values[place] = F.get(converted, i)
+    record = F.struct(*(value.alias(field.name, metadata=field.metadata) for value, field in zip(values, schema)))
+    return records, record, F.array_min(F.concat(*unfit_places))
+
+
+def _parser(kind: DataType) -> Callable[[Column], Column]:
+    return lambda text: parse_field(text, kind)

@@ -4,14 +4,17 @@ Spark repeats the last batch after a stop. Each batch is written as the table ve
 version that is already finished is not written again, so a repeated batch neither loses nor doubles rows.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.versions import greatest_per_key
+from tallyframe.runtime import local_table
 from tallyframe.sources.store import Store
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -25,6 +28,11 @@ STATE_SETTINGS = {
 }
 
 _BATCH = "_batch"
+_STARTING = threading.Lock()
+
+
+def _as_is(batch: DataFrame) -> DataFrame:
+    return batch
 
 
 @dataclass(frozen=True)
@@ -49,17 +57,17 @@ class StoreSink:
                 self.store.append(name, batch, batch_id)
 
         self._run(stream, name, "append", write)
-        return self.store.read(name)
+        return self._stored(name, stream)
 
-    def route(self, stream: DataFrame, routes: Mapping[str, Transform], prepare: Transform | None = None) -> None:
-        """Append parts of the stream to several tables, reading and preparing each batch only once."""
+    def route(self, stream: DataFrame, routes: Mapping[str, Transform], prepare: Transform = _as_is) -> list[DataFrame]:
+        """Append parts of the stream to several tables, and return them. Each batch is read and prepared only once."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
             pending = [name for name in routes if not self.store.has_version(name, batch_id)]
             if not pending:
                 _update_state_only(batch)
                 return
-            prepared = (prepare(batch) if prepare else batch).persist()
+            prepared = prepare(batch).persist()
             try:
                 for name in pending:
                     self.store.append(name, routes[name](prepared), batch_id)
@@ -67,6 +75,7 @@ class StoreSink:
                 prepared.unpersist()
 
         self._run(stream, "-".join(routes), "append", write)
+        return [self._stored(name, stream, prepare, part) for name, part in routes.items()]
 
     def upsert(self, aggregated: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Keep a table with one row per key of a streaming aggregation, and return it.
@@ -86,16 +95,22 @@ class StoreSink:
                 self.store.append(name, changes, batch_id)
 
         self._run(aggregated, name, "update", write)
-        return self.read_upserted(name, keys)
+        return self.read_upserted(name, keys) if self.store.has_table(name) else _no_rows(aggregated)
 
     def read_upserted(self, name: str, keys: Sequence[str]) -> DataFrame:
         """Return the current row of each key of a table kept by :meth:`upsert`."""
         return greatest_per_key(self.store.read(name), keys, [_BATCH]).drop(_BATCH)
 
+    def _stored(self, name: str, stream: DataFrame, *steps: Transform) -> DataFrame:
+        """Return a table, or its columns without rows if nothing has arrived yet."""
+        if self.store.has_table(name):
+            return self.store.read(name)
+        return reduce(lambda rows, step: step(rows), steps, _no_rows(stream))
+
     def _run(self, stream: DataFrame, name: str, output_mode: str, write: Callable[[DataFrame, int], None]) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)
-        with _defaults(stream.sparkSession, STATE_SETTINGS):
+        with _STARTING, _defaults(stream.sparkSession, STATE_SETTINGS):
             query = writer.start(checkpointLocation=f"{self.store.root}/_checkpoints/{name}")
         try:
             query.awaitTermination()
@@ -103,6 +118,10 @@ class StoreSink:
             query.stop()
 
 
+def _no_rows(stream: DataFrame) -> DataFrame:
+    return local_table(stream.sparkSession, [], stream.schema)
+
+
 def _update_state_only(batch: DataFrame) -> None:
     """Run a batch whose output is already stored, since the stream's state is saved only if the batch is consumed."""
     batch.write.format("noop").mode("append").save()

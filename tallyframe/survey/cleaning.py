@@ -32,20 +32,20 @@ def clean_responses(raw: DataFrame, columns: Sequence[str] | None = None) -> Dat
     Naming the ``columns`` that are needed gives the same rows with a much narrower shuffle. The medians are computed
     by this call, from a scan of the scores and the columns of the rules.
     """
-    valid = valid_responses(nan_to_null(raw))
-    return _fill_and_merge(valid, medians(valid, SCORES), columns)
+    return distinct_rows(clean_with_repeats(raw), columns)
 
 
-def _fill_and_merge(valid: DataFrame, fills: Mapping[str, float | None], columns: Sequence[str] | None) -> DataFrame:
-    return distinct_rows(with_derived_columns(fill_gaps(valid, fills).drop(RESPONSE_ID)), columns)
+def clean_with_repeats(raw: DataFrame, fills: Mapping[str, float | None] | None = None) -> DataFrame:
+    """Take every step of cleaning except the last, which merges equal rows. ``fills`` defaults to the medians."""
+    valid = valid_responses(nan_to_null(raw))
+    return with_derived_columns(fill_gaps(valid, fills or medians(valid, SCORES)).drop(RESPONSE_ID))
 
 
 def audit_cleaning(raw: DataFrame) -> DataFrame:
     """Clean the responses and return one row that accounts for every raw row, column and filled value."""
     raw = nan_to_null(raw)
-    valid = valid_responses(raw)
-    fills = medians(valid, SCORES)
-    clean = _fill_and_merge(valid, fills, None)
+    fills = medians(valid_responses(raw), SCORES)
+    clean = distinct_rows(clean_with_repeats(raw, fills))
 
     filled = [F.count_if(~is_invalid() & F.isnull(score)) for score, fill in fills.items() if fill is not None]
     before = raw.agg(

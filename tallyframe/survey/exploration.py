@@ -11,7 +11,7 @@ from tallyframe.operators.frequencies import rate_by_group, value_counts, with_s
 from tallyframe.operators.ordering import with_position
 from tallyframe.operators.outliers import Z_LIMIT, Fences, with_capped, z_score
 from tallyframe.operators.reshape import stacked
-from tallyframe.operators.sampling import sample_rows
+from tallyframe.operators.sampling import sample_distinct_rows
 from tallyframe.operators.significance import chi_square_tests, crosstabs, welch_tests
 from tallyframe.operators.summary import describe, group_profile
 from tallyframe.runtime import run_together
@@ -36,6 +36,9 @@ from tallyframe.survey.schema import (
 CLEAN_BINS = {"ai_adoption_rate": 20, REVENUE_PER_EMPLOYEE: 30}
 RAW_BINS = {REVENUE: 30, EMPLOYEES: 30, INVESTMENT: 30}
 
+# Box plots show investment per employee as it is, and each skewed measure after capping.
+BOXED_MEASURES = [INVESTMENT, *(f"{measure}_capped" for measure in SKEWED_MEASURES)]
+
 # Plots show a sample, since all rows would be a solid blot. Statistics never use it.
 SAMPLE_SIZE = 3000
 SAMPLE_SEED = 42
@@ -103,8 +106,8 @@ def capped_view(clean: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
 
 
 def capped_box_plots(clean: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
-    """Give the box plot of investment per employee as it is, and of each skewed measure after capping."""
-    return box_plots(capped_view(clean, fences), [INVESTMENT, *(f"{measure}_capped" for measure in fences)])
+    """Give the boxes and whiskers, with quartiles taken anew after capping."""
+    return box_plots(capped_view(clean, fences), BOXED_MEASURES)
 
 
 def size_crosstab(clean: DataFrame) -> DataFrame:
@@ -124,9 +127,9 @@ def maturity_difference(clean: DataFrame) -> DataFrame:
     return welch_tests(clean, [MATURITY], HIGH_ADOPTION).drop("measure")
 
 
-def draw_plot_sample(clean: DataFrame, expected_rows: int | None = None) -> DataFrame:
-    """Draw the rows that the plots show, numbered in ``item``."""
-    return sample_rows(clean, SAMPLE_SIZE, SAMPLE_SEED, expected_rows)
+def draw_plot_sample(clean: DataFrame) -> DataFrame:
+    """Draw the rows that the plots show, numbered in ``item``. Equal rows need not have been merged yet."""
+    return sample_distinct_rows(clean, SAMPLE_SIZE, SAMPLE_SEED)
 
 
 def scatter_points(sample: DataFrame) -> DataFrame:

@@ -58,11 +58,8 @@ def ingest_export(lines: DataFrame, sink: StoreSink) -> DataFrame:
         RAW: lambda rows: ParsedRecords(rows).accepted("file_name"),
         QUARANTINE: lambda rows: ParsedRecords(rows).rejected(),
     }
-    sink.route(lines, routes, prepare=parse)
-    stored = stacked(
-        sink.store.read(RAW).select("file_name", "submitted_at"),
-        sink.store.read(QUARANTINE).select("file_name", "reason"),
-    )
+    raw, quarantine = sink.route(lines, routes, prepare=parse)
+    stored = stacked(raw.select("file_name", "submitted_at"), quarantine.select("file_name", "reason"))
     return stored.groupBy("file_name").agg(
         F.count_if(F.isnull("reason")).alias("accepted_rows"),
         F.count("reason").alias("rejected_rows"),
@@ -77,10 +74,9 @@ def land_responses(responses: DataFrame, sink: StoreSink) -> DataFrame:
         ACCEPTED: lambda batch: with_derived_columns(valid_responses(batch)),
         QUARANTINE: lambda batch: invalid_rows(batch, validity_rules()),
     }
-    sink.route(responses, routes)
+    accepted, quarantine = sink.route(responses, routes)
     stored = stacked(
-        sink.store.read(ACCEPTED).withColumn("status", F.lit("accepted")),
-        sink.store.read(QUARANTINE).withColumn("status", F.lit("quarantined")),
+        accepted.withColumn("status", F.lit("accepted")), quarantine.withColumn("status", F.lit("quarantined"))
     )
     return stored.select(RESPONSE_ID, "company_id", "status", REVENUE_PER_EMPLOYEE, HIGH_ADOPTION)
 
