@@ -1,3 +1 @@
 """Load, audit, clean and explore very large survey tables on Apache Spark."""
-
-__version__ = "0.1.0"

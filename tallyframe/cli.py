@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("monitor", choices=["csv", "alerts", *_RESPONSE_MONITORS])
     watch.add_argument("--inbox", required=True, help="folder of CSV files for csv, else of Parquet files")
     watch.add_argument("--output", required=True, help="folder for the tables and the checkpoint")
-    watch.add_argument("--every", metavar="INTERVAL", help='keep watching, such as "1 minute"; else stop when caught up')
+    watch.add_argument("--every", metavar="INTERVAL", help='keep watching at this interval, such as "1 minute"')
     watch.add_argument("--history", help="for alerts: the store whose clean table sets the fences")
     watch.set_defaults(action=_watch)
     return parser

@@ -1,4 +1,8 @@
-"""Hashes of whole rows, used to compare and to draw rows without moving all their columns."""
+"""Hashes of whole rows, used to compare and to draw rows without moving all their columns.
+
+Hash every column that a projection reads, even one that it also keeps. Spark then generates the hashing as a method of
+its own. Inlined into the scan loop, it takes the JIT compiler many times longer, and tasks crawl until it is done.
+"""
 
 from collections.abc import Sequence
 

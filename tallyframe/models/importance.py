@@ -1,57 +1,93 @@
-"""Rank inputs by how much a fitted model relies on them."""
+"""Rank inputs by how much they help a model.
 
-from collections.abc import Sequence
+A logistic model is fitted on the training rows. Then each input in turn is withheld from it: the model is given the
+best linear guess at that input from all the others. The input's importance is the rise in mean log loss on the
+held-out rows. So an input earns nothing for what the others already tell, and one scan scores all without a refit.
+"""
 
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import column, log_loss, look_up
+from tallyframe.functions.columns import column, look_up
 from tallyframe.models.features import as_vector, category_inputs, numeric_inputs
-from tallyframe.models.prediction import logistic_regression
+from tallyframe.models.linear import measure_scatter
+from tallyframe.models.prediction import RIDGE, logistic_regression
+from tallyframe.operators.gaps import complete_rows
 from tallyframe.operators.ordering import position_in_short_list
 from tallyframe.operators.reshape import with_placeholders
-from tallyframe.runtime import run_together
+from tallyframe.runtime import materialize, run_together, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+class _Model(NamedTuple):
+    """A logistic model, and a matrix that turns centred inputs into what the others do not tell about each one."""
+
+    intercept: float
+    weights: np.ndarray
+    centre: np.ndarray
+    surprise: np.ndarray
 
 
 def rank_inputs(
     df: DataFrame, categories: Sequence[str], measures: Sequence[str], flag: str, is_train: Column
 ) -> DataFrame:
-    """Return (column_name, kind, importance, std_error, held_out_rows, position), most important first.
+    """Return (column_name, kind, importance, std_error, held_out_rows, position), most helpful for ``flag`` first.
 
-    A logistic model of ``flag`` is fitted on the training rows. An input's importance is how much the mean log loss
-    on the other rows rises when the model is denied that input. Inputs that carry the same information share the
-    credit, and an importance within about two ``std_error`` of zero is noise. One scan scores all inputs.
+    An importance within about two ``std_error`` of zero is noise.
     """
-    train = df.where(is_train)
-    encoded, scaled = run_together(
+    rows, names = complete_rows(df, [flag]), [*categories, *measures]
+    train = rows.where(is_train)
+    inputs = run_together(
         df.sparkSession, lambda: category_inputs(train, categories, flag), lambda: numeric_inputs(train, measures)
     )
-    names = [*categories, *measures]
-    intercept, weights = _fit(train, as_vector(encoded, scaled), len(names), flag)
-
-    # Signed so that a positive contribution favours the outcome that the row really has.
-    sign = F.when(column(flag), 1.0).otherwise(-1.0)
-    parts = F.zip_with(F.concat(encoded, scaled), F.lit(weights), lambda value, weight: sign * value * weight)
-    margin = F.aggregate("_parts", sign * intercept, lambda total, part: total + part)
-    held_out = df.where(~is_train).withColumn("_parts", parts).withColumn("_margin", margin)
-    contributions = held_out.select("_margin", F.posexplode("_parts").alias("place", "part"))
-    extra_loss = log_loss(F.col("_margin") - F.col("part")) - log_loss(F.col("_margin"))
-    losses = contributions.select(F.get(F.lit(names), "place").alias("column_name"), extra_loss.alias("extra_loss"))
-    scores = with_placeholders(losses, "column_name", names).groupBy("column_name").agg(
-        F.avg("extra_loss").alias("importance"),
-        F.try_divide(F.stddev_samp("extra_loss"), F.sqrt(F.count("extra_loss"))).alias("std_error"),
-        F.count("extra_loss").alias("held_out_rows"),
+    label = column(flag).cast("double").alias("_label")
+    examples = materialize(rows.select(F.concat(*inputs).alias("inputs"), label, is_train.alias("is_train")))
+    model = _fit(examples.where("is_train"), len(names))
+
+    held_out = examples.where("NOT is_train")
+    losses = held_out.mapInArrow(partial(_extra_losses, model), "place long, n long, total double, squares double")
+    n, total = F.sum("n"), F.sum("total")
+    variance = F.try_divide(F.greatest(F.sum("squares") - total * total / n, F.lit(0.0)), n - 1)
+    name = look_up(F.col("place"), dict(enumerate(names)))
+    scores = with_placeholders(losses, "place", range(len(names))).groupBy("place").agg(
+        name.alias("column_name"),
+        F.when(F.col("place") < len(categories), "category").otherwise("numeric").alias("kind"),
+        (total / n).alias("importance"),
+        F.sqrt(variance / n).alias("std_error"),
+        F.zeroifnull(n).alias("held_out_rows"),
     )
-    kind = look_up(F.col("column_name"), dict.fromkeys(categories, "category") | dict.fromkeys(measures, "numeric"))
     position = position_in_short_list(F.desc_nulls_last("importance"), "column_name")
-    return scores.select(
-        "column_name", kind.alias("kind"), "importance", "std_error", "held_out_rows", position.alias("position")
+    return scores.drop("place").withColumn("position", position)
+
+
+def _fit(train: DataFrame, width: int) -> _Model:
+    if train.select("_label").distinct().count() < 2:
+        return _Model(0.0, np.zeros(width), np.zeros(width), np.eye(width))
+    spread_out = train.selectExpr(*(f"inputs[{place}] AS x{place}" for place in range(width)))
+    fitted, scatter = run_together(
+        train.sparkSession,
+        lambda: logistic_regression(family="binomial").fit(train.withColumn("_inputs", as_vector(F.col("inputs")))),
+        lambda: measure_scatter(spread_out, spread_out.columns),
     )
+    precision = np.linalg.inv(scatter.products / scatter.n + RIDGE * np.eye(width))
+    return _Model(fitted.intercept, fitted.coefficients.toArray(), scatter.means, precision / np.diag(precision))
 
 
-def _fit(train: DataFrame, inputs: Column, width: int, flag: str) -> tuple[float, list[float]]:
-    if train.select(column(flag)).distinct().count() < 2:
-        return 0.0, [0.0] * width
-    examples = train.select(inputs.alias("_inputs"), column(flag).cast("double").alias("_label"))
-    model = logistic_regression(family="binomial").fit(examples)
-    return model.intercept, model.coefficients.toArray().tolist()
+def _extra_losses(model: _Model, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum, for each batch and input, the log loss that withholding the input adds."""
+    width = len(model.weights)
+    for batch in batches:
+        inputs = batch["inputs"].flatten().to_numpy().reshape(-1, width)
+        signs = 2 * batch["_label"].to_numpy()[:, None] - 1
+        log_odds = (inputs @ model.weights + model.intercept)[:, None]
+        without = log_odds - (inputs - model.centre) @ model.surprise * model.weights
+        extra = np.logaddexp(0, -signs * without) - np.logaddexp(0, -signs * log_odds)
+        sums = {"total": extra.sum(axis=0), "squares": (extra * extra).sum(axis=0)}
+        yield pa.record_batch({"place": np.arange(width), "n": np.full(width, batch.num_rows)} | sums)

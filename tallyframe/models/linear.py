@@ -88,4 +88,5 @@ def principal_components(df: DataFrame, measures: Sequence[str]) -> DataFrame:
             loadings = direction * np.sign(direction[np.abs(direction).argmax()])
             share = max(variance, 0.0) / len(measures)
             rows += [(component, measure, loading, share, scatter.n) for measure, loading in zip(measures, loadings)]
-    return local_table(df.sparkSession, rows, "component int, measure string, loading double, explained_share double, n long")
+    schema = "component int, measure string, loading double, explained_share double, n long"
+    return local_table(df.sparkSession, rows, schema)

@@ -24,7 +24,9 @@ def logistic_regression(**settings) -> LogisticRegression:
     return LogisticRegression(featuresCol="_inputs", labelCol="_label", regParam=RIDGE, tol=1e-4, **settings)
 
 
-def _with_inputs(df: DataFrame, measures: Sequence[str], label: Column, is_train: Column) -> tuple[DataFrame, DataFrame]:
+def _with_inputs(
+    df: DataFrame, measures: Sequence[str], label: Column, is_train: Column
+) -> tuple[DataFrame, DataFrame]:
     """Return all rows with ``_inputs``, and the labelled training rows with ``_inputs`` and ``_label``."""
     usable = is_train & label.isNotNull()
     rows = df.withColumn("_inputs", as_vector(numeric_inputs(df.where(usable), measures), gap_inputs(measures)))
@@ -54,7 +56,7 @@ def predict_class(
 
 
 def predict_value(df: DataFrame, measures: Sequence[str], target: str, is_train: Column) -> DataFrame:
-    """Add ``predicted``, a linear estimate of ``target`` within its training range; 0 if there is nothing to learn from."""
+    """Add ``predicted``, a linear estimate within the training range; 0 if there is nothing to learn from."""
     rows, train = _with_inputs(df, measures, finite(number(target)), is_train)
     lowest, highest = train.agg(F.min("_label"), F.max("_label")).first()
     if lowest == highest:

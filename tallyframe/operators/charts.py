@@ -30,7 +30,7 @@ def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
 
     start = look_up(measure, {name: cuts[0] for name, cuts in edges.items()})
     width = look_up(measure, {name: (cuts[-1] - cuts[0]) / bins[name] for name, cuts in edges.items()})
-    scaled = values.select(measure, value, start.alias("start"), width.alias("width"), look_up(measure, bins).alias("n"))
+    scaled = values.withColumns({"start": start, "width": width, "n": look_up(measure, bins)})
     binned = scaled.select(measure, value, _bin_of(value, F.col("start"), F.col("width"), F.col("n")).alias("bin"))
 
     every_bin = [(name, i, cuts[i], cuts[i + 1]) for name, cuts in edges.items() for i in range(bins[name])]

@@ -4,26 +4,25 @@ As SQL aggregates, k measures cost k^2 buffer updates per row. Here each task ge
 products per Arrow batch, and Spark merges one partial result per task, group and pair.
 """
 
-import sys
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyframe.functions.columns import number, quoted
+from tallyframe.runtime import ship_with_tasks
 
-# The task-side functions travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _PARTIAL_COLUMNS = (
-    "index_a int, index_b int, n long, mean_a double, mean_b double, squares_a double, squares_b double, products double"
+    "index_a int, index_b int, n long, "
+    "mean_a double, mean_b double, squares_a double, squares_b double, products double"
 )
 _GROUPS_IN_MEMORY = 1000
 _CANCELLATION = 1e-4

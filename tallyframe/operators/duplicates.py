@@ -23,8 +23,6 @@ def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame
     """
     if keep is None:
         return df.distinct()
-    # The kept columns are hashed too. Spark then generates the hash as a method of its own; inlined into the scan
-    # loop, it takes the JIT compiler many times longer.
     return df.select(*map(quoted, keep), fingerprint(df.columns).alias("_row")).distinct().drop("_row")
 
 

@@ -66,11 +66,14 @@ def count_beyond_estimated_fences(df: DataFrame, measures: Sequence[str]) -> Dat
     return per_measure(df, measures, figures)
 
 
-def _distinct_sketch(name: str) -> Column:
-    """Aggregate a column of any type to its number of values ``n`` and a ``sketch`` of their hashes."""
+def _hashed(name: str) -> Column:
+    """Bring a column of any type to one that the sketch takes, keeping its name and its nulls."""
     value = quoted(name)
-    hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
-    return F.expr(f"struct(count({value}) AS n, hll_sketch_agg({hashed}, {REGISTER_BITS}) AS sketch)")
+    return F.expr(f"if({value} IS NULL, NULL, xxhash64({value})) AS {value}")
+
+
+def _distinct_sketch(name: str) -> Column:
+    return F.expr(f"struct(count({quoted(name)}) AS n, hll_sketch_agg({quoted(name)}, {REGISTER_BITS}) AS sketch)")
 
 
 def _distinct_estimate() -> Column:
@@ -79,7 +82,8 @@ def _distinct_estimate() -> Column:
 
 def estimate_cardinalities(df: DataFrame) -> DataFrame:
     """Return (column_name, non_null_count, distinct_estimate) for every column. The count is exact."""
-    by_column = _sketch_columns(nan_to_null(df), "column_name", {name: _distinct_sketch(name) for name in df.columns})
+    hashes = nan_to_null(df).select(*map(_hashed, df.columns))
+    by_column = _sketch_columns(hashes, "column_name", {name: _distinct_sketch(name) for name in df.columns})
     return by_column.agg(F.zeroifnull(F.sum("n")).alias("non_null_count"), _distinct_estimate())
 
 
@@ -90,5 +94,6 @@ def estimate_distinct_cube(df: DataFrame, counted: str, keys: Sequence[str]) ->
     and a value found in several groups counts once.
     """
     groups = [quoted(key) for key in keys]
-    finest = _by_lane(complete_rows(df, [counted, *keys]), *groups).agg(_distinct_sketch(counted).alias("part"))
+    hashes = complete_rows(df, [counted, *keys]).select(*groups, _hashed(counted))
+    finest = _by_lane(hashes, *groups).agg(_distinct_sketch(counted).alias("part"))
     return finest.select(*groups, "part.*").cube(*groups).agg(F.sum("n").alias("row_count"), _distinct_estimate())

@@ -31,7 +31,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return join_on(rows, F.broadcast(lookup), keys, how)
 
     key_hash = F.xxhash64(*map(column, keys))
-    frequencies = rows.groupBy(key_hash.alias("_hot")).count()
+    frequencies = rows.groupBy(key_hash.alias("_hot")).count().where(F.col("count") > SALTS)
     hot = F.broadcast(materialize(frequencies.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot")))
 
     def marked(side: DataFrame) -> DataFrame:

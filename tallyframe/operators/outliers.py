@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions import aggregates
-from tallyframe.functions.columns import clip, double, holds, look_up, number, quoted
+from tallyframe.functions.columns import clip, double, holds, look_up, number
 from tallyframe.operators.gaps import complete_rows
 from tallyframe.operators.joins import join_lookup
 from tallyframe.operators.quantiles import OUTER_QUARTILES, column_quantiles, group_quantiles
 from tallyframe.operators.reshape import melt_measures
 from tallyframe.operators.summary import per_measure
-from tallyframe.runtime import local_table, materialize
+from tallyframe.runtime import materialize
 
 FENCE_FACTOR = 1.5
 Z_LIMIT = 3.0
@@ -112,36 +112,9 @@ def z_score(df: DataFrame, measure: str) -> Column:
     """Return a measure's distance from its mean over ``df``, in sample deviations; null if it does not vary."""
     value = number(measure)
     mean, deviation = df.agg(aggregates.mean(value), aggregates.deviation(value)).first()
-    return (value - mean) / deviation if _is_usable(deviation) else double(None)
+    return (value - mean) / deviation if deviation and math.isfinite(deviation) else double(None)
 
 
 def z_outliers(df: DataFrame, measure: str, limit: float = Z_LIMIT) -> DataFrame:
     """Keep the rows strictly more than ``limit`` deviations from the mean, adding their signed ``z``."""
     return df.withColumn("z", z_score(df, measure)).where(F.abs("z") > limit)
-
-
-def trim_until_stable(df: DataFrame, measure: str, limit: float = Z_LIMIT) -> DataFrame:
-    """Repeat the z-score check on the values left until it removes none.
-
-    Returns (round_no, n, mean, std, removed) for each repetition. The values left always form an interval, so every
-    repetition is one filtered aggregate of the same materialized column and the plan does not grow.
-    """
-    value = F.col("value")
-    values = materialize(df.select(number(measure).alias("value")).where(value.isNotNull()))
-    figures = [F.count(value), aggregates.mean(value), aggregates.deviation(value)]
-    lower, upper = -math.inf, math.inf
-    left = values.agg(*figures).first()
-    history = []
-    while True:
-        n, mean, deviation = left
-        if _is_usable(deviation):
-            lower, upper = max(lower, mean - limit * deviation), min(upper, mean + limit * deviation)
-            left = values.where(value.between(lower, upper)).agg(*figures).first()
-        removed = n - left[0]
-        history.append((len(history) + 1, n, mean, deviation, removed))
-        if not removed:
-            return local_table(df.sparkSession, history, "round_no int, n long, mean double, std double, removed long")
-
-
-def _is_usable(deviation: float | None) -> bool:
-    return deviation is not None and 0 < deviation < math.inf

@@ -89,5 +89,5 @@ def missing_patterns(df: DataFrame) -> DataFrame:
     """
     lacking = F.array_compact(F.array(*(F.when(column(name).isNull(), name) for name in df.columns)))
     counts = nan_to_null(df).groupBy(lacking.alias("lacking")).agg(F.count("*").alias("row_count"))
-    described = [F.array_join("lacking", ",").alias("missing_columns"), F.array_size("lacking").alias("columns_missing")]
-    return with_share(counts.select(*described, "row_count"), "row_count")
+    names, size = F.array_join("lacking", ",").alias("missing_columns"), F.size("lacking").alias("columns_missing")
+    return with_share(counts.select(names, size, "row_count"), "row_count")

@@ -82,7 +82,7 @@ def extract_replace_load(spark: SparkSession, data_dir: str, output_dir: str | N
     tables = (loading.RAW, loading.CLEAN)
     for name in tables:
         store.discard_replaced(name)
-    stored = stacked(*(store.read(name).select(F.lit(name).alias("table_name"), *_QUARTER, MATURITY) for name in tables))
+    stored = stacked(*(store.read(name).withColumn("table_name", F.lit(name)) for name in tables))
     return stored.groupBy("table_name", *_QUARTER).agg(
         F.count("*").alias("row_count"), F.avg(MATURITY).alias("mean_maturity")
     )

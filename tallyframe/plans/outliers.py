@@ -5,14 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators.charts import box_fliers
-from tallyframe.operators.outliers import (
-    Fences,
-    capping_effect,
-    find_fences,
-    group_outliers,
-    trim_until_stable,
-    z_outliers,
-)
+from tallyframe.operators.outliers import Fences, capping_effect, find_fences, group_outliers, z_outliers
+from tallyframe.operators.trimming import trim_until_stable
 from tallyframe.runtime import materialize
 from tallyframe.sources.store import Store
 from tallyframe.survey import exploration
@@ -56,8 +50,13 @@ def company_history_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensitivity_capped_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the clean table and return a copy of it that also has the skewed measures capped at their fences."""
-    clean = Store(spark, output_dir).section("etl").replace(CLEAN, read_clean(spark, data_dir))
-    return exploration.capped_view(clean, find_fences(clean, SKEWED_MEASURES))
+    store = Store(spark, output_dir).section("etl")
+    clean = store.replace(CLEAN, read_clean(spark, data_dir))
+    view = exploration.capped_view(clean, find_fences(clean, SKEWED_MEASURES))
+    stored = store.read(CLEAN)
+    if stored.columns != clean.columns or stored.count() != view.count():
+        raise RuntimeError("The stored clean table changed shape while its capped copy was being made.")
+    return view
 
 
 def sensitivity_effect(spark: SparkSession, data_dir: str) -> DataFrame:

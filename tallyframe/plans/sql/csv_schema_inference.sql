@@ -6,7 +6,8 @@ cells AS (
 ),
 counts AS (
     SELECT position, column_name, count(field) AS present_count,
-        count(*) FILTER (NOT regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')) AS non_numeric_count,
+        count(*) FILTER (NOT regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'))
+            AS non_numeric_count,
         count(try_cast(field AS BIGINT)) FILTER (regexp_full_match(field, ' *[+-]?\d+ *')) AS integers
     FROM (SELECT unnest(names) AS column_name, generate_subscripts(names, 1) AS position FROM header)
     LEFT JOIN cells USING (position)

@@ -1,7 +1,9 @@
 WITH raw AS ({{raw_responses}}), clean AS ({{clean_rows}}),
 cells AS (
     SELECT 'raw' AS version, measure, value::DOUBLE AS value
-    FROM raw UNPIVOT INCLUDE NULLS (value FOR measure IN (annual_revenue_usd_millions, num_employees, ai_investment_per_employee))
+    FROM raw UNPIVOT INCLUDE NULLS (value FOR measure IN (
+        annual_revenue_usd_millions, num_employees, ai_investment_per_employee
+    ))
     UNION ALL
     SELECT 'clean' AS version, measure, value::DOUBLE AS value
     FROM clean UNPIVOT INCLUDE NULLS (value FOR measure IN (ai_adoption_rate, revenue_per_employee))

@@ -1,7 +1,9 @@
 WITH clean AS ({{clean_responses}}),
 cells AS (
     SELECT industry, measure, value::DOUBLE AS value
-    FROM clean UNPIVOT INCLUDE NULLS (value FOR measure IN (ai_adoption_rate, ai_maturity_score, productivity_change_percent))
+    FROM clean UNPIVOT INCLUDE NULLS (value FOR measure IN (
+        ai_adoption_rate, ai_maturity_score, productivity_change_percent
+    ))
 ),
 compared AS (
     SELECT *,

@@ -1,7 +1,9 @@
 WITH raw AS ({{raw_responses}}),
 cells AS (
     SELECT measure, value::DOUBLE AS value
-    FROM raw UNPIVOT INCLUDE NULLS (value FOR measure IN (num_employees, annual_revenue_usd_millions, ai_adoption_rate, ai_maturity_score))
+    FROM raw UNPIVOT INCLUDE NULLS (value FOR measure IN (
+        num_employees, annual_revenue_usd_millions, ai_adoption_rate, ai_maturity_score
+    ))
 )
 SELECT 'rows' AS check_name, 'all' AS subject, count(*)::DOUBLE AS value FROM raw
 UNION ALL SELECT 'duplicate_rows', 'all', (SELECT count(*) FROM raw) - count(*) FROM (SELECT DISTINCT * FROM raw)

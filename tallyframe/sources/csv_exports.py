@@ -19,7 +19,8 @@ _INFERENCE = "position int, column_name string, inferred_type string, present_co
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Turn the rows of Spark's text source, batch or stream, into (file_name, block_start, line)."""
-    return text.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS block_start", "value AS line")
+    place = ["_metadata.file_path AS file_name", "_metadata.file_block_start AS block_start"]
+    return text.selectExpr(*place, "value AS line")
 
 
 def number_lines(located: DataFrame) -> DataFrame:

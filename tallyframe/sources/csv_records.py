@@ -14,7 +14,7 @@ from tallyframe.runtime import materialize
 
 @dataclass(frozen=True)
 class ParsedRecords:
-    """One row per record: the columns that say where it came from, its typed ``record`` and any ``reason`` against it."""
+    """One row per record: the columns of its origin, its typed ``record`` and any ``reason`` against it."""
 
     rows: DataFrame
 
@@ -70,6 +70,10 @@ def _convert(records: DataFrame, schema: StructType) -> tuple[DataFrame, Column,
     wide schema too large for the JIT compiler.
     """
     texts = F.col("texts")
+
+    def place_if_unfit(place: Column, value: Column) -> Column:
+        return F.when(value.isNull() & F.get(texts, place).isNotNull(), place)
+
     values = [F.get(texts, place) for place in range(len(schema))]
     unfit_places = [F.array().cast("array<int>")]
     other_types = dict.fromkeys(field.dataType for field in schema if field.dataType != StringType())
@@ -78,9 +82,7 @@ def _convert(records: DataFrame, schema: StructType) -> tuple[DataFrame, Column,
         converted = f"_converted_{group}"
         texts_of_kind = F.transform(F.lit(places), lambda place: F.get(texts, place))
         records = records.withColumn(converted, F.transform(texts_of_kind, _parser(kind)))
-        unfit_places.append(
-            F.zip_with(F.lit(places), converted, lambda i, value: F.when(value.isNull() & F.get(texts, i).isNotNull(), i))
-        )
+        unfit_places.append(F.zip_with(F.lit(places), converted, place_if_unfit))
         for i, place in enumerate(places):
             values[place] = F.get(converted, i)
     record = F.struct(*(value.alias(field.name, metadata=field.metadata) for value, field in zip(values, schema)))

@@ -81,7 +81,7 @@ def parse_deliveries(files: DataFrame, schema: StructType, csv_name: str, archiv
         blocks.repartition("folder", "records_before")
         .withColumn("names", split_record(F.col("header")))
         .withColumns({"places": places, "width": F.zeroifnull(F.array_size(names))})
-        .select("folder", "status", "places", "width", "records_before", F.posexplode_outer("records").alias("i", "line"))
+        .selectExpr("folder", "status", "places", "width", "records_before", "posexplode_outer(records) AS (i, line)")
         .withColumn("record_no", F.col("records_before") + F.col("i") + 1)
         .drop("records_before", "i")
     )

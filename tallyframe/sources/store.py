@@ -87,7 +87,8 @@ class Store:
 
     def tables(self) -> list[str]:
         """List the tables found in the folder."""
-        return sorted(name for name in self._children(self.root) if _TABLE_NAME.fullmatch(name) and self.has_table(name))
+        names = filter(_TABLE_NAME.fullmatch, self._children(self.root))
+        return sorted(filter(self.has_table, names))
 
     def inventory(self) -> DataFrame:
         """Return (table_name, row_count, column_count) for every table found in the folder."""

@@ -6,19 +6,17 @@ This is the part that Spark has no built-in for. Fields are split and typed afte
 import io
 import lzma
 import re
-import sys
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark import cloudpickle
 
 from tallyframe.functions.csv_text import RECORD_PATTERN
+from tallyframe.runtime import ship_with_tasks
 
-# These functions travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 BLOCK_CHARS = 256 * 1024
 BLOCK_SCHEMA = pa.schema(

@@ -1,14 +1,16 @@
 """Remove repeated rows from a stream, however late they come."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import quoted
 from tallyframe.functions.hashing import fingerprint
+from tallyframe.runtime import ship_with_tasks
 
-_SALTS = 256
+ship_with_tasks(__name__)
 
 
 def first_occurrences(stream: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
@@ -16,13 +18,20 @@ def first_occurrences(stream: DataFrame, keep: Sequence[str] | None = None) -> D
 
     There is no watermark, since a repeat may follow its original by any length of time. The state therefore grows
     with the distinct rows, but it holds only their 128-bit fingerprints.
+    """
+    kept = stream.columns if keep is None else keep
+    marked = stream.select(*map(quoted, kept), fingerprint(stream.columns).alias("_row"))
+    return marked.mapInArrow(_merge_nearby_copies, marked.schema).dropDuplicates(["_row"]).drop("_row")
+
+
+def _merge_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one copy of a row per Arrow batch.
 
-    Streaming deduplication does not combine on the map side. A first, salted step thins out a row with a huge number
-    of copies in many tasks, so that the task that owns the row sees only a few of them.
+    Streaming deduplication has no map-side step of its own, so without this, every copy of a row that makes up a
+    third of the input would be shuffled to one task.
     """
-    marked = stream.select(
-        *map(quoted, stream.columns if keep is None else keep),
-        fingerprint(stream.columns).alias("_row"),
-        (F.spark_partition_id() % _SALTS).alias("_salt"),
-    )
-    return marked.dropDuplicates(["_row", "_salt"]).dropDuplicates(["_row"]).drop("_row", "_salt")
+    for batch in batches:
+        marks = pa.Table.from_struct_array(batch.column("_row"))
+        numbered = marks.append_column("place", pa.array(np.arange(batch.num_rows)))
+        firsts = numbered.group_by(marks.column_names, use_threads=False).aggregate([("place", "min")])
+        yield batch.take(firsts["place_min"].combine_chunks())

@@ -34,12 +34,10 @@ def replay_table(path: str, schema: StructType | str, staging: Store, batches: i
     A table of many files is streamed where it lies. One with too few is first split into files in ``staging``; a
     restart finds the same files there.
     """
-    spark = staging.spark
-    table = spark.read.schema(schema).parquet(path)
-    enough_files = batches * _MIN_FILES_PER_BATCH
-    if len(table.inputFiles()) < enough_files and not staging.has_table(_ARRIVALS):
+    table = staging.spark.read.schema(schema).parquet(path)
+    files, enough_files = len(table.inputFiles()), batches * _MIN_FILES_PER_BATCH
+    if files < enough_files and not staging.has_table(_ARRIVALS):
         staging.replace(_ARRIVALS, table, rows_per_file=math.ceil(table.count() / enough_files))
     if staging.has_table(_ARRIVALS):
-        (path,) = staging.folders(_ARRIVALS)
-        table = spark.read.schema(schema).parquet(path)
-    return stream_rows(spark, path, schema, min(math.ceil(len(table.inputFiles()) / batches), FILES_PER_BATCH))
+        (path,), files = staging.folders(_ARRIVALS), len(staging.read(_ARRIVALS).inputFiles())
+    return stream_rows(staging.spark, path, schema, min(math.ceil(files / batches), FILES_PER_BATCH))

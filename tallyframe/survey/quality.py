@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.hashing import fingerprint
+from tallyframe.functions.hashing import fingerprint, row_hash
 from tallyframe.operators.duplicates import key_versions
 from tallyframe.operators.frequencies import value_counts
 from tallyframe.operators.reshape import stacked
@@ -69,13 +69,14 @@ def _audit_repeats(raw: DataFrame) -> DataFrame:
 def audit_groups(raw: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count rows, invalid rows, identical repeats, repeats under any id and score gaps in each group."""
     answer = fingerprint([name for name in raw.columns if name != RESPONSE_ID]).alias("answer")
+    sent_as = row_hash([RESPONSE_ID], seed=0).alias("sent_as")
     counts = {
         "row_count": F.count("*"),
         "invalid_rows": F.count_if(is_invalid()),
         "score_gap_rows": F.count_if(has_score_gap()),
     }
     totals = [F.sum(name).alias(name) for name in counts]
-    by_row = raw.groupBy(*by, answer, RESPONSE_ID).agg(*(count.alias(name) for name, count in counts.items()))
+    by_row = raw.groupBy(*by, answer, sent_as).agg(*(count.alias(name) for name, count in counts.items()))
     by_answer = by_row.groupBy(*by, "answer").agg(*totals, F.count("*").alias("ids"))
     by_group = by_answer.groupBy(*by).agg(*totals, F.sum("ids").alias("distinct_rows"), F.count("*").alias("answers"))
     return by_group.select(

@@ -25,7 +25,7 @@ from tallyframe.sources.deliveries import LOADED_STATUSES, read_delivery_folders
 from tallyframe.sources.store import Store
 from tallyframe.survey import exploration, quality
 from tallyframe.survey.loading import CLEAN, CSV_NAME, MANIFEST, RAW, accept_deliveries, load_both_ways
-from tallyframe.survey.schema import CORRELATED_MEASURES, HIGH_ADOPTION, INVESTMENT, PAIR_PLOT_MEASURES, SKEWED_MEASURES
+from tallyframe.survey.schema import CORRELATED_MEASURES, HIGH_ADOPTION, PAIR_PLOT_MEASURES, SKEWED_MEASURES
 
 Reports = dict[str, Callable[[], DataFrame]]
 
@@ -58,7 +58,11 @@ def write_reports(raw: DataFrame, clean: DataFrame, reports: Store) -> dict[str,
         lambda: reports.replace("plot_sample", exploration.draw_plot_sample(clean)),
         lambda: reports.replace("size_adoption_crosstab", exploration.size_crosstab(clean)),
     )
-    planned = _audit_reports(raw) | _distribution_reports(raw, clean, fences) | _relation_reports(clean, sample, crosstab)
+    planned = {
+        **_audit_reports(raw),
+        **_distribution_reports(raw, clean, fences),
+        **_relation_reports(clean, sample, crosstab),
+    }
 
     def store(name: str) -> DataFrame:
         return reports.replace(name, planned[name]())

@@ -14,7 +14,7 @@ from tallyframe.survey.schema import RESPONSE_SCHEMA
 from tests.support import write_responses
 
 # Levels that differ only in case, spacing or Unicode form, and two whose order depends on comparing by code point.
-_LEVELS = ["a", "A", "a ", "", "é", "é", "～", "\U0001f642", "none"]
+_LEVELS = ["a", "A", "a ", "", "é", "e\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH TILDE}", "\N{ROCKET}", "none"]
 _CHOICES = {
     "survey_year": [2023, 2024, 2026],
     "quarter": ["Q1", "Q2", "Q3", "Q4", "Q1", "Q4", "q3", "H1"],
@@ -30,7 +30,8 @@ _CHOICES = {
     "remote_staff_percent": [0.0, -0.0, 5.0],
     "company_age": [3, 20, 40, 41],
 }
-_BAD_FIELDS = ["about 50", "5%", "1d", "Infinity", "0x10", "1.5", "1e3", " +7 ", " ", "None", "9" * 19, '"', 'a"b', "-.5"]
+_BAD_NUMBERS = ["about 50", "5%", "1d", "Infinity", "0x10", " ", "9" * 19]
+_ODD_FIELDS = [*_BAD_NUMBERS, "1.5", "1e3", " +7 ", "-.5", "None", '"', 'a"b']
 
 
 def _answer(rng: random.Random, name: str, kind: str):
@@ -41,7 +42,8 @@ def _answer(rng: random.Random, name: str, kind: str):
     if name == "company_id":
         return 7 if rng.random() < 0.35 else rng.randrange(25)
     if kind == "timestamp":
-        return datetime(2024, 3, 30, 23, 59, 59, tzinfo=UTC) + timedelta(seconds=rng.randrange(3), days=rng.randrange(3))
+        before_midnight = datetime(2024, 3, 30, 23, 59, 59, tzinfo=UTC)
+        return before_midnight + timedelta(seconds=rng.randrange(3), days=rng.randrange(3))
     if kind == "string":
         return rng.choice(_LEVELS)
     if kind == "bigint":
@@ -68,14 +70,15 @@ def _responses(rng: random.Random, ids: range) -> list[dict]:
 
 def csv_line(values: list) -> str:
     text = io.StringIO()
-    csv.writer(text).writerow(f"{value:%Y-%m-%d %H:%M:%S}" if isinstance(value, datetime) else value for value in values)
+    fields = [f"{value:%Y-%m-%d %H:%M:%S}" if isinstance(value, datetime) else value for value in values]
+    csv.writer(text).writerow(fields)
     return text.getvalue().removesuffix("\r\n")
 
 
 def _export_lines(rng: random.Random, rows: list[dict]) -> pa.Table:
     lines = [csv_line(list(row.values())) for row in rows]
-    for bad in _BAD_FIELDS:
-        lines += [f"1,{bad}", f"1,2,3,Q1,,,,,,4,{bad}", f"1,2,3,{bad}"]
+    for field in _ODD_FIELDS:
+        lines += [f"1,{field}", f"1,2,3,Q1,,,,,,4,{field}", f"1,2,3,{field}"]
     for time in ["2025-02-30 10:00:00", "2025-1-1 1:00:00", "2025-01-01T10:00:00", "2025-01-01 24:00:00", "2025-01-01"]:
         lines.append(f"1,2,3,Q1,{time}")
     lines += ["", "," * 42, "," * 43, 'x,"open', '"1"x,2', '"1","2"', '""', csv_line(RESPONSE_SCHEMA.names)]

@@ -10,6 +10,8 @@ from tallyframe.runtime import SMALL_TABLE_SETTING, build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny jobs, none long enough to repay the optimizing JIT compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

@@ -17,11 +17,11 @@ def raw(spark):
     rows = [
         response(response_id=1, ai_maturity_score=0.2),
         response(response_id=2, ai_maturity_score=0.2),
-        response(response_id=3, ai_maturity_score=0.8, years_using_ai=10, ai_adoption_stage="full"),
+        response(response_id=3, ai_maturity_score=0.8, years_using_ai=10, ai_adoption_stage="partial"),
         response(response_id=4, ai_maturity_score=0.9, years_using_ai=11),
         response(response_id=5, ai_maturity_score=0.9, num_employees=0),
         response(response_id=6, ai_maturity_score=0.9, annual_revenue_usd_millions=0.0),
-        response(response_id=7, ai_maturity_score=0.6, annual_revenue_usd_millions=math.nan, ai_adoption_stage="partial"),
+        response(response_id=7, ai_maturity_score=0.6, annual_revenue_usd_millions=math.nan, ai_adoption_stage="full"),
         response(response_id=8, ai_maturity_score=math.nan, years_using_ai=None, ai_adoption_stage=None),
     ]
     return response_frame(spark, rows)

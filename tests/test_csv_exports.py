@@ -56,7 +56,8 @@ def test_each_line_is_accepted_rejected_or_skipped(spark, configure):
     parsed = parse_export(lines_of(spark, *lines), StructType.fromDDL("n long, x double, at timestamp, text string"))
     in_utc = datetime(2024, 3, 10, 2, 30, tzinfo=UTC)
     assert_rows(parsed.accepted(), [(7, -150.0, in_utc, 'x "y", z'), (None, 0.5, None, "none"), (3, None, None, None)])
-    reasons = [("broken_quoting", None), ("too_many_fields", None), *(("bad_value", name) for name in "n x at n".split())]
+    bad_values = [("bad_value", name) for name in ("n", "x", "at", "n")]
+    reasons = [("broken_quoting", None), ("too_many_fields", None), *bad_values]
     assert_rows(parsed.rejected(), [(no, lines[no - 1], *reason) for no, reason in enumerate(reasons, start=6)])
 
 

@@ -25,7 +25,11 @@ def parse(spark, files: dict[str, bytes]):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.text('a",\r\né'), min_size=2, max_size=3)), st.sampled_from(["\n", "\r\n"]), st.integers(1, 9))
+@given(
+    records=st.lists(st.lists(st.text('a",\r\né'), min_size=2, max_size=3)),
+    ending=st.sampled_from(["\n", "\r\n"]),
+    read_chars=st.integers(1, 9),
+)
 def test_written_records_are_found_again(records, ending, read_chars):
     lines = [csv_line(record) for record in records]
     assert list(split_records(io.BytesIO(ending.join(lines).encode()), read_chars)) == lines
@@ -40,7 +44,9 @@ def test_even_broken_text_splits_alike_however_it_is_read(text, read_chars):
 def test_no_damage_to_an_archive_raises_or_yields_wrong_bytes():
     content = b"n,text\n1,abc\n" * 20
     archive = zipped({"data.csv": content})
-    flipped = [archive[:i] + bytes([archive[i] ^ bits]) + archive[i + 1 :] for i in range(len(archive)) for bits in (1, 255)]
+    flipped = [
+        archive[:i] + bytes([byte ^ bits]) + archive[i + 1 :] for i, byte in enumerate(archive) for bits in (1, 255)
+    ]
     for damaged in flipped + [archive[:i] for i in range(len(archive))]:
         status, stream = open_member(damaged, "data.csv")
         assert stream.read() == (content if status == "zip" else b"")
@@ -78,8 +84,9 @@ def test_each_folder_uses_its_best_source_or_says_why_it_has_none(spark, either_
 
 
 def test_columns_match_by_name_and_a_broken_line_spoils_only_itself(spark):
-    reordered = '﻿text,extra,n\r\n"two\r\nlines",?,1\r\n\r\n"open,?,2\r\nok,?,3\r\n"a",?,4,surplus\r\nshort'
-    records = parse(spark, {"a/data.csv": reordered.encode(), "b/data.csv": b"n\n5\n6,surplus\n"}).records()
+    reordered = 'text,extra,n\r\n"two\r\nlines",?,1\r\n\r\n"open,?,2\r\nok,?,3\r\n"a",?,4,surplus\r\nshort'
+    files = {"a/data.csv": reordered.encode("utf-8-sig"), "b/data.csv": b"n\n5\n6,surplus\n"}
+    records = parse(spark, files).records()
     assert_rows(records.accepted(), [(1, "two\r\nlines"), (3, "ok"), (None, "short"), (5, None)])
     rejected = records.rejected().select("folder", "record_no", "reason")
     assert_rows(rejected, [("a", 2, "broken_quoting"), ("a", 4, "too_many_fields"), ("b", 2, "too_many_fields")])

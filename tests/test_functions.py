@@ -1,5 +1,6 @@
 import math
 from datetime import UTC, date, datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -13,11 +14,12 @@ from tallyframe.runtime import local_table
 
 
 def evaluate(spark, expression, values, kind="double"):
-    return [row[0] for row in local_table(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()]
+    return [row[0] for row in local_table(spark, zip(values), f"x {kind}").select(expression).collect()]
 
 
 def test_conditions_on_missing_values_are_false(spark):
-    assert evaluate(spark, any_of([number("x") > 1, number("x") < 0]), [2.0, 0.5, None, math.nan]) == [True] + [False] * 3
+    outside = any_of([number("x") > 1, number("x") < 0])
+    assert evaluate(spark, outside, [2.0, 0.5, None, math.nan]) == [True, False, False, False]
     assert evaluate(spark, one_of(F.col("x"), ["full"]), ["full", "Full", None], "string") == [True, False, False]
 
 
@@ -45,7 +47,7 @@ def test_utc_day_ignores_the_session_time_zone(spark, configure):
 
 
 def test_fingerprint_tells_apart_exactly_the_rows_that_distinct_does(spark):
-    rows = [(a, b, c, d) for a in (None, 0.0, -0.0, 1.0) for b in (None, 1.0) for c in (None, "", "a") for d in ("", "a")]
+    rows = product([None, 0.0, -0.0, 1.0], [None, 1.0], [None, "", "a"], ["", "a"])
     df = local_table(spark, rows, "a double, b double, `c.d` string, `e``f` string")
     assert df.select(fingerprint(df.columns)).distinct().count() == df.distinct().count() == 36
 
@@ -82,5 +84,6 @@ def test_t_tail_is_continuous_where_its_method_changes(spark):
 
 
 def test_chi_square_tail_matches_its_closed_form_and_floors_tiny_values(spark):
-    found = evaluate(spark, chi_square_upper(F.col("x"), F.lit(2)), [0.0, 3.0, 50.0, 60.0, 1e12, None])
-    assert found == pytest.approx([1.0, math.exp(-1.5), math.exp(-25), 0.0, 0.0, None], rel=1e-12, abs=0)
+    *found, of_missing = evaluate(spark, chi_square_upper(F.col("x"), F.lit(2)), [0.0, 3.0, 50.0, 60.0, 1e12, None])
+    assert found == pytest.approx([1.0, math.exp(-1.5), math.exp(-25), 0.0, 0.0], rel=1e-12, abs=0)
+    assert of_missing is None

@@ -27,11 +27,18 @@ def test_a_hot_key_spreads_over_tasks_when_the_lookup_is_too_large_to_broadcast(
     rows = spark.range(0, 40_000, 1, 40).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"))
     lookup = spark.range(40_000).select(F.col("id").cast("int").alias("key"), F.col("id").alias("x"))
     joined = join_lookup(rows, lookup, ["key"])
-    per_task = joined.groupBy(F.spark_partition_id().alias("task")).agg(F.count_if(F.col("x") == F.col("key"))).collect()
+    per_task = joined.where("x = key").groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert sum(matched for _, matched in per_task) == 40_000
     assert max(matched for _, matched in per_task) < 10_000
 
 
+@pytest.mark.parametrize(("how", "wanted"), [("left", 6003), ("inner", 4001), ("semi", 4001), ("anti", 2002)])
+def test_hot_keys_that_are_listed_unlisted_or_null_join_like_any_other(spark, either_size, how, wanted):
+    keys = ["listed", "unlisted", None] * 2000 + ["rare", "stray", "other"]
+    lookup = local_table(spark, [("listed",), ("rare",), (None,)], "key string")
+    assert join_lookup(local_table(spark, zip(keys), "key string"), lookup, ["key"], how).count() == wanted
+
+
 def test_size_is_measured_in_bytes_not_rows(spark, configure):
     configure(SMALL_TABLE_SETTING, "1000")
     assert is_small(local_table(spark, [("x",)] * 10, "text string"))
@@ -39,7 +46,8 @@ def test_size_is_measured_in_bytes_not_rows(spark, configure):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    made_up_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    made_up_cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(made_up_cluster)
 
@@ -71,7 +79,8 @@ def test_first_rows_break_ties_by_the_other_columns(spark):
 
 def test_a_panel_has_no_transition_across_a_gap(spark):
     early, late = datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 1, 2, tzinfo=UTC)
-    answers = [(1, "a", None), (1, "b", early), (2, "a", early), (2, "d", late), (2, "c", late), (5, "a", None), (7, "a", None)]
+    consecutive = [(1, "a", None), (1, "b", early), (2, "a", early), (2, "d", late), (2, "c", late)]
+    answers = [*consecutive, (5, "a", None), (7, "a", None)]
     df = local_table(spark, [(1, *answer) for answer in answers], "unit long, period long, state string, at timestamp")
     assert_rows(transitions(df, "unit", "period", "state", "at"), [("b", "c", 1, 1.0)])
     assert_rows(coverage(df, "unit", "period"), [(1, 1, 7, 4, 3, 2, 3)])

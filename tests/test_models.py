@@ -13,7 +13,7 @@ from tallyframe.models.prediction import predict_class, predict_probability, pre
 from tallyframe.plans import models
 from tallyframe.runtime import local_table
 from tallyframe.survey.schema import CORRELATED_MEASURES, PROFILE_MEASURES, STAGE_LABELS
-from tests.support import assert_rows, in_duckdb, rows_of
+from tests.support import assert_rows, in_duckdb
 
 
 @pytest.fixture(scope="module")
@@ -115,7 +115,8 @@ def test_the_learned_fill_beats_the_median(spark, data_dir):
     test, median = scored[scored.row_use == "test"], scored[scored.row_use == "train"].ai_maturity_score.median()
     assert np.isfinite(scored.predicted).all()
     assert (scored.filled_score == scored.ai_maturity_score.fillna(scored.predicted)).all()
-    assert np.linalg.norm(test.predicted - test.ai_maturity_score) <= 0.75 * np.linalg.norm(median - test.ai_maturity_score)
+    truth = test.ai_maturity_score
+    assert np.linalg.norm(test.predicted - truth) <= 0.75 * np.linalg.norm(median - truth)
 
 
 def test_segments_are_compact(spark, data_dir, clean):
@@ -134,7 +135,7 @@ def test_held_out_rows_do_not_influence_a_model_and_odd_rows_are_scored(spark):
 
     def probabilities(held_out):
         df = local_table(spark, train + held_out, "x double, flag boolean, train boolean").coalesce(1)
-        return [value for (value,) in rows_of(predict_probability(df, ["x"], "flag", F.col("train")).select("probability"))]
+        return [row.probability for row in predict_probability(df, ["x"], "flag", F.col("train")).collect()]
 
     with_odd_rows = probabilities([(x, False, False) for x in (None, math.nan, math.inf, 1e300)])
     assert with_odd_rows[:20] == pytest.approx(probabilities([]))
@@ -147,16 +148,17 @@ def test_one_outcome_in_training_is_predicted_everywhere(spark):
     assert_rows(predict_value(df, ["x"], "y", F.lit(True)).select("predicted"), [(2.0,)] * 3)
 
 
-def test_planted_causes_rank_above_noise(spark):
+def test_planted_causes_rank_above_noise_and_above_their_own_echoes(spark):
     rng, n = np.random.default_rng(6), 8000
     frame = pd.DataFrame({name: rng.normal(size=n) for name in ("strong", "weak", "noise")})
     frame["telling"], frame["idle"] = rng.choice(["a", "b", None], n), rng.integers(30, size=n).astype(str)
+    frame["echo"] = frame.strong + rng.normal(size=n)
     frame["flag"] = 3 * frame.strong + 0.5 * frame.weak + 2.5 * (frame.telling == "a") > rng.logistic(size=n)
     df = spark.createDataFrame(pa.table(frame.assign(train=np.arange(n) < 6000)))
-    ranking = rank_inputs(df, ["idle", "telling"], ["noise", "weak", "strong"], "flag", F.col("train"))
+    ranking = rank_inputs(df, ["idle", "telling"], ["echo", "noise", "weak", "strong"], "flag", F.col("train"))
     ranked = ranking.orderBy("position").collect()
     assert [row.column_name for row in ranked[:3]] == ["strong", "telling", "weak"]
-    assert [row.importance > 3 * row.std_error for row in ranked] == [True, True, True, False, False]
+    assert [row.importance > 3 * row.std_error for row in ranked] == [True] * 3 + [False] * 3
     assert {row.held_out_rows for row in ranked} == {2000}
 
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators.charts import box_plots, histograms
-from tallyframe.operators.outliers import Fences, find_fences, group_outliers, trim_until_stable, with_capped, z_outliers
+from tallyframe.operators.outliers import Fences, find_fences, group_outliers, with_capped, z_outliers
 from tallyframe.operators.sampling import sample_distinct_rows
+from tallyframe.operators.trimming import trim_until_stable
 from tallyframe.plans.summaries import pair_grid, plot_sample, scatter_jitter_points
 from tallyframe.runtime import local_table
 from tallyframe.survey.exploration import capped_view

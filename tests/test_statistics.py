@@ -56,7 +56,8 @@ def test_merged_comoments_equal_those_of_all_rows():
 
 
 def test_the_strongest_pair_keeps_its_sign_and_ties_go_to_the_first_listed(spark):
-    df = local_table(spark, [(1, -1, 1, 5), (2, -2, 2, 5), (4, -4, 4, 5)], "c long, b long, a long, flat long").coalesce(1)
+    rows = [(1, -1, 1, 5), (2, -2, 2, 5), (4, -4, 4, 5)]
+    df = local_table(spark, rows, "c long, b long, a long, flat long").coalesce(1)
     assert_rows(strongest_pair(df, df.columns), [("c", "b", 3, -1.0)])
     assert strongest_pair(df, ["a", "flat"]).isEmpty()
     wanted = [("a", "b", 3, -1.0, 1), ("a", "flat", 3, None, 2), ("b", "flat", 3, None, 3)]
@@ -93,6 +94,6 @@ def test_welch_test_by_hand_and_where_it_is_undefined(spark):
     ],
 )
 def test_chi_square_is_corrected_only_with_one_degree_of_freedom(spark, counts, wanted):
-    rows = [(str(level), flag) for level, pair in enumerate(counts) for flag, n in zip((True, False), pair) for _ in range(n)]
+    rows = [(str(level), flag) for level, (high, low) in enumerate(counts) for flag in [True] * high + [False] * low]
     cells = crosstabs(local_table(spark, [*rows, (None, True)], "size string, flag boolean"), ["size"], "flag")
     assert_rows(chi_square_tests(cells, ["size"], "flag"), [("size", *wanted)])

@@ -79,15 +79,17 @@ def test_etl_and_elt_end_in_the_same_clean_rows(spark, store):
 
 def test_a_merge_keeps_the_newest_version_and_can_be_repeated(spark, store, either_size):
     def version(response_id, day, remarks):
-        return response(response_id=response_id, submitted_at=day and datetime(2024, 1, day, tzinfo=UTC), remarks=remarks)
+        submitted_at = day and datetime(2024, 1, day, tzinfo=UTC)
+        return response(response_id=response_id, submitted_at=submitted_at, remarks=remarks)
 
-    first = [version(1, 2, "newer"), version(2, 1, "older"), version(3, 1, "z"), version(4, 1, "dated"), version(5, 1, "a")]
+    first = [version(1, 2, "newer"), version(2, 1, "old"), version(3, 1, "z"), version(4, 1, "a"), version(5, 1, "a")]
     later = [version(1, 1, "older"), version(2, 2, None), version(3, 1, "a"), version(3, 1, "b"), version(4, None, "z")]
     loading.start_merged_table(response_frame(spark, first), "first", store)
     for _ in range(2):
         merged = loading.merge_extract(response_frame(spark, [*later, version(6, None, "new")]), "later", store)
-        assert_rows(merged.where("origin = 'first'").select("response_id", "remarks"), [(1, "newer"), (4, "dated"), (5, "a")])
-        assert_rows(merged.where("origin = 'later'").select("response_id", "remarks"), [(2, None), (3, "b"), (6, "new")])
+        remarks = merged.select("response_id", "remarks")
+        assert_rows(remarks.where("origin = 'first'"), [(1, "newer"), (4, "a"), (5, "a")])
+        assert_rows(remarks.where("origin = 'later'"), [(2, None), (3, "b"), (6, "new")])
 
 
 def test_a_changed_row_counts_as_removed_and_added(spark):

@@ -52,7 +52,8 @@ def test_answers_are_remembered_across_restarts_and_a_repeated_batch(inbox):
         response(remarks="late", submitted_at=datetime(2001, 1, 1, tzinfo=UTC)),
         response(remarks="undated", submitted_at=None),
     )
-    assert_rows(inbox.run(monitoring.keep_distinct_answers).select("remarks"), [("a",), ("b",), ("late",), ("undated",)])
+    stored = inbox.run(monitoring.keep_distinct_answers)
+    assert_rows(stored.select("remarks"), [("a",), ("b",), ("late",), ("undated",)])
 
 
 def test_a_late_older_answer_is_counted_but_does_not_win_even_across_compaction(inbox):
@@ -82,7 +83,8 @@ def test_a_stop_between_two_tables_loses_and_doubles_nothing(inbox, monkeypatch)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Store, "append", fail_on_quarantine)
         inbox.run(monitoring.land_responses)
-    assert_rows(inbox.run(monitoring.land_responses), [(1, 1, "accepted", 1e5, False), (2, 1, "quarantined", None, None)])
+    landed = inbox.run(monitoring.land_responses)
+    assert_rows(landed, [(1, 1, "accepted", 1e5, False), (2, 1, "quarantined", None, None)])
 
 
 def test_values_on_a_fence_and_missing_values_raise_no_alert(inbox):
@@ -114,7 +116,8 @@ def test_real_csv_files_are_ingested_once_with_their_line_numbers(spark, inbox):
 def test_a_replay_comes_in_several_batches_and_copies_only_a_table_of_few_files(spark, tmp_path, files):
     spark.range(0, 120, 1, files).write.parquet(str(tmp_path / "table"))
     store = Store(spark, str(tmp_path / "output"))
-    replayed = StoreSink(store).append(replay_table(str(tmp_path / "table"), "id long", store.section("staging")), "ids")
+    stream = replay_table(str(tmp_path / "table"), "id long", store.section("staging"))
+    replayed = StoreSink(store).append(stream, "ids")
     assert_rows(replayed, [(i,) for i in range(120)])
     assert len(store.folders("ids")) == REPLAY_BATCHES
     assert bool(store.section("staging").tables()) == (files == 1)

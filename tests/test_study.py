@@ -47,7 +47,7 @@ def test_a_study_of_real_folders_can_be_restarted_after_a_stop(spark, tmp_path,
     for name, content in files.items():
         (tmp_path / "in" / name).parent.mkdir(parents=True)
         (tmp_path / "in" / name).write_bytes(content)
-    command = ["study", "--deliveries", str(tmp_path / "in"), "--output", str(tmp_path / "out"), "--csv-name", "answers.csv"]
+    command = ["study", f"--deliveries={tmp_path / 'in'}", f"--output={tmp_path / 'out'}", "--csv-name=answers.csv"]
 
     def stop(*_):
         raise InterruptedError
