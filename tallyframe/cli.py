@@ -17,6 +17,7 @@ from tallyframe.survey import monitoring
 from tallyframe.survey.loading import CLEAN, CSV_NAME
 from tallyframe.survey.schema import RESPONSE_SCHEMA, SKEWED_MEASURES
 from tallyframe.survey.study import run_study
+from tallyframe.survey.tables import CLEAN_STORE_SETTING
 
 _RESPONSE_MONITORS = {
     "landing": monitoring.land_responses,
@@ -41,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--output", help="folder for the job's tables and its result")
+    run.add_argument("--clean-store", help="store whose clean table is used instead of cleaning again")
     run.set_defaults(action=_run)
 
     study = commands.add_parser("study", help="run the whole study on delivered files")
@@ -60,6 +62,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.clean_store:
+        spark.conf.set(CLEAN_STORE_SETTING, options.clean_store)
     job = all_jobs()[options.job]
     stores_tables = "output_dir" in inspect.signature(job).parameters
     result = job(spark, options.data, options.output) if stores_tables else job(spark, options.data)

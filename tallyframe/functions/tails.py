@@ -31,3 +31,11 @@ def chi_square_upper(statistic: Column, dof: Column) -> Column:
     """Return the chance of a chi-square statistic at least this large; 0 when negligible, 1 without freedom."""
     upper_tail = _special("Gamma", "regularizedGammaQ", dof / 2, statistic / 2)
     return _floored(F.when(dof == 0, 1.0).when(dof > 0, upper_tail))
+
+
+def f_upper(statistic: Column, dof_between: Column, dof_within: Column) -> Column:
+    """Return the chance of an F statistic at least this large; 0 when it is negligible."""
+    scaled = statistic * dof_between
+    exact = _special("Beta", "regularizedBeta", dof_within / (dof_within + scaled), dof_within / 2, dof_between / 2)
+    in_the_limit = chi_square_upper(scaled, dof_between)
+    return F.when(dof_within > _NEARLY_NORMAL_DOF, in_the_limit).when(dof_within > 0, _floored(exact))

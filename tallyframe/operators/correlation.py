@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import clip, quoted, round_half_even
 from tallyframe.operators.comoments import pair_comoments
 from tallyframe.operators.gaps import complete_rows
-from tallyframe.operators.ordering import position_in_short_list
+from tallyframe.operators.ordering import mid_ranks, position_in_short_list
 from tallyframe.runtime import local_table
 
 
@@ -42,6 +42,11 @@ def correlation_grid(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     return _correlations(df, measures).select(both_ways, "n", "r", round_half_even(F.col("r")).alias("r_rounded"))
 
 
+def rank_correlation_grid(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Return the matrix of Spearman's correlation, which is Pearson's of the ranks, over the complete rows."""
+    return correlation_grid(mid_ranks(complete_rows(df, measures), measures), measures)
+
+
 def ranked_pairs(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Return (measure_a, measure_b, n, r, position) for each pair, by descending strength, names in sorted order."""
     pairs = _correlations(df, sorted(measures)).where(F.col("index_a") < F.col("index_b"))

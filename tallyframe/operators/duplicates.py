@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import quoted
+from tallyframe.functions.columns import column, quoted
 from tallyframe.functions.hashing import fingerprint, row_hash
 from tallyframe.operators.joins import join_lookup
 from tallyframe.operators.reshape import with_placeholders
@@ -43,6 +43,22 @@ def key_versions(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def surplus_copies(df: DataFrame, key: str) -> DataFrame:
+    """List what merging rows that are equal apart from ``key`` removes, as (``key``, kept_as, rows_removed).
+
+    Of each set of equal rows, one with the lowest key counts as kept. Only sets with several rows are joined back.
+    """
+    content = fingerprint([name for name in df.columns if name != key]).alias("_row")
+    # Hashing the key as well only keeps the generated code fast; see tallyframe.functions.hashing.
+    hashed = df.select(content, row_hash([key], seed=0).alias("_key"), quoted(key))
+    copies = materialize(hashed.groupBy("_row", "_key", quoted(key)).agg(F.count("*").alias("_copies")).drop("_key"))
+    sets = copies.groupBy("_row").agg(F.min(quoted(key)).alias("kept_as"), F.sum("_copies").alias("_rows"))
+    repeated = materialize(sets.where(F.col("_rows") > 1).drop("_rows"))
+    removed = F.col("_copies") - column(key).eqNullSafe(F.col("kept_as")).cast("int")
+    surplus = join_lookup(copies, repeated, ["_row"], "inner").where(removed > 0)
+    return surplus.groupBy(quoted(key), "kept_as").agg(F.sum(removed).alias("rows_removed"))
+
+
 def conflicting_columns(df: DataFrame, key: str) -> DataFrame:
     """Return (column_name, conflicting_keys): for each other column, how many keys have rows that disagree in it.
 

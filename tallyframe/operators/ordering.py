@@ -1,4 +1,4 @@
-"""Number rows and pick the first ones. Spark rows have no position, so the order is always spelled out."""
+"""Number, rank and pick rows in order. Spark rows have no position, so the order is always spelled out."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, quoted
-from tallyframe.operators.joins import join_on
+from tallyframe.operators.joins import join_lookup, join_on
+from tallyframe.operators.reshape import melt_measures
 from tallyframe.runtime import is_small, materialize
 
 
@@ -15,24 +16,51 @@ def position_in_short_list(*order: Column | str) -> Column:
     return F.row_number().over(Window.orderBy(*order))
 
 
-def with_position(df: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``, counting from 1 in ``order`` within each group, to a table of any length.
+def with_running_total(
+    df: DataFrame, name: str, amount: Column, order: Sequence[Column | str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the column ``name``: the sum of ``amount`` up to each row, in ``order`` within each group.
 
-    A table too large for one task is cut into ranges. Each range numbers its own rows and adds the number of the
-    group's rows in the ranges before it.
+    A table too large for one task is cut into ranges. Each range sums its own rows and adds the group's total over
+    the ranges before it.
     """
     df = materialize(df)
-    groups = [quoted(name) for name in within]
+    groups = [quoted(key) for key in within]
+
+    def so_far(*keys: str) -> Column:
+        rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(amount).over(rows)
+
     if is_small(df):
-        return df.withColumn("position", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+        return df.withColumn(name, so_far(*groups))
 
     ranged = materialize(df.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
-    sizes = ranged.groupBy(*groups, "_range").agg(F.count("*").alias("_rows"))
-    running = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_range"))
-    offsets = sizes.select(*groups, "_range", (running - F.col("_rows")).alias("_offset"))
-    inside = F.row_number().over(Window.partitionBy(*groups, "_range").orderBy(*order))
-    numbered = join_on(ranged.withColumn("position", inside), offsets, [*within, "_range"])
-    return numbered.withColumn("position", (F.col("_offset") + F.col("position")).cast("int")).drop("_range", "_offset")
+    totals = ranged.groupBy(*groups, "_range").agg(F.sum(amount).alias("_total"))
+    before = F.sum("_total").over(Window.partitionBy(*groups).orderBy("_range")) - F.col("_total")
+    offsets = totals.select(*groups, "_range", before.alias("_before"))
+    summed = join_on(ranged.withColumn(name, so_far(*groups, "_range")), offsets, [*within, "_range"])
+    return summed.withColumn(name, F.col("_before") + column(name)).drop("_range", "_before")
+
+
+def with_position(df: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+    """Add ``position``, counting from 1 in ``order`` within each group, to a table of any length."""
+    counted = with_running_total(df, "position", F.lit(1), order, within)
+    return counted.withColumn("position", F.col("position").cast("int"))
+
+
+def mid_ranks(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Replace the measures of each row by their ranks from 1. Equal values share the mean of their places.
+
+    Only the distinct values are sorted. A missing value has no rank.
+    """
+    rows = materialize(df.select(F.monotonically_increasing_id().alias("_row"), *map(quoted, measures)))
+    values = melt_measures(rows, measures, keep=["_row"])
+    counts = values.where(F.col("value").isNotNull()).groupBy("measure", "value").count()
+    places = with_running_total(counts, "last_place", F.col("count"), ["value"], within=["measure"])
+    ranks = places.select("measure", "value", (F.col("last_place") - (F.col("count") - 1) / 2).alias("rank"))
+    ranked = join_lookup(values, materialize(ranks), ["measure", "value"])
+    of_each_measure = [F.max(F.when(F.col("measure") == name, F.col("rank"))).alias(name) for name in measures]
+    return ranked.groupBy("_row").agg(*of_each_measure).drop("_row")
 
 
 def first_rows(df: DataFrame, count: int = 5) -> DataFrame:

@@ -6,7 +6,7 @@ Spark's ``percentile`` gathers every distinct value of a group in one buffer. He
    bucket is a *bracket*: ``_size`` values from ``_low`` to ``_high``, above ``_below`` of the group's ``_n``.
 2. A bracket whose ends are equal is settled. Any other is cut into finer buckets and counted again.
 
-Scores and counts settle in one pass, amounts of money in two and arbitrary doubles in about three. Every pass is
+Scores and counts settle in one pass, amounts of money in two and any doubles in at most four. Every pass is
 combined on the map side, and a window sees one row per bucket however many rows a group has.
 """
 
@@ -17,7 +17,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import clip, numbers, quoted
+from tallyframe.functions.columns import numbers, quoted
 from tallyframe.operators.joins import join_lookup
 from tallyframe.operators.reshape import stacked
 from tallyframe.runtime import local_table, materialize
@@ -26,9 +26,8 @@ MEDIAN = {"median": 0.5}
 OUTER_QUARTILES = {"q1": 0.25, "q3": 0.75}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-_COARSE_BITS = 12
-_COARSE_LIMIT = 1e38
-_FINE_BUCKETS = 65_536
+_DOUBLES_PER_COARSE_BUCKET = 2.0**41
+_FINE_BUCKETS = 2**16
 
 
 def column_quantiles(
@@ -90,12 +89,12 @@ def _numbered_values(df: DataFrame, measures: Sequence[str], places: Sequence[in
 def _coarse_bucket(value: Column) -> Column:
     """Round to a few significant bits (Veltkamp splitting), which keeps the order and needs no known range.
 
-    Passing through single precision bounds the exponents, and with them the buckets, to about a million. The
+    That makes 2,048 buckets for each power of two that the values span. Scaling down first avoids overflow. The
     infinities keep buckets of their own, so that every bracket left to cut has finite ends.
     """
-    bounded = clip(value, F.lit(-_COARSE_LIMIT), F.lit(_COARSE_LIMIT)).cast("float").cast("double")
-    spread = bounded * (2.0 ** (53 - _COARSE_BITS) + 1)
-    return F.when(F.abs(value) == math.inf, value).otherwise(spread - (spread - bounded))
+    scaled = value / (2 * _DOUBLES_PER_COARSE_BUCKET)
+    spread = scaled * (_DOUBLES_PER_COARSE_BUCKET + 1)
+    return F.nanvl(spread - (spread - scaled), value)
 
 
 def _count_buckets(values: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
@@ -116,7 +115,7 @@ def _first_brackets(values: DataFrame, keys: Sequence[str], fractions: Sequence[
 
 
 def _finer_brackets(members: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
-    """Cut brackets into equal parts. Their two ends always part company, so repeating this comes to an end."""
+    """Cut brackets into equal parts. Three cuts leave at most one double in a part."""
     value, low, high = F.col("value"), F.col("_low"), F.col("_high")
     parent = [*keys, "_n", "_below"]
     bucket = F.floor((value - low) / (high - low) * _FINE_BUCKETS)

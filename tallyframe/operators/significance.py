@@ -1,4 +1,4 @@
-"""Hypothesis tests against a boolean flag. Spark reduces all rows to counts and moments; the rest is arithmetic."""
+"""Hypothesis tests. Spark reduces all rows to counts and moments; the rest is arithmetic."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions import aggregates
-from tallyframe.functions.columns import column
-from tallyframe.functions.tails import chi_square_upper, student_t_two_sided
-from tallyframe.operators.frequencies import rate_by_level
+from tallyframe.functions.columns import column, one_of
+from tallyframe.functions.tails import chi_square_upper, f_upper, student_t_two_sided
 from tallyframe.operators.gaps import complete_rows
-from tallyframe.operators.reshape import stacked, with_placeholders
-from tallyframe.operators.summary import per_measure
+from tallyframe.operators.reshape import melt_levels, stacked, with_placeholders
+from tallyframe.operators.summary import moments, per_measure
 from tallyframe.runtime import materialize
 
 ALPHA = 0.05
@@ -60,6 +59,33 @@ def welch_tests(df: DataFrame, measures: Sequence[str], flag: str, alpha: float
     return tests.select("measure", "n_high", "n_low", "mean_high", "mean_low", "t_statistic", *VERDICT)
 
 
+def welch_anova(df: DataFrame, measures: Sequence[str], group: str, alpha: float = ALPHA) -> DataFrame:
+    """Test each measure for any difference of means among groups with unequal variances (Welch, 1951).
+
+    Returns (measure, groups, n, f_statistic, dof_between, dof_within, p_value, reject_null). Only groups in which the
+    measure varies take part, and the test is null with fewer than two of them.
+    """
+    n, mean = F.col("n"), F.col("mean")
+    weight = n / F.col("std") ** 2
+    groups = materialize(moments(complete_rows(df, [group]), measures, [group]).where(F.col("std") > 0))
+    one_per_measure = groups.groupBy("measure").agg(
+        F.sum(weight).alias("_weight"), (F.sum(weight * mean) / F.sum(weight)).alias("_centre")
+    )
+    weighed = with_placeholders(groups.join(F.broadcast(one_per_measure), "measure"), "measure", measures)
+
+    k = F.count(n)
+    between = F.sum(weight * (mean - F.col("_centre")) ** 2) / (k - 1)
+    imbalance = F.sum((1 - weight / F.col("_weight")) ** 2 / (n - 1)) / (k * k - 1)
+    tests = weighed.groupBy("measure").agg(
+        k.alias("groups"),
+        F.zeroifnull(F.sum(n)).alias("n"),
+        F.when(k > 1, between / (1 + 2 * (k - 2) * imbalance)).alias("f_statistic"),
+        F.when(k > 1, k - 1).alias("dof_between"),
+        F.when(k > 1, 1 / (3 * imbalance)).alias("dof_within"),
+    )
+    return _with_verdict(tests, f_upper(F.col("f_statistic"), F.col("dof_between"), F.col("dof_within")), alpha)
+
+
 def _old_and_new(old: DataFrame, new: DataFrame) -> DataFrame:
     return stacked(old.withColumn("_is_new", F.lit(False)), new.withColumn("_is_new", F.lit(True)))
 
@@ -83,37 +109,38 @@ def measure_drift(old: DataFrame, new: DataFrame, measures: Sequence[str], alpha
     )
 
 
-def crosstabs(df: DataFrame, categories: Sequence[str], flag: str) -> DataFrame:
-    """Cross each category column with a flag, as (column_name, level, ``flag``, observed, expected).
+def crosstabs(df: DataFrame, categories: Sequence[str], outcome: str, values: Sequence = (False, True)) -> DataFrame:
+    """Cross each category column with an outcome, as (column_name, level, ``outcome``, observed, expected).
 
-    Every level that occurs meets every flag value that occurs, with 0 observed where no row has both. ``expected``
-    is the count under independence. Rows with a null level or flag are left out.
+    Rows count if they have a level and their outcome is one of ``values``. Every level that occurs meets every value
+    that occurs, with 0 observed where no row has both. ``expected`` is the count under independence.
     """
-    levels = materialize(rate_by_level(complete_rows(df, [flag]), categories, flag))
+    answers = melt_levels(df.where(one_of(column(outcome), values)), categories, keep=[outcome])
+    per_value = F.array(*(F.count_if(column(outcome) == value) for value in values))
+    by_level = answers.groupBy("column_name", "level")
+    levels = materialize(by_level.agg(F.count("*").alias("level_rows"), per_value.alias("counts")))
     one_per_column = levels.groupBy("column_name").agg(
-        F.sum("row_count").alias("all_rows"), F.sum("high_count").alias("all_high")
-    )
-    rows, high, all_rows, all_high = map(F.col, ["row_count", "high_count", "all_rows", "all_high"])
-    both_cells = F.stack(F.lit(2), F.lit(True), high, all_high, F.lit(False), rows - high, all_rows - all_high)
-    cells = levels.join(F.broadcast(one_per_column), "column_name").select(
-        "column_name", "level", rows, all_rows, both_cells.alias("flag", "observed", "flag_rows")
-    )
-    expected = rows.cast("double") * F.col("flag_rows") / all_rows
-    return cells.where(F.col("flag_rows") > 0).select(
-        "column_name", "level", F.col("flag").alias(flag), "observed", expected.alias("expected")
+        F.sum("level_rows").alias("all_rows"),
+        F.array(*(F.sum(F.col("counts")[place]) for place in range(len(values)))).alias("totals"),
     )
+    with_totals = levels.join(F.broadcast(one_per_column), "column_name")
+    cells = with_totals.select("*", F.posexplode("counts").alias("place", "observed"))
+    value, value_rows = F.get(F.lit(list(values)), "place"), F.get("totals", "place")
+    expected = F.col("level_rows").cast("double") * value_rows / F.col("all_rows")
+    occurring = cells.where(value_rows > 0)
+    return occurring.select("column_name", "level", value.alias(outcome), "observed", expected.alias("expected"))
 
 
-def chi_square_tests(cells: DataFrame, categories: Sequence[str], flag: str, alpha: float = ALPHA) -> DataFrame:
+def chi_square_tests(cells: DataFrame, categories: Sequence[str], outcome: str, alpha: float = ALPHA) -> DataFrame:
     """Run Pearson's test of independence on the ``cells`` from :func:`crosstabs`.
 
     Returns (column_name, n, chi2, dof, p_value, reject_null); all but n are null for a column without rows. Tables
     with one degree of freedom get the continuity correction of Yates (1934).
     """
     gap = F.abs(F.col("observed") - F.col("expected"))
-    # With both flag values there is one cell of each per level; with one of them the test has no freedom.
-    levels = F.least(F.count_if(column(flag)), F.count_if(~column(flag)))
-    dof = F.when(F.count("observed") > 0, F.greatest(levels - 1, F.lit(0)))
+    values = F.count_distinct(column(outcome))
+    levels = F.try_divide(F.count("observed"), values).cast("long")
+    dof = (levels - 1) * (values - 1)
     plain = F.sum(gap**2 / F.col("expected"))
     corrected = F.sum(F.greatest(gap - 0.5, F.lit(0.0)) ** 2 / F.col("expected"))
     chi2 = F.when(dof == 0, 0.0).when(dof == 1, corrected).otherwise(plain)

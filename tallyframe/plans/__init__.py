@@ -1,5 +1,5 @@
 """Ready-made jobs. Each takes a session and a data folder and returns a DataFrame.
 
 Jobs that store tables also take an ``output_dir``. A job stands alone: it cleans the raw responses itself, carrying
-only the columns that it needs. To run many reports on one stored clean table, see :mod:`tallyframe.survey.study`.
+only the columns that it needs. To run many jobs on one stored clean table, set ``spark.tallyframe.cleanStore``.
 """

@@ -1,9 +1,10 @@
 """Jobs that measure and test how the clean answers go together."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyframe.operators.correlation import correlation_grid, ranked_pairs, strongest_pair
-from tallyframe.operators.significance import chi_square_tests, crosstabs, welch_tests
+from tallyframe.operators.correlation import correlation_grid, rank_correlation_grid, ranked_pairs, strongest_pair
+from tallyframe.operators.significance import chi_square_tests, crosstabs, welch_anova, welch_tests
 from tallyframe.sources.store import Store
 from tallyframe.survey import exploration
 from tallyframe.survey.schema import (
@@ -12,6 +13,11 @@ from tallyframe.survey.schema import (
     EXPLANATORY_CATEGORIES,
     HIGH_ADOPTION,
     MATURITY,
+    PRODUCTIVITY,
+    PROFILE_MEASURES,
+    SKEWED_MEASURES,
+    STAGE,
+    STAGE_LABELS,
 )
 from tallyframe.survey.tables import read_clean
 
@@ -40,6 +46,12 @@ def all_measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked_pairs(read_clean(spark, data_dir, CLEAN_MEASURES), CLEAN_MEASURES)
 
 
+def rank_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate the skewed measures with maturity and productivity by rank, so that a few giants cannot dominate."""
+    measures = [*SKEWED_MEASURES, MATURITY, PRODUCTIVITY]
+    return rank_correlation_grid(read_clean(spark, data_dir, measures), measures)
+
+
 def maturity_welch_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether mean maturity differs between high and low adopters, without assuming equal variances."""
     return exploration.maturity_difference(read_clean(spark, data_dir, [MATURITY, HIGH_ADOPTION]))
@@ -50,6 +62,12 @@ def measure_welch_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return welch_tests(read_clean(spark, data_dir, [*CLEAN_MEASURES, HIGH_ADOPTION]), CLEAN_MEASURES, HIGH_ADOPTION)
 
 
+def stage_welch_anova(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the differences in the stage profile are more than chance, across the four proper stages."""
+    clean = read_clean(spark, data_dir, [STAGE, *PROFILE_MEASURES])
+    return welch_anova(clean.where(F.col(STAGE).isin(*STAGE_LABELS)), PROFILE_MEASURES, STAGE)
+
+
 def size_adoption_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross company size with high adoption, beside the counts expected if the two were independent."""
     return exploration.size_crosstab(read_clean(spark, data_dir, ["company_size", HIGH_ADOPTION]))

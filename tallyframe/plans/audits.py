@@ -10,7 +10,7 @@ from tallyframe.operators.significance import level_drift, measure_drift
 from tallyframe.operators.structure import describe_columns, missing_patterns, rank_missing
 from tallyframe.sources.store import Store
 from tallyframe.survey import quality
-from tallyframe.survey.cleaning import audit_cleaning
+from tallyframe.survey.cleaning import audit_cleaning, trace_removals
 from tallyframe.survey.loading import INVALID_RECORDS
 from tallyframe.survey.rules import revenue_per_employee
 from tallyframe.survey.schema import CATEGORIES, EMPLOYEES, FLOAT_COLUMNS, RESPONSE_ID, REVENUE, REVENUE_PER_EMPLOYEE
@@ -96,6 +96,11 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_cleaning(read_raw(spark, data_dir))
 
 
+def removed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell why each response lost rows to cleaning, which the clean table cannot, since it has no ids."""
+    return trace_removals(read_raw(spark, data_dir))
+
+
 def range_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the raw and clean ranges of employees, revenue and adoption rate side by side."""
     return quality.ranges_before_and_after(read_raw(spark, data_dir))

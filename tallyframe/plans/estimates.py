@@ -8,7 +8,6 @@ from tallyframe.operators.estimates import (
     estimate_distinct_cube,
     estimate_quartiles,
 )
-from tallyframe.runtime import materialize
 from tallyframe.survey.schema import NUMERIC_COLUMNS, SKEWED_MEASURES
 from tallyframe.survey.tables import read_clean, read_raw
 
@@ -20,7 +19,7 @@ def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the outliers of the skewed clean measures against fences from estimated quartiles."""
-    return count_beyond_estimated_fences(materialize(read_clean(spark, data_dir, SKEWED_MEASURES)), SKEWED_MEASURES)
+    return count_beyond_estimated_fences(read_clean(spark, data_dir, SKEWED_MEASURES, reused=True), SKEWED_MEASURES)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from tallyframe.models.linear import least_squares, principal_components
 from tallyframe.models.odds import fit_log_odds
 from tallyframe.models.prediction import predict_class, predict_probability, predict_value
 from tallyframe.models.segments import find_segments
-from tallyframe.runtime import materialize
 from tallyframe.survey.cleaning import valid_responses
 from tallyframe.survey.schema import (
     CLEAN_MEASURES,
@@ -76,7 +75,7 @@ def measure_principal_components(spark: SparkSession, data_dir: str) -> DataFram
 
 def high_adoption_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to predict high adoption from company measures, and give every clean row its probability."""
-    clean = materialize(read_clean(spark, data_dir, [*COMPANY_QUARTER, HIGH_ADOPTION, *ADOPTION_PREDICTORS]))
+    clean = read_clean(spark, data_dir, [*COMPANY_QUARTER, HIGH_ADOPTION, *ADOPTION_PREDICTORS], reused=True)
     scored = predict_probability(clean, ADOPTION_PREDICTORS, HIGH_ADOPTION, is_train=~_is_held_out())
     return scored.select(*COMPANY_QUARTER, HIGH_ADOPTION, _is_held_out().alias("held_out"), "probability")
 
@@ -84,7 +83,7 @@ def high_adoption_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def adoption_stage_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to predict the adoption stage, which also suggests one for rows whose stage is missing or unknown."""
     stages = list(STAGE_LABELS)
-    clean = materialize(read_clean(spark, data_dir, [*COMPANY_QUARTER, STAGE, *ADOPTION_PREDICTORS]))
+    clean = read_clean(spark, data_dir, [*COMPANY_QUARTER, STAGE, *ADOPTION_PREDICTORS], reused=True)
     row_use = F.when(~one_of(F.col(STAGE), stages), "unlabelled").when(_is_held_out(), "test").otherwise("train")
     scored = predict_class(clean, ADOPTION_PREDICTORS, STAGE, stages, is_train=row_use == "train")
     return scored.select(*COMPANY_QUARTER, STAGE, row_use.alias("row_use"), F.col("predicted").alias("predicted_stage"))
@@ -101,12 +100,12 @@ def learned_maturity_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group company-quarters into four segments by their profile measures, to set against the reported stages."""
-    clean = materialize(read_clean(spark, data_dir, [*COMPANY_QUARTER, STAGE, *PROFILE_MEASURES]))
+    clean = read_clean(spark, data_dir, [*COMPANY_QUARTER, STAGE, *PROFILE_MEASURES], reused=True)
     return find_segments(clean, PROFILE_MEASURES, len(STAGE_LABELS))
 
 
 def adoption_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all answers by how much worse high adoption is predicted without them, on a random fifth of the rows."""
-    clean = materialize(read_clean(spark, data_dir, [*EXPLANATORY_CATEGORIES, *CLEAN_MEASURES, HIGH_ADOPTION]))
+    clean = read_clean(spark, data_dir, [*EXPLANATORY_CATEGORIES, *CLEAN_MEASURES, HIGH_ADOPTION], reused=True)
     is_train = uniform(CLEAN_MEASURES, seed=42) < _RANKING_TRAIN_SHARE
     return rank_inputs(clean, EXPLANATORY_CATEGORIES, CLEAN_MEASURES, HIGH_ADOPTION, is_train)

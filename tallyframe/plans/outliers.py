@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe.operators.charts import box_fliers
 from tallyframe.operators.outliers import Fences, capping_effect, find_fences, group_outliers, z_outliers
 from tallyframe.operators.trimming import trim_until_stable
-from tallyframe.runtime import materialize
 from tallyframe.sources.store import Store
 from tallyframe.survey import exploration
 from tallyframe.survey.loading import CLEAN
@@ -18,7 +17,7 @@ from tallyframe.survey.tables import read_clean
 def _skewed_measures_and_fences(
     spark: SparkSession, data_dir: str, keep: Sequence[str] = ()
 ) -> tuple[DataFrame, dict[str, Fences]]:
-    clean = materialize(read_clean(spark, data_dir, [*keep, *SKEWED_MEASURES]))
+    clean = read_clean(spark, data_dir, [*keep, *SKEWED_MEASURES], reused=True)
     return clean, find_fences(clean, SKEWED_MEASURES)
 
 
@@ -34,7 +33,7 @@ def iqr_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zscore_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the clean rows whose investment per employee is more than three deviations from the mean."""
-    return z_outliers(materialize(read_clean(spark, data_dir, [*COMPANY_QUARTER, INVESTMENT])), INVESTMENT)
+    return z_outliers(read_clean(spark, data_dir, [*COMPANY_QUARTER, INVESTMENT], reused=True), INVESTMENT)
 
 
 def iterated_zscore_trim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def iterated_zscore_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_history_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find revenues outside the fences of the same company's own answers, which usually are typing slips."""
-    clean = materialize(read_clean(spark, data_dir, [*COMPANY_QUARTER, REVENUE]))
+    clean = read_clean(spark, data_dir, [*COMPANY_QUARTER, REVENUE], reused=True)
     return group_outliers(clean, REVENUE, ["company_id"])
 
 

@@ -6,7 +6,6 @@ Each job keeps its tables and checkpoint in its own section of ``output_dir``, a
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators.outliers import find_fences
-from tallyframe.runtime import materialize
 from tallyframe.sources.store import Store
 from tallyframe.streaming.sinks import StoreSink
 from tallyframe.streaming.sources import replay_table
@@ -59,6 +58,6 @@ def stream_latest_company_state(spark: SparkSession, data_dir: str, output_dir:
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert for each value of the later extract that lies outside the fences of the clean history."""
-    fences = find_fences(materialize(read_clean(spark, data_dir, SKEWED_MEASURES)), SKEWED_MEASURES)
+    fences = find_fences(read_clean(spark, data_dir, SKEWED_MEASURES, reused=True), SKEWED_MEASURES)
     arrivals, sink = _replay(spark, data_dir, LATER_EXTRACT, output_dir, "outlier_alerts")
     return monitoring.raise_outlier_alerts(arrivals, fences, sink)

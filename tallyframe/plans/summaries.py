@@ -6,7 +6,6 @@ from tallyframe.operators.charts import pair_plot
 from tallyframe.operators.frequencies import rate_by_level, rate_cube
 from tallyframe.operators.gaps import fill_from_peers
 from tallyframe.operators.summary import describe_groups
-from tallyframe.runtime import materialize
 from tallyframe.survey import exploration
 from tallyframe.survey.cleaning import clean_with_repeats, valid_responses
 from tallyframe.survey.schema import (
@@ -27,7 +26,7 @@ from tallyframe.survey.tables import read_clean, read_raw
 
 def descriptive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the four headline measures with mean, deviation, exact quartiles and skewness."""
-    return exploration.summarise_measures(materialize(read_clean(spark, data_dir, SUMMARY_MEASURES)))
+    return exploration.summarise_measures(read_clean(spark, data_dir, SUMMARY_MEASURES, reused=True))
 
 
 def high_adoption_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def adoption_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the skewed measures within each industry and company size, so that like is compared with like."""
-    clean = materialize(read_clean(spark, data_dir, [*PEER_GROUP, *SKEWED_MEASURES]))
+    clean = read_clean(spark, data_dir, [*PEER_GROUP, *SKEWED_MEASURES], reused=True)
     return describe_groups(clean, SKEWED_MEASURES, PEER_GROUP)
 
 
@@ -77,7 +76,7 @@ def peer_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histograms_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the histogram bins of three raw and two clean measures."""
-    clean = materialize(read_clean(spark, data_dir, list(exploration.CLEAN_BINS)))
+    clean = read_clean(spark, data_dir, list(exploration.CLEAN_BINS), reused=True)
     return exploration.compare_histograms(read_raw(spark, data_dir), clean)
 
 

@@ -9,12 +9,10 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from tallyframe.functions.columns import column
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 SMALL_TABLE_SETTING = "spark.tallyframe.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 32 * 1024 * 1024
@@ -65,21 +63,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Measure how much memory the rows of a flat, materialized table take."""
-    texts = [name for name, kind in df.dtypes if kind in ("string", "binary")]
-    row_bytes = sum((F.zeroifnull(F.octet_length(column(name))) for name in texts), F.lit(8 * (len(df.columns) + 1)))
-    return df.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def small_table_bytes(spark: SparkSession) -> int:
-    """Return the size up to which a table may be broadcast or sorted by one task."""
-    return int(spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, (StringType, BinaryType)):
+        return 8 + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, (ArrayType, MapType)):
+        return 8 * _value_bytes(F.to_json(value), StringType())
+    return F.lit(8)
 
 
 def is_small(df: DataFrame) -> bool:
-    """Tell whether a flat, materialized table may be broadcast or sorted by one task."""
-    return estimated_bytes(df) <= small_table_bytes(df.sparkSession)
+    """Measure a stored or materialized table, and tell whether it may be broadcast or sorted by one task."""
+    limit = int(df.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+    return (df.agg(F.sum(_value_bytes(F.struct("*"), df.schema))).first()[0] or 0) <= limit
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

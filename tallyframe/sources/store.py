@@ -34,7 +34,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or scratch_folder(spark)).rstrip("/")
+        self.root = str(root or scratch_folder(spark)).rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._own_folders: set[str] = set()

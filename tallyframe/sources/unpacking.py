@@ -31,6 +31,7 @@ BLOCK_SCHEMA = pa.schema(
 
 # A line without quotes, else a valid record (which may span lines), else one broken line.
 _NEXT_RECORD = re.compile(rf'([^"\n]*+|{RECORD_PATTERN}\r?|(?P<broken>[^\n]*+))\n')
+# Text that more input could still turn into a valid record, as when it stops inside quotes.
 _ENDS_INSIDE_RECORD = re.compile(rf'(?:{RECORD_PATTERN}(?:(?<![^,"\n])"[^"]*+|\r)?)\Z')
 _ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 

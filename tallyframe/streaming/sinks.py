@@ -8,7 +8,6 @@ import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +30,6 @@ _BATCH = "_batch"
 _STARTING = threading.Lock()
 
 
-def _as_is(batch: DataFrame) -> DataFrame:
-    return batch
-
-
 @dataclass(frozen=True)
 class StoreSink:
     """Runs streams into a store, which also keeps their checkpoints.
@@ -49,33 +44,33 @@ class StoreSink:
 
     def append(self, stream: DataFrame, name: str) -> DataFrame:
         """Append every row of the stream to a table, and return the table."""
+        return self.route(stream, {name: lambda batch: batch})[0]
 
-        def write(batch: DataFrame, batch_id: int) -> None:
-            if self.store.has_version(name, batch_id):
-                _update_state_only(batch)
-            else:
-                self.store.append(name, batch, batch_id)
-
-        self._run(stream, name, "append", write)
-        return self._stored(name, stream)
+    def route(
+        self, stream: DataFrame, routes: Mapping[str, Transform], prepare: Transform | None = None
+    ) -> list[DataFrame]:
+        """Append parts of the stream to several tables, and return them.
 
-    def route(self, stream: DataFrame, routes: Mapping[str, Transform], prepare: Transform = _as_is) -> list[DataFrame]:
-        """Append parts of the stream to several tables, and return them. Each batch is read and prepared only once."""
+        ``prepare`` is for costly work that the routes share. Its result is cached while the batch is written.
+        """
 
         def write(batch: DataFrame, batch_id: int) -> None:
             pending = [name for name in routes if not self.store.has_version(name, batch_id)]
             if not pending:
                 _update_state_only(batch)
                 return
-            prepared = prepare(batch).persist()
+            rows = prepare(batch).persist() if prepare else batch
             try:
                 for name in pending:
-                    self.store.append(name, routes[name](prepared), batch_id)
+                    self.store.append(name, routes[name](rows), batch_id)
             finally:
-                prepared.unpersist()
+                rows.unpersist()
 
         self._run(stream, "-".join(routes), "append", write)
-        return [self._stored(name, stream, prepare, part) for name, part in routes.items()]
+        if all(map(self.store.has_table, routes)):
+            return [self.store.read(name) for name in routes]
+        nothing_yet = prepare(_no_rows(stream)) if prepare else _no_rows(stream)
+        return [part(nothing_yet) for part in routes.values()]
 
     def upsert(self, aggregated: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Keep a table with one row per key of a streaming aggregation, and return it.
@@ -101,12 +96,6 @@ class StoreSink:
         """Return the current row of each key of a table kept by :meth:`upsert`."""
         return greatest_per_key(self.store.read(name), keys, [_BATCH]).drop(_BATCH)
 
-    def _stored(self, name: str, stream: DataFrame, *steps: Transform) -> DataFrame:
-        """Return a table, or its columns without rows if nothing has arrived yet."""
-        if self.store.has_table(name):
-            return self.store.read(name)
-        return reduce(lambda rows, step: step(rows), steps, _no_rows(stream))
-
     def _run(self, stream: DataFrame, name: str, output_mode: str, write: Callable[[DataFrame, int], None]) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import double
-from tallyframe.operators.duplicates import count_duplicates, distinct_rows
+from tallyframe.operators.duplicates import count_duplicates, distinct_rows, surplus_copies
 from tallyframe.operators.gaps import fill_gaps, medians, nan_to_null
-from tallyframe.operators.reshape import side_by_side
+from tallyframe.operators.reshape import side_by_side, stacked
 from tallyframe.operators.validation import valid_rows
 from tallyframe.survey.rules import is_invalid, validity_rules, with_derived_columns
 from tallyframe.survey.schema import RESPONSE_ID, REVENUE_PER_EMPLOYEE, SCORES
@@ -66,3 +66,16 @@ def audit_cleaning(raw: DataFrame) -> DataFrame:
         F.lit(RESPONSE_ID in clean.columns).alias("has_response_id"),
         F.lit(REVENUE_PER_EMPLOYEE in clean.columns).alias("has_revenue_per_employee"),
     )
+
+
+def trace_removals(raw: DataFrame) -> DataFrame:
+    """Return (response_id, reason, kept_as, rows_removed) for every response that loses rows to cleaning.
+
+    The reason is ``invalid`` or ``repeat``. For a repeat, ``kept_as`` is the lowest id that has the same answers.
+    """
+    raw = nan_to_null(raw)
+    valid = valid_responses(raw)
+    invalid = raw.where(is_invalid()).groupBy(RESPONSE_ID).agg(F.count("*").alias("rows_removed"))
+    repeats = surplus_copies(fill_gaps(valid, medians(valid, SCORES)), RESPONSE_ID)
+    removals = stacked(invalid.withColumn("reason", F.lit("invalid")), repeats.withColumn("reason", F.lit("repeat")))
+    return removals.select(RESPONSE_ID, "reason", "kept_as", "rows_removed")

@@ -5,9 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators.gaps import nan_to_null
+from tallyframe.runtime import materialize
+from tallyframe.sources.store import Store
 from tallyframe.survey.cleaning import clean_responses
+from tallyframe.survey.loading import CLEAN
 from tallyframe.survey.schema import RESPONSE_SCHEMA
 
+CLEAN_STORE_SETTING = "spark.tallyframe.cleanStore"
+
 RESPONSES = "survey_responses"
 LATER_EXTRACT = "later_extract"
 EXPORT_LINES = "export_lines"
@@ -43,6 +48,14 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RESPONSES)
 
 
-def read_clean(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read and clean the raw responses, returning all clean columns or only the named ones."""
-    return clean_responses(spark.read.schema(RESPONSE_SCHEMA).parquet(table_path(data_dir, RESPONSES)), columns)
+def read_clean(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, reused: bool = False
+) -> DataFrame:
+    """Return all or the named columns of the clean responses. Set ``reused`` if they will be read more than once.
+
+    The raw responses are cleaned on the fly, unless the session names a store that holds the clean table already.
+    """
+    if root := spark.conf.get(CLEAN_STORE_SETTING, None):
+        return Store(spark, root).read(CLEAN).select(*(columns or ["*"]))
+    clean = clean_responses(spark.read.schema(RESPONSE_SCHEMA).parquet(table_path(data_dir, RESPONSES)), columns)
+    return materialize(clean) if reused else clean

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tallyframe.operators.duplicates import count_duplicates, key_versions
 from tallyframe.operators.gaps import fill_from_peers, fill_gaps, medians
 from tallyframe.runtime import local_table
+from tallyframe.sources.store import Store
 from tallyframe.survey.cleaning import audit_cleaning, clean_responses, valid_responses
 from tallyframe.survey.quality import mismatch_list, review_list
-from tallyframe.survey.tables import read_clean
+from tallyframe.survey.tables import CLEAN_STORE_SETTING, read_clean
 from tests.support import assert_rows, plan_of, response, response_frame, rows_of
 
 
@@ -62,6 +63,14 @@ def test_a_narrow_cleaning_does_not_shuffle_the_other_columns(spark, data_root):
     assert "company_id" not in exchange
 
 
+def test_a_stored_clean_table_is_read_in_just_the_needed_columns(spark, raw, tmp_path, configure):
+    Store(spark, tmp_path).replace("clean", clean_responses(raw))
+    configure(CLEAN_STORE_SETTING, str(tmp_path))
+    clean = read_clean(spark, "no raw table here", ["high_adoption"], reused=True)
+    assert "ReadSchema: struct<high_adoption:boolean>" in plan_of(clean)
+    assert clean.count() == 4
+
+
 def test_a_budget_without_employees_is_a_mismatch_unless_it_is_zero(spark):
     rows = [
         response(response_id=1, ai_investment_per_employee=1001.0),

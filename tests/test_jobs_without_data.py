@@ -39,10 +39,12 @@ ROWS_WITHOUT_INPUT = {
     "pair_grid": 80,
     "productivity_regression": 5,
     "range_comparison": 3,
+    "rank_correlation_matrix": 25,
     "raw_numeric_summary": 27,
     "raw_quality_audit": 13,
     "sensitivity_effect": 3,
     "size_chi_square_test": 1,
+    "stage_welch_anova": 5,
 }
 
 

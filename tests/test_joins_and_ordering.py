@@ -43,6 +43,7 @@ def test_size_is_measured_in_bytes_not_rows(spark, configure):
     configure(SMALL_TABLE_SETTING, "1000")
     assert is_small(local_table(spark, [("x",)] * 10, "text string"))
     assert not is_small(local_table(spark, [("x" * 2000,)], "text string"))
+    assert not is_small(spark.range(1).select(F.struct(F.sequence(F.col("id"), F.lit(500)))))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

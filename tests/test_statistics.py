@@ -6,8 +6,8 @@ import pyarrow as pa
 import pytest
 
 from tallyframe.operators.comoments import comoments_of, merge_comoments
-from tallyframe.operators.correlation import correlation_grid, ranked_pairs, strongest_pair
-from tallyframe.operators.significance import chi_square_tests, crosstabs, welch_tests
+from tallyframe.operators.correlation import correlation_grid, rank_correlation_grid, ranked_pairs, strongest_pair
+from tallyframe.operators.significance import chi_square_tests, crosstabs, welch_anova, welch_tests
 from tallyframe.operators.summary import describe, group_profile
 from tallyframe.runtime import local_table
 from tests.support import assert_rows
@@ -97,3 +97,27 @@ def test_chi_square_is_corrected_only_with_one_degree_of_freedom(spark, counts,
     rows = [(str(level), flag) for level, (high, low) in enumerate(counts) for flag in [True] * high + [False] * low]
     cells = crosstabs(local_table(spark, [*rows, (None, True)], "size string, flag boolean"), ["size"], "flag")
     assert_rows(chi_square_tests(cells, ["size"], "flag"), [("size", *wanted)])
+
+
+def test_a_crosstab_takes_any_list_of_outcomes(spark):
+    rows = [("s", "a")] * 4 + [("s", "b")] * 2 + [("l", "b")] * 2 + [("l", "c")] * 4 + [("l", "unlisted")]
+    cells = crosstabs(local_table(spark, rows, "size string, stage string"), ["size"], "stage", list("abcd"))
+    observed = {"s": (4, 2, 0), "l": (0, 2, 4)}
+    assert_rows(cells, [("size", size, *cell, 2.0) for size in observed for cell in zip("abc", observed[size])])
+    assert_rows(chi_square_tests(cells, ["size"], "stage"), [("size", 12, 8.0, 2, math.exp(-4), True)])
+
+
+def test_the_anova_of_two_groups_is_their_t_test(spark):
+    df = spark.range(30).selectExpr("id % 3 = 0 AS flag", "sin(id) * (1 + id % 3) + id % 3 AS x")
+    t = welch_tests(df, ["x"], "flag").first()
+    assert_rows(welch_anova(df, ["x"], "flag"), [("x", 2, 30, t.t_statistic**2, 1, t.dof, t.p_value, t.reject_null)])
+
+
+def test_rank_correlations_agree_with_pandas_when_one_value_is_hot(spark, either_size):
+    rng, n = np.random.default_rng(7), 4000
+    base = rng.normal(size=n)
+    frame = pd.DataFrame({"hot": np.maximum(base, 0), "long tail": np.exp(5 * (base + rng.normal(size=n)))})
+    frame.loc[:99, "long tail"] = np.nan
+    matrix = frame.dropna().corr(method="spearman")
+    found = rank_correlation_grid(spark.createDataFrame(pa.table(frame)), list(frame)).drop("r_rounded")
+    assert_rows(found, [(a, b, n - 100, matrix[a][b]) for a in frame for b in frame])
