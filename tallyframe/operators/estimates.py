@@ -18,7 +18,8 @@ QUANTILE_SKETCH_SIZE = 8192
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 REGISTER_BITS = 14
 
-_MERGE_LANES = 64
+# With a million tasks, this many lanes leave each of the two merging steps a thousand sketches per task.
+_MERGE_LANES = 1024
 
 
 def _by_lane(df: DataFrame, *keys: str) -> GroupedData:

@@ -115,10 +115,11 @@ def _first_brackets(values: DataFrame, keys: Sequence[str], fractions: Sequence[
 
 
 def _finer_brackets(members: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
-    """Cut brackets into equal parts. Three cuts leave at most one double in a part."""
+    """Cut small brackets into single values, and large ones into equal parts. Three such cuts isolate any double."""
     value, low, high = F.col("value"), F.col("_low"), F.col("_high")
     parent = [*keys, "_n", "_below"]
-    bucket = F.floor((value - low) / (high - low) * _FINE_BUCKETS)
+    equal_part = F.floor((value - low) / (high - low) * _FINE_BUCKETS)
+    bucket = F.when(F.col("_size") <= _FINE_BUCKETS, value).otherwise(equal_part)
     buckets = _count_buckets(members.where(value.between(low, high)), parent, bucket)
     placed = buckets.withColumn("_below", F.col("_below") + _values_before(parent))
     return _holding_wanted_ranks(placed, keys, fractions)

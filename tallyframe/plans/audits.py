@@ -11,7 +11,7 @@ from tallyframe.operators.structure import describe_columns, missing_patterns, r
 from tallyframe.sources.store import Store
 from tallyframe.survey import quality
 from tallyframe.survey.cleaning import audit_cleaning, trace_removals
-from tallyframe.survey.loading import INVALID_RECORDS
+from tallyframe.survey.loading import store_invalid
 from tallyframe.survey.rules import revenue_per_employee
 from tallyframe.survey.schema import CATEGORIES, EMPLOYEES, FLOAT_COLUMNS, RESPONSE_ID, REVENUE, REVENUE_PER_EMPLOYEE
 from tallyframe.survey.tables import LATER_EXTRACT, read_raw, read_table
@@ -45,7 +45,7 @@ def raw_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Audit gaps, repeats, ranges, stages and consistency, and store the invalid records for a person to look at."""
     raw = read_raw(spark, data_dir)
-    Store(spark, output_dir).section("reports").replace(INVALID_RECORDS, quality.review_list(raw))
+    store_invalid(raw, Store(spark, output_dir).section("reports"))
     return quality.audit_responses(raw)
 
 

@@ -36,8 +36,8 @@ def csv_export_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the export lines that cannot be loaded, each with its place and reason, so they can be repaired."""
-    rejected = parse_export(read_table(spark, data_dir, EXPORT_LINES), RESPONSE_SCHEMA).rejected()
-    return Store(spark, output_dir).section("intake").replace(loading.QUARANTINE, rejected)
+    parsed = parse_export(read_table(spark, data_dir, EXPORT_LINES), RESPONSE_SCHEMA)
+    return loading.store_rejected(parsed, Store(spark, output_dir).section("intake"))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

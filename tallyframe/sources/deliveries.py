@@ -18,6 +18,7 @@ from tallyframe.operators.joins import join_lookup
 from tallyframe.operators.reshape import stacked
 from tallyframe.runtime import materialize
 from tallyframe.sources.csv_records import ParsedRecords, parse_records
+from tallyframe.sources.filesystem import FileSystem
 from tallyframe.sources.unpacking import BLOCK_SCHEMA, unpack_files
 
 LOADED_STATUSES = ("csv", "zip")
@@ -57,9 +58,11 @@ class Deliveries:
 
 
 def read_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Read the files in the folders directly under ``root`` as a table of files."""
-    files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/*")
-    return files.select(F.substring_index("path", "/", -2).alias("file_path"), "content")
+    """Read the files in the folders under ``root`` as a table of files. Spark leaves out files of zero bytes."""
+    prefix = FileSystem(spark, root).qualified(root).rstrip("/") + "/"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    file_path = F.substr("path", F.lit(len(prefix) + 1))
+    return files.where(file_path.contains("/")).select(file_path.alias("file_path"), "content")
 
 
 def parse_deliveries(files: DataFrame, schema: StructType, csv_name: str, archive_name: str) -> Deliveries:

@@ -8,7 +8,7 @@ There must be only one writer per table at a time.
 
 import re
 import string
-import uuid
+from os import PathLike
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from tallyframe.functions.columns import quoted
 from tallyframe.operators.reshape import stacked
 from tallyframe.operators.structure import shape
 from tallyframe.runtime import local_table, scratch_folder
+from tallyframe.sources.filesystem import FileSystem
 
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*")
 _WRITE_NAME = re.compile(r"(?P<version>\d+)-(?P<mode>replace|append)-[0-9a-f]+")
@@ -32,12 +33,10 @@ class _Write(NamedTuple):
 class Store:
     """A folder of named tables. Without a ``root``, a new folder in the session's shared space is used."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | PathLike | None = None):
         self.spark = spark
         self.root = str(root or scratch_folder(spark)).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._own_folders: set[str] = set()
+        self._files = FileSystem(spark, self.root)
 
     def section(self, name: str) -> "Store":
         """Return the separate store in a subfolder."""
@@ -87,7 +86,7 @@ class Store:
 
     def tables(self) -> list[str]:
         """List the tables found in the folder."""
-        names = filter(_TABLE_NAME.fullmatch, self._children(self.root))
+        names = filter(_TABLE_NAME.fullmatch, self._files.names_in(self.root))
         return sorted(filter(self.has_table, names))
 
     def inventory(self) -> DataFrame:
@@ -109,27 +108,21 @@ class Store:
 
     def discard_replaced(self, name: str) -> None:
         """Delete the unused folders that this very object wrote. DataFrames that read them stop working."""
-        for folder in self._own_folders.intersection(self.unused_folders(name)):
-            self._files.delete(self._path(folder), True)
+        self._files.discard_own(self.unused_folders(name))
 
     def _write(self, name: str, df: DataFrame, mode: str, version: int | None, rows_per_file: int = 0) -> str:
         if version is None:
             version = max((write.version + 1 for write in self._writes(name)), default=0)
-        folder = f"{self.location(name)}/{version:010d}-{mode}-{uuid.uuid4().hex}"
+        folder = self._files.new_folder(f"{self.location(name)}/{version:010d}-{mode}-")
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         (writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer).parquet(folder)
-        self._own_folders.add(folder)
         return folder
 
-    def _children(self, folder: str) -> list[str]:
-        path = self._path(folder)
-        return [entry.getPath().getName() for entry in self._files.listStatus(path)] if self._files.exists(path) else []
-
     def _writes(self, name: str) -> list[_Write]:
         """List a table's writes, finished or not, newest first."""
         table = self.location(name)
-        matches = filter(None, map(_WRITE_NAME.fullmatch, self._children(table)))
+        matches = filter(None, map(_WRITE_NAME.fullmatch, self._files.names_in(table)))
         return sorted((_Write(int(m["version"]), m["mode"], f"{table}/{m[0]}") for m in matches), reverse=True)
 
     def _is_finished(self, write: _Write) -> bool:
-        return self._files.exists(self._path(f"{write.folder}/_SUCCESS"))
+        return self._files.exists(f"{write.folder}/_SUCCESS")

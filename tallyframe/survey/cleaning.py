@@ -41,11 +41,12 @@ def clean_with_repeats(raw: DataFrame, fills: Mapping[str, float | None] | None
     return with_derived_columns(fill_gaps(valid, fills or medians(valid, SCORES)).drop(RESPONSE_ID))
 
 
-def audit_cleaning(raw: DataFrame) -> DataFrame:
-    """Clean the responses and return one row that accounts for every raw row, column and filled value."""
+def audit_cleaning(raw: DataFrame, clean: DataFrame | None = None) -> DataFrame:
+    """Return one row that accounts for every raw row, column and filled value. ``clean`` is made if not given."""
     raw = nan_to_null(raw)
     fills = medians(valid_responses(raw), SCORES)
-    clean = distinct_rows(clean_with_repeats(raw, fills))
+    if clean is None:
+        clean = distinct_rows(clean_with_repeats(raw, fills))
 
     filled = [F.count_if(~is_invalid() & F.isnull(score)) for score, fill in fills.items() if fill is not None]
     before = raw.agg(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators.versions import greatest_per_key, merge_newest
 from tallyframe.runtime import run_together
 from tallyframe.sources.csv_exports import parse_export
+from tallyframe.sources.csv_records import ParsedRecords
 from tallyframe.sources.deliveries import Deliveries, failed_folders, log_failures, parse_deliveries
 from tallyframe.sources.store import Store
 from tallyframe.survey.cleaning import clean_responses
@@ -23,10 +24,25 @@ CSV_NAME = "responses.csv"
 ARCHIVE_NAME = "archive.zip"
 
 
+def _set_aside(rows: DataFrame, name: str, store: Store) -> DataFrame:
+    """Store the few rows filtered from a large table, which would otherwise make a tiny file per input split."""
+    return store.replace(name, rows.hint("rebalance"))
+
+
+def store_rejected(parsed: ParsedRecords, intake: Store) -> DataFrame:
+    """Store and return the quarantine of records that could not be parsed."""
+    return _set_aside(parsed.rejected(), QUARANTINE, intake)
+
+
+def store_invalid(raw: DataFrame, reports: Store) -> DataFrame:
+    """Store and return the list of responses that break a validity rule."""
+    return _set_aside(review_list(raw), INVALID_RECORDS, reports)
+
+
 def accept_export(lines: DataFrame, intake: Store) -> DataFrame:
     """Return the typed responses of a CSV export, after storing its rejected lines in the quarantine."""
     parsed = parse_export(lines, RESPONSE_SCHEMA).materialized()
-    intake.replace(QUARANTINE, parsed.rejected())
+    store_rejected(parsed, intake)
     return parsed.accepted()
 
 
@@ -43,7 +59,7 @@ def accept_deliveries(files: DataFrame, intake: Store, csv_name: str = CSV_NAME)
         manifest = intake.replace(MANIFEST, deliveries.manifest())
         log_failures(intake.replace(FAILED_DELIVERIES, failed_folders(manifest)), intake.location(FAILED_DELIVERIES))
 
-    run_together(intake.spark, account_for_folders, lambda: intake.replace(QUARANTINE, deliveries.records().rejected()))
+    run_together(intake.spark, account_for_folders, lambda: store_rejected(deliveries.records(), intake))
     return deliveries.records().accepted("folder")
 
 
@@ -52,7 +68,7 @@ def load_etl(raw: DataFrame, store: Store, reports: Store) -> DataFrame:
     clean, _ = run_together(
         store.spark,
         lambda: store.replace(CLEAN, clean_responses(raw)),
-        lambda: reports.replace(INVALID_RECORDS, review_list(raw)),
+        lambda: store_invalid(raw, reports),
     )
     return clean
 

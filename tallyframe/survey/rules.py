@@ -74,7 +74,7 @@ def has_investment_mismatch() -> Column:
 def period_number() -> Column:
     """Number the calendar quarters consecutively; null if the year is missing or the quarter is not Q1 to Q4."""
     within_year = look_up(F.col("quarter"), {name: i for i, name in enumerate(QUARTERS)})
-    return F.col("survey_year") * len(QUARTERS) + within_year
+    return F.try_multiply("survey_year", F.lit(len(QUARTERS))) + within_year
 
 
 def period_label(period: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.charts import pair_plot
 from tallyframe.operators.correlation import correlation_grid, strongest_pair
+from tallyframe.operators.ordering import first_rows
 from tallyframe.operators.outliers import Fences, find_fences
 from tallyframe.operators.reshape import side_by_side
 from tallyframe.operators.structure import describe_columns, rank_missing
@@ -24,6 +25,7 @@ from tallyframe.runtime import run_together
 from tallyframe.sources.deliveries import LOADED_STATUSES, read_delivery_folders
 from tallyframe.sources.store import Store
 from tallyframe.survey import exploration, quality
+from tallyframe.survey.cleaning import audit_cleaning
 from tallyframe.survey.loading import CLEAN, CSV_NAME, MANIFEST, RAW, accept_deliveries, load_both_ways
 from tallyframe.survey.schema import CORRELATED_MEASURES, HIGH_ADOPTION, PAIR_PLOT_MEASURES, SKEWED_MEASURES
 
@@ -59,7 +61,7 @@ def write_reports(raw: DataFrame, clean: DataFrame, reports: Store) -> dict[str,
         lambda: reports.replace("size_adoption_crosstab", exploration.size_crosstab(clean)),
     )
     planned = {
-        **_audit_reports(raw),
+        **_audit_reports(raw, clean),
         **_distribution_reports(raw, clean, fences),
         **_relation_reports(clean, sample, crosstab),
     }
@@ -71,10 +73,12 @@ def write_reports(raw: DataFrame, clean: DataFrame, reports: Store) -> dict[str,
     return dict(zip(planned, stored)) | {"plot_sample": sample, "size_adoption_crosstab": crosstab}
 
 
-def _audit_reports(raw: DataFrame) -> Reports:
+def _audit_reports(raw: DataFrame, clean: DataFrame) -> Reports:
     return {
         "raw_numeric_summary": lambda: quality.describe_numeric_columns(raw),
         "raw_quality_audit": lambda: quality.audit_responses(raw),
+        "cleaning_audit": lambda: audit_cleaning(raw, clean),
+        "preview_rows": lambda: first_rows(raw),
         "column_structure": lambda: describe_columns(raw),
         "missing_values": lambda: rank_missing(raw),
         "range_comparison": lambda: quality.ranges_before_and_after(raw),
@@ -85,7 +89,7 @@ def _distribution_reports(raw: DataFrame, clean: DataFrame, fences: Mapping[str,
     return {
         "box_summaries": lambda: exploration.capped_box_plots(clean, fences),
         "descriptive_summary": lambda: exploration.summarise_measures(clean),
-        "histograms": lambda: exploration.compare_histograms(raw, clean),
+        "histograms_before_after": lambda: exploration.compare_histograms(raw, clean),
         "high_adoption_shares": lambda: exploration.adoption_shares(clean),
         "stage_counts": lambda: exploration.count_stages(raw, clean),
         "outlier_investigation": lambda: exploration.count_outliers(clean, fences),
@@ -97,10 +101,10 @@ def _relation_reports(clean: DataFrame, sample: DataFrame, crosstab: DataFrame)
     return {
         "high_adoption_by_size": lambda: exploration.adoption_by_size(clean),
         "correlation_matrix": lambda: correlation_grid(clean, CORRELATED_MEASURES),
-        "strongest_correlation": lambda: strongest_pair(clean, CORRELATED_MEASURES),
+        "strongest_correlation": lambda: strongest_pair(clean, CORRELATED_MEASURES).drop("n"),
         "stage_profile": lambda: exploration.profile_stages(clean),
         "pair_grid": lambda: pair_plot(sample, PAIR_PLOT_MEASURES, HIGH_ADOPTION),
-        "scatter_points": lambda: exploration.scatter_points(sample),
+        "scatter_jitter_points": lambda: exploration.scatter_points(sample),
         "maturity_welch_test": lambda: exploration.maturity_difference(clean),
         "size_chi_square_test": lambda: exploration.size_association(crosstab),
     }

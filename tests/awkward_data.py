@@ -10,8 +10,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tallyframe.survey.schema import RESPONSE_SCHEMA
-from tests.support import write_responses
+from tallyframe.survey.schema import FLOAT_COLUMNS, RESPONSE_SCHEMA, STAGE_LABELS
+from tests.support import response, write_responses
 
 # Levels that differ only in case, spacing or Unicode form, and two whose order depends on comparing by code point.
 _LEVELS = ["a", "A", "a ", "", "é", "e\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH TILDE}", "\N{ROCKET}", "none"]
@@ -106,3 +106,20 @@ def write_awkward_folder(folder: Path) -> Path:
     industries = {"industry": keys} | dict.fromkeys(benchmarks, figures)
     pq.write_table(pa.table(industries), folder / "industry_benchmarks.parquet")
     return folder
+
+
+def write_learnable_folder(folder: Path) -> Path:
+    """Write responses whose measures and stage all follow one hidden level, with gaps, repeats and stray stages."""
+    rng = random.Random(6)
+    followers = [name for name in FLOAT_COLUMNS if name != "annual_revenue_usd_millions"]
+    rows = []
+    for response_id in range(1500):
+        level = rng.random()
+        answers = {name: 10 * level + rng.gauss(0, 0.5 if name == "ai_adoption_rate" else 2) for name in followers}
+        answers[rng.choice(followers)] = rng.choice([None, math.nan])
+        stage = rng.choices([list(STAGE_LABELS)[int(4 * level)], None, "Full"], [98, 1, 1])[0]
+        year = rng.choice([2024, 2025, 2026, None])
+        rows.append(response(response_id=response_id, survey_year=year, ai_adoption_stage=stage, **answers))
+    odd_rows = [*rows[:30], {"response_id": 0}, response(num_employees=0)]
+    write_responses(folder / "survey_responses.parquet", rows + odd_rows)
+    return folder

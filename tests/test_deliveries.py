@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallyframe.plans.loads import delivery_load, delivery_manifest
 from tallyframe.runtime import local_table
-from tallyframe.sources.deliveries import parse_deliveries
+from tallyframe.sources.deliveries import parse_deliveries, read_delivery_folders
 from tallyframe.sources.store import Store
 from tallyframe.sources.unpacking import open_member, split_records
 from tests.awkward_data import csv_line
@@ -92,6 +92,13 @@ def test_columns_match_by_name_and_a_broken_line_spoils_only_itself(spark):
     assert_rows(rejected, [("a", 2, "broken_quoting"), ("a", 4, "too_many_fields"), ("b", 2, "too_many_fields")])
 
 
+def test_real_files_are_named_by_their_path_below_the_root(spark, tmp_path):
+    for name in ("stray.txt", "a b/data.csv", "a b/old/data.csv"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(b"n")
+    assert_rows(read_delivery_folders(spark, f"{tmp_path}/"), [("a b/data.csv", b"n"), ("a b/old/data.csv", b"n")])
+
+
 def test_one_huge_file_is_parsed_by_many_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     text = "n,text\n" + "".join(f'{no},"{"x" * 100}\n"\n' for no in range(1, 30_001))

@@ -3,13 +3,14 @@ import pytest
 
 from tallyframe.plans import estimates
 from tallyframe.survey.schema import NUMERIC_COLUMNS, SKEWED_MEASURES
+from tests.awkward_data import write_awkward_folder
 from tests.support import in_duckdb
 
 
-@pytest.fixture(scope="module")
-def data_dir(data_root):
-    """The largest sample, since a sketch of a small one is exact."""
-    return data_root / "sf0.1"
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def data_dir(request, data_root, tmp_path_factory):
+    """The sample is the largest one, since a sketch of a small table is exact."""
+    return data_root / "sf0.1" if request.param == "sample" else write_awkward_folder(tmp_path_factory.mktemp("data"))
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +28,9 @@ def test_estimated_quartiles_are_within_a_thousandth_in_rank(spark, data_dir, ra
     assert sorted(row.column_name for row in rows) == sorted(NUMERIC_COLUMNS)
     for row in rows:
         values = raw[row.column_name].dropna()
+        if values.empty:
+            assert row[1:] == (0, None, None, None, None, None)
+            continue
         assert (row.n, row.min_value, row.max_value) == (len(values), values.min(), values.max())
         for estimate, p in ((row.q1, 0.25), (row.median, 0.5), (row.q3, 0.75)):
             assert_rank_is_close(values, estimate, p)

@@ -1,4 +1,5 @@
 import math
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -13,17 +14,20 @@ from tallyframe.models.prediction import predict_class, predict_probability, pre
 from tallyframe.plans import models
 from tallyframe.runtime import local_table
 from tallyframe.survey.schema import CORRELATED_MEASURES, PROFILE_MEASURES, STAGE_LABELS
+from tests.awkward_data import write_learnable_folder
 from tests.support import assert_rows, in_duckdb
 
 
-@pytest.fixture(scope="module")
-def data_dir(data_root):
-    return str(data_root / "sf0.01")
+@pytest.fixture(scope="module", params=["sample", "made up"])
+def data_dir(request, data_root, tmp_path_factory):
+    if request.param == "sample":
+        return str(data_root / "sf0.01")
+    return str(write_learnable_folder(tmp_path_factory.mktemp("data")))
 
 
 @pytest.fixture(scope="module")
-def clean(data_root):
-    return in_duckdb("clean_responses", data_root / "sf0.01").to_pandas()
+def clean(data_dir):
+    return in_duckdb("clean_responses", Path(data_dir)).to_pandas()
 
 
 def design_matrix(rows, predictors):

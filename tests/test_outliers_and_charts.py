@@ -14,6 +14,7 @@ from tallyframe.plans.summaries import pair_grid, plot_sample, scatter_jitter_po
 from tallyframe.runtime import local_table
 from tallyframe.survey.exploration import capped_view
 from tallyframe.survey.schema import PAIR_PLOT_MEASURES
+from tests.awkward_data import write_learnable_folder
 from tests.support import assert_rows, in_duckdb, rows_of
 
 
@@ -85,22 +86,29 @@ def test_a_sample_depends_only_on_the_distinct_rows_and_the_seed(spark):
     assert sample_distinct_rows(spark.range(7), 100, seed=1).count() == 7
 
 
+@pytest.fixture(scope="module", params=["sample", "made up"])
+def data_dir(request, data_root, tmp_path_factory):
+    if request.param == "sample":
+        return data_root / "sf0.01"
+    return write_learnable_folder(tmp_path_factory.mktemp("data"))
+
+
 @pytest.fixture(scope="module")
-def sample(spark, data_root):
-    return plot_sample(spark, str(data_root / "sf0.01")).toArrow()
+def sample(spark, data_dir):
+    return plot_sample(spark, str(data_dir)).toArrow()
 
 
-def test_the_plot_sample_is_a_fair_draw_of_clean_rows(sample, data_root):
-    clean = in_duckdb("clean_responses", data_root / "sf0.01")
-    assert len(set(rows_of(sample))) == sample.num_rows == 3000
+def test_the_plot_sample_is_a_fair_draw_of_clean_rows(sample, data_dir):
+    clean = in_duckdb("clean_responses", data_dir)
+    assert len(set(rows_of(sample))) == sample.num_rows == min(3000, clean.num_rows)
     assert set(rows_of(sample)) <= set(rows_of(clean))
     for name in ("high_adoption", "survey_year", "company_size"):
         drawn, whole = (table[name].to_pandas().value_counts(normalize=True) for table in (sample, clean))
         assert drawn.sub(whole, fill_value=0).abs().max() < 0.05
 
 
-def test_jitter_is_uniform_around_each_flag_value(spark, data_root, sample):
-    points = scatter_jitter_points(spark, str(data_root / "sf0.01")).toArrow()
+def test_jitter_is_uniform_around_each_flag_value(spark, data_dir, sample):
+    points = scatter_jitter_points(spark, str(data_dir)).toArrow()
     assert_rows(points.select(range(7)), rows_of(sample.select(points.column_names[:7])))
     for (flag, label), group in points.to_pandas().groupby(["high_adoption", "adoption_group"]):
         counts, _ = np.histogram(group.jittered_flag - int(flag), 4, (-0.08, 0.08))
@@ -109,8 +117,8 @@ def test_jitter_is_uniform_around_each_flag_value(spark, data_root, sample):
         assert counts / len(group) == pytest.approx([0.25] * 4, abs=0.05)
 
 
-def test_the_pair_grid_shows_the_same_sample_in_every_cell(spark, data_root, sample):
-    grid = pair_grid(spark, str(data_root / "sf0.01")).toArrow().to_pandas().sort_values("item")
+def test_the_pair_grid_shows_the_same_sample_in_every_cell(spark, data_dir, sample):
+    grid = pair_grid(spark, str(data_dir)).toArrow().to_pandas().sort_values("item")
     cells = dict(list(grid.groupby(["grid_row", "grid_col"])))
     by_item = pd.DataFrame({name: cells[(i + 1) % 4, i].x.to_numpy() for i, name in enumerate(PAIR_PLOT_MEASURES)})
     assert len(cells) == 16

@@ -31,6 +31,15 @@ def test_column_quantiles_are_exact_for_hard_distributions(spark):
         assert list(found[name].values()) == pytest.approx(wanted, rel=1e-15, abs=0), name
 
 
+def test_a_bucket_too_full_to_list_is_cut_until_its_values_part(spark):
+    rng, n = np.random.default_rng(8), 100_000
+    values = np.concatenate([1 + rng.integers(0, 2**bits, n) * 2.0**-52 for bits in (4, 20, 39)])
+    df = spark.createDataFrame(pa.table({"value": values}))
+    wanted = np.quantile(values, list(FRACTIONS.values()))
+    assert list(column_quantiles(df, ["value"], FRACTIONS)["value"].values()) == wanted.tolist()
+    assert_rows(group_quantiles(df.selectExpr("0 AS key", "value"), ["key"], FRACTIONS), [(0, *wanted)], rel=0, abs_=0)
+
+
 def test_quartiles_interpolate_and_skip_missing_values(spark):
     rows = [(1, None, 7.0), (2, None, None), (3, math.nan, None), (10, None, None), (None, None, None)]
     found = column_quantiles(local_table(spark, rows, "x long, none double, one double"), ["x", "none", "one"])

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyframe.cli import main
 from tallyframe.operators.outliers import Fences
 from tallyframe.sources.store import Store
 from tallyframe.streaming.sinks import STATE_SETTINGS, StoreSink
@@ -11,7 +12,7 @@ from tallyframe.streaming.sources import REPLAY_BATCHES, replay_table, stream_li
 from tallyframe.survey import monitoring
 from tallyframe.survey.schema import RESPONSE_SCHEMA
 from tests.awkward_data import csv_line
-from tests.support import assert_rows, response, write_responses
+from tests.support import assert_rows, response, response_frame, write_responses
 
 
 class Inbox:
@@ -94,6 +95,14 @@ def test_values_on_a_fence_and_missing_values_raise_no_alert(inbox):
     assert_rows(alerts.select("value", "side", "fence"), [(0.5, "low", 1.0), (21.0, "high", 20.0)])
 
 
+def test_the_command_line_takes_its_fences_from_a_stored_clean_table(spark, inbox, tmp_path):
+    Store(spark, tmp_path / "history").replace("clean", response_frame(spark, [response()]))
+    inbox.deliver(response(), response(num_employees=101))
+    main(["watch", "alerts", f"--inbox={inbox.folder}", f"--output={inbox.output}", f"--history={tmp_path}/history"])
+    alerts = Store(spark, inbox.output).section("alerts").read("outlier_alerts")
+    assert_rows(alerts, [(1, 1, "num_employees", 101.0, "high", 100.0)])
+
+
 def test_an_empty_inbox_gives_empty_tables_and_leaves_the_session_as_it_was(inbox):
     assert inbox.run(monitoring.track_daily_quality).isEmpty()
     assert inbox.run(monitoring.land_responses).isEmpty()

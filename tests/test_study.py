@@ -3,6 +3,7 @@ import pytest
 from tallyframe.cli import main
 from tallyframe.plans.catalog import all_jobs
 from tallyframe.plans.loads import survey_study_run
+from tallyframe.plans.sql import has_statement
 from tallyframe.sources.store import Store
 from tallyframe.survey import study
 from tallyframe.survey.schema import RESPONSE_SCHEMA
@@ -32,7 +33,9 @@ def test_findings_and_reports_agree_with_sql_on_the_delivered_rows(spark, data_r
     ]
     assert_rows(survey_study_run(spark, str(data_root / "sf0.01"), str(tmp_path / "out")), [wanted])
     reports = Store(spark, str(tmp_path / "out" / "reports"))
-    for name in ("invalid_records", "column_structure", "box_summaries", "stage_profile", "sensitivity_capped_view"):
+    unstated = [name for name in reports.tables() if not has_statement(name)]
+    assert unstated == ["findings", "pair_grid", "plot_sample", "scatter_jitter_points"]
+    for name in filter(has_statement, reports.tables()):
         assert_same_table(reports.read(name), in_duckdb(name, tmp_path))
 
 
