@@ -26,9 +26,9 @@ class Scatter:
 
 
 def measure_scatter(df: DataFrame, measures: Sequence[str]) -> Scatter:
-    """Summarise the rows that have a finite value of every measure."""
+    """Summarise rows, each of which must have a finite value of every measure."""
     n, means, products = 0, np.zeros(len(measures)), np.zeros((len(measures), len(measures)))
-    for pair in pair_comoments(finite_rows(df, measures), measures).collect():
+    for pair in pair_comoments(df, measures).collect():
         n, means[pair.index_a] = pair.n, pair.mean_a
         if pair.squares_a and pair.squares_b:
             products[pair.index_a, pair.index_b] = products[pair.index_b, pair.index_a] = pair.products
@@ -52,11 +52,12 @@ def invert(matrix: np.ndarray) -> np.ndarray | None:
 
 
 def least_squares(df: DataFrame, predictors: Sequence[str], target: str) -> DataFrame:
-    """Fit ``target`` with an intercept and return (term, coefficient, std_error, n, r_squared).
+    """Fit ``target`` with an intercept on the complete rows, and return (term, coefficient, std_error, n, r_squared).
 
     Only term and n are filled if the fit is not unique or leaves no degree of freedom.
     """
-    scatter = measure_scatter(df, [*predictors, target])
+    measures = [*predictors, target]
+    scatter = measure_scatter(finite_rows(df, measures), measures)
     terms = [INTERCEPT, *predictors]
     schema = "term string, coefficient double, std_error double, n long, r_squared double"
     inverse = invert(scatter.products[:-1, :-1]) if scatter.n > len(terms) else None
@@ -80,7 +81,7 @@ def principal_components(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     Components count from 1 by descending share, each signed so that its largest loading is positive. There are no
     rows if some measure does not vary.
     """
-    scatter = measure_scatter(df, measures)
+    scatter = measure_scatter(finite_rows(df, measures), measures)
     rows = []
     if (scales := _scales(scatter.products)) is not None:
         variances, directions = np.linalg.eigh(scatter.products / scales)

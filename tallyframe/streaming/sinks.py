@@ -4,30 +4,20 @@ Spark repeats the last batch after a stop. Each batch is written as the table ve
 version that is already finished is not written again, so a repeated batch neither loses nor doubles rows.
 """
 
-import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators.versions import greatest_per_key
 from tallyframe.runtime import local_table
 from tallyframe.sources.store import Store
+from tallyframe.streaming.settings import state_settings
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# State that outgrows the heap needs RocksDB. These apply unless the session has its own values.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _BATCH = "_batch"
-_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -99,7 +89,7 @@ class StoreSink:
     def _run(self, stream: DataFrame, name: str, output_mode: str, write: Callable[[DataFrame, int], None]) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)
-        with _STARTING, _defaults(stream.sparkSession, STATE_SETTINGS):
+        with state_settings(stream.sparkSession):
             query = writer.start(checkpointLocation=f"{self.store.root}/_checkpoints/{name}")
         try:
             query.awaitTermination()
@@ -114,16 +104,3 @@ def _no_rows(stream: DataFrame) -> DataFrame:
 def _update_state_only(batch: DataFrame) -> None:
     """Run a batch whose output is already stored, since the stream's state is saved only if the batch is consumed."""
     batch.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks, for just long enough that a starting query copies them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

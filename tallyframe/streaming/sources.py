@@ -14,6 +14,7 @@ REPLAY_BATCHES = 3
 
 _ARRIVALS = "arrivals"
 _MIN_FILES_PER_BATCH = 4
+_MAX_ROWS_PER_FILE = 200_000
 
 
 def stream_rows(
@@ -37,7 +38,8 @@ def replay_table(path: str, schema: StructType | str, staging: Store, batches: i
     table = staging.spark.read.schema(schema).parquet(path)
     files, enough_files = len(table.inputFiles()), batches * _MIN_FILES_PER_BATCH
     if files < enough_files and not staging.has_table(_ARRIVALS):
-        staging.replace(_ARRIVALS, table, rows_per_file=math.ceil(table.count() / enough_files))
+        rows_per_file = min(math.ceil(table.count() / enough_files), _MAX_ROWS_PER_FILE)
+        staging.replace(_ARRIVALS, table, rows_per_file=rows_per_file)
     if staging.has_table(_ARRIVALS):
         (path,), files = staging.folders(_ARRIVALS), len(staging.read(_ARRIVALS).inputFiles())
     return stream_rows(staging.spark, path, schema, min(math.ceil(files / batches), FILES_PER_BATCH))

@@ -24,7 +24,7 @@ def parse(spark, files: dict[str, bytes]):
     return parse_deliveries(table, StructType.fromDDL("n long, text string"), "data.csv", "data.zip").materialized()
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(
     records=st.lists(st.lists(st.text('a",\r\né'), min_size=2, max_size=3)),
     ending=st.sampled_from(["\n", "\r\n"]),
@@ -35,7 +35,7 @@ def test_written_records_are_found_again(records, ending, read_chars):
     assert list(split_records(io.BytesIO(ending.join(lines).encode()), read_chars)) == lines
 
 
-@settings(deadline=None, database=None, max_examples=500)
+@settings(deadline=None, derandomize=True, max_examples=500)
 @given(st.text('a",\r\n', max_size=30), st.integers(1, 9))
 def test_even_broken_text_splits_alike_however_it_is_read(text, read_chars):
     assert list(split_records(io.BytesIO(text.encode()), read_chars)) == list(split_records(io.BytesIO(text.encode())))

@@ -7,7 +7,8 @@ from pyspark.errors import StreamingQueryException
 from tallyframe.cli import main
 from tallyframe.operators.outliers import Fences
 from tallyframe.sources.store import Store
-from tallyframe.streaming.sinks import STATE_SETTINGS, StoreSink
+from tallyframe.streaming.settings import STATE_PARTITIONS_SETTING
+from tallyframe.streaming.sinks import StoreSink
 from tallyframe.streaming.sources import REPLAY_BATCHES, replay_table, stream_lines, stream_rows
 from tallyframe.survey import monitoring
 from tallyframe.survey.schema import RESPONSE_SCHEMA
@@ -38,7 +39,7 @@ class Inbox:
 
 @pytest.fixture
 def inbox(spark, tmp_path, configure):
-    configure("spark.sql.shuffle.partitions", "2")
+    configure(STATE_PARTITIONS_SETTING, "2")
     return Inbox(spark, tmp_path)
 
 
@@ -103,14 +104,21 @@ def test_the_command_line_takes_its_fences_from_a_stored_clean_table(spark, inbo
     assert_rows(alerts, [(1, 1, "num_employees", 101.0, "high", 100.0)])
 
 
-def test_an_empty_inbox_gives_empty_tables_and_leaves_the_session_as_it_was(inbox):
+def test_an_empty_inbox_gives_empty_tables_until_something_arrives(inbox):
     assert inbox.run(monitoring.track_daily_quality).isEmpty()
     assert inbox.run(monitoring.land_responses).isEmpty()
-    assert all(inbox.spark.conf.get(key, None) is None for key in STATE_SETTINGS)
     inbox.deliver(response())
     assert inbox.run(monitoring.land_responses).count() == 1
 
 
+def test_state_has_its_own_partitioning_and_the_session_is_left_as_it_was(spark, inbox):
+    before = spark.conf.getAll
+    inbox.deliver(response())
+    inbox.run(monitoring.track_daily_quality)
+    assert len(list(inbox.output.glob("_checkpoints/daily_quality/state/0/[0-9]*"))) == 2
+    assert spark.conf.getAll == before
+
+
 def test_real_csv_files_are_ingested_once_with_their_line_numbers(spark, inbox):
     header, store = csv_line(RESPONSE_SCHEMA.names), Store(spark, str(inbox.output))
     # The line that starts with a quote is made up to be unreadable.
