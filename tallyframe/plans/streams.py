@@ -3,6 +3,8 @@
 Each job keeps its tables and checkpoint in its own section of ``output_dir``, and resumes there if it is run again.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators.outliers import find_fences
@@ -10,54 +12,67 @@ from tallyframe.sources.store import Store
 from tallyframe.streaming.sinks import StoreSink
 from tallyframe.streaming.sources import replay_table
 from tallyframe.survey import monitoring
-from tallyframe.survey.schema import SKEWED_MEASURES
+from tallyframe.survey.rules import RULE_COLUMNS
+from tallyframe.survey.schema import INVESTMENT, MATURITY, PROFILE_MEASURES, RESPONSE_ID, SCORES, SKEWED_MEASURES, STAGE
 from tallyframe.survey.tables import EXPORT_LINES, LATER_EXTRACT, RESPONSES, SCHEMAS, read_clean, table_path
 
 
-def _replay(
-    spark: SparkSession, data_dir: str, table: str, output_dir: str | None, section: str
-) -> tuple[DataFrame, StoreSink]:
-    store = Store(spark, output_dir).section(section)
-    return replay_table(table_path(data_dir, table), SCHEMAS[table], store.section("replay")), StoreSink(store)
+def _sink(spark: SparkSession, output_dir: str | None, section: str) -> StoreSink:
+    return StoreSink(Store(spark, output_dir).section(section))
+
+
+def _replay(data_dir: str, table: str, sink: StoreSink, columns: Sequence[str] = ("*",)) -> DataFrame:
+    return replay_table(table_path(data_dir, table), SCHEMAS[table], sink.store.section("replay"), columns)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the CSV export into a raw table and a quarantine, each line exactly once, and count both per file."""
-    return monitoring.ingest_export(*_replay(spark, data_dir, EXPORT_LINES, output_dir, "csv_ingest"))
+    sink = _sink(spark, output_dir, "csv_ingest")
+    return monitoring.ingest_export(_replay(data_dir, EXPORT_LINES, sink), sink)
 
 
 def stream_validated_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate responses on arrival, landing the valid ones with derived columns and quarantining the rest."""
-    return monitoring.land_responses(*_replay(spark, data_dir, RESPONSES, output_dir, "validated_landing"))
+    sink = _sink(spark, output_dir, "validated_landing")
+    return monitoring.land_responses(_replay(data_dir, RESPONSES, sink), sink)
 
 
 def stream_distinct_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop answers that are sent again, whatever id they carry and however late they come."""
-    return monitoring.keep_distinct_answers(*_replay(spark, data_dir, RESPONSES, output_dir, "distinct_responses"))
+    sink = _sink(spark, output_dir, "distinct_responses")
+    return monitoring.keep_distinct_answers(_replay(data_dir, RESPONSES, sink), sink)
 
 
 def stream_adoption_by_size(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the high-adoption rate of each quarter and company size up to date."""
-    return monitoring.track_adoption_by_size(*_replay(spark, data_dir, RESPONSES, output_dir, "adoption_by_size"))
+    sink = _sink(spark, output_dir, "adoption_by_size")
+    return monitoring.track_adoption_by_size(_replay(data_dir, RESPONSES, sink), sink)
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor invalid rows, score gaps and investment mismatches per day of submission."""
-    return monitoring.track_daily_quality(*_replay(spark, data_dir, RESPONSES, output_dir, "daily_quality"))
+    sink = _sink(spark, output_dir, "daily_quality")
+    columns = ["submitted_at", "ai_budget_percentage", INVESTMENT, *SCORES, *RULE_COLUMNS]
+    return monitoring.track_daily_quality(_replay(data_dir, RESPONSES, sink, columns), sink)
 
 
 def stream_stage_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep count, mean, deviation and range of the profile measures up to date for each adoption stage."""
-    return monitoring.track_stage_statistics(*_replay(spark, data_dir, RESPONSES, output_dir, "stage_statistics"))
+    sink = _sink(spark, output_dir, "stage_statistics")
+    columns = [STAGE, *PROFILE_MEASURES, *RULE_COLUMNS]
+    return monitoring.track_stage_statistics(_replay(data_dir, RESPONSES, sink, columns), sink)
 
 
 def stream_latest_company_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of each company's latest valid answer while responses arrive out of order."""
-    return monitoring.track_latest_answers(*_replay(spark, data_dir, RESPONSES, output_dir, "latest_company_state"))
+    sink = _sink(spark, output_dir, "latest_company_state")
+    columns = ["company_id", RESPONSE_ID, "submitted_at", STAGE, MATURITY, *RULE_COLUMNS]
+    return monitoring.track_latest_answers(_replay(data_dir, RESPONSES, sink, columns), sink)
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert for each value of the later extract that lies outside the fences of the clean history."""
+    sink = _sink(spark, output_dir, "outlier_alerts")
     fences = find_fences(read_clean(spark, data_dir, SKEWED_MEASURES, reused=True), SKEWED_MEASURES)
-    arrivals, sink = _replay(spark, data_dir, LATER_EXTRACT, output_dir, "outlier_alerts")
+    arrivals = _replay(data_dir, LATER_EXTRACT, sink, [RESPONSE_ID, "company_id", *SKEWED_MEASURES])
     return monitoring.raise_outlier_alerts(arrivals, fences, sink)

@@ -6,6 +6,7 @@ This is the part that Spark has no built-in for. Fields are split and typed afte
 import io
 import lzma
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
@@ -33,7 +34,18 @@ BLOCK_SCHEMA = pa.schema(
 _NEXT_RECORD = re.compile(rf'([^"\n]*+|{RECORD_PATTERN}\r?|(?P<broken>[^\n]*+))\n')
 # Text that more input could still turn into a valid record, as when it stops inside quotes.
 _ENDS_INSIDE_RECORD = re.compile(rf'(?:{RECORD_PATTERN}(?:(?<![^,"\n])"[^"]*+|\r)?)\Z')
-_ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+# What the zipfile module raises for damaged, encrypted or oddly compressed members.
+_ARCHIVE_ERRORS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 
 def split_records(stream: BinaryIO, read_chars: int = BLOCK_CHARS) -> Iterator[str]:

@@ -1,6 +1,7 @@
 """Streams of arriving files, and replays of stored tables as such streams."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,17 +30,19 @@ def stream_lines(spark: SparkSession, inbox: str, files_per_batch: int = FILES_P
     return locate_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(inbox))
 
 
-def replay_table(path: str, schema: StructType | str, staging: Store, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream a stored Parquet table in several batches, to backfill a streaming job with history.
+def replay_table(path: str, schema: StructType | str, staging: Store, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Stream all or some columns of a stored Parquet table in several batches, to backfill a streaming job.
 
     A table of many files is streamed where it lies. One with too few is first split into files in ``staging``; a
     restart finds the same files there.
     """
     table = staging.spark.read.schema(schema).parquet(path)
-    files, enough_files = len(table.inputFiles()), batches * _MIN_FILES_PER_BATCH
+    files, enough_files = len(table.inputFiles()), REPLAY_BATCHES * _MIN_FILES_PER_BATCH
     if files < enough_files and not staging.has_table(_ARRIVALS):
         rows_per_file = min(math.ceil(table.count() / enough_files), _MAX_ROWS_PER_FILE)
-        staging.replace(_ARRIVALS, table, rows_per_file=rows_per_file)
+        staging.replace(_ARRIVALS, table.select(*columns), rows_per_file=rows_per_file)
     if staging.has_table(_ARRIVALS):
-        (path,), files = staging.folders(_ARRIVALS), len(staging.read(_ARRIVALS).inputFiles())
-    return stream_rows(staging.spark, path, schema, min(math.ceil(files / batches), FILES_PER_BATCH))
+        path = staging.folders(_ARRIVALS)[0]
+        files = len(staging.spark.read.schema(schema).parquet(path).inputFiles())
+    files_per_batch = min(math.ceil(files / REPLAY_BATCHES), FILES_PER_BATCH)
+    return stream_rows(staging.spark, path, schema, files_per_batch).select(*columns)

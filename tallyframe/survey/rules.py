@@ -16,6 +16,9 @@ from tallyframe.survey.schema import (
     STAGE,
 )
 
+# The columns that the validity rules read.
+RULE_COLUMNS = ["years_using_ai", "company_age", EMPLOYEES, REVENUE]
+
 DOLLARS_PER_MILLION = 1e6
 INVESTMENT_TOLERANCE_DOLLARS = 1.0
 

@@ -80,7 +80,8 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 def _sort_key(row: tuple) -> tuple:
     """Order by the exact values first, so that rounding differences cannot pair the wrong rows."""
     exact = ["" if isinstance(value, float) else str(value) for value in row]
-    return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [float(f"{value:.7g}") for value in floats], floats
 
 
 def _close(found, wanted, rel: float, abs_: float) -> bool:

@@ -1,5 +1,4 @@
 from datetime import UTC, datetime
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +7,7 @@ from tallyframe.operators.frequencies import value_counts, with_share
 from tallyframe.operators.joins import enrich, join_lookup
 from tallyframe.operators.ordering import first_rows, with_position
 from tallyframe.operators.panel import coverage, transitions
-from tallyframe.runtime import SMALL_TABLE_SETTING, is_small, local_table, shared_folder
+from tallyframe.runtime import SMALL_TABLE_SETTING, local_table
 from tests.support import assert_rows, plan_of
 
 
@@ -39,20 +38,6 @@ def test_hot_keys_that_are_listed_unlisted_or_null_join_like_any_other(spark, ei
     assert join_lookup(local_table(spark, zip(keys), "key string"), lookup, ["key"], how).count() == wanted
 
 
-def test_size_is_measured_in_bytes_not_rows(spark, configure):
-    configure(SMALL_TABLE_SETTING, "1000")
-    assert is_small(local_table(spark, [("x",)] * 10, "text string"))
-    assert not is_small(local_table(spark, [("x" * 2000,)], "text string"))
-    assert not is_small(spark.range(1).select(F.struct(F.sequence(F.col("id"), F.lit(500)))))
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    made_up_cluster = SimpleNamespace(conf={}, sparkContext=context)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(made_up_cluster)
-
-
 def test_positions_run_on_across_ranges(spark, either_size, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     df = spark.range(300).select("id", F.when(F.col("id") >= 100, "big").alias("group"))

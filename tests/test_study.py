@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tallyframe.cli import main
@@ -79,3 +81,8 @@ def test_the_command_line_lists_jobs_and_stores_a_result(spark, data_root, tmp_p
     main(["run", "missing_values", "--data", str(data_root / "sf0.001"), "--output", str(tmp_path)])
     stored = Store(spark, str(tmp_path / "results")).read("missing_values")
     assert_same_table(stored, in_duckdb("missing_values", data_root / "sf0.001"))
+
+
+def test_the_documentation_lists_every_job_with_its_purpose():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert not [name for name, job in all_jobs().items() if f"`{name}` | {job.__doc__.splitlines()[0]}" not in listing]
