@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import look_up, number, quoted
 from tallyframe.functions.hashing import uniform
-from tallyframe.operators.outliers import Fences, fence_crossings, fences_by_measure, find_fences
-from tallyframe.operators.quantiles import QUARTILES, column_quantiles
+from tallyframe.operators.outliers import fence_crossings, fences_by_measure, fences_from
+from tallyframe.operators.quantiles import Quantiles
 from tallyframe.operators.reshape import melt_measures, stacked
 from tallyframe.operators.summary import per_measure, quartiles_by_measure
 from tallyframe.runtime import local_table
@@ -52,15 +52,15 @@ def _bin_of(value: Column, start: Column, width: Column, count: Column) -> Colum
     return F.least(guess + step, count - 1).cast("int")
 
 
-def box_plots(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+def box_plots(df: DataFrame, found: Quantiles) -> DataFrame:
     """Return (measure, n, q1, median, q3, whisker_low, whisker_high, below_count, above_count).
 
-    A whisker ends at the most extreme value inside the fences, but never inside the box.
+    ``found`` holds the quartiles of the measures to plot. A whisker ends at the most extreme value inside the fences,
+    but never inside the box.
     """
     value = F.col("value")
-    found = column_quantiles(df, measures, QUARTILES)
     quartiles = quartiles_by_measure(found)
-    lower, upper = fences_by_measure({name: Fences.around(box["q1"], box["q3"]) for name, box in found.items()})
+    lower, upper = fences_by_measure(fences_from(found))
     figures = [
         F.count(value).alias("n"),
         *(quartile.alias(name) for name, quartile in quartiles.items()),
@@ -69,12 +69,12 @@ def box_plots(df: DataFrame, measures: Sequence[str]) -> DataFrame:
         F.count_if(value < lower).alias("below_count"),
         F.count_if(value > upper).alias("above_count"),
     ]
-    return per_measure(df, measures, figures)
+    return per_measure(df, list(found), figures)
 
 
-def box_fliers(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+def box_fliers(df: DataFrame, found: Quantiles) -> DataFrame:
     """Return (measure, value, side, row_count) for the points that box plots draw beyond their whiskers."""
-    crossings = fence_crossings(df, find_fences(df, measures), keep=[])
+    crossings = fence_crossings(df, fences_from(found), keep=[])
     return crossings.groupBy("measure", "value", "side").agg(F.count("*").alias("row_count"))
 
 

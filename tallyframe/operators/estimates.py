@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import number, quoted
 from tallyframe.operators.gaps import complete_rows, nan_to_null
-from tallyframe.operators.outliers import Fences, fences_by_measure
+from tallyframe.operators.outliers import fences_by_measure, fences_from
 from tallyframe.operators.quantiles import QUARTILES
 from tallyframe.operators.reshape import with_placeholders
 from tallyframe.operators.summary import per_measure, quartiles_by_measure
@@ -55,7 +55,7 @@ def count_beyond_estimated_fences(df: DataFrame, measures: Sequence[str]) -> Dat
     """Return (measure, n, q1, q3, lower_fence, upper_fence, flagged_count), counting exactly against estimates."""
     found = {row["measure"]: row.asDict() for row in estimate_quartiles(df, measures).collect()}
     quartiles = quartiles_by_measure(found)
-    lower, upper = fences_by_measure({name: Fences.around(box["q1"], box["q3"]) for name, box in found.items()})
+    lower, upper = fences_by_measure(fences_from(found))
     figures = [
         F.count("value").alias("n"),
         quartiles["q1"].alias("q1"),

@@ -15,7 +15,14 @@ from tallyframe.functions import aggregates
 from tallyframe.functions.columns import clip, double, holds, look_up, number
 from tallyframe.operators.gaps import complete_rows
 from tallyframe.operators.joins import join_lookup
-from tallyframe.operators.quantiles import OUTER_QUARTILES, column_quantiles, group_quantiles
+from tallyframe.operators.quantiles import (
+    OUTER_QUARTILES,
+    QUARTILES,
+    Quantiles,
+    column_neighbours,
+    column_quantiles,
+    group_quantiles,
+)
 from tallyframe.operators.reshape import melt_measures
 from tallyframe.operators.summary import per_measure
 from tallyframe.runtime import materialize
@@ -47,10 +54,14 @@ class Fences:
         return clip(value, double(self.lower), double(self.upper))
 
 
+def fences_from(quartiles: Quantiles, factor: float = FENCE_FACTOR) -> dict[str, Fences]:
+    """Place the fences of each measure around its known quartiles."""
+    return {measure: Fences.around(found["q1"], found["q3"], factor) for measure, found in quartiles.items()}
+
+
 def find_fences(df: DataFrame, measures: Sequence[str], factor: float = FENCE_FACTOR) -> dict[str, Fences]:
     """Find the fences of each measure from its exact quartiles."""
-    quartiles = column_quantiles(df, measures, OUTER_QUARTILES)
-    return {measure: Fences.around(found["q1"], found["q3"], factor) for measure, found in quartiles.items()}
+    return fences_from(column_quantiles(df, measures, OUTER_QUARTILES), factor)
 
 
 def fences_by_measure(fences: Mapping[str, Fences]) -> tuple[Column, Column]:
@@ -65,6 +76,20 @@ def with_capped(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
     return df.withColumns({f"{measure}_capped": bounds.cap(number(measure)) for measure, bounds in fences.items()})
 
 
+def capped_with_quartiles(df: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, Quantiles]:
+    """Add the capped columns, and also return the exact quartiles of the measures and of their capped versions.
+
+    Capping keeps the order of the values, so the search for the first quartiles gives the second ones too.
+    """
+    quartiles, fences = {}, {}
+    for measure, pairs in column_neighbours(df, measures, QUARTILES).items():
+        quartiles[measure] = {name: pair.quantile for name, pair in pairs.items()}
+        fences[measure] = bounds = Fences.around(pairs["q1"].quantile, pairs["q3"].quantile)
+        capped = {name: pair.clipped(bounds.lower, bounds.upper).quantile for name, pair in pairs.items()}
+        quartiles[f"{measure}_capped"] = capped
+    return with_capped(df, fences), quartiles
+
+
 def capping_effect(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
     """Return for each measure its fences, the number of values capped, and its mean and spread before and after."""
     value = F.col("value")

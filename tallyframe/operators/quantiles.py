@@ -13,6 +13,7 @@ combined on the map side, and a window sees one row per bucket however many rows
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from tallyframe.operators.joins import join_lookup
 from tallyframe.operators.reshape import stacked
 from tallyframe.runtime import local_table, materialize
 
+Quantiles = dict[str, dict[str, float | None]]
+
 MEDIAN = {"median": 0.5}
 OUTER_QUARTILES = {"q1": 0.25, "q3": 0.75}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -30,14 +33,39 @@ _DOUBLES_PER_COARSE_BUCKET = 2.0**41
 _FINE_BUCKETS = 2**16
 
 
-def column_quantiles(
-    df: DataFrame, measures: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
-) -> dict[str, dict[str, float | None]]:
+class Neighbours(NamedTuple):
+    """The sorted values on either side of a quantile's position, and how far between them the position lies."""
+
+    lower: float | None = None
+    upper: float | None = None
+    weight: float = 0.0
+
+    @property
+    def quantile(self) -> float | None:
+        """Interpolate between the two values; None if there are no values."""
+        return self.lower if self.lower == self.upper else self.lower + (self.upper - self.lower) * self.weight
+
+    def clipped(self, lowest: float | None, highest: float | None) -> "Neighbours":
+        """Return the neighbours after all values are clipped, which leaves their order as it is."""
+        if None in (self.lower, lowest, highest):
+            return self
+        return Neighbours(*(min(max(value, lowest), highest) for value in (self.lower, self.upper)), self.weight)
+
+
+def column_quantiles(df: DataFrame, measures: Sequence[str], quantiles: Mapping[str, float] = QUARTILES) -> Quantiles:
     """Return ``{measure: {name: quantile}}`` over all rows; None where a measure has no values.
 
-    Quantiles are interpolated linearly at the zero-based position (n - 1) * p. Each pass reads ``df`` once and
-    collects at most two brackets per measure and quantile, so ``df`` should be stored or materialized.
+    Quantiles are interpolated linearly at the zero-based position (n - 1) * p. Each pass reads ``df`` once, so it
+    should be stored or materialized.
     """
+    found = column_neighbours(df, measures, quantiles)
+    return {measure: {name: pair.quantile for name, pair in pairs.items()} for measure, pairs in found.items()}
+
+
+def column_neighbours(
+    df: DataFrame, measures: Sequence[str], quantiles: Mapping[str, float]
+) -> dict[str, dict[str, Neighbours]]:
+    """Find the values around each quantile. A pass collects at most two brackets per measure and quantile."""
     fractions = _checked(quantiles.values())
     brackets = _first_brackets(_numbered_values(df, measures, range(len(measures))), ["place"], fractions)
     settled = defaultdict(list)
@@ -139,11 +167,11 @@ def _interpolated(p: float) -> Column:
     return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * F.max(position % 1))
 
 
-def _read_off(settled: Sequence[Row], p: float) -> float | None:
-    """Reduce the collected, settled brackets of a measure to one quantile."""
+def _read_off(settled: Sequence[Row], p: float) -> Neighbours:
+    """Pick one quantile's neighbours from the collected, settled brackets of a measure."""
     if not settled:
-        return None
+        return Neighbours()
     position = (settled[0]["_n"] - 1) * p
     lower = max(bracket["_low"] for bracket in settled if bracket["_below"] <= math.floor(position))
     upper = max(bracket["_low"] for bracket in settled if bracket["_below"] <= math.ceil(position))
-    return lower if lower == upper else lower + (upper - lower) * (position % 1)
+    return Neighbours(lower, upper, position % 1)

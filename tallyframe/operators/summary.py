@@ -9,7 +9,7 @@ from tallyframe.functions import aggregates
 from tallyframe.functions.columns import look_up, number, quoted
 from tallyframe.operators.gaps import complete_rows
 from tallyframe.operators.joins import join_on
-from tallyframe.operators.quantiles import QUARTILES, column_quantiles, group_quantiles
+from tallyframe.operators.quantiles import QUARTILES, Quantiles, column_quantiles, group_quantiles
 from tallyframe.operators.reshape import melt_measures, with_placeholders
 from tallyframe.runtime import materialize
 
@@ -32,7 +32,7 @@ def moments(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> D
     return per_measure(df, measures, aggregates.moments(F.col("value")), by)
 
 
-def quartiles_by_measure(found: Mapping[str, Mapping[str, float | None]]) -> dict[str, Column]:
+def quartiles_by_measure(found: Quantiles) -> dict[str, Column]:
     """Return ``q1``, ``median`` and ``q3`` of the measure that a row names in its column ``measure``."""
     return {
         name: look_up(F.col("measure"), {measure: found[measure][name] for measure in found}).cast("double")

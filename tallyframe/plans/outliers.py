@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.operators.charts import box_fliers
 from tallyframe.operators.outliers import Fences, capping_effect, find_fences, group_outliers, z_outliers
 from tallyframe.operators.trimming import trim_until_stable
 from tallyframe.sources.store import Store
@@ -65,10 +64,9 @@ def sensitivity_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box-plot figures of investment per employee and of the three capped measures."""
-    return exploration.capped_box_plots(*_skewed_measures_and_fences(spark, data_dir))
+    return exploration.boxes_and_whiskers(read_clean(spark, data_dir, SKEWED_MEASURES, reused=True))
 
 
 def box_outlier_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that the box plots draw as single points, with the number of rows at each."""
-    capped = exploration.capped_view(*_skewed_measures_and_fences(spark, data_dir))
-    return box_fliers(capped, exploration.BOXED_MEASURES)
+    return exploration.points_beyond_whiskers(read_clean(spark, data_dir, SKEWED_MEASURES, reused=True))

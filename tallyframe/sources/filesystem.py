@@ -22,11 +22,10 @@ class FileSystem:
         """Tell whether a file or folder exists."""
         return self._files.exists(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        """List the names in a folder; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
+    def names_in(self, folder: str, prefix: str = "") -> list[str]:
+        """List the names in a folder that start with ``prefix``; none if the folder does not exist."""
+        entries = self._files.globStatus(self._path(f"{folder}/{prefix}*")) or []
+        return [entry.getPath().getName() for entry in entries]
 
     def new_folder(self, prefix: str) -> str:
         """Name a folder that cannot exist yet, and remember it as one of this object's own."""

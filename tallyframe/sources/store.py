@@ -30,6 +30,10 @@ class _Write(NamedTuple):
     folder: str
 
 
+def _version_prefix(version: int) -> str:
+    return f"{version:010d}-"
+
+
 class Store:
     """A folder of named tables. Without a ``root``, a new folder in the session's shared space is used."""
 
@@ -82,7 +86,7 @@ class Store:
 
     def has_version(self, name: str, version: int) -> bool:
         """Tell whether the write with this version has finished, so that a repeated attempt can be skipped."""
-        return any(self._is_finished(write) for write in self._writes(name) if write.version == version)
+        return any(map(self._is_finished, self._writes(name, _version_prefix(version))))
 
     def tables(self) -> list[str]:
         """List the tables found in the folder."""
@@ -113,15 +117,15 @@ class Store:
     def _write(self, name: str, df: DataFrame, mode: str, version: int | None, rows_per_file: int = 0) -> str:
         if version is None:
             version = max((write.version + 1 for write in self._writes(name)), default=0)
-        folder = self._files.new_folder(f"{self.location(name)}/{version:010d}-{mode}-")
+        folder = self._files.new_folder(f"{self.location(name)}/{_version_prefix(version)}{mode}-")
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         (writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer).parquet(folder)
         return folder
 
-    def _writes(self, name: str) -> list[_Write]:
+    def _writes(self, name: str, prefix: str = "") -> list[_Write]:
         """List a table's writes, finished or not, newest first."""
         table = self.location(name)
-        matches = filter(None, map(_WRITE_NAME.fullmatch, self._files.names_in(table)))
+        matches = filter(None, map(_WRITE_NAME.fullmatch, self._files.names_in(table, prefix)))
         return sorted((_Write(int(m["version"]), m["mode"], f"{table}/{m[0]}") for m in matches), reverse=True)
 
     def _is_finished(self, write: _Write) -> bool:

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.versions import greatest_per_key
 from tallyframe.runtime import local_table
+from tallyframe.sources.filesystem import FileSystem
 from tallyframe.sources.store import Store
 from tallyframe.streaming.settings import state_settings
 
 Transform = Callable[[DataFrame], DataFrame]
+BatchWriter = Callable[[DataFrame, int], None]
 
 _BATCH = "_batch"
 
@@ -56,7 +58,7 @@ class StoreSink:
             finally:
                 rows.unpersist()
 
-        self._run(stream, "-".join(routes), "append", write)
+        self._run(stream, list(routes), "append", write)
         if all(map(self.store.has_table, routes)):
             return [self.store.read(name) for name in routes]
         nothing_yet = prepare(_no_rows(stream)) if prepare else _no_rows(stream)
@@ -79,18 +81,29 @@ class StoreSink:
             else:
                 self.store.append(name, changes, batch_id)
 
-        self._run(aggregated, name, "update", write)
+        self._run(aggregated, [name], "update", write)
         return self.read_upserted(name, keys) if self.store.has_table(name) else _no_rows(aggregated)
 
     def read_upserted(self, name: str, keys: Sequence[str]) -> DataFrame:
         """Return the current row of each key of a table kept by :meth:`upsert`."""
         return greatest_per_key(self.store.read(name), keys, [_BATCH]).drop(_BATCH)
 
-    def _run(self, stream: DataFrame, name: str, output_mode: str, write: Callable[[DataFrame, int], None]) -> None:
+    def _checkpoint(self, tables: Sequence[str]) -> str:
+        """Return the checkpoint of the stream that writes these tables.
+
+        Without it, batch numbers would start again, and new batches would be mistaken for ones already written.
+        """
+        folder = f"{self.store.root}/_checkpoints/{'-'.join(tables)}"
+        if not FileSystem(self.store.spark, folder).exists(folder) and any(map(self.store.has_table, tables)):
+            raise FileExistsError(f"There are rows in {tables} but no checkpoint in {folder}. Use a new store.")
+        return folder
+
+    def _run(self, stream: DataFrame, tables: Sequence[str], output_mode: str, write: BatchWriter) -> None:
+        checkpoint = self._checkpoint(tables)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)
         with state_settings(stream.sparkSession):
-            query = writer.start(checkpointLocation=f"{self.store.root}/_checkpoints/{name}")
+            query = writer.start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
         finally:

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import any_of, holds, look_up, number, round_half_even
-from tallyframe.operators.charts import box_plots, histograms, jitter
+from tallyframe.operators.charts import box_fliers, box_plots, histograms, jitter
 from tallyframe.operators.frequencies import rate_by_group, value_counts, with_share
 from tallyframe.operators.ordering import with_position
-from tallyframe.operators.outliers import Z_LIMIT, Fences, with_capped, z_score
+from tallyframe.operators.outliers import Z_LIMIT, Fences, capped_with_quartiles, with_capped, z_score
+from tallyframe.operators.quantiles import Quantiles
 from tallyframe.operators.reshape import stacked
 from tallyframe.operators.sampling import sample_distinct_rows
 from tallyframe.operators.significance import chi_square_tests, crosstabs, welch_tests
@@ -105,9 +106,19 @@ def capped_view(clean: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
     return view
 
 
-def capped_box_plots(clean: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
-    """Give the boxes and whiskers, with quartiles taken anew after capping."""
-    return box_plots(capped_view(clean, fences), BOXED_MEASURES)
+def _boxed_measures(clean: DataFrame) -> tuple[DataFrame, Quantiles]:
+    capped, quartiles = capped_with_quartiles(clean, SKEWED_MEASURES)
+    return capped, {measure: quartiles[measure] for measure in BOXED_MEASURES}
+
+
+def boxes_and_whiskers(clean: DataFrame) -> DataFrame:
+    """Give the figures of the box plots. A capped measure has quartiles of its own."""
+    return box_plots(*_boxed_measures(clean))
+
+
+def points_beyond_whiskers(clean: DataFrame) -> DataFrame:
+    """Give the single points of the box plots."""
+    return box_fliers(*_boxed_measures(clean))
 
 
 def size_crosstab(clean: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def _audit_reports(raw: DataFrame, clean: DataFrame) -> Reports:
 
 def _distribution_reports(raw: DataFrame, clean: DataFrame, fences: Mapping[str, Fences]) -> Reports:
     return {
-        "box_summaries": lambda: exploration.capped_box_plots(clean, fences),
+        "box_summaries": lambda: exploration.boxes_and_whiskers(clean),
         "descriptive_summary": lambda: exploration.summarise_measures(clean),
         "histograms_before_after": lambda: exploration.compare_histograms(raw, clean),
         "high_adoption_shares": lambda: exploration.adoption_shares(clean),

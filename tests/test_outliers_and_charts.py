@@ -7,7 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators.charts import box_plots, histograms
-from tallyframe.operators.outliers import Fences, find_fences, group_outliers, with_capped, z_outliers
+from tallyframe.operators.outliers import (
+    Fences,
+    capped_with_quartiles,
+    find_fences,
+    group_outliers,
+    with_capped,
+    z_outliers,
+)
+from tallyframe.operators.quantiles import column_quantiles
 from tallyframe.operators.sampling import sample_distinct_rows
 from tallyframe.operators.trimming import trim_until_stable
 from tallyframe.plans.summaries import pair_grid, plot_sample, scatter_jitter_points
@@ -32,9 +40,19 @@ def test_fences_flag_and_cap_but_leave_missing_values_alone(spark):
         capped_view(with_capped(df, fences), fences)
 
 
-def test_a_whisker_ends_at_a_value_but_never_inside_the_box(spark):
-    assert_rows(box_plots(one_column(spark, [1, 2, 3, 10]), ["x"]), [("x", 4, 1.75, 2.5, 4.75, 1.0, 4.75, 0, 1)])
-    assert_rows(box_plots(one_column(spark, [1, 2, 3, 4, 7]), ["x"]), [("x", 5, 2.0, 3.0, 4.0, 1.0, 7.0, 0, 0)])
+@pytest.mark.parametrize(
+    ("values", "wanted"),
+    [([1, 2, 3, 10], (4, 1.75, 2.5, 4.75, 1.0, 4.75, 0, 1)), ([1, 2, 3, 4, 7], (5, 2.0, 3.0, 4.0, 1.0, 7.0, 0, 0))],
+)
+def test_a_whisker_ends_at_a_value_but_never_inside_the_box(spark, values, wanted):
+    df = one_column(spark, values)
+    assert_rows(box_plots(df, column_quantiles(df, ["x"])), [("x", *wanted)])
+
+
+@pytest.mark.parametrize("values", [[1, 2, 3, 10], [-90, 1, 2, 3], [None]])
+def test_quartiles_after_capping_equal_those_searched_for_anew(spark, values):
+    capped, quartiles = capped_with_quartiles(one_column(spark, values), ["x"])
+    assert quartiles == column_quantiles(capped, ["x", "x_capped"])
 
 
 def test_each_group_has_its_own_fences(spark, either_size):

@@ -1,4 +1,6 @@
 import math
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
@@ -24,7 +26,10 @@ class Inbox:
         self.folder.mkdir()
 
     def deliver(self, *rows):
-        write_responses(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", list(rows))
+        """Write a file elsewhere and move it in, so that a running stream never sees half of it."""
+        in_transit = self.folder.with_name("in_transit.parquet")
+        write_responses(in_transit, list(rows))
+        in_transit.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
     def run(self, monitor, **sink_settings):
         sink = StoreSink(Store(self.spark, str(self.output)), **sink_settings)
@@ -89,6 +94,30 @@ def test_a_stop_between_two_tables_loses_and_doubles_nothing(inbox, monkeypatch)
     assert_rows(landed, [(1, 1, "accepted", 1e5, False), (2, 1, "quarantined", None, None)])
 
 
+def test_a_stream_refuses_a_table_that_its_checkpoint_does_not_account_for(spark, inbox):
+    Store(spark, inbox.output).append("distinct_answers", spark.range(1))
+    inbox.deliver(response())
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        inbox.run(monitoring.keep_distinct_answers)
+
+
+def test_with_an_interval_a_stream_goes_on_until_it_is_stopped(spark, inbox):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inbox.run, monitoring.track_daily_quality, interval="100 milliseconds")
+        store, deadline = Store(spark, inbox.output), time.monotonic() + 120
+        try:
+            for batch_id in range(2):
+                inbox.deliver(response())
+                while not store.has_version("daily_quality", batch_id):
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.1)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(running.result().select("row_count"), [(2,)])
+
+
 def test_values_on_a_fence_and_missing_values_raise_no_alert(inbox):
     fences = {"annual_revenue_usd_millions": Fences(1.0, 20.0), "num_employees": Fences(None, None)}
     inbox.deliver(*(response(annual_revenue_usd_millions=value) for value in (0.5, 1.0, 20.0, 21.0, None, math.nan)))
