@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, quoted
-from tallyframe.operators.joins import join_lookup, join_on
+from tallyframe.operators.joins import join_lookup
 from tallyframe.operators.reshape import melt_measures
 from tallyframe.runtime import is_small, materialize
 
@@ -37,8 +37,11 @@ def with_running_total(
     ranged = materialize(df.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
     totals = ranged.groupBy(*groups, "_range").agg(F.sum(amount).alias("_total"))
     before = F.sum("_total").over(Window.partitionBy(*groups).orderBy("_range")) - F.col("_total")
-    offsets = totals.select(*groups, "_range", before.alias("_before"))
-    summed = join_on(ranged.withColumn(name, so_far(*groups, "_range")), offsets, [*within, "_range"])
+    offsets = materialize(totals.select(*groups, "_range", before.alias("_before")))
+    # Hashing the few range numbers would put several ranges into one task and none into others.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_range = join_lookup(ranged, offsets, [*within, "_range"], "inner").repartitionById(tasks, "_range")
+    summed = by_range.withColumn(name, so_far(*groups, "_range"))
     return summed.withColumn(name, F.col("_before") + column(name)).drop("_range", "_before")
 
 

@@ -25,7 +25,7 @@ from tallyframe.survey.schema import EMPLOYEES, INVESTMENT, MATURITY, NUMERIC_CO
 AUDITED_RANGES = [EMPLOYEES, REVENUE, "ai_adoption_rate", MATURITY]
 COMPARED_RANGES = [EMPLOYEES, REVENUE, "ai_adoption_rate"]
 
-# What a person needs to see in order to judge an invalid response.
+# What a person needs to see in order to check an invalid response.
 REVIEW_COLUMNS = ["company_id", "company_age", "years_using_ai", "ai_adoption_rate", STAGE]
 
 
