@@ -68,6 +68,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` once to the shared folder as Parquet and read it back.
+
+    Unlike a checkpoint, the result is compressed, and each later pass reads only the columns and rows that it needs.
+    """
+    folder = scratch_folder(df.sparkSession)
+    df.write.partitionBy(*partition_by).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
