@@ -6,11 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.decontamination import find_contamination
+from tallyframe.llm.language_id import fit_language_model, identify_languages
 from tallyframe.llm.mixing import plan_mix
+from tallyframe.llm.near_duplicates import Similarity, find_near_duplicates
+from tallyframe.llm.quality_classifier import fit_quality_model, grade_documents
+from tallyframe.llm.quality_rules import judge_documents, language_references
 from tallyframe.llm.sharding import assign_shards, place_of, regular_tree
 from tallyframe.llm.text import or_empty
+from tallyframe.llm.url_rules import ALLOW, BLOCK, HostRule, judge_urls, mine_block_rules, url_parts
+from tallyframe.operators.joins import join_lookup
 
 SHARDS = 8
+TOXIC, POOR, GOOD = range(3)
+HOST_RULES = (
+    HostRule(ALLOW, "com", "/"),
+    HostRule(BLOCK, "example.com", "/en/"),
+    HostRule(ALLOW, "www.example.com", "/en/"),
+    HostRule(BLOCK, "net", "/es/"),
+    HostRule(BLOCK, "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +37,12 @@ def cycling_weights(sources: Sequence[str | None]) -> list[int]:
     return [place % 3 + 1 for place in range(len(sources))]
 
 
+def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the labels as (doc_id, grade): toxic below poor below good, and null if neither label says which."""
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, GOOD)
+    return read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words of each document go into a mix of the corpus's own size, with cycling source weights."""
     mix = plan_mix(read_table(spark, data_dir, "documents"), cycling_weights, shards=SHARDS)
@@ -47,3 +67,39 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     n_items = F.size("items").cast("long").alias("n_items")
     digest = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated", "spans")
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the labels, then give each document its expected grade and its probability of being good."""
+    docs = read_table(spark, data_dir, "documents")
+    return grade_documents(docs, fit_quality_model(docs, read_ratings(spark, data_dir)), min_grade=GOOD)
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each document by its length, its repetitions and the distance of its histograms from its language's."""
+    docs = read_table(spark, data_dir, "documents")
+    return judge_documents(docs, language_references(docs))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page, by the host rules or else by rules mined from pages of toxic and poor documents.
+
+    The last segment of a page's path is the id of the document that it shows, and so leads to its label.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    shown = F.regexp_extract(url_parts("url")[1], r"/(\d+)(?:\.\w+|/)?$", 1).try_cast("long")
+    rated = join_lookup(pages.select("url", shown.alias("doc_id")), read_ratings(spark, data_dir), ["doc_id"], "inner")
+    return judge_urls(pages, mine_block_rules(rated.withColumn("blocked", F.col("grade") < GOOD)), HOST_RULES)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, with a quarter of them held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "byte_shares")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of word pairs overlap by 80%, and mark the first of each group."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=2, percent=80))
