@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm.cross_entropy import cross_entropy_difference
 from tallyframe.llm.decontamination import find_contamination
 from tallyframe.llm.language_id import fit_language_model, identify_languages
+from tallyframe.llm.line_dedup import remove_repeated_lines
 from tallyframe.llm.mixing import plan_mix
 from tallyframe.llm.near_duplicates import Similarity, find_near_duplicates
 from tallyframe.llm.quality_classifier import fit_quality_model, grade_documents
@@ -103,3 +105,14 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of word pairs overlap by 80%, and mark the first of each group."""
     return find_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=2, percent=80))
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by how much better a model of the good documents predicts it than one of all documents."""
+    good = read_ratings(spark, data_dir).where(F.col("grade") == GOOD)
+    return cross_entropy_difference(read_table(spark, data_dir, "documents"), good)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return each document's text without the runs of lines, and the long lines, that occurred earlier."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents"))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.runtime import stored
+
 _MIN_STRETCH_BITS = 10
 
 
@@ -29,3 +31,20 @@ def with_offset(df: DataFrame, group: str, draw: str, ties: Sequence[Column | st
         .withColumn("offset", F.col("offset") + F.zeroifnull(F.sum(amount).over(earlier)))
         .drop("stretch")
     )
+
+
+def with_sparse_rank(df: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Add a number from 1 that grows, with gaps, in ``order``, which must have no ties. Store the result before reuse."""
+    return df.orderBy(*order).withColumn(name, F.monotonically_increasing_id() + 1)
+
+
+def with_index(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``index``, counting from 0 in ``order``, which must have no ties, and the ``range`` of the sort it lies in."""
+    ranged = stored(
+        df.orderBy(*order).withColumns({"range": F.spark_partition_id(), "index": F.monotonically_increasing_id()})
+    )
+    sizes = ranged.groupBy("range").agg(F.count("*").alias("rows"), F.min("index").alias("first"))
+    shift = F.sum("rows").over(Window.orderBy("range")) - F.col("rows") - F.col("first")
+    # There is one row per shuffle partition.
+    shifts = F.broadcast(stored(sizes.select("range", shift.alias("shift"))))
+    return ranged.join(shifts, "range").withColumn("index", F.col("index") + F.col("shift")).drop("shift")
