@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.text import has_word, let, lines, or_empty, total, words
+from tallyframe.llm.text import has_word, let, lines, or_empty, total, with_plain_spaces, words
 from tallyframe.operators.joins import join_lookup, join_on
 from tallyframe.runtime import stored
 
@@ -19,7 +19,7 @@ SYMBOLS = r"#*$%&|<>"
 REPEAT_WINDOW = 5
 # Character classes: white space; lower-case and caseless letters; then these; and last, all other characters.
 _WHITE_SPACE = r"\x20\x09-\x0D"
-_SMALL_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:'\"()\-", r"!?", SYMBOLS)
 _SHARE_STEPS = 1000
 
@@ -57,12 +57,12 @@ def _class_counts(text: Column) -> Column:
         return F.regexp_replace(source, f"[{characters}]+", "")
 
     def counts(rest: Column) -> Column:
-        blanks = F.octet_length(text) - F.octet_length(without(F.replace(text, F.lit(" ")), _WHITE_SPACE))
+        blanks = F.octet_length(text) - F.octet_length(F.replace(with_plain_spaces(text), F.lit(" ")))
         rarer = [F.length(rest) - F.length(without(rest, characters)) for characters in _RARER_CLASSES]
         others = F.length(without(rest, "".join(_RARER_CLASSES)))
         return let(blanks, lambda spaces: F.array(spaces, F.length(text) - spaces - F.length(rest), *rarer, others))
 
-    return let(without(text, _WHITE_SPACE + _SMALL_LETTERS), counts)
+    return let(without(without(text, "a-z "), _WHITE_SPACE + _SMALL_LETTERS), counts)
 
 
 def _word_counts(all_words: Column, common: Column) -> Column:
@@ -75,6 +75,19 @@ def _word_counts(all_words: Column, common: Column) -> Column:
     return let(F.array_remove(F.transform(all_words, lambda word: F.array_position(common, word)), 0), counts)
 
 
+def _window_hashes(hashes: Column, width: int = 1) -> Column:
+    """Turn the hashes of all windows of ``width`` words into those of ``REPEAT_WINDOW`` words, by doubling."""
+    step = min(width, REPEAT_WINDOW - width)
+    if step == 0:
+        return hashes
+
+    def widen(own: Column) -> Column:
+        left, right = (F.slice(own, start, F.size(own) - step) for start in (1, step + 1))
+        return F.zip_with(left, right, lambda first, second: first.bitwiseXOR(F.shiftleft(second, width)))
+
+    return _window_hashes(let(hashes, widen), width + step)
+
+
 def _repeat_words(all_words: Column) -> Column:
     """Count the words that lie in a window found twice or more. Only texts that have such a window are sorted."""
 
@@ -91,9 +104,8 @@ def _repeat_words(all_words: Column) -> Column:
         placed = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start")))
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(F.sort_array(placed), from_ordered))
 
-    starts = F.sequence(F.lit(1), F.size(all_words) - REPEAT_WINDOW + 1)
-    hashed = F.transform(starts, lambda start: F.xxhash64(F.slice(all_words, start, REPEAT_WINDOW)))
-    return F.coalesce(F.when(F.size(all_words) > REPEAT_WINDOW, let(hashed, from_windows)), F.lit(0))
+    repeats = let(_window_hashes(F.transform(all_words, lambda word: F.xxhash64(word))), from_windows)
+    return F.coalesce(F.when(F.size(all_words) > REPEAT_WINDOW, repeats), F.lit(0))
 
 
 def _common_words(docs: DataFrame, common_words: int) -> DataFrame:
