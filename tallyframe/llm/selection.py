@@ -7,9 +7,13 @@ from tallyframe.operators.joins import join_lookup
 from tallyframe.runtime import stored
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.struct("*").alias("row"))
+
+
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Drop all rows whose ``doc_id`` is among the rejected, null matching null."""
-    return join_lookup(docs, stored(rejected.select("doc_id")), ["doc_id"], "anti")
+    return join_lookup(_packed(docs), stored(rejected.select("doc_id")), ["doc_id"], "anti").select("row.*")
 
 
 def without_repeated_ids(docs: DataFrame) -> DataFrame:
@@ -18,6 +22,6 @@ def without_repeated_ids(docs: DataFrame) -> DataFrame:
     repeated = stored(counts.where("rows > 1").select("doc_id"))
     if repeated.isEmpty():
         return docs
-    versions = join_lookup(docs, repeated, ["doc_id"], "semi").select("doc_id", F.struct("*").alias("row"))
+    versions, single = (join_lookup(_packed(docs), repeated, ["doc_id"], how) for how in ("semi", "anti"))
     chosen = versions.groupBy("doc_id").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
-    return join_lookup(docs, repeated, ["doc_id"], "anti").union(chosen.select("row.*"))
+    return single.union(chosen).select("row.*")

@@ -46,11 +46,15 @@ def url_tokens(url: Column | str) -> Column:
     return F.array_distinct(F.concat(*map(tokens, ("host", "path", "query"), url_parts(url))))
 
 
+def _numbered(df: DataFrame) -> DataFrame:
+    return stored(df.withColumn("row", F.monotonically_increasing_id()))
+
+
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair rows that have ``tokens`` with the rules that they fulfil, finding each through its ``index_token``."""
-    entries = urls.withColumn("index_token", F.explode("tokens"))
+    """Pair each (row, tokens) with the rules that it fulfils, finding them through their ``index_token``."""
+    entries = urls.select("row", F.explode("tokens").alias("index_token"))
     fulfilled = F.forall("antecedent", lambda token: F.array_contains("tokens", token))
-    return join_lookup(entries, rules, ["index_token"], "inner").where(fulfilled)
+    return urls.join(join_lookup(entries, rules, ["index_token"], "inner"), "row").where(fulfilled)
 
 
 def mine_block_rules(
@@ -64,18 +68,18 @@ def mine_block_rules(
     are then counted on all tokens. Rows with a null URL or label teach nothing, and repeated rows count once.
     """
     known = labelled.select("url", "blocked").dropna().distinct()
-    examples = stored(known.select(F.xxhash64("url").alias("example"), url_tokens("url").alias("tokens"), "blocked"))
+    examples = _numbered(known.select(url_tokens("url").alias("tokens"), "blocked"))
     size, blocked = examples.agg(F.count("*"), F.count_if("blocked")).first()
     least = max(min_count, min_support * size, 1)
     figures = F.count_if("blocked").alias("hits"), F.count("*").alias("uses")
     confidence = F.col("hits") / F.col("uses")
 
-    uses = examples.select("example", "blocked", F.explode("tokens").alias("token"))
+    uses = examples.select("row", "blocked", F.explode("tokens").alias("token"))
     frequent = stored(uses.groupBy("token").agg(*figures).where(F.col("hits") >= least))
     telling = F.sort_array(F.collect_list(F.struct(confidence, F.struct("uses", "token").alias("item"))), asc=False)
     baskets = stored(
         join_lookup(uses.where("blocked"), frequent, ["token"], "inner")
-        .groupBy("example")
+        .groupBy("row")
         .agg(F.slice(telling["item"], 1, max_tokens).alias("items"))
     )
     miner = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(blocked, 1)), numPartitions=shuffle_partitions(baskets))
@@ -91,7 +95,7 @@ def mine_block_rules(
         .where((F.col("hits") >= least) & (confidence >= min_confidence))
         .select("antecedent", "index_token", (F.col("hits") / max(size, 1)).alias("support"), confidence.alias("confidence"))
     )
-    extended = _matches(strong.select(F.col("antecedent").alias("tokens")), strong).where("tokens != antecedent")
+    extended = _matches(_numbered(strong.selectExpr("antecedent AS tokens")), strong).where("tokens != antecedent")
     return stored(strong.join(extended.select(F.col("tokens").alias("antecedent")).distinct(), "antecedent", "anti"))
 
 
@@ -119,7 +123,7 @@ def judge_urls(pages: DataFrame, mined: DataFrame, host_rules: Sequence[HostRule
         raise ValueError(f"A verdict is {ALLOW!r} or {BLOCK!r}.")
     host, path, _ = url_parts("url")
     parsed = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
-    listed = stored(parsed.withColumns({"listed": _longest_host_rule(host_rules), "row": F.monotonically_increasing_id()}))
+    listed = _numbered(parsed.withColumn("listed", _longest_host_rule(host_rules)))
     undecided = listed.where(F.col("listed").isNull()).select("row", url_tokens("url").alias("tokens"))
     best = _matches(undecided, mined).groupBy("row").agg(F.max(F.struct("confidence", "antecedent")).alias("best"))
     return listed.join(best, "row", "left").select(

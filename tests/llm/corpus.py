@@ -36,7 +36,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
 
 
 def with_clashing_columns(table: DataFrame) -> DataFrame:
-    return table.withColumns({name: F.lit("extra") for name in CLASHING})
+    return table.withColumns({name: F.lit("extra") for name in CLASHING if name not in table.columns})
 
 
 def fold(text: str | None) -> bytes:
