@@ -10,9 +10,9 @@ that smoothing weighs alike in both. A document's own tokens are left out of the
 the training data earns it nothing. A boundary token both opens and closes every document.
 
 No count is pruned, and the models never exist in one place. A document sends each of its distinct bigrams to the
-partition of the predicted word, which counts them, prices them and returns sums per document. Frequent words and bigrams
-would overload their partitions, so their counts are broadcast instead: a frequent word's bigrams are spread by their
-context, and a frequent bigram is priced where it is read.
+partition of the predicted word, which counts them, prices them and returns sums per document. Frequent words and
+bigrams would overload their partitions, so their counts are broadcast instead: a frequent word's bigrams are spread by
+their context, and a frequent bigram is priced where it is read.
 """
 
 from collections.abc import Iterator
@@ -57,6 +57,7 @@ _POSTING = {
     "own_words": "int",
     "own_tokens": "int",
 }
+_MODELS = ("target", "background")
 _LOSSES = "doc_id long, n_tokens long, target long, background long"
 
 
@@ -126,7 +127,7 @@ def _count(docs: DataFrame, only_pairs: _Counts | None = None) -> DataFrame:
             yield rows_of(pairs, pairs.counts[1] > 2, True)
 
     partial = docs.mapInArrow(count, "key long, is_pair boolean, target long, background long")
-    return partial.groupBy("key", "is_pair").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+    return partial.groupBy("key", "is_pair").agg(*(F.sum(model).alias(model) for model in _MODELS))
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> _Counts:
@@ -237,6 +238,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, frequent: int =
     shared = docs.sparkSession.sparkContext.broadcast(_summarize(marked, frequent))
     losses = _frequent_losses(marked, shared).union(_rare_losses(marked, shared))
     n_tokens = F.sum("n_tokens")
-    entropies = [F.try_divide(F.sum(name), n_tokens * _UNITS).alias(f"{name}_entropy") for name in ("target", "background")]
-    scored = losses.groupBy(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id")).agg(n_tokens.alias("n_tokens"), *entropies)
+    entropies = [F.try_divide(F.sum(model), n_tokens * _UNITS).alias(f"{model}_entropy") for model in _MODELS]
+    doc_id = F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id")
+    scored = losses.groupBy(doc_id).agg(n_tokens.alias("n_tokens"), *entropies)
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))

@@ -87,15 +87,16 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line_chars:
     Earlier means in a document with a lower id, null first, or higher up in the same text. Lines end at line feeds and
     are compared exactly. Blank lines neither break nor form a run, and go only from between two deleted lines.
 
-    Every row gives (doc_id, text, n_lines, n_removed, spans): the remaining text and the ranges of deleted line numbers,
-    from 0. A null text stays null and has no lines, an empty one has one, and long ones are read whole. Rows equal in id
-    and text are one document and get the same result.
+    Every row gives (doc_id, text, n_lines, n_removed, spans): the remaining text and the ranges of deleted line
+    numbers, from 0. A null text stays null and has no lines, an empty one has one, and long ones are read whole. Rows
+    equal in id and text are one document and get the same result; other rows with equal ids are ordered by a hash.
     """
     if min_lines < 1:
         raise ValueError("A run has at least one line.")
     stretches = _stretches(docs, long_line_chars)
     place = F.struct("document", F.col("numbers")[0].alias("number"))
-    distinct = stored(with_sparse_rank(stretches.groupBy("symbols").agg(F.min(place).alias("first")), "sequence", "first"))
+    firsts = stretches.groupBy("symbols").agg(F.min(place).alias("first"))
+    distinct = stored(with_sparse_rank(firsts, "sequence", "first"))
     verdicts = stored(distinct.join(_repeats(suffix_array(distinct), min_lines), "sequence"))
 
     runs = F.when(place == F.col("first"), F.col("later_runs")).otherwise(F.col("all_runs"))

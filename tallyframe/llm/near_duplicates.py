@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyframe.llm.batches import as_lists, bounds_of, pieces, places_within
 from tallyframe.llm.components import connected_components
@@ -131,11 +132,11 @@ def _confirm(tile: pa.Table, rule: Similarity) -> pa.Table:
 
 def _links(tiles: DataFrame, sketches: DataFrame, docs: DataFrame, rule: Similarity) -> DataFrame:
     """Find the links between components in tiles, given as rows of (tile, band, doc_id, component, probe)."""
-    kept = ["tile", "doc_id", "component", "probe"]
+    kept = StructType.fromDDL("tile long, doc_id long, component long, probe boolean")
     plausible = stored(
         tiles.join(sketches.drop("digest"), "doc_id")
         .groupBy("tile")
-        .applyInArrow(lambda tile: tile.select(kept).filter(_screen(tile, rule)), tiles.select(kept).schema.toNullable())
+        .applyInArrow(lambda tile: tile.select(kept.names).filter(_screen(tile, rule)), kept)
     )
     texts = join_lookup(docs, stored(plausible.select("doc_id").distinct()), ["doc_id"], "semi")
     with_sets = plausible.hint("shuffle_hash").join(_full_sets(texts, rule), "doc_id")

@@ -34,12 +34,12 @@ def with_offset(df: DataFrame, group: str, draw: str, ties: Sequence[Column | st
 
 
 def with_sparse_rank(df: DataFrame, name: str, *order: Column | str) -> DataFrame:
-    """Add a number from 1 that grows, with gaps, in ``order``, which must have no ties. Store the result before reuse."""
+    """Add a number from 1 that grows, with gaps, in an ``order`` without ties. Store the result before reuse."""
     return df.orderBy(*order).withColumn(name, F.monotonically_increasing_id() + 1)
 
 
 def with_index(df: DataFrame, *order: Column | str) -> DataFrame:
-    """Add ``index``, counting from 0 in ``order``, which must have no ties, and the ``range`` of the sort it lies in."""
+    """Add ``index``, counting from 0 in an ``order`` without ties, and the ``range`` of the sort it lies in."""
     ranged = stored(
         df.orderBy(*order).withColumns({"range": F.spark_partition_id(), "index": F.monotonically_increasing_id()})
     )

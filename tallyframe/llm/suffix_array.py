@@ -1,8 +1,8 @@
 """A suffix array over many sequences of integers, with longest common prefixes, in DataFrame operations only.
 
-Suffixes are sorted by prefix doubling (Manber and Myers, 1993). Common prefixes are compared symbol by symbol only where
-they do not follow from the suffix one step earlier, which takes O(n log n) comparisons in all (Kärkkäinen, Manzini and
-Puglisi, 2009).
+Suffixes are sorted by prefix doubling (Manber and Myers, 1993). Common prefixes are compared symbol by symbol only
+where they do not follow from the suffix one step earlier, which takes O(n log n) comparisons in all (Kärkkäinen,
+Manzini and Puglisi, 2009).
 """
 
 from pyspark.sql import DataFrame, Window
@@ -58,11 +58,12 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     The result has (index, range, sequence, offset, length, symbol, lcp): the place in the array and the part of the
     sort that holds it, the suffix and its first symbol, and how many symbols it shares with the suffix before it.
     """
-    entries = sequences.select("sequence", F.size("symbols").alias("size"), F.posexplode("symbols").alias("offset", "symbol"))
-    symbols = entries.select(*_ALONG, (F.col("size") - F.col("offset")).alias("length"), "symbol")
-    ranked = _doubled_ranks(symbols, sequences.agg(F.max(F.size("symbols"))).first()[0] or 0)
+    entries = sequences.selectExpr("sequence", "size(symbols) AS size", "posexplode(symbols) AS (offset, symbol)")
+    symbols = entries.selectExpr(*_ALONG, "size - offset AS length", "symbol")
     along = Window.partitionBy("sequence").orderBy("offset")
-    ordered = with_index(ranked.withColumn("preceding", F.lag("symbol").over(along)), F.element_at("ranks", -1), *_ALONG)
+    longest = sequences.agg(F.max(F.size("symbols"))).first()[0] or 0
+    ranked = _doubled_ranks(symbols, longest).withColumn("preceding", F.lag("symbol").over(along))
+    ordered = with_index(ranked, F.element_at("ranks", -1), *_ALONG)
 
     prior = F.struct(*_ALONG, "length", "ranks", "preceding").alias("prior")
     neighbours = ordered.join(ordered.select((F.col("index") + 1).alias("index"), prior), "index", "left")

@@ -58,7 +58,11 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def mine_block_rules(
-    labelled: DataFrame, min_support: float = 0.0005, min_count: int = 5, min_confidence: float = 0.8, max_tokens: int = 10
+    labelled: DataFrame,
+    min_support: float = 0.0005,
+    min_count: int = 5,
+    min_confidence: float = 0.8,
+    max_tokens: int = 10,
 ) -> DataFrame:
     """Mine (antecedent, index_token, support, confidence) from all rows of (url, blocked).
 
@@ -72,7 +76,7 @@ def mine_block_rules(
     size, blocked = examples.agg(F.count("*"), F.count_if("blocked")).first()
     least = max(min_count, min_support * size, 1)
     figures = F.count_if("blocked").alias("hits"), F.count("*").alias("uses")
-    confidence = F.col("hits") / F.col("uses")
+    support, confidence = F.col("hits") / max(size, 1), F.col("hits") / F.col("uses")
 
     uses = examples.select("row", "blocked", F.explode("tokens").alias("token"))
     frequent = stored(uses.groupBy("token").agg(*figures).where(F.col("hits") >= least))
@@ -93,7 +97,7 @@ def mine_block_rules(
         .groupBy("antecedent", "index_token")
         .agg(*figures)
         .where((F.col("hits") >= least) & (confidence >= min_confidence))
-        .select("antecedent", "index_token", (F.col("hits") / max(size, 1)).alias("support"), confidence.alias("confidence"))
+        .select("antecedent", "index_token", support.alias("support"), confidence.alias("confidence"))
     )
     extended = _matches(_numbered(strong.selectExpr("antecedent AS tokens")), strong).where("tokens != antecedent")
     return stored(strong.join(extended.select(F.col("tokens").alias("antecedent")).distinct(), "antecedent", "anti"))

@@ -30,7 +30,7 @@ def odd_rows(first_id: int) -> list[tuple]:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
-    """Build documents from (doc_id, text, lang, source), of which the last two may be left out, with clashing extras."""
+    """Build documents from (doc_id, text, lang, source), the last two being optional, with clashing extras."""
     table = local_table(spark, [(*row, None, None)[:4] for row in rows], DOCUMENT_SCHEMA)
     return with_clashing_columns(table.repartition(partitions))
 

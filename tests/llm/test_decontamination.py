@@ -39,7 +39,8 @@ def plain_contamination(rows, items):
 def test_hits_equal_those_of_trying_every_window(spark, either_size):
     rng = random.Random(5)
     items = [(i, prose(i, length)) for i, length in enumerate([40, 13, 14, 12, 5, 2, 30, 30, 30, 30, 30, 30])]
-    items += [(20, "Lonely!"), (21, "ha " * 30), (22, None), (23, "?!"), (None, prose(24, 20)), items[0], (25, items[1][1])]
+    items += [(20, "Lonely!"), (21, "ha " * 30), (22, None), (23, "?!"), (None, prose(24, 20))]
+    items += [items[0], (25, items[1][1])]
 
     def excerpt():
         words = (rng.choice(items)[1] or "").split()

@@ -2,7 +2,6 @@ import itertools
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tallyframe.llm.components import connected_components

@@ -47,7 +47,9 @@ def test_unseen_documents_get_their_grades_and_odd_ones_a_defined_result(spark):
     assert np.array_equal(again.weights, model.weights)
 
 
-@pytest.mark.parametrize("rated, result", [([], (None, None, True)), ([(1, 0)], (0, 0, False)), ([(1, 2)], (2, 1, True))])
+@pytest.mark.parametrize(
+    "rated, result", [([], (None, None, True)), ([(1, 0)], (0, 0, False)), ([(1, 2)], (2, 1, True))]
+)
 def test_too_few_grades_to_learn_from(spark, rated, result):
     docs = documents(spark, [(1, "some words")])
     assert grade_documents(docs, fit_quality_model(docs, ratings(spark, rated)), min_grade=2).first()[2:] == result

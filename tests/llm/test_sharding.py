@@ -22,7 +22,7 @@ def test_shards_fill_in_proportion_to_their_weights(spark):
 
 
 def test_a_shard_in_a_new_region_takes_its_share_and_nothing_else_moves(spark):
-    moved = {pair: count for pair, count in moves(spark, regular_tree(8), regular_tree(9)).items() if len(set(pair)) > 1}
+    moved = {pair: n for pair, n in moves(spark, regular_tree(8), regular_tree(9)).items() if len(set(pair)) > 1}
     assert {new for _, new in moved} == {8}
     assert sum(moved.values()) / KEYS == pytest.approx(1 / 9, abs=0.01)
 
