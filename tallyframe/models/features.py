@@ -8,21 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions import aggregates
-from tallyframe.functions.columns import column, finite, look_up, numbers, quoted
-from tallyframe.operators.frequencies import rate_by_level
+from tallyframe.functions.columns import column, finite, numbers, quoted
+from tallyframe.operators.joins import join_lookup
 from tallyframe.operators.summary import per_measure
+from tallyframe.runtime import materialize
 
-# A standardised input is held within this many deviations, so that one wild answer cannot make a wild prediction.
-INPUT_LIMIT = 10.0
-
-_LEVEL_BUCKETS = 4096
+# Beyond about this many deviations an input grows only logarithmically, so that one wild answer cannot make a wild
+# prediction, and yet a larger answer always stays larger.
+_LINEAR_DEVIATIONS = 5.0
 _PRIOR_ROWS = 20
 
 
-def numeric_inputs(train: DataFrame, measures: Sequence[str], limit: float = INPUT_LIMIT) -> Column:
-    """Return an array of the measures, in sample deviations from their means in ``train``, held within ``limit``.
+def numeric_inputs(train: DataFrame, measures: Sequence[str]) -> Column:
+    """Return an array of the standardised measures, with the far tails drawn in."""
+    return F.transform(standardised(train, measures), lambda z: _LINEAR_DEVIATIONS * F.asinh(z / _LINEAR_DEVIATIONS))
+
+
+def standardised(train: DataFrame, measures: Sequence[str]) -> Column:
+    """Return an array of the measures, in sample deviations from their means in ``train``.
 
-    A missing value stands at the mean, as does every value of a measure that does not vary in ``train``.
+    A missing or infinite value stands at the mean, as does every value of a measure that does not vary in ``train``.
     """
     value = finite(F.col("value"))
     found = per_measure(train, measures, [aggregates.mean(value), aggregates.deviation(value)]).collect()
@@ -30,8 +35,7 @@ def numeric_inputs(train: DataFrame, measures: Sequence[str], limit: float = INP
     means, deviations = (F.lit([scales[name][part] for name in measures]) for part in (0, 1))
 
     def standardise(answer: Column, place: Column) -> Column:
-        z = F.nanvl(F.coalesce((answer - means[place]) / deviations[place], F.lit(0.0)), F.lit(0.0))
-        return F.least(F.greatest(z, F.lit(-limit)), F.lit(limit))
+        return F.coalesce(finite((answer - means[place]) / deviations[place]), F.lit(0.0))
 
     return F.transform(numbers(measures), standardise)
 
@@ -41,25 +45,24 @@ def gap_inputs(measures: Sequence[str]) -> Column:
     return F.transform(numbers(measures), lambda answer: answer.isNull().cast("double"))
 
 
-def category_inputs(train: DataFrame, categories: Sequence[str], flag: str) -> Column:
-    """Return an array of how far each category's level shifts the log-odds of ``flag`` (its weight of evidence).
+def with_category_inputs(rows: DataFrame, train: DataFrame, categories: Sequence[str], flag: str) -> DataFrame:
+    """Replace each category by how far its level shifts the log-odds of ``flag`` in ``train`` (its weight of evidence).
 
-    Rare levels are pulled towards no shift, unseen ones get none, and a missing answer is a level of its own. Levels
-    are hashed into a fixed number of buckets, which bounds the model however many there are.
+    Rare levels are pulled towards no shift, unseen ones get none, and a missing answer is a level of its own. The
+    shifts stay in a table that is joined on, so there may be any number of levels.
     """
-    buckets = {name: F.pmod(F.xxhash64(column(name)), F.lit(_LEVEL_BUCKETS)) for name in categories}
-    bucketed = train.select(quoted(flag), *(bucket.alias(name) for name, bucket in buckets.items()))
-    counts = rate_by_level(bucketed, categories, flag).collect()
-    base_rate = (sum(row.high_count for row in counts) + 1) / (sum(row.row_count for row in counts) + 2)
-    shifts = {name: {} for name in categories}
-    for row in counts:
-        rate = (row.high_count + _PRIOR_ROWS * base_rate) / (row.row_count + _PRIOR_ROWS)
-        shifts[row.column_name][int(row.level)] = _log_odds(rate) - _log_odds(base_rate)
-    return F.array(*(F.coalesce(look_up(buckets[name], shifts[name] or {0: 0.0}), F.lit(0.0)) for name in categories))
-
-
-def _log_odds(rate: float) -> float:
-    return math.log(rate / (1 - rate))
+    levels = F.posexplode(F.array(*(column(name).cast("string") for name in categories))).alias("place", "_level")
+    figures = F.count_if(column(flag)).alias("high"), F.count("*").alias("size")
+    counts = materialize(train.select(quoted(flag), levels).groupBy("place", "_level").agg(*figures))
+    high, size = counts.where("place = 0").agg(F.zeroifnull(F.sum("high")), F.zeroifnull(F.sum("size"))).first()
+    base_rate = (high + 1) / (size + 2)
+    rate = (F.col("high") + _PRIOR_ROWS * base_rate) / (F.col("size") + _PRIOR_ROWS)
+    shift = (F.log(rate / (1 - rate)) - math.log(base_rate / (1 - base_rate))).alias("_shift")
+    for place, name in enumerate(categories):
+        shifts = counts.where(F.col("place") == place).select("_level", shift)
+        joined = join_lookup(rows.withColumn("_level", column(name).cast("string")), shifts, ["_level"])
+        rows = joined.withColumn(name, F.coalesce("_shift", F.lit(0.0))).drop("_level", "_shift")
+    return rows
 
 
 def as_vector(*inputs: Column) -> Column:

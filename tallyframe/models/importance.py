@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import column, look_up
-from tallyframe.models.features import as_vector, category_inputs, numeric_inputs
+from tallyframe.functions.columns import column, look_up, numbers
+from tallyframe.models.features import as_vector, numeric_inputs, with_category_inputs
 from tallyframe.models.linear import measure_scatter
-from tallyframe.models.prediction import RIDGE, logistic_regression
+from tallyframe.models.prediction import RIDGE, fit_classifier
 from tallyframe.operators.gaps import complete_rows
 from tallyframe.operators.ordering import position_in_short_list
 from tallyframe.operators.reshape import with_placeholders
@@ -44,11 +44,13 @@ def rank_inputs(
     """
     rows, names = complete_rows(df, [flag]), [*categories, *measures]
     train = rows.where(is_train)
-    inputs = run_together(
-        df.sparkSession, lambda: category_inputs(train, categories, flag), lambda: numeric_inputs(train, measures)
+    encoded, scaled = run_together(
+        df.sparkSession,
+        lambda: with_category_inputs(rows.withColumn("is_train", is_train), train, categories, flag),
+        lambda: numeric_inputs(train, measures),
     )
     label = column(flag).cast("double").alias("_label")
-    examples = materialize(rows.select(F.concat(*inputs).alias("inputs"), label, is_train.alias("is_train")))
+    examples = materialize(encoded.select(F.concat(numbers(categories), scaled).alias("inputs"), label, "is_train"))
     model = _fit(examples.where("is_train"), len(names))
 
     held_out = examples.where("NOT is_train")
@@ -73,7 +75,7 @@ def _fit(train: DataFrame, width: int) -> _Model:
     spread_out = train.selectExpr(*(f"inputs[{place}] AS x{place}" for place in range(width)))
     fitted, scatter = run_together(
         train.sparkSession,
-        lambda: logistic_regression(family="binomial").fit(train.withColumn("_inputs", as_vector(F.col("inputs")))),
+        lambda: fit_classifier(train.withColumn("_inputs", as_vector(F.col("inputs"))), "binomial"),
         lambda: measure_scatter(spread_out, spread_out.columns),
     )
     precision = np.linalg.inv(scatter.products / scatter.n + RIDGE * np.eye(width))

@@ -8,24 +8,27 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, log_loss, number
+from tallyframe.models import convergence
 from tallyframe.models.linear import INTERCEPT, invert
 from tallyframe.operators.gaps import complete_rows, finite_rows
-from tallyframe.operators.summary import moments
 from tallyframe.runtime import local_table, materialize
 
-MAX_SCANS = 60
+# Convergence is quadratic, so once a step moves no row's log-odds by more than this, the error left is its square.
+_SETTLED_MOVE = 1e-6
+_ROUNDING = 1e-10
 
-# Convergence is quadratic, so the error left after a step this small is around its square.
-_SETTLED_STEP = 1e-6
 
+class _Trial(NamedTuple):
+    """The likelihood after a step, and the step's least gain and largest move on any row, both relative."""
 
-class _Likelihood(NamedTuple):
     loss: float
     worst_margin: float
+    least_gain: float
+    largest_move: float
     gradient: np.ndarray
     information: np.ndarray
 
@@ -34,54 +37,81 @@ def fit_log_odds(df: DataFrame, predictors: Sequence[str], flag: str) -> DataFra
     """Return (term, coefficient, n): the maximum-likelihood log-odds of ``flag``, in the predictors' own units.
 
     The coefficients are null if the predictors are collinear, or if some combination of them separates the outcomes.
+    A fit that fails for any other reason raises :class:`tallyframe.models.convergence.NotConverged`.
     """
     rows = materialize(finite_rows(complete_rows(df, [flag]), predictors).select(*map(column, [flag, *predictors])))
-    scales = {row["measure"]: row for row in moments(rows, predictors).collect()}
+    # Any centre and scale give the same estimate. Percentiles, unlike moments, still suit when one value is wild.
+    sketches = [F.percentile_approx(number(name), [0.1, 0.5, 0.9]) for name in predictors]
+    n, *percentiles = rows.agg(F.count("*"), *sketches).first()
     coefficients = [None] * (len(predictors) + 1)
-    if all(scale["std"] for scale in scales.values()):
-        means, spreads = (np.array([scales[name][figure] for name in predictors]) for figure in ("mean", "std"))
-        # Inputs are standardised and signed by the outcome, so that a positive margin is a correct prediction.
+    if n:
+        lows, centres, highs = np.array(percentiles).T
+        spreads = np.where(highs > lows, highs - lows, 1.0)
+        # Inputs are signed by the outcome, so that a positive margin is a correct prediction.
         sign = F.when(column(flag), 1.0).otherwise(-1.0)
-        inputs = [sign * (number(name) - scales[name]["mean"]) / scales[name]["std"] for name in predictors]
-        fitted = _newton(rows.select(*(value.alias(f"x{i}") for i, value in enumerate([sign, *inputs]))))
+        scales = zip(predictors, centres.tolist(), spreads.tolist())
+        inputs = [sign, *(sign * (number(name) - centre) / spread for name, centre, spread in scales)]
+        fitted = _newton(rows.select(*(value.alias(f"x{i}") for i, value in enumerate(inputs))))
         if fitted is not None:
             slopes = fitted[1:] / spreads
-            coefficients = [fitted[0] - slopes @ means, *slopes]
-    n = scales[predictors[0]]["n"]
+            coefficients = [fitted[0] - slopes @ centres, *slopes]
     estimates = [(term, value, n) for term, value in zip([INTERCEPT, *predictors], coefficients)]
     return local_table(df.sparkSession, estimates, "term string, coefficient double, n long")
 
 
 def _newton(inputs: DataFrame) -> np.ndarray | None:
-    """Maximise the likelihood, halving any step that overshoots. None if there is no unique finite maximum."""
+    """Maximise the likelihood, halving any step that overshoots. None if there is no unique finite maximum.
+
+    That verdict needs proof: a lack of rank, or a direction in which some rows gain and none loses.
+    """
+    if not _has_full_rank(inputs):
+        return None
     weights = step = np.zeros(len(inputs.columns))
-    best_loss = np.inf
-    for _ in range(MAX_SCANS):
-        found = _evaluate(inputs, weights + step)
-        if found.loss > best_loss * (1 + 1e-9):
-            step = step / 2
-            continue
-        inverse = invert(found.information)
-        if found.worst_margin > 0 or inverse is None:
+    best_loss, is_exact = np.inf, False
+    for _ in range(convergence.MAX_ITERATIONS):
+        found = _try_step(inputs, weights, step)
+        if found.worst_margin > 0 or found.least_gain >= -_ROUNDING:
             return None
-        weights, best_loss, step = weights + step, found.loss, inverse @ found.gradient
-        if (np.abs(step) <= _SETTLED_STEP * np.maximum(np.abs(weights), 1)).all():
+        if is_exact and found.largest_move <= _SETTLED_MOVE:
             return weights + step
-    return None
+        if found.loss > best_loss * (1 + _ROUNDING):
+            step, is_exact = step / 2, False
+            continue
+        if not np.isfinite(found.information).all():
+            break
+        scales = np.sqrt(np.maximum(np.diag(found.information), np.finfo(float).tiny))
+        scaled, _, rank, _ = np.linalg.lstsq(found.information / np.outer(scales, scales), found.gradient / scales)
+        weights, best_loss, step, is_exact = weights + step, found.loss, scaled / scales, rank == len(step)
+    raise convergence.NotConverged("The log-odds did not settle, though the outcomes were not found to be separable.")
+
+
+def _products(names: Sequence[str], weight: str) -> Column:
+    rows = (", ".join(f"sum({weight} * {min(a, b)} * {max(a, b)})" for b in names) for a in names)
+    return F.array(*(F.expr(f"array({row})") for row in rows))
+
+
+def _has_full_rank(inputs: DataFrame) -> bool:
+    """Test the rows scaled to unit length, which keeps the rank and lets no row drown out the others."""
+    squared_length = " + ".join(f"{name} * {name}" for name in inputs.columns)
+    return invert(np.array(inputs.agg(_products(inputs.columns, f"1 / ({squared_length})")).first()[0])) is not None
+
+
+def _try_step(inputs: DataFrame, weights: np.ndarray, step: np.ndarray) -> _Trial:
+    values = [F.col(name) for name in inputs.columns]
 
+    def combined(terms: Sequence[Column], factors: np.ndarray) -> Column:
+        return sum(term * factor for term, factor in zip(terms, factors.tolist()))
 
-def _evaluate(inputs: DataFrame, weights: np.ndarray) -> _Likelihood:
-    names = inputs.columns
-    margin = F.col("margin")
-    scored = inputs.withColumn("margin", sum(F.col(name) * weight for name, weight in zip(names, weights.tolist())))
+    margin, gain = F.col("margin"), F.col("gain")
+    scored = inputs.withColumns({"margin": combined(values, weights + step), "gain": combined(values, step)})
     scored = scored.withColumns({"miss": 1 / (1 + F.exp(margin)), "hit": 1 / (1 + F.exp(-margin))})
-    upper = np.triu_indices(len(names))
-    loss, worst_margin, gradient, triangle = scored.agg(
+    possible_gain = combined([1 + F.abs(value) for value in values], np.abs(step))
+    *figures, gradient, information = scored.agg(
         F.sum(log_loss(margin)),
         F.min(margin),
-        F.array(*(F.expr(f"sum(miss * {name})") for name in names)),
-        F.array(*(F.expr(f"sum(miss * hit * {names[a]} * {names[b]})") for a, b in zip(*upper))),
+        F.coalesce(F.min(F.try_divide(gain, possible_gain)), F.lit(-1.0)),
+        F.max(F.abs(gain) / (1 + F.abs(margin))),
+        F.array(*(F.sum(F.col("miss") * value) for value in values)),
+        _products(inputs.columns, "miss * hit"),
     ).first()
-    information = np.zeros((len(names), len(names)))
-    information[upper] = information.T[upper] = triangle
-    return _Likelihood(loss, worst_margin, np.array(gradient), information)
+    return _Trial(*figures, np.array(gradient), np.array(information))

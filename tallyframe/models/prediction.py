@@ -6,22 +6,24 @@ model learn what a gap itself says. The table is read several times, so it shoul
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import clip, column, finite, look_up, number
+from tallyframe.models.convergence import fit_until_settled
 from tallyframe.models.features import as_vector, gap_inputs, numeric_inputs
 
 # A slight ridge penalty keeps the fit finite and unique when inputs are collinear or classes are separable.
 RIDGE = 1e-4
 
 
-def logistic_regression(**settings) -> LogisticRegression:
-    """Configure a classifier of ``_label`` from ``_inputs``, which are on comparable scales already."""
-    return LogisticRegression(featuresCol="_inputs", labelCol="_label", regParam=RIDGE, tol=1e-4, **settings)
+def fit_classifier(train: DataFrame, family: str) -> LogisticRegressionModel:
+    """Fit a classifier of ``_label`` from ``_inputs``, which are on comparable scales already."""
+    settings = {"featuresCol": "_inputs", "labelCol": "_label", "regParam": RIDGE, "tol": 1e-4, "family": family}
+    return fit_until_settled(LogisticRegression(**settings), train)
 
 
 def _with_inputs(
@@ -38,7 +40,7 @@ def predict_probability(df: DataFrame, measures: Sequence[str], flag: str, is_tr
     rows, train = _with_inputs(df, measures, column(flag), is_train)
     if train.isEmpty():
         return df.withColumn("probability", F.lit(0.5))
-    scored = logistic_regression(family="binomial").fit(train).transform(rows)
+    scored = fit_classifier(train, "binomial").transform(rows)
     return scored.select(*map(column, df.columns), vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
@@ -50,7 +52,7 @@ def predict_class(
     rows, train = _with_inputs(df, measures, look_up(column(target), codes), is_train)
     if train.isEmpty():
         return df.withColumn("predicted", F.lit(classes[0]))
-    scored = logistic_regression(family="multinomial").fit(train).transform(rows)
+    scored = fit_classifier(train, "multinomial").transform(rows)
     predicted = F.get(F.lit(list(classes)), F.col("prediction").cast("int"))
     return scored.select(*map(column, df.columns), predicted.alias("predicted"))
 

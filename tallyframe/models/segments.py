@@ -1,13 +1,13 @@
 """Divide rows into segments of similar ones."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.models.features import as_vector, numeric_inputs
+from tallyframe.models.convergence import fit_until_settled
+from tallyframe.models.features import as_vector, standardised
 from tallyframe.operators.gaps import complete_rows
 
 # Iteration stops once no centre moves by more than this many standard deviations.
@@ -22,6 +22,6 @@ def find_segments(df: DataFrame, measures: Sequence[str], count: int, seed: int
     rows = complete_rows(df, measures)
     if rows.isEmpty():
         return rows.withColumn("segment", F.lit(0))
-    points = rows.withColumn("_point", as_vector(numeric_inputs(rows, measures, limit=math.inf)))
-    means = KMeans(featuresCol="_point", predictionCol="segment", k=count, seed=seed, tol=_SETTLED, maxIter=100)
-    return means.fit(points.select("_point")).transform(points).drop("_point")
+    points = rows.withColumn("_point", as_vector(standardised(rows, measures)))
+    means = KMeans(featuresCol="_point", predictionCol="segment", k=count, seed=seed, tol=_SETTLED)
+    return fit_until_settled(means, points.select("_point")).transform(points).drop("_point")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import holds, one_of
 from tallyframe.functions.hashing import uniform
+from tallyframe.models.fixed_effects import two_way_effects
 from tallyframe.models.importance import rank_inputs
 from tallyframe.models.linear import least_squares, principal_components
 from tallyframe.models.odds import fit_log_odds
@@ -21,6 +22,7 @@ from tallyframe.survey.schema import (
     MATURITY,
     PRODUCTIVITY,
     PROFILE_MEASURES,
+    QUARTERS,
     RESPONSE_ID,
     STAGE,
     STAGE_LABELS,
@@ -49,6 +51,15 @@ MATURITY_PREDICTORS = [
 ]
 ODDS_PREDICTORS = [MATURITY, "ai_training_hours", "ai_budget_percentage"]
 PRODUCTIVITY_PREDICTORS = [MATURITY, "ai_adoption_rate", "ai_training_hours", "ai_budget_percentage"]
+ADOPTION_OUTCOMES = [
+    PRODUCTIVITY,
+    "revenue_growth_percent",
+    "cost_reduction_percent",
+    "jobs_displaced",
+    "jobs_created",
+    "employee_satisfaction_score",
+    "customer_satisfaction",
+]
 
 _RANKING_TRAIN_SHARE = 0.8
 
@@ -68,6 +79,14 @@ def productivity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return least_squares(clean, PRODUCTIVITY_PREDICTORS, PRODUCTIVITY)
 
 
+def within_company_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how each outcome differs when the same company is at high adoption, net of quarterly movements."""
+    clean = read_clean(spark, data_dir, [*COMPANY_QUARTER, HIGH_ADOPTION, *ADOPTION_OUTCOMES])
+    panel = clean.where(one_of(F.col("quarter"), QUARTERS))
+    effects = two_way_effects(panel, ADOPTION_OUTCOMES, HIGH_ADOPTION, "company_id", ["survey_year", "quarter"])
+    return effects.withColumnRenamed("units", "companies")
+
+
 def measure_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the seven correlated measures to principal components, with loadings and explained variance."""
     return principal_components(read_clean(spark, data_dir, CORRELATED_MEASURES), CORRELATED_MEASURES)

@@ -7,10 +7,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.models import convergence
+from tallyframe.models.features import numeric_inputs, with_category_inputs
+from tallyframe.models.fixed_effects import two_way_effects
 from tallyframe.models.importance import rank_inputs
 from tallyframe.models.linear import least_squares, principal_components
 from tallyframe.models.odds import fit_log_odds
 from tallyframe.models.prediction import predict_class, predict_probability, predict_value
+from tallyframe.models.segments import find_segments
 from tallyframe.plans import models
 from tallyframe.runtime import local_table
 from tallyframe.survey.schema import CORRELATED_MEASURES, PROFILE_MEASURES, STAGE_LABELS
@@ -171,3 +175,71 @@ def test_the_ranking_of_answers_covers_all_but_the_stage_itself(spark, data_dir)
     assert [row.position for row in ranked] == list(range(1, 37))
     assert "ai_adoption_stage" not in [row.column_name for row in ranked]
     assert "ai_adoption_rate" in [row.column_name for row in ranked[:3]]
+
+
+@pytest.mark.parametrize("wild", [(1e12, 0.0, True), (1e12, 0.0, False), (1e12, 1e12, True)])
+def test_one_wild_row_leaves_log_odds_that_solve_the_likelihood_equations(spark, wild):
+    rng = np.random.default_rng(0)
+    rows = pd.DataFrame(rng.normal(size=(200, 2)), columns=["a", "b"])
+    rows["flag"] = rows.a + rows.b + rng.logistic(size=200) > 0
+    rows.loc[200] = wild
+    found = fit_log_odds(spark.createDataFrame(pa.table(rows)).coalesce(1), ["a", "b"], "flag").collect()
+    signed = design_matrix(rows, ["a", "b"]) * np.where(rows.flag, 1, -1)[:, None]
+    misses = np.exp(-np.logaddexp(0, signed @ [row.coefficient for row in found]))
+    assert np.abs(misses @ signed).max() < 1e-6
+
+
+@pytest.mark.parametrize(
+    "fit",
+    [
+        lambda rows: fit_log_odds(rows, ["x"], "flag"),
+        lambda rows: predict_probability(rows, ["x"], "flag", F.lit(True)),
+        lambda rows: find_segments(rows, ["x"], 3),
+    ],
+)
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, monkeypatch, fit):
+    monkeypatch.setattr(convergence, "MAX_ITERATIONS", 1)
+    with pytest.raises(convergence.NotConverged):
+        fit(spark.range(0, 50, 1, 1).selectExpr("id AS x", "id > 30 OR id % 7 = 0 AS flag"))
+
+
+def test_every_level_has_a_weight_of_its_own_and_an_unseen_one_has_none(spark, either_size):
+    rows = spark.range(10_001).selectExpr("id", "string(nullif(id, 0)) AS level", "id % 2 = 0 AS flag")
+    shift = math.log(11 / 10)
+    wanted = [*((i, -shift if i % 2 else shift) for i in range(10_000)), (10_000, 0.0)]
+    assert_rows(with_category_inputs(rows, rows.where("id < 10000"), ["level"], "flag").drop("flag"), wanted)
+
+
+def test_a_larger_answer_is_always_a_larger_input(spark):
+    inputs = numeric_inputs(spark.range(10).toDF("x"), ["x"])[0]
+    found = [row[0] for row in spark.range(12).selectExpr("pow(10, id) AS x").select(inputs).collect()]
+    assert found == sorted(set(found)) and found[-1] < 150
+
+
+def dummy_regression(rows, outcome, flag, unit, period):
+    rows = rows.dropna(subset=[outcome, unit, period])
+    dummies = pd.get_dummies(rows[[unit, period]].astype(str)).to_numpy(float)
+    both = rows[[flag, outcome]].to_numpy(float)
+    x, y = (both - dummies @ np.linalg.lstsq(dummies, both)[0]).T
+    effect = x @ y / (x @ x)
+    scores = pd.Series(x * (y - effect * x)).groupby(rows[unit].to_numpy()).sum()
+    return outcome, len(rows), len(scores), effect, np.linalg.norm(scores) / (x @ x)
+
+
+def test_within_company_effects_agree_with_a_regression_on_dummies(spark, data_root):
+    rows = in_duckdb("clean_responses", data_root / "sf0.001").to_pandas()
+    rows["period"] = 4 * rows.survey_year + rows.quarter.map({"Q1": 0, "Q2": 1, "Q3": 2, "Q4": 3})
+    wanted = [dummy_regression(rows, y, "high_adoption", "company_id", "period") for y in models.ADOPTION_OUTCOMES]
+    assert_rows(models.within_company_effects(spark, str(data_root / "sf0.001")), wanted)
+
+
+def test_effects_cope_with_a_split_panel_and_are_null_where_intercepts_explain_the_flag(spark):
+    rng = np.random.default_rng(1)
+    rows = pd.DataFrame({"unit": rng.integers(0, 12, 200), "y": rng.normal(size=200)})
+    rows["period"] = rng.integers(0, 4, 200) + 10 * (rows.unit < 6)
+    rows["flag"] = np.where(rows.unit < 6, rows.period > 11, rng.random(200) < 0.5)
+    rows["explained"], rows["absent"] = rows.y.where(rows.unit < 6), np.nan
+    panel = spark.createDataFrame(pa.table(rows))
+    found = two_way_effects(panel, ["y", "explained", "absent"], "flag", "unit", ["period"])
+    undefined = [("explained", rows.explained.count(), 6, None, None), ("absent", 0, 0, None, None)]
+    assert_rows(found, [dummy_regression(rows, "y", "flag", "unit", "period"), *undefined])
