@@ -46,9 +46,10 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(action=_run)
 
     study = commands.add_parser("study", help="run the whole study on delivered files")
-    study.add_argument("--deliveries", required=True, help="folder of delivery folders, or a .parquet table of files")
+    study.add_argument("--deliveries", required=True, help="folder with the deliveries, or a .parquet table of files")
     study.add_argument("--output", required=True, help="folder for the tables and reports")
     study.add_argument("--csv-name", default=CSV_NAME, help="name of the CSV file in each folder or archive")
+    study.add_argument("--own-layout", action="store_true", help="take the columns from the headers, unknown ones too")
     study.set_defaults(action=_study)
 
     watch = commands.add_parser("watch", help="take in the new files of an inbox")
@@ -71,7 +72,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return run_study(spark, options.deliveries, options.output, options.csv_name)
+    return run_study(spark, options.deliveries, options.output, options.csv_name, options.own_layout)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -6,7 +6,7 @@ number. A load that must account for every line needs to tell those cases apart,
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, FractionalType, IntegralType, LongType, StringType, TimestampType
 
 # Spellings of a missing value that spreadsheets and statistics packages write. Case matters: "none" is a value.
 MISSING_TOKENS = (
@@ -34,6 +34,10 @@ MISSING_TOKENS = (
 # The quantifiers are possessive, so that a field of any length matches without backtracking or recursion.
 FIELD_PATTERN = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
 RECORD_PATTERN = rf"{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+"
+# A line without quotes, else a valid record (which may span lines), else one broken line; then its line ending.
+NEXT_RECORD_PATTERN = rf'([^"\r\n]*+|{RECORD_PATTERN}|[^\n]*?)(?:\r?\n|(?![\s\S]))'
+
+INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
 
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
@@ -53,6 +57,16 @@ def split_record(record: Column) -> Column:
     return F.when(has_no_quoting, F.split(record, ",")).when(is_valid, F.transform(still_quoted, _unquote))
 
 
+def records_by_line(text: Column) -> Column:
+    """Split CSV text into an entry per line: the record that begins there, or "" if none does."""
+
+    def with_padding(record: Column) -> Column:
+        further_lines = F.octet_length(record) - F.octet_length(F.replace(record, F.lit("\n")))
+        return F.concat(F.array(record), F.array_repeat(F.lit(""), further_lines))
+
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(NEXT_RECORD_PATTERN)), with_padding))
+
+
 def missing_to_null(fields: Column) -> Column:
     """Replace the missing-value tokens in an array of fields with null."""
     return F.transform(fields, lambda field: F.when(~field.isin(*MISSING_TOKENS), field))
@@ -72,3 +86,9 @@ def parse_field(text: Column, kind: DataType) -> Column:
     if isinstance(kind, TimestampType):
         return F.when(text.rlike(_TIME), F.concat(text, F.lit("Z")).try_cast(kind))
     return text.try_cast(kind)
+
+
+def inferred_type(text: Column) -> Column:
+    """Aggregate fields to a type: string if one is no number, bigint if there are some and all fit it, else double."""
+    all_integers = (F.count(text) > 0) & (F.count(parse_field(text, LongType())) == F.count(text))
+    return F.when(F.count_if(~is_number(text)) > 0, "string").when(all_integers, "bigint").otherwise("double")

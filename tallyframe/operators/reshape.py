@@ -22,12 +22,25 @@ def melt_levels(df: DataFrame, categories: Sequence[str], keep: Sequence[str] =
     return levels.where(F.col("level").isNotNull())
 
 
+def as_matrix(cells: DataFrame, row: str, across: str, headings: Sequence, value: str) -> DataFrame:
+    """Lay out a long table with a row per ``row`` and a column of ``value`` per heading in ``across``."""
+    return cells.groupBy(quoted(row)).pivot(quoted(across), list(headings)).agg(F.max(quoted(value)))
+
+
 def with_placeholders(df: DataFrame, key: str, names: Sequence[str | int]) -> DataFrame:
     """Add an otherwise null row for each name, so that grouping by ``key`` reports names without data too."""
     placeholders = df.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(names))).alias(key))
     return df.unionByName(placeholders, allowMissingColumns=True)
 
 
+def with_room_for(df: DataFrame, name: str) -> DataFrame:
+    """Add underscores to a column that has the ``name`` of one about to be added."""
+    free, taken = name, {existing.lower() for existing in df.columns}
+    while free in taken:
+        free += "_"
+    return df.withColumnRenamed(name, free)
+
+
 def stacked(*tables: DataFrame) -> DataFrame:
     """Put tables below one another, matching columns by name and filling absent ones with null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

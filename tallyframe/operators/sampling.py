@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import computed_once
 from tallyframe.functions.hashing import row_hash, uniform
 from tallyframe.operators.ordering import position_in_short_list
+from tallyframe.operators.reshape import with_room_for
 from tallyframe.runtime import materialize
 
 
@@ -20,6 +21,7 @@ def sample_distinct_rows(df: DataFrame, size: int, seed: int) -> DataFrame:
     """
     if size < 1:
         raise ValueError(f"Expected a sample size of at least 1, got {size}.")
+    df = with_room_for(df, "item")
     wanted = 2 * size + 100
     rows = df.count()
     sliver = wanted / rows if rows else math.inf

@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import quoted
+from tallyframe.functions.columns import column, quoted
 from tallyframe.functions.hashing import fingerprint
-from tallyframe.operators.joins import join_on
 from tallyframe.operators.reshape import stacked
-from tallyframe.runtime import is_small, materialize
 
 
 def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,21 +20,23 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return winners.select(*map(quoted, keys), "_winner.*").select(*map(quoted, df.columns))
 
 
-def merge_newest(stored: DataFrame, incoming: DataFrame, key: str, version: str) -> DataFrame:
+def merge_newest(
+    stored: DataFrame, incoming: DataFrame, key: str, version: str, buckets: int | None = None
+) -> DataFrame:
     """Merge rows into a table with one row per key. The greatest ``version`` wins, and the incoming row on a tie.
 
-    If the incoming keys are few enough to broadcast, the stored rows that they do not touch skip the shuffle.
+    Keys must not be null. If ``stored`` lies in ``buckets`` by the key, only the incoming rows are shuffled, and each
+    task of the result again holds one bucket.
     """
 
-    def contest(held: DataFrame) -> DataFrame:
-        rivals = held.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
-        return greatest_per_key(rivals, [key], [version, "_incoming"]).drop("_incoming")
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(column(key).alias("key"), F.struct(*map(quoted, stored.columns)).alias(name))
 
-    incoming_keys = materialize(incoming.select(quoted(key)).distinct())
-    if not is_small(incoming_keys):
-        return contest(stored)
-    touched, untouched = (join_on(stored, F.broadcast(incoming_keys), [key], how) for how in ("semi", "anti"))
-    return untouched.unionByName(contest(touched))
+    newest = packed(greatest_per_key(incoming, [key], [version]), "new")
+    rivals = packed(stored, "held").join(newest.repartition(buckets, "key") if buckets else newest, "key", "full")
+    held, new = F.col("held"), F.col("new")
+    stays = new.isNull() | F.coalesce(held[version] > new[version], held[version].isNotNull())
+    return rivals.select(F.when(stays, held).otherwise(new).alias("winner")).select("winner.*")
 
 
 def count_changes(before: DataFrame, after: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that read delivered text and store tables. Without an ``output_dir`` they write to a new scratch folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,13 @@ from tallyframe.operators.reshape import stacked
 from tallyframe.operators.versions import count_changes
 from tallyframe.runtime import run_together
 from tallyframe.sources.csv_exports import infer_columns, parse_export
+from tallyframe.sources.deliveries import DeliveredFiles
 from tallyframe.sources.store import Store
 from tallyframe.survey import loading
 from tallyframe.survey.schema import MATURITY, RESPONSE_SCHEMA
 from tallyframe.survey.study import run_study
 from tallyframe.survey.tables import (
+    BRANCH_DELIVERIES,
     DELIVERY_FILES,
     EXPORT_LINES,
     LATER_EXTRACT,
@@ -24,11 +28,20 @@ from tallyframe.survey.tables import (
 _QUARTER = ["survey_year", "quarter"]
 
 
+def _delivered(spark: SparkSession, data_dir: str, table: str) -> DeliveredFiles:
+    return DeliveredFiles(read_table(spark, data_dir, table))
+
+
 def survey_study_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole study on the delivered files, storing every table and report, and return its findings."""
     return run_study(spark, table_path(data_dir, DELIVERY_FILES), output_dir)
 
 
+def own_layout_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole study on the branches' files, with the columns that their headers name, unknown ones included."""
+    return run_study(spark, table_path(data_dir, BRANCH_DELIVERIES), output_dir, own_layout=True)
+
+
 def csv_export_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the CSV export into typed raw rows, setting aside the lines that do not fit."""
     return loading.accept_export(read_table(spark, data_dir, EXPORT_LINES), Store(spark, output_dir).section("intake"))
@@ -47,13 +60,26 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the responses of every delivery folder, from its CSV file or else from the copy in its archive."""
-    files = read_table(spark, data_dir, DELIVERY_FILES)
-    return loading.accept_deliveries(files, Store(spark, output_dir).section("intake"))
+    deliveries = loading.open_deliveries(_delivered(spark, data_dir, DELIVERY_FILES))
+    loading.account_for_deliveries(deliveries, Store(spark, output_dir).section("intake"))
+    return deliveries.records().accepted("folder")
 
 
 def delivery_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each delivery folder which file was read, or why none was, and how many records it gave."""
-    return loading.open_deliveries(read_table(spark, data_dir, DELIVERY_FILES)).manifest()
+    return loading.open_deliveries(_delivered(spark, data_dir, DELIVERY_FILES), keep_values=False).manifest()
+
+
+def delivery_rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Quarantine the delivered records that cannot be loaded, each with its folder, line and reason."""
+    output = Store(spark, output_dir).section("rejections")
+
+    def rejected(table: str) -> DataFrame:
+        deliveries = loading.open_deliveries(_delivered(spark, data_dir, table), keep_values=False)
+        quarantine = loading.account_for_deliveries(deliveries, output.section(table))
+        return quarantine.select(F.lit(table).alias("origin"), "*").withColumnRenamed("line", "record")
+
+    return stacked(*run_together(spark, *(partial(rejected, table) for table in (DELIVERY_FILES, BRANCH_DELIVERIES))))
 
 
 def etl_clean_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from tallyframe.functions.columns import quoted
+
 SMALL_TABLE_SETTING = "spark.tallyframe.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 32 * 1024 * 1024
 CONCURRENT_ACTIONS = 8
@@ -75,7 +77,8 @@ def stored(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     folder = scratch_folder(df.sparkSession)
     df.write.partitionBy(*partition_by).parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    return table.select(*map(quoted, df.columns)) if partition_by else table
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:

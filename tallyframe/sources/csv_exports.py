@@ -5,15 +5,14 @@ An export is handled as a table of lines (file_name, line_no, line), so even one
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from tallyframe.functions.csv_text import is_number, parse_field, split_record
+from tallyframe.functions.csv_text import INFERRED_TYPES, inferred_type, is_number, split_record
 from tallyframe.operators.joins import join_lookup
 from tallyframe.operators.reshape import with_placeholders
 from tallyframe.runtime import local_table, materialize
 from tallyframe.sources.csv_records import ParsedRecords, parse_records, with_fields
 
-_INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
 _INFERENCE = "position int, column_name string, inferred_type string, present_count long, non_numeric_count long"
 
 
@@ -73,14 +72,12 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     counts = with_placeholders(cells, "place", range(len(names))).groupBy("place").agg(
         F.count(text).alias("present_count"),
         F.count_if(~is_number(text)).alias("non_numeric_count"),
-        F.count(parse_field(text, LongType())).alias("integer_count"),
+        inferred_type(text).alias("inferred_type"),
     )
-    all_integers = (F.col("present_count") > 0) & (F.col("integer_count") == F.col("present_count"))
-    inferred = F.when(F.col("non_numeric_count") > 0, "string").when(all_integers, "bigint").otherwise("double")
     return counts.select(
         (F.col("place") + 1).alias("position"),
         F.get(F.lit(names), "place").alias("column_name"),
-        inferred.alias("inferred_type"),
+        "inferred_type",
         "present_count",
         "non_numeric_count",
     )
@@ -89,7 +86,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 def infer_schema(lines: DataFrame) -> StructType:
     """Return the result of :func:`infer_columns` as a schema."""
     columns = sorted(infer_columns(lines).collect())
-    return StructType([StructField(found.column_name, _INFERRED_TYPES[found.inferred_type]) for found in columns])
+    return StructType([StructField(found.column_name, INFERRED_TYPES[found.inferred_type]) for found in columns])
 
 
 def require_header(lines: DataFrame, schema: StructType) -> None:

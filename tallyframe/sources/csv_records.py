@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import DataType, StringType, StructType
 
 from tallyframe.functions.columns import computed_once
 from tallyframe.functions.csv_text import missing_to_null, parse_field, split_record
-from tallyframe.runtime import materialize
+from tallyframe.runtime import stored
 
 
 @dataclass(frozen=True)
@@ -18,9 +19,9 @@ class ParsedRecords:
 
     rows: DataFrame
 
-    def materialized(self) -> "ParsedRecords":
-        """Parse now, so that reading both the accepted and the rejected records does not parse twice."""
-        return ParsedRecords(materialize(self.rows))
+    def landed(self) -> "ParsedRecords":
+        """Parse now, into Parquet with the rejected records apart, so that each later pass reads just what it needs."""
+        return ParsedRecords(stored(self.rows, partition_by=["reason"]))
 
     def accepted(self, *origin: str) -> DataFrame:
         """Return the typed rows, after any of the ``origin`` columns."""
@@ -36,20 +37,35 @@ def with_fields(records: DataFrame) -> DataFrame:
     return records.withColumn("fields", computed_once(missing_to_null(split_record(F.col("line")))))
 
 
-def parse_records(
-    records: DataFrame, schema: StructType, places: Column | None = None, width: Column | None = None
-) -> ParsedRecords:
+class Layout(NamedTuple):
+    """Where a record has its fields, counting from 0.
+
+    ``places`` lists that of each schema column, negative if it is absent. ``other_places`` maps the names of further
+    columns to theirs, and ``width`` is the number of fields allowed.
+    """
+
+    places: Column
+    other_places: Column
+    width: Column
+
+
+def parse_records(records: DataFrame, schema: StructType, layout: Layout | None = None) -> ParsedRecords:
     """Parse the column ``line``. All other columns pass through as the record's origin.
 
-    Fields follow the schema's order, unless ``places`` gives each schema column's zero-based field (negative if it
-    is absent) and ``width`` the number of fields allowed. Short records are padded with nulls. The reason for a
-    rejection is the first of ``broken_quoting``, ``too_many_fields`` and ``bad_value`` that applies.
+    Fields follow the schema's order unless there is a ``layout``, whose further columns are kept as text in the map
+    ``extras``. Short records are padded with nulls. The reason for a rejection is the first of ``broken_quoting``,
+    ``too_many_fields`` and ``bad_value`` that applies.
     """
-    fields = F.col("fields")
-    aligned = fields if places is None else F.transform(places, lambda place: F.get(fields, place))
-    too_wide = F.array_size(fields) > (len(schema) if width is None else width)
+    fields = aligned = F.col("fields")
+    extras = []
+    if layout:
+        aligned = F.transform(layout.places, lambda place: F.get(fields, place))
+        extras = [F.transform_values(layout.other_places, lambda _, place: F.get(fields, place)).alias("extras")]
+    too_wide = F.array_size(fields) > (layout.width if layout else len(schema))
     misshapen = F.when(fields.isNull(), "broken_quoting").when(too_wide, "too_many_fields")
-    typed, record, first_unfit = _convert(with_fields(records).withColumn("texts", aligned), schema)
+    typed, record, unfit = _convert(with_fields(records).withColumn("texts", aligned), schema)
+    in_file_order = F.transform(unfit, lambda i: F.struct(layout.places[i] if layout else i, i.alias("column")))
+    first_unfit = F.array_min(in_file_order)["column"]
     checked = typed.withColumn("bad_column", F.when(misshapen.isNull(), F.get(F.lit(schema.names), first_unfit)))
     reason = F.coalesce(misshapen, F.when(F.isnotnull("bad_column"), "bad_value"))
     return ParsedRecords(
@@ -59,12 +75,13 @@ def parse_records(
             reason.alias("reason"),
             "bad_column",
             record.alias("record"),
+            *extras,
         )
     )
 
 
 def _convert(records: DataFrame, schema: StructType) -> tuple[DataFrame, Column, Column]:
-    """Convert the array ``texts``. Returns the table, the typed struct and the place of the leftmost unfit field.
+    """Convert the array ``texts``. Returns the table, the typed struct and the places of the unfit texts.
 
     All columns of one type are converted in one loop. An expression per column would make the generated code of a
     wide schema too large for the JIT compiler.
@@ -86,7 +103,7 @@ def _convert(records: DataFrame, schema: StructType) -> tuple[DataFrame, Column,
         for i, place in enumerate(places):
             values[place] = F.get(converted, i)
     record = F.struct(*(value.alias(field.name, metadata=field.metadata) for value, field in zip(values, schema)))
-    return records, record, F.array_min(F.concat(*unfit_places))
+    return records, record, F.array_compact(F.concat(*unfit_places))
 
 
 def _parser(kind: DataType) -> Callable[[Column], Column]:

@@ -1,103 +1,171 @@
 """Delivery folders, each holding a CSV file, a ZIP archive with a copy of it, both or neither.
 
-Deliveries are handled as a table of files (file_path, content), where the path is ``folder/name``. Unlike in an
-export, each file has its own header, and quoted fields may hold line breaks.
+Files at the top level form the folder "". Unlike in an export, each file has its own header, and quoted fields may
+hold line breaks. Text that is not a valid record spoils its first line only.
 """
 
 import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyframe.functions.csv_text import split_record
+from tallyframe.functions.columns import quoted
+from tallyframe.functions.csv_text import INFERRED_TYPES, inferred_type, parse_field, records_by_line, split_record
 from tallyframe.operators.joins import join_lookup
 from tallyframe.operators.reshape import stacked
-from tallyframe.runtime import materialize
-from tallyframe.sources.csv_records import ParsedRecords, parse_records
+from tallyframe.runtime import local_table, materialize, stored
+from tallyframe.sources.csv_records import Layout, ParsedRecords, parse_records
 from tallyframe.sources.filesystem import FileSystem
-from tallyframe.sources.unpacking import BLOCK_SCHEMA, unpack_files
+from tallyframe.sources.unpacking import BLOCK_SCHEMA, LISTING_SCHEMA, list_folders, unpack_files
 
 LOADED_STATUSES = ("csv", "zip")
 _FAILURES_IN_LOG = 10
+# The kinds of landed rows: a parsed record, a file's status and header, and a block of text still to be parsed.
+_RECORD, _FILE, _BLOCK = "record", "file", "block"
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class DeliveredFiles:
+    """A table with each file's ``file_path``, and the ``root`` below which they lie or else a column ``content``."""
+
+    table: DataFrame
+    root: fs.FileSystem | None = None
+
+
 @dataclass(frozen=True)
 class Deliveries:
-    """The outcome of a load. ``rows`` has every record, and a row with no ``record_no`` for a file without any."""
+    """The outcome of a load: all folders, and the stored rows of their files and records."""
 
     folders: DataFrame
     rows: DataFrame
 
-    def materialized(self) -> "Deliveries":
-        """Unpack and parse now, so that reading records and manifest does not do it again."""
-        return Deliveries(self.folders, materialize(self.rows))
+    def _of_kind(self, kind: str) -> DataFrame:
+        return self.rows.where(F.col("kind") == kind)
 
     def records(self) -> ParsedRecords:
-        """Return the parsed records, whose origin is ``folder`` and ``record_no``."""
-        return ParsedRecords(self.rows.where(F.isnotnull("record_no")).drop("status"))
+        """Return the parsed records, whose origin is ``folder`` and the ``line_no`` of their first line."""
+        return ParsedRecords(self._of_kind(_RECORD).drop("kind", "status", "header", "text", "extras"))
 
     def manifest(self) -> DataFrame:
         """Return (folder, status, accepted_rows, rejected_rows) for every folder.
 
         The status is the source used, ``csv`` or ``zip``, or the reason why there was none: ``no_data``,
-        ``unreadable_archive`` or ``member_missing``.
+        ``unreadable_file``, ``unreadable_archive`` or ``member_missing``.
         """
-        is_record = F.isnotnull("record_no")
-        outcomes = stacked(self.rows.select("folder", "status", "record_no", "reason"), self.folders)
+        outcomes = stacked(self.rows.select("folder", "status", "kind", "reason"), self.folders)
         return outcomes.groupBy("folder").agg(
             F.coalesce(F.max("status"), F.lit("no_data")).alias("status"),
-            F.count_if(is_record & F.isnull("reason")).alias("accepted_rows"),
-            F.count_if(is_record & F.isnotnull("reason")).alias("rejected_rows"),
+            F.count_if((F.col("kind") == _RECORD) & F.isnull("reason")).alias("accepted_rows"),
+            F.count("reason").alias("rejected_rows"),
         )
 
+    def in_own_layout(self) -> DataFrame:
+        """Return the accepted records with exactly the columns that the headers name.
 
-def read_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Read the files in the folders under ``root`` as a table of files. Spark leaves out files of zero bytes."""
-    prefix = FileSystem(spark, root).qualified(root).rstrip("/") + "/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    file_path = F.substr("path", F.lit(len(prefix) + 1))
-    return files.where(file_path.contains("/")).select(file_path.alias("file_path"), "content")
-
-
-def parse_deliveries(files: DataFrame, schema: StructType, csv_name: str, archive_name: str) -> Deliveries:
-    """Parse each folder's ``csv_name``, or else the member of that name in its ``archive_name``.
-
-    Columns match by header name; absent ones are null and unknown ones ignored. Files are cut into blocks that are
-    shuffled before parsing, so the work on one huge delivery spreads over the cluster.
+        Those outside the schema come last, in code point order, with types inferred from all their values.
+        """
+        headers = self._of_kind(_FILE).where(F.col("header") != "").select(F.explode(split_record(F.col("header"))))
+        names = {name for (name,) in headers.distinct().collect()}
+        accepted = self._of_kind(_RECORD).where(F.isnull("reason"))
+        cells = accepted.select(F.explode("extras").alias("name", "text"))
+        types = dict(cells.groupBy("name").agg(inferred_type(F.col("text"))).collect())
+        known = [name for name in self.rows.schema["record"].dataType.names if name in names]
+        extras = [
+            parse_field(F.try_element_at("extras", F.lit(name)), INFERRED_TYPES[types.get(name, "double")]).alias(name)
+            for name in sorted(names.difference(known))
+        ]
+        return accepted.select(*(F.col(f"record.{quoted(name)}") for name in known), *extras)
+
+
+def read_delivery_folders(spark: SparkSession, location: str) -> DeliveredFiles:
+    """List the files in ``location`` and its folders, omitting neither hidden names nor empty files and folders.
+
+    The tasks list and later stream the files themselves, from any file system that PyArrow can reach.
+    """
+    system, path = fs.FileSystem.from_uri(FileSystem(spark, location).uri(location))
+    root = fs.SubTreeFileSystem(path, system)
+    expand = partial(list_folders, root=root), from_arrow_schema(LISTING_SCHEMA)
+    top_level = local_table(spark, [("/",)], "file_path string").mapInArrow(*expand).where(F.col("file_path") != "/")
+    spread = top_level.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    listed = spread.mapInArrow(*expand).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_path")
+    return DeliveredFiles(materialize(listed), root)
+
+
+def parse_deliveries(
+    files: DeliveredFiles, schema: StructType, csv_name: str, archive_name: str, keep_values: bool = True
+) -> Deliveries:
+    """Parse each folder's ``csv_name``, or else the member of that name in its ``archive_name``, and store the result.
+
+    Columns match by header name, and absent ones are null. Each file's first block, which is all of most files, is
+    parsed where it is read. Only further blocks are shuffled, so that a huge delivery spreads over the cluster.
+    Without ``keep_values``, accepted records can be counted but not read.
     """
-    folder = F.substring_index("file_path", "/", 1)
-    named = files.withColumns({"folder": folder, "name": F.substr("file_path", F.length(folder) + 2)})
-    chosen = _preferred_files(named, csv_name, archive_name)
-    blocks = chosen.select("folder", (F.col("name") == archive_name).alias("is_archive"), "content").mapInArrow(
-        partial(unpack_files, member=csv_name), from_arrow_schema(BLOCK_SCHEMA)
-    )
 
-    names = F.col("names")
-    places = F.transform(F.lit(schema.names), lambda name: (F.array_position(names, name) - 1).cast("int"))
-    records = (
-        blocks.repartition("folder", "records_before")
-        .withColumn("names", split_record(F.col("header")))
-        .withColumns({"places": places, "width": F.zeroifnull(F.array_size(names))})
-        .selectExpr("folder", "status", "places", "width", "records_before", "posexplode_outer(records) AS (i, line)")
-        .withColumn("record_no", F.col("records_before") + F.col("i") + 1)
-        .drop("records_before", "i")
+    def land(blocks: DataFrame) -> DataFrame:
+        rows = _parse_blocks(blocks, schema)
+        return stored(rows if keep_values else rows.drop("record", "extras"), partition_by=["kind", "reason"])
+
+    path, slash = F.col("file_path"), F.instr("file_path", "/")
+    named = files.table.withColumns({"folder": F.left(path, slash - 1), "name": F.substr(path, slash + 1)})
+    blocks = _preferred_files(named, csv_name, archive_name).mapInArrow(
+        partial(unpack_files, member=csv_name, root=files.root), from_arrow_schema(BLOCK_SCHEMA)
     )
-    parsed = parse_records(records, schema, F.col("places"), F.col("width"))
-    return Deliveries(named.select("folder"), parsed.rows.drop("places", "width"))
+    rows = land(blocks.withColumn("parse_now", F.isnotnull("status")))
+    further = rows.where(F.col("kind") == _BLOCK).select("folder", "status", "header", "line_no", "text")
+    if not further.isEmpty():
+        spread = further.repartition("folder", "line_no").withColumnRenamed("line_no", "first_line")
+        rows = rows.unionByName(land(spread.withColumn("parse_now", F.lit(True))))
+    return Deliveries(named.select("folder"), rows)
 
 
 def _preferred_files(named: DataFrame, csv_name: str, archive_name: str) -> DataFrame:
-    """Drop unrelated files, and archives that lie beside a plain copy. The choice is made from the paths alone."""
+    """Take every plain file, and the archives that lie beside none. Only archives ever pass through the join."""
     candidates = named.where(F.col("name").isin(csv_name, archive_name))
-    with_both = candidates.groupBy("folder").count().where(F.col("count") > 1)
-    spare = materialize(with_both.select(F.concat("folder", F.lit(f"/{archive_name}")).alias("file_path")))
-    return join_lookup(candidates, spare, ["file_path"], "anti")
+    with_both = materialize(candidates.groupBy("folder").count().where(F.col("count") > 1).select("folder"))
+    archives = join_lookup(named.where(F.col("name") == archive_name), with_both, ["folder"], "anti")
+    chosen = named.where(F.col("name") == csv_name).unionByName(archives)
+    return chosen.withColumn("is_archive", F.col("name") == archive_name)
+
+
+def _parse_blocks(blocks: DataFrame, schema: StructType) -> DataFrame:
+    """Give a row per record of the blocks marked ``parse_now``, one per other block, and one per file."""
+    names, parse_now, is_record = F.col("names"), F.col("parse_now"), F.col("slot") > 0
+
+    def place(name: Column) -> Column:
+        return (F.array_position(names, name) - 1).cast("int")
+
+    others = F.array_except(names, F.lit(schema.names))
+    layout = {
+        "places": F.transform(F.lit(schema.names), place),
+        "other_places": F.map_from_arrays(others, F.transform(others, place)),
+        "width": F.zeroifnull(F.array_size(names)),
+    }
+    # Slot 0 stands for the block itself.
+    slots = F.array_prepend(F.when(parse_now, records_by_line(F.col("text"))).otherwise(F.array()), "")
+    lines = (
+        blocks.withColumn("names", split_record(F.col("header")))
+        .withColumns(layout | {"slots": slots, "text": F.when(~parse_now, F.col("text"))})
+        .select("*", F.posexplode("slots").alias("slot", "line"))
+        .where(F.when(is_record, F.col("line") != "").otherwise(F.isnotnull("status") | ~parse_now))
+        .select(
+            "folder",
+            (F.col("first_line") + F.greatest(F.col("slot") - 1, F.lit(0))).alias("line_no"),
+            F.when(is_record, _RECORD).when(parse_now, _FILE).otherwise(_BLOCK).alias("kind"),
+            *(F.when(~is_record, F.col(name)).alias(name) for name in ("status", "header")),
+            "text",
+            "line",
+            *layout,
+        )
+    )
+    parsed = parse_records(lines, schema, Layout(*map(F.col, layout))).rows.drop(*layout)
+    return parsed.withColumn("reason", F.when(F.col("kind") == _RECORD, F.col("reason")))
 
 
 def failed_folders(manifest: DataFrame) -> DataFrame:
@@ -108,5 +176,5 @@ def failed_folders(manifest: DataFrame) -> DataFrame:
 def log_failures(failures: DataFrame, listed_in: str) -> None:
     """Log an error if any folder failed, naming a few and saying where the full list is."""
     if examples := failures.orderBy("folder").take(_FAILURES_IN_LOG):
-        named = ", ".join(f"{folder} ({status})" for folder, status in examples)
+        named = ", ".join(f"{folder or 'the top level'} ({status})" for folder, status in examples)
         log.error("%d delivery folders failed, including %s. All are listed in %s.", failures.count(), named, listed_in)

@@ -15,9 +15,17 @@ class FileSystem:
         self._own_folders: set[str] = set()
 
     def qualified(self, path: str) -> str:
-        """Spell a path as Spark's file sources report it: absolute, and with its scheme."""
+        """Spell a path in full: absolute, and with its scheme."""
         return self._files.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """Spell a path as an absolute, escaped URI."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
+    def is_file(self, path: str) -> bool:
+        """Tell whether a path names a file rather than a folder or nothing."""
+        return self._files.isFile(self._path(path))
+
     def exists(self, path: str) -> bool:
         """Tell whether a file or folder exists."""
         return self._files.exists(self._path(path))

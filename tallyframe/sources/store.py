@@ -3,11 +3,14 @@
 Overwriting Parquet in place deletes the old files first, so a job that stops halfway loses the table, and a table
 cannot be rewritten from itself. Here every write goes to a new folder, ``<table>/<version>-<mode>-<id>``, which counts
 only once Spark has marked it with ``_SUCCESS``. A table is its last finished ``replace`` plus the ``append``s since.
-There must be only one writer per table at a time.
+A stream may instead fill a table through Spark's own file sink. There must be only one writer per table at a time.
 """
 
 import re
 import string
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from os import PathLike
 from typing import NamedTuple
 
@@ -21,7 +24,14 @@ from tallyframe.runtime import local_table, scratch_folder
 from tallyframe.sources.filesystem import FileSystem
 
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*")
-_WRITE_NAME = re.compile(r"(?P<version>\d+)-(?P<mode>replace|append)-[0-9a-f]+")
+_WRITE_NAME = re.compile(r"(?P<version>\d+)-(?P<mode>replace|append)-(?:(?P<key>\w+)-(?P<count>\d+)-)?[0-9a-f]+")
+
+
+class Buckets(NamedTuple):
+    """How the rows of a table are spread over its files: by a hash of one column."""
+
+    key: str
+    count: int
 
 
 class _Write(NamedTuple):
@@ -34,6 +44,17 @@ def _version_prefix(version: int) -> str:
     return f"{version:010d}-"
 
 
+def _checked(name: str) -> str:
+    if not _TABLE_NAME.fullmatch(name):
+        raise ValueError(f"A name is a letter followed by letters, digits and underscores, not {name!r}.")
+    return name
+
+
+def _buckets_of(folders: list[str]) -> Buckets | None:
+    write = _WRITE_NAME.fullmatch(folders[0].rpartition("/")[2])
+    return Buckets(write["key"], int(write["count"])) if len(folders) == 1 and write and write["key"] else None
+
+
 class Store:
     """A folder of named tables. Without a ``root``, a new folder in the session's shared space is used."""
 
@@ -48,13 +69,22 @@ class Store:
 
     def location(self, name: str) -> str:
         """Return the folder of a table."""
-        if not _TABLE_NAME.fullmatch(name):
-            raise ValueError(f"A name is a letter followed by letters, digits and underscores, not {name!r}.")
-        return f"{self.root}/{name}"
+        return f"{self.root}/{_checked(name)}"
+
+    def stream_folder(self, name: str) -> str:
+        """Return the folder in which Spark's file sink keeps a table."""
+        return f"{self.location(name)}/stream"
 
-    def replace(self, name: str, df: DataFrame, version: int | None = None, rows_per_file: int = 0) -> DataFrame:
-        """Make ``df`` the whole table and return it as stored. ``df`` may be derived from the table itself."""
-        return self.spark.read.schema(df.schema).parquet(self._write(name, df, "replace", version, rows_per_file))
+    def replace(
+        self, name: str, df: DataFrame, version: int | None = None, buckets: Buckets | None = None
+    ) -> DataFrame:
+        """Make ``df`` the whole table and return it as stored. ``df`` may be derived from the table itself.
+
+        With ``buckets``, joins on their key need not shuffle the table. ``df`` should be partitioned that way already,
+        or else every task writes a file for every bucket.
+        """
+        folder = self._write(name, df, "replace", version, buckets)
+        return self.spark.read.schema(df.schema).parquet(folder)
 
     def append(self, name: str, df: DataFrame, version: int | None = None) -> None:
         """Add rows to a table, creating it if need be."""
@@ -62,10 +92,24 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """Return the table as it is now. Later writes do not change the result."""
-        return self.spark.read.parquet(*self.folders(name))
+        folders = self.folders(name)
+        table = self.spark.read.parquet(*folders)
+        if not (buckets := _buckets_of(folders)):
+            return table
+        layout = f"CLUSTERED BY ({quoted(buckets.key)}) INTO {buckets.count} BUCKETS"
+        with self._catalog_entry() as entry:
+            definition = f"CREATE TABLE {entry} ({table.schema.toDDL()}) USING parquet {layout} LOCATION :folder"
+            self.spark.sql(definition, args={"folder": self._files.qualified(folders[0])})
+            return self.spark.table(entry)
+
+    def buckets(self, name: str) -> Buckets | None:
+        """Tell how a table is bucketed, if it is."""
+        return _buckets_of(self.folders(name))
 
     def folders(self, name: str) -> list[str]:
         """List the Parquet folders that make up the table now, newest first."""
+        if self._is_streamed(name):
+            return [self.stream_folder(name)]
         by_version = {}
         for write in filter(self._is_finished, self._writes(name)):
             by_version.setdefault(write.version, write.folder)
@@ -82,7 +126,7 @@ class Store:
 
     def has_table(self, name: str) -> bool:
         """Tell whether any write to the table has finished."""
-        return any(map(self._is_finished, self._writes(name)))
+        return self._is_streamed(name) or any(map(self._is_finished, self._writes(name)))
 
     def has_version(self, name: str, version: int) -> bool:
         """Tell whether the write with this version has finished, so that a repeated attempt can be skipped."""
@@ -114,14 +158,34 @@ class Store:
         """Delete the unused folders that this very object wrote. DataFrames that read them stop working."""
         self._files.discard_own(self.unused_folders(name))
 
-    def _write(self, name: str, df: DataFrame, mode: str, version: int | None, rows_per_file: int = 0) -> str:
+    def _write(self, name: str, df: DataFrame, mode: str, version: int | None, buckets: Buckets | None = None) -> str:
+        if self._is_streamed(name):
+            raise FileExistsError(f"The table {name!r} in {self.root} belongs to a stream.")
         if version is None:
             version = max((write.version + 1 for write in self._writes(name)), default=0)
-        folder = self._files.new_folder(f"{self.location(name)}/{_version_prefix(version)}{mode}-")
+        layout = f"{_checked(buckets.key)}-{buckets.count}-" if buckets else ""
+        folder = self._files.new_folder(f"{self.location(name)}/{_version_prefix(version)}{mode}-{layout}")
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        (writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer).parquet(folder)
+        if not buckets:
+            writer.parquet(folder)
+            return folder
+        with self._catalog_entry() as entry:
+            bucketed = writer.bucketBy(buckets.count, buckets.key)
+            bucketed.saveAsTable(entry, "parquet", path=self._files.qualified(folder))
         return folder
 
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """Lend a name for an external table, as only Spark's catalog knows of buckets. The files outlast it."""
+        entry = f"tallyframe_{uuid.uuid4().hex}"
+        try:
+            yield entry
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
+    def _is_streamed(self, name: str) -> bool:
+        return bool(self._files.names_in(f"{self.stream_folder(name)}/_spark_metadata", "[0-9]"))
+
     def _writes(self, name: str, prefix: str = "") -> list[_Write]:
         """List a table's writes, finished or not, newest first."""
         table = self.location(name)

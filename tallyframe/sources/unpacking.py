@@ -1,39 +1,48 @@
-"""The task-side step of a delivery load: unzip a file if need be and cut its text into blocks of whole records.
+"""The task-side steps of a delivery load: list folders, unzip a file if need be, and cut it between records.
 
-This is the part that Spark has no built-in for. Fields are split and typed afterwards, in the JVM.
+This is the part that Spark has no built-in for. Records and fields are split and typed afterwards, in the JVM.
 """
 
+import codecs
 import io
 import lzma
 import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow import fs
 
-from tallyframe.functions.csv_text import RECORD_PATTERN
+from tallyframe.functions.csv_text import FIELD_PATTERN, NEXT_RECORD_PATTERN, RECORD_PATTERN
 from tallyframe.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BLOCK_CHARS = 256 * 1024
+Opener = Callable[[], BinaryIO]
+
+BLOCK_BYTES = 512 * 1024
+LISTING_SCHEMA = pa.schema([("file_path", pa.string())])
 BLOCK_SCHEMA = pa.schema(
     [
         ("folder", pa.string()),
         ("status", pa.string()),
         ("header", pa.string()),
-        ("records_before", pa.int64()),
-        ("records", pa.list_(pa.string())),
+        ("first_line", pa.int64()),
+        ("text", pa.string()),
     ]
 )
 
-# A line without quotes, else a valid record (which may span lines), else one broken line.
-_NEXT_RECORD = re.compile(rf'([^"\n]*+|{RECORD_PATTERN}\r?|(?P<broken>[^\n]*+))\n')
-# Text that more input could still turn into a valid record, as when it stops inside quotes.
-_ENDS_INSIDE_RECORD = re.compile(rf'(?:{RECORD_PATTERN}(?:(?<![^,"\n])"[^"]*+|\r)?)\Z')
+_ENDS_IN_QUOTES = rf'(?:{FIELD_PATTERN},)*+(?:"[^"]*+")*+"[^"]*+\Z'
+_UNFINISHED = re.compile(_ENDS_IN_QUOTES.encode())
+_FINISHED = re.compile(rf"{RECORD_PATTERN}(?:\r?\n)?\Z".encode())
+# Lines without quotes, valid records and broken lines, up to a record that more input could still complete.
+_SETTLED = re.compile(rf'(?:[^"\n]*+\n|{RECORD_PATTERN}\r?\n|(?!{_ENDS_IN_QUOTES})[^\n]*+\n)*+'.encode())
+_HEADER = re.compile(rf"(?:\r?\n)*+{NEXT_RECORD_PATTERN}".encode())
 # What the zipfile module raises for damaged, encrypted or oddly compressed members.
 _ARCHIVE_ERRORS = (
     zipfile.BadZipFile,
@@ -48,62 +57,97 @@ _ARCHIVE_ERRORS = (
 )
 
 
-def split_records(stream: BinaryIO, read_chars: int = BLOCK_CHARS) -> Iterator[str]:
-    """Yield the non-empty records of UTF-8 CSV bytes. Broken quoting spoils its own line only."""
-    reader = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
-    pending, at_end = "", False
-    while not at_end:
-        more = reader.read(max(read_chars, len(pending)))
-        at_end = not more
-        text, start = pending + (more or "\n"), 0
-        while found := _NEXT_RECORD.match(text, start):
-            if found["broken"] and not at_end and _ENDS_INSIDE_RECORD.match(text, start):
-                break
-            start = found.end()
-            if record := found[1].removesuffix("\r"):
-                yield record
-        pending = text[start:]
-
-
-def open_member(content: bytes, member: str) -> tuple[str, BinaryIO]:
-    """Open one member of a ZIP archive. Returns a status and the member's bytes, which are empty on failure."""
+def list_folders(batches: Iterable[pa.RecordBatch], root: fs.FileSystem) -> Iterator[pa.RecordBatch]:
+    """Pass on each path, and add the entries of those that are folders. A folder's path ends in a slash."""
+    for batch in batches:
+        yield pa.record_batch(batch.columns, LISTING_SCHEMA)
+        for path in batch["file_path"].to_pylist():
+            if path.endswith("/"):
+                entries = root.get_file_info(fs.FileSelector(path.removesuffix("/")))
+                paths = [entry.path + "/" * (entry.type == fs.FileType.Directory) for entry in entries]
+                yield pa.record_batch([paths], LISTING_SCHEMA)
+
+
+def _rest_of_record(scout: BinaryIO) -> int:
+    """Read on from inside quotes, keeping nothing. Return the bytes that complete the record, or 0 if it is broken."""
+    size = 0
+    for line in scout:
+        size += len(line)
+        if not _UNFINISHED.match(b'"' + line):
+            return size if _FINISHED.match(b'"' + line) else 0
+    return 0
+
+
+def cut_blocks(open_file: Opener, block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
+    """Cut CSV bytes between records, dropping a byte order mark.
+
+    Where a block ends inside quotes, a second reader looks ahead for the end of the record. So a record may have any
+    length, and yet a quote that never closes buffers nothing.
+    """
+    with open_file() as stream, open_file() as scout:
+        block = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+        while block := block + stream.read(block_bytes) + stream.readline():
+            if len(block) >= block_bytes and _SETTLED.match(block).end() < len(block):
+                scout.seek(stream.tell())
+                block += stream.read(_rest_of_record(scout))
+            yield block
+            block = b""
+
+
+def open_member(open_archive: Opener, member: str) -> tuple[str, Opener]:
+    """Find one member of a ZIP archive. Returns a status and a way to open the member, which is empty on failure."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        if member not in archive.namelist():
-            return "member_missing", io.BytesIO()
-        # Damage may show only in the closing checksum, so the member is read through before any record is released.
-        with archive.open(member) as trial:
-            while trial.read(BLOCK_CHARS):
-                pass
-        return "zip", archive.open(member)
+        with open_archive() as file, zipfile.ZipFile(file) as archive:
+            if member not in archive.namelist():
+                return "member_missing", io.BytesIO
+            # Damage may show only in the closing checksum, so the member is read through before any record is used.
+            with archive.open(member) as trial:
+                start = trial.read(BLOCK_BYTES)
+                if len(start) < BLOCK_BYTES:
+                    return "zip", partial(io.BytesIO, start)
+                while trial.read(BLOCK_BYTES):
+                    pass
+        return "zip", lambda: zipfile.ZipFile(open_archive()).open(member)
     except _ARCHIVE_ERRORS:
-        return "unreadable_archive", io.BytesIO()
+        return "unreadable_archive", io.BytesIO
+
+
+def _open(file: dict, member: str, root: fs.FileSystem | None) -> tuple[str, Opener]:
+    def open_file() -> BinaryIO:
+        return io.BufferedReader(root.open_input_file(file["file_path"])) if root else io.BytesIO(file["content"])
+
+    if file["is_archive"]:
+        return open_member(open_file, member)
+    try:
+        open_file().close()
+    except (FileNotFoundError, PermissionError):
+        return "unreadable_file", io.BytesIO
+    return "csv", open_file
 
 
-def _blocks(folder: str, status: str, stream: BinaryIO) -> Iterator[dict]:
-    """Yield at least one block, so that a folder without records still reports its status."""
-    records = split_records(stream)
-    origin = {"folder": folder, "status": status, "header": next(records, "")}
-    block, size, before = [], 0, 0
-    for record in records:
-        if size >= BLOCK_CHARS:
-            yield origin | {"records_before": before, "records": block}
-            block, size, before = [], 0, before + len(block)
-        block.append(record)
-        size += len(record)
-    yield origin | {"records_before": before, "records": block}
+def _blocks(folder: str, status: str, open_file: Opener) -> Iterator[dict]:
+    """Yield a file's blocks. There is always a first one, and only that has the status."""
+    blocks = cut_blocks(open_file)
+    first = next(blocks, b"")
+    header = _HEADER.match(first)
+    origin, line_no = {"folder": folder, "header": header[1].decode(errors="replace")}, header[0].count(b"\n") + 1
+    for place, block in enumerate(chain([first[header.end() :]], blocks)):
+        text = block.decode(errors="replace")
+        yield origin | {"status": None if place else status, "first_line": line_no, "text": text}
+        line_no += block.count(b"\n")
 
 
-def unpack_files(batches: Iterable[pa.RecordBatch], member: str) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (folder, is_archive, content) into batches of blocks, never holding a whole unzipped file."""
+def unpack_files(
+    batches: Iterable[pa.RecordBatch], member: str, root: fs.FileSystem | None
+) -> Iterator[pa.RecordBatch]:
+    """Turn (folder, is_archive, file_path) into blocks, reading from ``root`` or else from a column ``content``."""
     ready, size = [], 0
     for batch in batches:
-        for folder, is_archive, content in zip(*(values.to_pylist() for values in batch.columns)):
-            status, stream = open_member(content, member) if is_archive else ("csv", io.BytesIO(content))
-            for block in _blocks(folder, status, stream):
+        for file in batch.to_pylist():
+            for block in _blocks(file["folder"], *_open(file, member, root)):
                 ready.append(block)
-                size += len(folder) + len(block["header"]) + sum(map(len, block["records"]))
-                if size >= BLOCK_CHARS:
+                size += len(block["folder"]) + len(block["header"]) + len(block["text"])
+                if size >= BLOCK_BYTES:
                     yield pa.RecordBatch.from_pylist(ready, BLOCK_SCHEMA)
                     ready, size = [], 0
     if ready:

@@ -1,10 +1,11 @@
 """Remove repeated rows from a stream, however late they come."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import quoted
 from tallyframe.functions.hashing import fingerprint
@@ -21,17 +22,16 @@ def first_occurrences(stream: DataFrame, keep: Sequence[str] | None = None) -> D
     """
     kept = stream.columns if keep is None else keep
     marked = stream.select(*map(quoted, kept), fingerprint(stream.columns).alias("_row"))
-    return marked.mapInArrow(_merge_nearby_copies, marked.schema).dropDuplicates(["_row"]).drop("_row")
+    is_first_nearby = F.arrow_udf(_first_in_batch, "boolean").asNondeterministic()
+    return marked.where(is_first_nearby("_row.first", "_row.second")).dropDuplicates(["_row"]).drop("_row")
 
 
-def _merge_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep one copy of a row per Arrow batch.
+def _first_in_batch(first: pa.Array, second: pa.Array) -> pa.Array:
+    """Mark one copy of each fingerprint in an Arrow batch. The rows themselves stay in the JVM.
 
     Streaming deduplication has no map-side step of its own, so without this, every copy of a row that makes up a
     third of the input would be shuffled to one task.
     """
-    for batch in batches:
-        marks = pa.Table.from_struct_array(batch.column("_row"))
-        numbered = marks.append_column("place", pa.array(np.arange(batch.num_rows)))
-        firsts = numbered.group_by(marks.column_names, use_threads=False).aggregate([("place", "min")])
-        yield batch.take(firsts["place_min"].combine_chunks())
+    numbered = pa.table({"first": first, "second": second, "place": np.arange(len(first))})
+    firsts = numbered.group_by(["first", "second"], use_threads=False).aggregate([("place", "min")])
+    return pa.array(np.bincount(firsts["place_min"].to_numpy(), minlength=len(first)) > 0)

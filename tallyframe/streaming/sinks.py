@@ -1,7 +1,8 @@
 """Write streams to the tables of a store, exactly once.
 
-Spark repeats the last batch after a stop. Each batch is written as the table version with the batch's number, and a
-version that is already finished is not written again, so a repeated batch neither loses nor doubles rows.
+Plain appends go through Spark's file sink. Where a batch needs more work than a stream allows, it is written as the
+table version with the batch's number. Spark repeats the last batch after a stop, and a version that is already finished
+is not written again, so a repeated batch neither loses nor doubles rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -9,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyframe.operators.versions import greatest_per_key
 from tallyframe.runtime import local_table
@@ -17,7 +19,6 @@ from tallyframe.sources.store import Store
 from tallyframe.streaming.settings import state_settings
 
 Transform = Callable[[DataFrame], DataFrame]
-BatchWriter = Callable[[DataFrame, int], None]
 
 _BATCH = "_batch"
 
@@ -34,16 +35,16 @@ class StoreSink:
     interval: str | None = None
     compact_every: int = 20
 
-    def append(self, stream: DataFrame, name: str) -> DataFrame:
+    def append(self, stream: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
         """Append every row of the stream to a table, and return the table."""
-        return self.route(stream, {name: lambda batch: batch})[0]
+        folder = self.store.stream_folder(name)
+        self._run(stream.writeStream.format("parquet").options(path=folder, maxRecordsPerFile=rows_per_file), [name])
+        return stream.sparkSession.read.schema(stream.schema).parquet(folder)
 
-    def route(
-        self, stream: DataFrame, routes: Mapping[str, Transform], prepare: Transform | None = None
-    ) -> list[DataFrame]:
+    def route(self, stream: DataFrame, routes: Mapping[str, Transform], prepare: Transform) -> list[DataFrame]:
         """Append parts of the stream to several tables, and return them.
 
-        ``prepare`` is for costly work that the routes share. Its result is cached while the batch is written.
+        ``prepare`` is costly work on each batch that the routes share. Its result is cached while they are written.
         """
 
         def write(batch: DataFrame, batch_id: int) -> None:
@@ -51,18 +52,17 @@ class StoreSink:
             if not pending:
                 _update_state_only(batch)
                 return
-            rows = prepare(batch).persist() if prepare else batch
+            rows = prepare(batch).persist()
             try:
                 for name in pending:
                     self.store.append(name, routes[name](rows), batch_id)
             finally:
                 rows.unpersist()
 
-        self._run(stream, list(routes), "append", write)
+        self._run(stream.writeStream.foreachBatch(write), list(routes))
         if all(map(self.store.has_table, routes)):
             return [self.store.read(name) for name in routes]
-        nothing_yet = prepare(_no_rows(stream)) if prepare else _no_rows(stream)
-        return [part(nothing_yet) for part in routes.values()]
+        return [part(prepare(_no_rows(stream))) for part in routes.values()]
 
     def upsert(self, aggregated: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Keep a table with one row per key of a streaming aggregation, and return it.
@@ -81,7 +81,7 @@ class StoreSink:
             else:
                 self.store.append(name, changes, batch_id)
 
-        self._run(aggregated, [name], "update", write)
+        self._run(aggregated.writeStream.outputMode("update").foreachBatch(write), [name])
         return self.read_upserted(name, keys) if self.store.has_table(name) else _no_rows(aggregated)
 
     def read_upserted(self, name: str, keys: Sequence[str]) -> DataFrame:
@@ -98,12 +98,11 @@ class StoreSink:
             raise FileExistsError(f"There are rows in {tables} but no checkpoint in {folder}. Use a new store.")
         return folder
 
-    def _run(self, stream: DataFrame, tables: Sequence[str], output_mode: str, write: BatchWriter) -> None:
+    def _run(self, writer: DataStreamWriter, tables: Sequence[str]) -> None:
         checkpoint = self._checkpoint(tables)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)
-        with state_settings(stream.sparkSession):
-            query = writer.start(checkpointLocation=checkpoint)
+        with state_settings(self.store.spark):
+            query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
         finally:

@@ -8,14 +8,16 @@ from pyspark.sql.types import StructType
 
 from tallyframe.operators.gaps import nan_to_null
 from tallyframe.sources.csv_exports import locate_lines
+from tallyframe.sources.filesystem import FileSystem
 from tallyframe.sources.store import Store
+from tallyframe.streaming.sinks import StoreSink
 
 FILES_PER_BATCH = 5000
 REPLAY_BATCHES = 3
 
 _ARRIVALS = "arrivals"
 _MIN_FILES_PER_BATCH = 4
-_MAX_ROWS_PER_FILE = 200_000
+_MAX_ROWS_PER_FILE = 2_000_000
 
 
 def stream_rows(
@@ -33,16 +35,15 @@ def stream_lines(spark: SparkSession, inbox: str, files_per_batch: int = FILES_P
 def replay_table(path: str, schema: StructType | str, staging: Store, columns: Sequence[str] = ("*",)) -> DataFrame:
     """Stream all or some columns of a stored Parquet table in several batches, to backfill a streaming job.
 
-    A table of many files is streamed where it lies. One with too few is first split into files in ``staging``; a
-    restart finds the same files there.
+    The table's files that are new since the last run are first copied into ``staging``, cut small enough to make
+    several batches however few they are. A job that is run again therefore goes on with just the rows added since.
     """
-    table = staging.spark.read.schema(schema).parquet(path)
-    files, enough_files = len(table.inputFiles()), REPLAY_BATCHES * _MIN_FILES_PER_BATCH
-    if files < enough_files and not staging.has_table(_ARRIVALS):
-        rows_per_file = min(math.ceil(table.count() / enough_files), _MAX_ROWS_PER_FILE)
-        staging.replace(_ARRIVALS, table.select(*columns), rows_per_file=rows_per_file)
-    if staging.has_table(_ARRIVALS):
-        path = staging.folders(_ARRIVALS)[0]
-        files = len(staging.spark.read.schema(schema).parquet(path).inputFiles())
-    files_per_batch = min(math.ceil(files / REPLAY_BATCHES), FILES_PER_BATCH)
-    return stream_rows(staging.spark, path, schema, files_per_batch).select(*columns)
+    spark = staging.spark
+    rows = max(spark.read.schema(schema).parquet(path).count(), 1)
+    rows_per_file = min(math.ceil(rows / REPLAY_BATCHES / _MIN_FILES_PER_BATCH), _MAX_ROWS_PER_FILE)
+    files_per_batch = min(math.ceil(rows / REPLAY_BATCHES / rows_per_file), FILES_PER_BATCH)
+    # A file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
+    source = f"{path[:-1]}[{path[-1]}]" if FileSystem(spark, path).is_file(path) else path
+    arriving = stream_rows(spark, source, schema).select(*columns)
+    StoreSink(staging).append(arriving, _ARRIVALS, rows_per_file)
+    return stream_rows(spark, staging.stream_folder(_ARRIVALS), arriving.schema, files_per_batch)

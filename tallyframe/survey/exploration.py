@@ -146,7 +146,7 @@ def draw_plot_sample(clean: DataFrame) -> DataFrame:
 def scatter_points(sample: DataFrame) -> DataFrame:
     """Give the points of maturity against productivity, and of company age against the jittered adoption flag."""
     return sample.select(
-        *COMPANY_QUARTER,
+        *(name for name in COMPANY_QUARTER if name in sample.columns),
         MATURITY,
         PRODUCTIVITY,
         "company_age",

@@ -7,8 +7,8 @@ from tallyframe.operators.versions import greatest_per_key, merge_newest
 from tallyframe.runtime import run_together
 from tallyframe.sources.csv_exports import parse_export
 from tallyframe.sources.csv_records import ParsedRecords
-from tallyframe.sources.deliveries import Deliveries, failed_folders, log_failures, parse_deliveries
-from tallyframe.sources.store import Store
+from tallyframe.sources.deliveries import DeliveredFiles, Deliveries, failed_folders, log_failures, parse_deliveries
+from tallyframe.sources.store import Buckets, Store
 from tallyframe.survey.cleaning import clean_responses
 from tallyframe.survey.quality import review_list
 from tallyframe.survey.schema import RESPONSE_ID, RESPONSE_SCHEMA
@@ -41,26 +41,24 @@ def store_invalid(raw: DataFrame, reports: Store) -> DataFrame:
 
 def accept_export(lines: DataFrame, intake: Store) -> DataFrame:
     """Return the typed responses of a CSV export, after storing its rejected lines in the quarantine."""
-    parsed = parse_export(lines, RESPONSE_SCHEMA).materialized()
+    parsed = parse_export(lines, RESPONSE_SCHEMA).landed()
     store_rejected(parsed, intake)
     return parsed.accepted()
 
 
-def open_deliveries(files: DataFrame, csv_name: str = CSV_NAME) -> Deliveries:
-    """Parse the responses in a table of delivered files."""
-    return parse_deliveries(files, RESPONSE_SCHEMA, csv_name, ARCHIVE_NAME)
+def open_deliveries(files: DeliveredFiles, csv_name: str = CSV_NAME, keep_values: bool = True) -> Deliveries:
+    """Parse the responses in delivered files."""
+    return parse_deliveries(files, RESPONSE_SCHEMA, csv_name, ARCHIVE_NAME, keep_values)
 
 
-def accept_deliveries(files: DataFrame, intake: Store, csv_name: str = CSV_NAME) -> DataFrame:
-    """Return the typed responses with their folder, after storing the manifest, failures and rejected records."""
-    deliveries = open_deliveries(files, csv_name).materialized()
+def account_for_deliveries(deliveries: Deliveries, intake: Store) -> DataFrame:
+    """Store the manifest, the failed folders and the rejected records, and return the last."""
 
     def account_for_folders() -> None:
         manifest = intake.replace(MANIFEST, deliveries.manifest())
         log_failures(intake.replace(FAILED_DELIVERIES, failed_folders(manifest)), intake.location(FAILED_DELIVERIES))
 
-    run_together(intake.spark, account_for_folders, lambda: store_rejected(deliveries.records(), intake))
-    return deliveries.records().accepted("folder")
+    return run_together(intake.spark, account_for_folders, lambda: store_rejected(deliveries.records(), intake))[1]
 
 
 def load_etl(raw: DataFrame, store: Store, reports: Store) -> DataFrame:
@@ -95,14 +93,17 @@ def load_both_ways(raw: DataFrame, output: Store) -> DataFrame:
 
 def start_merged_table(extract: DataFrame, origin: str, store: Store) -> DataFrame:
     """Store a raw table that later extracts can be merged into: the newest version of each response, and its origin."""
-    newest = greatest_per_key(extract, [RESPONSE_ID], ["submitted_at"])
-    return store.replace(RAW, newest.withColumn("origin", F.lit(origin)))
+    newest = greatest_per_key(extract, [RESPONSE_ID], ["submitted_at"]).withColumn("origin", F.lit(origin))
+    # With a bucket per shuffle partition, the aggregation has already put every row where it belongs.
+    buckets = Buckets(RESPONSE_ID, int(store.spark.conf.get("spark.sql.shuffle.partitions")))
+    return store.replace(RAW, newest, buckets=buckets)
 
 
 def merge_extract(extract: DataFrame, origin: str, store: Store) -> DataFrame:
     """Update known responses and insert new ones. Merging the same extract again changes nothing."""
-    incoming = extract.withColumn("origin", F.lit(origin))
-    return store.replace(RAW, merge_newest(store.read(RAW), incoming, RESPONSE_ID, "submitted_at"))
+    incoming, buckets = extract.withColumn("origin", F.lit(origin)), store.buckets(RAW)
+    merged = merge_newest(store.read(RAW), incoming, RESPONSE_ID, "submitted_at", buckets and buckets.count)
+    return store.replace(RAW, merged, buckets=buckets)
 
 
 def refresh_clean(merged: DataFrame, store: Store) -> DataFrame:

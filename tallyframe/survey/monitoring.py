@@ -16,6 +16,7 @@ from tallyframe.operators.outliers import Fences, fence_crossings
 from tallyframe.operators.reshape import stacked
 from tallyframe.operators.summary import moments
 from tallyframe.operators.validation import invalid_rows
+from tallyframe.runtime import run_together
 from tallyframe.sources.csv_exports import number_lines, parse_export, require_header
 from tallyframe.sources.csv_records import ParsedRecords
 from tallyframe.streaming.distinct import first_occurrences
@@ -70,11 +71,11 @@ def ingest_export(lines: DataFrame, sink: StoreSink) -> DataFrame:
 
 def land_responses(responses: DataFrame, sink: StoreSink) -> DataFrame:
     """Append valid responses, with their derived columns, to one table and invalid ones to the quarantine."""
-    routes = {
-        ACCEPTED: lambda batch: with_derived_columns(valid_responses(batch)),
-        QUARANTINE: lambda batch: invalid_rows(batch, validity_rules()),
-    }
-    accepted, quarantine = sink.route(responses, routes)
+    accepted, quarantine = run_together(
+        responses.sparkSession,
+        lambda: sink.append(with_derived_columns(valid_responses(responses)), ACCEPTED),
+        lambda: sink.append(invalid_rows(responses, validity_rules()), QUARANTINE),
+    )
     stored = stacked(
         accepted.withColumn("status", F.lit("accepted")), quarantine.withColumn("status", F.lit("quarantined"))
     )

@@ -15,41 +15,78 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions.columns import column
 from tallyframe.operators.charts import pair_plot
 from tallyframe.operators.correlation import correlation_grid, strongest_pair
 from tallyframe.operators.ordering import first_rows
 from tallyframe.operators.outliers import Fences, find_fences
-from tallyframe.operators.reshape import side_by_side
+from tallyframe.operators.reshape import as_matrix, side_by_side
 from tallyframe.operators.structure import describe_columns, rank_missing
 from tallyframe.runtime import run_together
-from tallyframe.sources.deliveries import LOADED_STATUSES, read_delivery_folders
+from tallyframe.sources.deliveries import LOADED_STATUSES, DeliveredFiles, read_delivery_folders
 from tallyframe.sources.store import Store
 from tallyframe.survey import exploration, quality
 from tallyframe.survey.cleaning import audit_cleaning
-from tallyframe.survey.loading import CLEAN, CSV_NAME, MANIFEST, RAW, accept_deliveries, load_both_ways
-from tallyframe.survey.schema import CORRELATED_MEASURES, HIGH_ADOPTION, PAIR_PLOT_MEASURES, SKEWED_MEASURES
+from tallyframe.survey.loading import (
+    CLEAN,
+    CSV_NAME,
+    MANIFEST,
+    RAW,
+    account_for_deliveries,
+    load_both_ways,
+    open_deliveries,
+)
+from tallyframe.survey.rules import RULE_COLUMNS
+from tallyframe.survey.schema import (
+    CORRELATED_MEASURES,
+    HIGH_ADOPTION,
+    PAIR_PLOT_MEASURES,
+    PROFILE_MEASURES,
+    RESPONSE_ID,
+    RESPONSE_SCHEMA,
+    SCORES,
+    SKEWED_MEASURES,
+    STAGE,
+)
 
 Reports = dict[str, Callable[[], DataFrame]]
 
+# The columns that some report reads. Of the others, files in their own layout may lack any.
+NEEDED_COLUMNS = {
+    *(RESPONSE_ID, "company_size", *quality.REVIEW_COLUMNS, *RULE_COLUMNS, *SCORES),
+    *(*SKEWED_MEASURES, *CORRELATED_MEASURES, *PROFILE_MEASURES),
+}
 
-def run_study(spark: SparkSession, deliveries: str, output_dir: str | None, csv_name: str = CSV_NAME) -> DataFrame:
+
+def run_study(
+    spark: SparkSession, deliveries: str, output_dir: str | None, csv_name: str = CSV_NAME, own_layout: bool = False
+) -> DataFrame:
     """Run the study and return its findings.
 
-    ``deliveries`` is a folder of delivery folders, or a table of files whose name ends in ``.parquet``. Single
-    folders may fail, but if none has a readable ``csv_name``, the run stops before it replaces any responses.
+    ``deliveries`` is a folder that holds a delivery, delivery folders or both, or a table of files whose name ends in
+    ``.parquet``. Single folders may fail, but if none has a readable ``csv_name``, the run stops before it replaces
+    any responses.
+
+    The responses have the survey's columns. With ``own_layout`` they have those that the headers name instead: extra
+    ones are stored, reported on and compared like any other, and the findings describe them.
     """
     output = Store(spark, output_dir)
     intake, reports = output.section("intake"), output.section("reports")
     is_table = deliveries.rstrip("/").endswith(".parquet")
-    files = spark.read.parquet(deliveries) if is_table else read_delivery_folders(spark, deliveries)
+    files = DeliveredFiles(spark.read.parquet(deliveries)) if is_table else read_delivery_folders(spark, deliveries)
 
-    accepted = accept_deliveries(files, intake, csv_name).drop("folder")
+    parsed = open_deliveries(files, csv_name)
+    account_for_deliveries(parsed, intake)
     if intake.read(MANIFEST).where(F.col("status").isin(*LOADED_STATUSES)).isEmpty():
         raise FileNotFoundError(f"No folder in {deliveries} holds {csv_name}, either plain or archived.")
+    accepted = parsed.in_own_layout() if own_layout else parsed.records().accepted()
+    if lacking := NEEDED_COLUMNS.difference(accepted.columns):
+        raise ValueError(f"The study needs the columns {sorted(lacking)}, which no header in {deliveries} names.")
 
     load_both_ways(accepted, output)
     raw, clean = output.section("elt").read(RAW), output.section("etl").read(CLEAN)
-    return reports.replace("findings", _findings(write_reports(raw, clean, reports)))
+    findings = _findings(write_reports(raw, clean, reports))
+    return reports.replace("findings", _with_layout(findings, raw, clean) if own_layout else findings)
 
 
 def write_reports(raw: DataFrame, clean: DataFrame, reports: Store) -> dict[str, DataFrame]:
@@ -65,12 +102,29 @@ def write_reports(raw: DataFrame, clean: DataFrame, reports: Store) -> dict[str,
         **_distribution_reports(raw, clean, fences),
         **_relation_reports(clean, sample, crosstab),
     }
+    stored = _store_all(planned, reports) | {"plot_sample": sample, "size_adoption_crosstab": crosstab}
+    return stored | _store_all(_matrices(stored), reports)
+
 
+def _store_all(planned: Reports, reports: Store) -> dict[str, DataFrame]:
     def store(name: str) -> DataFrame:
         return reports.replace(name, planned[name]())
 
-    stored = run_together(reports.spark, *(partial(store, name) for name in planned))
-    return dict(zip(planned, stored)) | {"plot_sample": sample, "size_adoption_crosstab": crosstab}
+    return dict(zip(planned, run_together(reports.spark, *(partial(store, name) for name in planned))))
+
+
+def _matrices(stored: Mapping[str, DataFrame]) -> Reports:
+    """Lay out the reports that people read as matrices."""
+    correlations = partial(as_matrix, stored["correlation_matrix"], "measure_a", "measure_b", CORRELATED_MEASURES)
+    profile = partial(as_matrix, stored["stage_profile"], STAGE, "measure", PROFILE_MEASURES)
+    crosstab = partial(as_matrix, stored["size_adoption_crosstab"], "company_size", HIGH_ADOPTION, [False, True])
+    return {
+        "wide_correlations": partial(correlations, "r"),
+        "wide_stage_means": partial(profile, "mean"),
+        "wide_stage_scores": partial(profile, "z"),
+        "wide_observed_counts": lambda: crosstab("observed").fillna(0),
+        "wide_expected_counts": lambda: crosstab("expected").fillna(0),
+    }
 
 
 def _audit_reports(raw: DataFrame, clean: DataFrame) -> Reports:
@@ -142,3 +196,19 @@ def _findings(stored: Mapping[str, DataFrame]) -> DataFrame:
         "chi2",
         "size_associated",
     )
+
+
+def _with_layout(findings: DataFrame, raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """Add the widths of the stored tables, and the names, types and number of values of the extra columns."""
+    unknown = set(raw.columns) - set(RESPONSE_SCHEMA.names)
+    extras = {name: kind for name, kind in sorted(clean.dtypes) if name in unknown}
+    values = sum((F.count(column(name)) for name in extras), F.lit(0).cast("long"))
+    return side_by_side(findings, clean.agg(values.alias("extra_values"))).select(
+        "raw_rows",
+        F.lit(len(raw.columns)).alias("raw_columns"),
+        "clean_rows",
+        F.lit(len(clean.columns)).alias("clean_columns"),
+        F.lit("|".join(f"{name}:{kind}" for name, kind in extras.items())).alias("extra_columns"),
+        "extra_values",
+        *findings.drop("raw_rows", "clean_rows").columns,
+    )

@@ -17,6 +17,7 @@ RESPONSES = "survey_responses"
 LATER_EXTRACT = "later_extract"
 EXPORT_LINES = "export_lines"
 DELIVERY_FILES = "delivery_files"
+BRANCH_DELIVERIES = "branch_deliveries"
 COUNTRY_INDEX = "country_index"
 INDUSTRY_BENCHMARKS = "industry_benchmarks"
 
@@ -25,6 +26,7 @@ SCHEMAS = {
     LATER_EXTRACT: RESPONSE_SCHEMA,
     EXPORT_LINES: "line_id long, file_name string, line_no long, line string",
     DELIVERY_FILES: "file_path string, content binary",
+    BRANCH_DELIVERIES: "file_path string, content binary",
     COUNTRY_INDEX: "country string, readiness_index double, income_per_head_usd double, policy_stance string",
     INDUSTRY_BENCHMARKS: (
         "industry string, benchmark_adoption_rate double, benchmark_maturity_score double, "
@@ -48,6 +50,12 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RESPONSES)
 
 
+def clean_store(spark: SparkSession) -> Store | None:
+    """Return the store that holds the clean table already, if the session names one."""
+    root = spark.conf.get(CLEAN_STORE_SETTING, None)
+    return Store(spark, root) if root else None
+
+
 def read_clean(
     spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, reused: bool = False
 ) -> DataFrame:
@@ -55,7 +63,7 @@ def read_clean(
 
     The raw responses are cleaned on the fly, unless the session names a store that holds the clean table already.
     """
-    if root := spark.conf.get(CLEAN_STORE_SETTING, None):
-        return Store(spark, root).read(CLEAN).select(*(columns or ["*"]))
+    if store := clean_store(spark):
+        return store.read(CLEAN).select(*(columns or ["*"]))
     clean = clean_responses(spark.read.schema(RESPONSE_SCHEMA).parquet(table_path(data_dir, RESPONSES)), columns)
     return materialize(clean) if reused else clean

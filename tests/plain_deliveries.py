@@ -3,7 +3,9 @@
 import csv
 import io
 import zipfile
+import zlib
 from collections import defaultdict
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -29,11 +31,11 @@ def _choose(files: dict[str, bytes]) -> tuple[str, bytes]:
         return "zip", zipfile.ZipFile(io.BytesIO(files["archive.zip"])).read("responses.csv")
     except KeyError:
         return "member_missing", b""
-    except zipfile.BadZipFile:
+    except (zipfile.BadZipFile, zlib.error):
         return "unreadable_archive", b""
 
 
-def _typed(record: dict) -> dict | None:
+def typed(record: dict) -> dict | None:
     try:
         texts = {field: record.get(field.name) or "" for field in RESPONSE_SCHEMA}
         return {
@@ -44,16 +46,69 @@ def _typed(record: dict) -> dict | None:
         return None
 
 
-def read_plainly(path: Path) -> tuple[list[dict], list[tuple]]:
-    """Return the accepted responses, each with its folder first, and the manifest."""
+def chosen_files(path: Path) -> Iterator[tuple[str, str, bytes]]:
+    """Yield each folder with its status and the content of the file to read."""
     folders = defaultdict(dict)
     for file in pq.read_table(path).to_pylist():
-        folder, name = file["file_path"].split("/", 1)
+        folder, name = file["file_path"].split("/", 1) if "/" in file["file_path"] else ("", file["file_path"])
         folders[folder][name] = file["content"]
+    return ((folder, *_choose(files)) for folder, files in folders.items())
+
+
+def _strict_record(text: str, at: int) -> tuple[int, list[str]] | None:
+    """Read one RFC 4180 record character by character. Return where it ends and its fields, or None if it is broken."""
+    fields, state = [""], "start"
+    while at < len(text) and (state == "quoted" or not text.startswith(("\n", "\r\n"), at)):
+        character, at = text[at], at + 1
+        if character == '"' and state != "plain":
+            fields[-1] += '"' * (state == "closed")
+            state = "closed" if state == "quoted" else "quoted"
+        elif state == "quoted":
+            fields[-1] += character
+        elif character == ",":
+            fields, state = [*fields, ""], "start"
+        elif state == "closed" or character in '"\r':
+            return None
+        else:
+            fields[-1], state = fields[-1] + character, "plain"
+    return None if state == "quoted" else (at, fields)
+
+
+def plain_records(text: str) -> Iterator[tuple[int, str, list[str] | None]]:
+    """Yield the first line number, text and fields of each record. A broken line has no fields."""
+    at, line_no = 0, 1
+    while at < len(text):
+        line_end = text.find("\n", at)
+        broken_end = len(text) if line_end < 0 else line_end - text.startswith("\r", line_end - 1)
+        end, fields = _strict_record(text, at) or (broken_end, None)
+        if end > at:
+            yield line_no, text[at:end], fields
+        line_no += text.count("\n", at, end) + 1
+        at = end + 1 + text.startswith("\r", end)
+
+
+def checked_records(path: Path) -> Iterator[tuple[str, int, str, str | None, str | None, dict]]:
+    """Yield (folder, line_no, text, reason, bad_column, fields by name) for every record."""
+    for folder, _, content in chosen_files(path):
+        records = plain_records(content.decode("utf-8-sig"))
+        *_, names = next(records, [[]])
+        for line_no, text, fields in records:
+            named = dict(zip(names, fields or []))
+            unfit = next((name for name in named if not typed({name: named[name]})), None) if not typed(named) else None
+            misshapen = "broken_quoting" if fields is None else "too_many_fields" if len(fields) > len(names) else None
+            yield folder, line_no, text, misshapen or unfit and "bad_value", None if misshapen else unfit, named
+
+
+def reject_plainly(path: Path) -> list[tuple]:
+    """Return (folder, line_no, text, reason, bad_column) for the rejected records."""
+    return [record[:5] for record in checked_records(path) if record[3]]
+
+
+def read_plainly(path: Path) -> tuple[list[dict], list[tuple]]:
+    """Return the accepted responses of soundly quoted files, each with its folder first, and the manifest."""
     responses, manifest = [], []
-    for folder, files in folders.items():
-        status, content = _choose(files)
-        records = [_typed(record) for record in csv.DictReader(io.StringIO(content.decode("utf-8-sig"), newline=""))]
+    for folder, status, content in chosen_files(path):
+        records = [typed(record) for record in csv.DictReader(io.StringIO(content.decode("utf-8-sig"), newline=""))]
         responses += [{"folder": folder} | record for record in records if record]
         manifest.append((folder, status, len(records) - records.count(None), records.count(None)))
     return responses, manifest

@@ -2,43 +2,74 @@
 
 import io
 import logging
+import random
+import tracemalloc
 import zipfile
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyframe.plans.loads import delivery_load, delivery_manifest
+from tallyframe.plans.loads import delivery_load, delivery_manifest, delivery_rejected_records
 from tallyframe.runtime import local_table
-from tallyframe.sources.deliveries import parse_deliveries, read_delivery_folders
+from tallyframe.sources.deliveries import DeliveredFiles, parse_deliveries, read_delivery_folders
 from tallyframe.sources.store import Store
-from tallyframe.sources.unpacking import open_member, split_records
+from tallyframe.sources.unpacking import BLOCK_BYTES, cut_blocks, open_member
 from tests.awkward_data import csv_line
-from tests.plain_deliveries import read_plainly
+from tests.plain_deliveries import plain_records, read_plainly, reject_plainly
 from tests.support import assert_rows, zipped
 
 
-def parse(spark, files: dict[str, bytes]):
-    table = local_table(spark, files.items(), "file_path string, content binary")
-    return parse_deliveries(table, StructType.fromDDL("n long, text string"), "data.csv", "data.zip").materialized()
+def parse(spark, files: dict[str, bytes] | DeliveredFiles):
+    if isinstance(files, dict):
+        files = DeliveredFiles(local_table(spark, files.items(), "file_path string, content binary"))
+    return parse_deliveries(files, StructType.fromDDL("n long, text string"), "data.csv", "data.zip")
+
+
+def records_in_blocks(text: str, block_bytes: int) -> list[str]:
+    blocks = list(cut_blocks(lambda: io.BytesIO(text.encode()), block_bytes))
+    assert b"".join(blocks) == text.encode()
+    return [record for block in blocks for _, record, _ in plain_records(block.decode())]
 
 
 @settings(deadline=None, derandomize=True)
 @given(
     records=st.lists(st.lists(st.text('a",\r\né'), min_size=2, max_size=3)),
     ending=st.sampled_from(["\n", "\r\n"]),
-    read_chars=st.integers(1, 9),
+    block_bytes=st.integers(1, 9),
 )
-def test_written_records_are_found_again(records, ending, read_chars):
+def test_written_records_are_found_again(records, ending, block_bytes):
     lines = [csv_line(record) for record in records]
-    assert list(split_records(io.BytesIO(ending.join(lines).encode()), read_chars)) == lines
+    assert records_in_blocks(ending.join(lines), block_bytes) == lines
 
 
 @settings(deadline=None, derandomize=True, max_examples=500)
 @given(st.text('a",\r\n', max_size=30), st.integers(1, 9))
-def test_even_broken_text_splits_alike_however_it_is_read(text, read_chars):
-    assert list(split_records(io.BytesIO(text.encode()), read_chars)) == list(split_records(io.BytesIO(text.encode())))
+def test_even_broken_text_splits_alike_however_it_is_read(text, block_bytes):
+    assert records_in_blocks(text, block_bytes) == [record for _, record, _ in plain_records(text)]
+
+
+def test_an_unclosed_quote_does_not_buffer_the_rest_of_the_file():
+    content = b'1,"open\n' + (b"2," + b"x" * 1000 + b"\n") * 30_000
+    tracemalloc.start()
+    try:
+        assert sum(map(len, cut_blocks(lambda: io.BytesIO(content)))) == len(content)
+        assert tracemalloc.get_traced_memory()[1] < 5 * BLOCK_BYTES
+    finally:
+        tracemalloc.stop()
+
+
+def test_random_text_is_split_and_numbered_as_by_a_plain_reader(spark):
+    rng = random.Random(1)
+    texts = {str(i): "a,b\n" + "".join(rng.choices('a",\r\n', [3, 3, 1, 1, 3], k=25)) for i in range(300)}
+    rows = parse(spark, {f"{folder}/data.csv": text.encode() for folder, text in texts.items()}).records().rows
+    wanted = [
+        (folder, line_no, record if fields is None else None)
+        for folder, text in texts.items()
+        for line_no, record, fields in list(plain_records(text))[1:]
+    ]
+    assert_rows(rows.selectExpr("folder", "line_no", "if(reason = 'broken_quoting', line, NULL)"), wanted)
 
 
 def test_no_damage_to_an_archive_raises_or_yields_wrong_bytes():
@@ -48,8 +79,8 @@ def test_no_damage_to_an_archive_raises_or_yields_wrong_bytes():
         archive[:i] + bytes([byte ^ bits]) + archive[i + 1 :] for i, byte in enumerate(archive) for bits in (1, 255)
     ]
     for damaged in flipped + [archive[:i] for i in range(len(archive))]:
-        status, stream = open_member(damaged, "data.csv")
-        assert stream.read() == (content if status == "zip" else b"")
+        status, open_file = open_member(lambda: io.BytesIO(damaged), "data.csv")
+        assert open_file().read() == (content if status == "zip" else b"")
 
 
 def test_each_folder_uses_its_best_source_or_says_why_it_has_none(spark, either_size):
@@ -88,23 +119,60 @@ def test_columns_match_by_name_and_a_broken_line_spoils_only_itself(spark):
     files = {"a/data.csv": reordered.encode("utf-8-sig"), "b/data.csv": b"n\n5\n6,surplus\n"}
     records = parse(spark, files).records()
     assert_rows(records.accepted(), [(1, "two\r\nlines"), (3, "ok"), (None, "short"), (5, None)])
-    rejected = records.rejected().select("folder", "record_no", "reason")
-    assert_rows(rejected, [("a", 2, "broken_quoting"), ("a", 4, "too_many_fields"), ("b", 2, "too_many_fields")])
-
-
-def test_real_files_are_named_by_their_path_below_the_root(spark, tmp_path):
-    for name in ("stray.txt", "a b/data.csv", "a b/old/data.csv"):
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_bytes(b"n")
-    assert_rows(read_delivery_folders(spark, f"{tmp_path}/"), [("a b/data.csv", b"n"), ("a b/old/data.csv", b"n")])
+    rejected = records.rejected().select("folder", "line_no", "reason")
+    assert_rows(rejected, [("a", 5, "broken_quoting"), ("a", 7, "too_many_fields"), ("b", 3, "too_many_fields")])
+
+
+def test_real_folders_are_all_accounted_for(spark, tmp_path):
+    root = tmp_path / "drops 100%"
+    files = {
+        "data.zip": zipped({"data.csv": b"n\n1"}),
+        "a b/data.csv": b"n\n2",
+        "a b/old/data.csv": b"n\n9",
+        "_late/data.csv": b"n\n3",
+        ".hidden/data.zip": b"",
+        "emptied/data.csv": b"",
+        "emptied/data.zip": zipped({"data.csv": b"n\n9"}),
+    }
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    (root / "nothing").mkdir()
+
+    deliveries = parse(spark, read_delivery_folders(spark, f"{root}/"))
+    assert_rows(deliveries.records().accepted("folder").drop("text"), [("", 1), ("a b", 2), ("_late", 3)])
+    statuses = {"": "zip", ".hidden": "unreadable_archive", "nothing": "no_data"}
+    statuses |= dict.fromkeys(["a b", "_late", "emptied"], "csv")
+    assert_rows(deliveries.manifest().select("folder", "status"), list(statuses.items()))
+
+
+def test_columns_outside_the_schema_are_typed_from_all_accepted_values(spark):
+    files = {
+        "a/data.csv": b"n,Cost (est.),code,whole,unused\n1,1.50,007,3,\nbad,1,1,x,x",
+        "b/data.csv": b"code,Cost (est.),folder\nB7,2,NA",
+    }
+    table = parse(spark, files).in_own_layout()
+    kinds = {"n": "bigint", "Cost (est.)": "double", "code": "string", "folder": "double", "unused": "double"}
+    assert table.dtypes == [*kinds.items(), ("whole", "bigint")]
+    assert_rows(table, [(1, 1.5, "007", None, None, 3), (None, 2.0, "B7", None, None, None)])
 
 
-def test_one_huge_file_is_parsed_by_many_tasks(spark, configure):
+@pytest.mark.parametrize("on_disk", [False, True])
+def test_one_huge_file_is_parsed_by_many_tasks(spark, configure, tmp_path, on_disk):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     text = "n,text\n" + "".join(f'{no},"{"x" * 100}\n"\n' for no in range(1, 30_001))
-    rows = parse(spark, {"huge/data.zip": zipped({"data.csv": text.encode()})}).records().accepted("record_no")
-    assert rows.where("record_no = n").count() == 30_000
-    assert rows.select(F.spark_partition_id()).distinct().count() > 3
+    archive = zipped({"data.csv": text.encode()})
+    (tmp_path / "data.zip").write_bytes(archive)
+    files = read_delivery_folders(spark, str(tmp_path)) if on_disk else {"huge/data.zip": archive}
+    rows = parse(spark, files).records().accepted("line_no")
+    assert rows.where("line_no = 2 * n").count() == 30_000
+    assert sum("kind=record" in file for file in rows.inputFiles()) > 3
+
+
+def test_the_sample_rejections_are_those_of_a_plain_reader(spark, data_root):
+    data_dir, tables = data_root / "sf0.01", ("delivery_files", "branch_deliveries")
+    wanted = [(table, *row) for table in tables for row in reject_plainly(data_dir / f"{table}.parquet")]
+    assert_rows(delivery_rejected_records(spark, str(data_dir)), wanted)
 
 
 def test_the_sample_deliveries_load_as_a_plain_reader_reads_them(spark, data_root, tmp_path, caplog):

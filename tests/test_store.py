@@ -5,11 +5,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyframe.operators.versions import count_changes
+from tallyframe.operators.versions import count_changes, merge_newest
 from tallyframe.runtime import local_table
 from tallyframe.sources.store import Store
 from tallyframe.survey import loading
-from tests.support import assert_rows, response, response_frame, rows_of
+from tests.support import assert_rows, plan_of, response, response_frame, rows_of
 
 
 @pytest.fixture
@@ -92,6 +92,20 @@ def test_a_merge_keeps_the_newest_version_and_can_be_repeated(spark, store, eith
         assert_rows(remarks.where("origin = 'later'"), [(2, None), (3, "b"), (6, "new")])
 
 
+def test_a_merge_does_not_shuffle_the_stored_table(spark, store, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    extract = response_frame(spark, [response(response_id=i) for i in range(100)])
+    loading.start_merged_table(extract, "first", store)
+    configure("spark.sql.shuffle.partitions", "13")
+    assert len(loading.merge_extract(extract, "later", store).inputFiles()) == store.buckets("raw").count == 8
+
+    held = Store(spark, store.root).read("raw")
+    merged = merge_newest(held, extract.withColumn("origin", F.lit("third")), "response_id", "submitted_at", buckets=8)
+    down_to_the_stored_table, scan, _ = plan_of(merged).partition("FileScan parquet")
+    assert scan and "Exchange" not in down_to_the_stored_table
+    assert not spark.catalog.listTables("default", "tallyframe_*")
+
+
 def test_a_changed_row_counts_as_removed_and_added(spark):
     before = local_table(spark, [("a", 1), ("a", None), ("a", None), (None, 3)], "key string, x long")
     after = local_table(spark, [("a", 2), ("a", None), ("b", 3)], "key string, x long")

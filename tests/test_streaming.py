@@ -3,19 +3,22 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyframe.cli import main
 from tallyframe.operators.outliers import Fences
+from tallyframe.plans.catalog import all_jobs
 from tallyframe.sources.store import Store
 from tallyframe.streaming.settings import STATE_PARTITIONS_SETTING
 from tallyframe.streaming.sinks import StoreSink
 from tallyframe.streaming.sources import REPLAY_BATCHES, replay_table, stream_lines, stream_rows
 from tallyframe.survey import monitoring
 from tallyframe.survey.schema import RESPONSE_SCHEMA
-from tests.awkward_data import csv_line
-from tests.support import assert_rows, response, response_frame, write_responses
+from tallyframe.survey.tables import EXPORT_LINES, LATER_EXTRACT, RESPONSES
+from tests.awkward_data import csv_line, write_awkward_folder
+from tests.support import assert_rows, assert_same_table, in_duckdb, response, response_frame, write_responses
 
 
 class Inbox:
@@ -86,12 +89,45 @@ def test_a_stop_between_two_tables_loses_and_doubles_nothing(inbox, monkeypatch)
             raise OSError("made-up outage")
         append(store, name, *arguments)
 
-    inbox.deliver(response(response_id=1), response(response_id=2, num_employees=0))
+    def ingest():
+        sink = StoreSink(Store(inbox.spark, inbox.output))
+        return monitoring.ingest_export(stream_lines(inbox.spark, str(inbox.folder)), sink)
+
+    (inbox.folder / "export.csv").write_text(f"{csv_line(RESPONSE_SCHEMA.names)}\n1\nunreadable\n")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Store, "append", fail_on_quarantine)
-        inbox.run(monitoring.land_responses)
-    landed = inbox.run(monitoring.land_responses)
-    assert_rows(landed, [(1, 1, "accepted", 1e5, False), (2, 1, "quarantined", None, None)])
+        ingest()
+    assert_rows(ingest().select("accepted_rows", "rejected_rows"), [(1, 1)])
+
+
+def raise_staff_alerts(responses, sink):
+    return monitoring.raise_outlier_alerts(responses, {"num_employees": Fences(1.0, 50.0)}, sink)
+
+
+@pytest.mark.parametrize(
+    "monitor, columns, wanted",
+    [
+        (monitoring.land_responses, ["response_id", "status"], [(1, "accepted"), (2, "quarantined"), (3, "accepted")]),
+        (monitoring.track_adoption_by_size, ["row_count", "high_count", "rate"], [(2, 1, 0.5)]),
+        (monitoring.track_stage_statistics, ["ai_adoption_stage", "n"], [("pilot", 1), ("full", 1)] * 5),
+        (raise_staff_alerts, ["response_id", "side"], [(1, "high"), (2, "low"), (3, "high")]),
+    ],
+)
+def test_a_lost_commit_loses_and_doubles_nothing(inbox, monitor, columns, wanted):
+    inbox.deliver(response(response_id=1), response(response_id=2, num_employees=0))
+    inbox.run(monitor)
+    inbox.forget_last_commit()
+    inbox.deliver(response(response_id=3, ai_adoption_stage="full"))
+    assert_rows(inbox.run(monitor).select(columns), wanted)
+
+
+def test_many_batches_of_appends_make_one_folder(spark, inbox):
+    for response_id in range(25):
+        inbox.deliver(response(response_id=response_id))
+    inbox.run(raise_staff_alerts)
+    store = Store(spark, inbox.output)
+    assert store.tables() == ["outlier_alerts"] and len(store.folders("outlier_alerts")) == 1
+    assert_rows(store.read("outlier_alerts").select("response_id"), [(i,) for i in range(25)])
 
 
 def test_a_stream_refuses_a_table_that_its_checkpoint_does_not_account_for(spark, inbox):
@@ -158,12 +194,33 @@ def test_real_csv_files_are_ingested_once_with_their_line_numbers(spark, inbox):
     assert_rows(store.read("quarantine").select("line_no", "reason"), [(4, "broken_quoting")])
 
 
-@pytest.mark.parametrize("files", [1, 12])
-def test_a_replay_comes_in_several_batches_and_copies_only_a_table_of_few_files(spark, tmp_path, files):
-    spark.range(0, 120, 1, files).write.parquet(str(tmp_path / "table"))
+@pytest.mark.parametrize("files", [1, 11, 12])
+def test_a_replay_comes_in_several_batches_and_resumes_with_the_rows_added_since(spark, tmp_path, files):
     store = Store(spark, str(tmp_path / "output"))
-    stream = replay_table(str(tmp_path / "table"), "id long", store.section("staging"))
-    replayed = StoreSink(store).append(stream, "ids")
-    assert_rows(replayed, [(i,) for i in range(120)])
-    assert len(store.folders("ids")) == REPLAY_BATCHES
-    assert bool(store.section("staging").tables()) == (files == 1)
+    for start, end, parts in ((0, 120, files), (120, 200, 1)):
+        spark.range(start, end, 1, parts).write.mode("append").parquet(str(tmp_path / "table"))
+        stream = replay_table(str(tmp_path / "table"), "id long", store.section("staging"))
+        assert_rows(StoreSink(store).append(stream, "ids"), [(i,) for i in range(end)])
+        assert len(list(tmp_path.glob("output/_checkpoints/ids/commits/[0-9]*"))) >= REPLAY_BATCHES
+
+
+def test_every_backfill_that_is_resumed_on_grown_tables_equals_its_statement(spark, tmp_path, configure):
+    configure(STATE_PARTITIONS_SETTING, "1")
+    whole = write_awkward_folder(tmp_path)
+    jobs = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
+
+    def resume(name: str):
+        data_dir = tmp_path / name
+        for half in range(2):
+            for table in (RESPONSES, LATER_EXTRACT, EXPORT_LINES):
+                rows = pq.read_table(whole / f"{table}.parquet")
+                # The history that sets the fences of the alerts does not grow.
+                middle = len(rows) if (name, table) == ("stream_outlier_alerts", RESPONSES) else len(rows) // 2
+                (data_dir / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
+                pq.write_table([rows[:middle], rows[middle:]][half], data_dir / f"{table}.parquet" / f"{half}.parquet")
+            result = jobs[name](spark, str(data_dir), str(data_dir / "output")).toArrow()
+        return result
+
+    with ThreadPoolExecutor(4) as pool:
+        for name, result in zip(jobs, pool.map(resume, jobs)):
+            assert_same_table(result, in_duckdb(name, whole))

@@ -1,17 +1,26 @@
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tallyframe.cli import main
 from tallyframe.plans.catalog import all_jobs
-from tallyframe.plans.loads import survey_study_run
+from tallyframe.plans.loads import own_layout_study, survey_study_run
 from tallyframe.plans.sql import has_statement
 from tallyframe.sources.store import Store
 from tallyframe.survey import study
 from tallyframe.survey.schema import RESPONSE_SCHEMA
 from tests.awkward_data import csv_line
-from tests.plain_deliveries import read_plainly
-from tests.support import assert_rows, assert_same_table, in_duckdb, response, write_responses, zipped
+from tests.plain_deliveries import checked_records, read_plainly
+from tests.support import assert_rows, assert_same_table, in_duckdb, response, rows_of, write_responses, zipped
+
+MATRICES = {
+    "wide_correlations": ("correlation_matrix", "measure_a", "measure_b", "r"),
+    "wide_stage_means": ("stage_profile", "ai_adoption_stage", "measure", "mean"),
+    "wide_stage_scores": ("stage_profile", "ai_adoption_stage", "measure", "z"),
+    "wide_observed_counts": ("size_adoption_crosstab", "company_size", "high_adoption", "observed"),
+    "wide_expected_counts": ("size_adoption_crosstab", "company_size", "high_adoption", "expected"),
+}
 
 
 def test_findings_and_reports_agree_with_sql_on_the_delivered_rows(spark, data_root, tmp_path):
@@ -36,7 +45,11 @@ def test_findings_and_reports_agree_with_sql_on_the_delivered_rows(spark, data_r
     assert_rows(survey_study_run(spark, str(data_root / "sf0.01"), str(tmp_path / "out")), [wanted])
     reports = Store(spark, str(tmp_path / "out" / "reports"))
     unstated = [name for name in reports.tables() if not has_statement(name)]
-    assert unstated == ["findings", "pair_grid", "plot_sample", "scatter_jitter_points"]
+    assert unstated == ["findings", "pair_grid", "plot_sample", "scatter_jitter_points", *sorted(MATRICES)]
+    for name, (report, row, across, value) in MATRICES.items():
+        wanted = in_duckdb(report, tmp_path).to_pandas().pivot(index=row, columns=across, values=value)
+        found = reports.read(name).select(row, *map(str, wanted.columns))
+        assert_rows(found, rows_of(pa.table(wanted.rename(columns=str).reset_index())))
     for name in filter(has_statement, reports.tables()):
         assert_same_table(reports.read(name), in_duckdb(name, tmp_path))
 
@@ -67,6 +80,35 @@ def test_a_study_of_real_folders_can_be_restarted_after_a_stop(spark, tmp_path,
     assert_rows(output.section("reports").read("findings"), [(3, 2, 0, 0, 0, 0.5, 0, 0, *[None] * 5, 0.0, False)])
 
 
+def test_a_lone_archive_is_studied_with_its_own_columns(spark, tmp_path):
+    # The extra columns are named like some that the reports add.
+    names = [*sorted(study.NEEDED_COLUMNS), "Cost (est.)", "position", "item"]
+    rows = [response() | {"Cost (est.)": cost, "position": 7, "item": "NA"} for cost in ("1.5", "1.50", "2")]
+    text = "\n".join(map(csv_line, [names, *([row[name] for name in names] for row in rows)]))
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "archive.zip").write_bytes(zipped({"responses.csv": text.encode()}))
+
+    findings = study.run_study(spark, str(tmp_path / "in"), str(tmp_path / "out"), own_layout=True).first()
+    assert findings[:7] == (3, len(names), 2, len(names) + 1, "Cost (est.):double|item:double|position:bigint", 4, 1)
+    assert_rows(Store(spark, tmp_path / "out" / "etl").read("clean").select("`Cost (est.)`"), [(1.5,), (2.0,)])
+
+
+def test_the_study_of_the_branches_takes_in_what_a_plain_reader_accepts(spark, data_root):
+    records = checked_records(data_root / "sf0.01" / "branch_deliveries.parquet")
+    accepted = [fields for *_, reason, _, fields in records if not reason]
+    names = {name for fields in accepted for name in fields}
+    findings = own_layout_study(spark, str(data_root / "sf0.01")).first()
+    assert (findings.raw_rows, findings.raw_columns) == (len(accepted), len(names))
+    extras = [entry.rpartition(":")[0] for entry in findings.extra_columns.split("|")]
+    assert extras == sorted(names - set(RESPONSE_SCHEMA.names))
+
+
+def test_a_study_names_the_columns_that_it_needs_and_does_not_find(spark, tmp_path):
+    (tmp_path / "responses.csv").write_text("response_id\n1\n")
+    with pytest.raises(ValueError, match="ai_adoption_stage"):
+        study.run_study(spark, str(tmp_path), None, own_layout=True)
+
+
 def test_a_study_without_any_responses_fails_before_it_replaces_tables(spark, tmp_path):
     (tmp_path / "in" / "first").mkdir(parents=True)
     (tmp_path / "in" / "first" / "notes.txt").write_text("nothing yet")
