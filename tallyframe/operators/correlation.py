@@ -12,6 +12,9 @@ from tallyframe.operators.gaps import complete_rows
 from tallyframe.operators.ordering import mid_ranks, position_in_short_list
 from tallyframe.runtime import local_table
 
+# Correlations this close differ only by rounding, and count as equally strong.
+ROUNDING = 1e-14
+
 
 def _correlations(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Return the upper triangle and diagonal. Without ``by``, pairs that share no row are listed too."""
@@ -50,12 +53,15 @@ def rank_correlation_grid(df: DataFrame, measures: Sequence[str]) -> DataFrame:
 def ranked_pairs(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Return (measure_a, measure_b, n, r, position) for each pair, by descending strength, names in sorted order."""
     pairs = _correlations(df, sorted(measures)).where(F.col("index_a") < F.col("index_b"))
-    position = position_in_short_list(F.abs("r").desc_nulls_last(), "index_a", "index_b")
-    return pairs.select("measure_a", "measure_b", "n", "r", position.alias("position"))
+    by_strength = Window.orderBy(F.abs("r").desc_nulls_last())
+    stepped = pairs.withColumn("is_weaker", F.lag(F.abs("r")).over(by_strength) - F.abs("r") > ROUNDING)
+    tiered = stepped.withColumn("tier", F.count_if("is_weaker").over(by_strength))
+    position = position_in_short_list(F.isnull("r"), "tier", "index_a", "index_b")
+    return tiered.select("measure_a", "measure_b", "n", "r", position.alias("position"))
 
 
 def strongest_pair(
-    df: DataFrame, measures: Sequence[str], by: Sequence[str] = (), min_rows: int = 2, tie_margin: float = 0.0
+    df: DataFrame, measures: Sequence[str], by: Sequence[str] = (), min_rows: int = 2, tie_margin: float = ROUNDING
 ) -> DataFrame:
     """Return (``by``..., measure_a, measure_b, n, r) for the pair with the largest absolute r in each group.
 

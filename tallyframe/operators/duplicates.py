@@ -26,9 +26,13 @@ def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame
     return df.select(*map(quoted, keep), fingerprint(df.columns).alias("_row")).distinct().drop("_row")
 
 
-def count_duplicates(df: DataFrame) -> DataFrame:
-    """Return one row: ``row_count``, and the ``duplicate_rows`` among them that repeat another row."""
-    copies = df.groupBy(fingerprint(df.columns).alias("_row")).count()
+def count_duplicates(df: DataFrame, merged: bool = False) -> DataFrame:
+    """Return one row: ``row_count``, and the ``duplicate_rows`` among them that repeat another row.
+
+    With ``merged``, the figures are those of the table's distinct rows, which need not be shuffled whole for this.
+    """
+    marks = df.select(fingerprint(df.columns).alias("_row"))
+    copies = (distinct_rows(marks) if merged else marks).groupBy("_row").count()
     rows = F.zeroifnull(F.sum("count"))
     return copies.agg(rows.alias("row_count"), (rows - F.count("*")).alias("duplicate_rows"))
 

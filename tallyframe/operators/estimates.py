@@ -9,7 +9,7 @@ from tallyframe.functions.columns import number, quoted
 from tallyframe.operators.gaps import complete_rows, nan_to_null
 from tallyframe.operators.outliers import fences_by_measure, fences_from
 from tallyframe.operators.quantiles import QUARTILES
-from tallyframe.operators.reshape import with_placeholders
+from tallyframe.operators.reshape import stacked, with_placeholders
 from tallyframe.operators.summary import per_measure, quartiles_by_measure
 
 # A KLL sketch (Karnin, Lang and Liberty, 2016) of this size misplaces a rank by under 0.04% of n, 99 times in 100.
@@ -92,9 +92,11 @@ def estimate_distinct_cube(df: DataFrame, counted: str, keys: Sequence[str]) ->
     """Return (``keys``..., row_count, distinct_estimate) for every subset of the keys; a null key marks a total.
 
     Rows with a null key or value are left out. Totals are unions of the finest sketches, so the table is read once
-    and a value found in several groups counts once.
+    and a value found in several groups counts once. The overall total has a row even if no other does.
     """
     groups = [quoted(key) for key in keys]
     hashes = complete_rows(df, [counted, *keys]).select(*groups, _hashed(counted))
     finest = _by_lane(hashes, *groups).agg(_distinct_sketch(counted).alias("part"))
-    return finest.select(*groups, "part.*").cube(*groups).agg(F.sum("n").alias("row_count"), _distinct_estimate())
+    cube = finest.select(*groups, "part.*").cube(*groups).agg(F.sum("n").alias("row_count"), _distinct_estimate())
+    with_total = stacked(cube, df.sparkSession.range(0, 1, 1, 1).select()).groupBy(*groups)
+    return with_total.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in ("row_count", "distinct_estimate")))

@@ -48,8 +48,9 @@ def level_dictionary(df: DataFrame, categories: Sequence[str]) -> DataFrame:
 def spelling_variants(df: DataFrame, categories: Sequence[str]) -> DataFrame:
     """List (column_name, level, row_count, usual_level, usual_count) for the stray spellings of each column's levels.
 
-    A level is stray if it differs only in case, outer spaces or Unicode form from a more frequent one. Among equally
-    frequent spellings, the first by code point is the usual one.
+    A level is stray if, with outer spaces (not tabs) removed, it equals a more frequent one in the case-insensitive
+    Unicode collation, which also ignores normal forms and invisible control characters. Among equally frequent
+    spellings, the first by code point is the usual one.
     """
     spellings = Window.partitionBy("column_name", F.collate(F.trim("level"), "UNICODE_CI"))
     usual_first = spellings.orderBy(F.desc("row_count"), "level")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, quoted
 from tallyframe.operators.joins import join_lookup
-from tallyframe.operators.reshape import melt_measures
+from tallyframe.operators.reshape import melt_measures, with_room_for
 from tallyframe.runtime import is_small, materialize
 
 
@@ -54,23 +54,54 @@ def with_position(df: DataFrame, order: Sequence[Column | str], within: Sequence
 def mid_ranks(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Replace the measures of each row by their ranks from 1. Equal values share the mean of their places.
 
-    Only the distinct values are sorted. A missing value has no rank.
+    All values are sorted into ranges together with their rows, so a frequent value spreads over many ranges. Only a
+    range's lowest and highest value can have equals elsewhere; the rest are ranked locally. Nulls have no rank.
     """
     rows = materialize(df.select(F.monotonically_increasing_id().alias("_row"), *map(quoted, measures)))
-    values = melt_measures(rows, measures, keep=["_row"])
-    counts = values.where(F.col("value").isNotNull()).groupBy("measure", "value").count()
-    places = with_running_total(counts, "last_place", F.col("count"), ["value"], within=["measure"])
-    ranks = places.select("measure", "value", (F.col("last_place") - (F.col("count") - 1) / 2).alias("rank"))
-    ranked = join_lookup(values, materialize(ranks), ["measure", "value"])
+    values = melt_measures(rows, measures, keep=["_row"]).repartitionByRange("measure", "value", "_row")
+    ranged = materialize(values.withColumn("_range", F.spark_partition_id()))
+
+    value = F.col("value")
+    in_range = Window.partitionBy("_range", "measure").orderBy(value.asc_nulls_last())
+    local_rank = F.col("before") + (F.rank().over(in_range) + F.count("*").over(in_range)) / 2
+    at_an_end = F.when(value == F.col("low"), F.col("low_rank")).when(value == F.col("high"), F.col("high_rank"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The ranges and measures are as many as the shuffle partitions and columns.
+    ranked = (
+        ranged.repartitionById(tasks, "_range")
+        .join(F.broadcast(_range_ends(ranged)), ["_range", "measure"], "left")
+        .withColumn("rank", at_an_end.when(value.isNotNull(), local_rank))
+    )
     of_each_measure = [F.max(F.when(F.col("measure") == name, F.col("rank"))).alias(name) for name in measures]
     return ranked.groupBy("_row").agg(*of_each_measure).drop("_row")
 
 
+def _range_ends(ranged: DataFrame) -> DataFrame:
+    """Give each range and measure the number of values ``before`` it, and its extremes with their ranks."""
+    keys, value = ["_range", "measure"], F.col("value")
+    extremes = ranged.groupBy(*keys).agg(F.min(value).alias("low"), F.max(value).alias("high"))
+    counts = [F.count_if(value == F.col(end)).alias(f"at_{end}") for end in ("low", "high")]
+    before = F.sum("size").over(Window.partitionBy("measure").orderBy("_range")) - F.col("size")
+    both_ends = "low, before, at_low, high, before + size - at_high, at_high"
+    equals = Window.partitionBy("measure", "value")
+    return (
+        ranged.join(F.broadcast(extremes), keys)
+        .groupBy(*keys, "low", "high")
+        .agg(F.count(value).alias("size"), *counts)
+        .withColumn("before", before)
+        .selectExpr("*", f"stack(2, {both_ends}) AS (value, below, equal)")
+        .withColumn("rank", (F.min("below").over(equals) + 1 + F.max(F.expr("below + equal")).over(equals)) / 2)
+        .groupBy(*keys, "before", "low", "high")
+        .agg(F.min("rank").alias("low_rank"), F.max("rank").alias("high_rank"))
+    )
+
+
 def first_rows(df: DataFrame, count: int = 5) -> DataFrame:
     """Return the lowest ``count`` rows with their ``position``, comparing columns in table order, nulls first.
 
     The first column alone is read to find the cut-off, which lets the scan of whole rows skip most of the files.
     """
+    df = with_room_for(df, "position")
     order = [quoted(name) for name in df.columns]
     leading = column(df.columns[0])
     cut_off = df.select(leading).orderBy(leading).limit(count).agg(F.max(leading)).first()[0]

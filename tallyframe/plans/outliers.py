@@ -10,7 +10,7 @@ from tallyframe.sources.store import Store
 from tallyframe.survey import exploration
 from tallyframe.survey.loading import CLEAN
 from tallyframe.survey.schema import COMPANY_QUARTER, INVESTMENT, REVENUE, SKEWED_MEASURES
-from tallyframe.survey.tables import read_clean
+from tallyframe.survey.tables import clean_store, read_clean
 
 
 def _skewed_measures_and_fences(
@@ -46,13 +46,16 @@ def company_history_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_outliers(clean, REVENUE, ["company_id"])
 
 
-def sensitivity_capped_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the clean table and return a copy of it that also has the skewed measures capped at their fences."""
-    store = Store(spark, output_dir).section("etl")
-    clean = store.replace(CLEAN, read_clean(spark, data_dir))
+def sensitivity_capped_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return a copy of the clean table that also has the skewed measures capped at their fences."""
+    if not (store := clean_store(spark)):
+        store = Store(spark)
+        store.replace(CLEAN, read_clean(spark, data_dir))
+    clean = store.read(CLEAN)
+    shape_before = clean.columns, clean.count()
     view = exploration.capped_view(clean, find_fences(clean, SKEWED_MEASURES))
-    stored = store.read(CLEAN)
-    if stored.columns != clean.columns or stored.count() != view.count():
+    afterwards = store.read(CLEAN)
+    if (afterwards.columns, afterwards.count()) != shape_before:
         raise RuntimeError("The stored clean table changed shape while its capped copy was being made.")
     return view
 

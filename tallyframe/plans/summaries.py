@@ -21,7 +21,7 @@ from tallyframe.survey.schema import (
     STAGE,
     SUMMARY_MEASURES,
 )
-from tallyframe.survey.tables import read_clean, read_raw
+from tallyframe.survey.tables import clean_store, read_clean, read_raw
 
 
 def descriptive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,8 @@ def histograms_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _numbered_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exploration.draw_plot_sample(clean_with_repeats(read_raw(spark, data_dir)))
+    rows = read_clean(spark, data_dir) if clean_store(spark) else clean_with_repeats(read_raw(spark, data_dir))
+    return exploration.draw_plot_sample(rows)
 
 
 def plot_sample(spark: SparkSession, data_dir: str) -> DataFrame:

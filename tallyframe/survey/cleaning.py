@@ -45,8 +45,8 @@ def audit_cleaning(raw: DataFrame, clean: DataFrame | None = None) -> DataFrame:
     """Return one row that accounts for every raw row, column and filled value. ``clean`` is made if not given."""
     raw = nan_to_null(raw)
     fills = medians(valid_responses(raw), SCORES)
-    if clean is None:
-        clean = distinct_rows(clean_with_repeats(raw, fills))
+    if still_to_merge := clean is None:
+        clean = clean_with_repeats(raw, fills)
 
     filled = [F.count_if(~is_invalid() & F.isnull(score)) for score, fill in fills.items() if fill is not None]
     before = raw.agg(
@@ -54,7 +54,7 @@ def audit_cleaning(raw: DataFrame, clean: DataFrame | None = None) -> DataFrame:
         F.count_if(is_invalid()).alias("invalid_removed"),
         sum(filled, F.lit(0).cast("long")).alias("cells_filled"),
     )
-    return side_by_side(before, count_duplicates(clean)).select(
+    return side_by_side(before, count_duplicates(clean, merged=still_to_merge)).select(
         "raw_rows",
         F.lit(len(raw.columns)).alias("raw_columns"),
         F.col("row_count").alias("clean_rows"),

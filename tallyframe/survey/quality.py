@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.columns import column
 from tallyframe.functions.hashing import fingerprint, row_hash
-from tallyframe.operators.duplicates import key_versions
-from tallyframe.operators.frequencies import value_counts
 from tallyframe.operators.reshape import stacked
-from tallyframe.operators.structure import present_counts
+from tallyframe.operators.structure import numeric_columns
 from tallyframe.operators.summary import DESCRIPTION, compare_ranges, describe
 from tallyframe.operators.validation import invalid_rows
 from tallyframe.survey.rules import (
@@ -19,7 +18,7 @@ from tallyframe.survey.rules import (
     recomputed_investment,
     validity_rules,
 )
-from tallyframe.survey.schema import EMPLOYEES, INVESTMENT, MATURITY, NUMERIC_COLUMNS, RESPONSE_ID, REVENUE, STAGE
+from tallyframe.survey.schema import EMPLOYEES, INVESTMENT, MATURITY, RESPONSE_ID, REVENUE, STAGE
 
 # The measures whose extremes the audit reports, and those whose raw and clean ranges are compared.
 AUDITED_RANGES = [EMPLOYEES, REVENUE, "ai_adoption_rate", MATURITY]
@@ -36,33 +35,38 @@ def _finding(check_name: str, subject: Column | str, value: Column) -> Column:
 
 
 def audit_responses(raw: DataFrame) -> DataFrame:
-    """Return (check_name, subject, value) for gaps, repeats, ranges, stages, validity and investment consistency."""
-    stages = value_counts(raw, STAGE).select(F.array(_finding("stage_rows", F.col(STAGE), F.col("row_count"))))
-    findings = [_audit_values(raw), _audit_repeats(raw), stages]
-    return stacked(*(listed.toDF("findings") for listed in findings)).select(F.inline("findings"))
-
-
-def _audit_values(raw: DataFrame) -> DataFrame:
-    """Make every check that needs no comparison between rows in a single aggregation."""
-    checks = F.array(
-        _finding("rows", "all", F.count("*")),
-        _finding("invalid_rows", "all", F.count_if(is_invalid())),
-        _finding("investment_mismatches", "all", F.count_if(has_investment_mismatch())),
+    """Return (check_name, subject, value) for gaps, repeats, ranges, stages, validity and investment consistency.
+
+    One scan reduces each row to the little that the checks need, and all of them read the same shuffle of that.
+    """
+    gaps = F.concat_ws(",", *(F.when(column(name).isNull(), str(place)) for place, name in enumerate(raw.columns)))
+    flags = is_invalid().alias("invalid_rows"), has_investment_mismatch().alias("investment_mismatches")
+    marks = fingerprint(raw.columns).alias("row"), gaps.alias("gaps")
+    versions = raw.groupBy(*marks, RESPONSE_ID, STAGE, *AUDITED_RANGES, *flags).count()
+
+    rows = F.zeroifnull(F.sum("count"))
+    totals = F.array(
+        _finding("rows", "all", rows),
+        _finding("duplicate_rows", "all", rows - F.count("*")),
+        *(
+            _finding(flag, "all", F.zeroifnull(F.sum(F.when(F.col(flag), F.col("count")))))
+            for flag in ("invalid_rows", "investment_mismatches")
+        ),
         *(_finding("min", name, F.min(name)) for name in AUDITED_RANGES),
         *(_finding("max", name, F.max(name)) for name in AUDITED_RANGES),
     )
-    totals = raw.agg(checks.alias("checks"), F.count("*").alias("rows"), present_counts(raw).alias("present"))
-    incomplete = F.map_entries(F.map_filter("present", lambda _, present: present < F.col("rows")))
-    gaps = F.transform(incomplete, lambda entry: _finding("missing", entry["key"], F.col("rows") - entry["value"]))
-    return totals.select(F.concat("checks", gaps))
-
-
-def _audit_repeats(raw: DataFrame) -> DataFrame:
-    return key_versions(raw, RESPONSE_ID).agg(
-        F.array(
-            _finding("duplicate_rows", "all", F.zeroifnull(F.sum("exact_repeats"))),
-            _finding("duplicate_ids", "all", F.zeroifnull(F.sum(F.col("row_count") - 1))),
-        )
+    ids = versions.groupBy(RESPONSE_ID).agg(rows.alias("count"))
+
+    def tally(check_name: str, subject: Column) -> Column:
+        return F.struct(F.lit(check_name).alias("check_name"), subject.alias("subject"))
+
+    names = F.lit(raw.columns)
+    missing = F.transform(F.split("gaps", ","), lambda place: tally("missing", F.get(names, place.try_cast("int"))))
+    tallied = versions.select("count", F.inline(F.array_append(missing, tally("stage_rows", F.col(STAGE)))))
+    return stacked(
+        versions.agg(totals.alias("findings")).select(F.inline("findings")),
+        ids.agg(_finding("duplicate_ids", "all", rows - F.count("*")).alias("finding")).select("finding.*"),
+        tallied.where(F.isnotnull("subject")).groupBy("check_name", "subject").agg(rows.cast("double").alias("value")),
     )
 
 
@@ -104,7 +108,7 @@ def mismatch_list(raw: DataFrame) -> DataFrame:
 
 def describe_numeric_columns(raw: DataFrame) -> DataFrame:
     """Give count, mean, deviation, range and exact quartiles of every numeric column."""
-    return describe(raw, NUMERIC_COLUMNS).select(F.col("measure").alias("column_name"), *DESCRIPTION)
+    return describe(raw, numeric_columns(raw.schema)).select(F.col("measure").alias("column_name"), *DESCRIPTION)
 
 
 def ranges_before_and_after(raw: DataFrame) -> DataFrame:

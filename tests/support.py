@@ -3,7 +3,9 @@
 import io
 import math
 import zipfile
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -109,6 +111,25 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Note the plan of every table that is collected, checkpointed or written meanwhile, in any thread."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def record(df, *arguments):
+            plans.append(plan_of(df))
+            return action(df, *arguments)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count", "toArrow"):
+            patch.setattr(frame, name, recording(getattr(frame, name)))
+        patch.setattr(frame, "write", property(recording(frame.write.fget)))
+        yield plans
+
+
 def run_selected_jobs(request: pytest.FixtureRequest, spark: SparkSession, data_dir: Path) -> dict[str, Future]:
     """Run the jobs that a module's selected tests name, several at a time, each to its rows and its plan."""
 
@@ -116,6 +137,7 @@ def run_selected_jobs(request: pytest.FixtureRequest, spark: SparkSession, data_
         result = all_jobs()[name](spark, str(data_dir))
         return result.toArrow(), plan_of(result)
 
-    names = {item.callspec.params["job"] for item in request.session.items if item.module is request.module}
+    selected = [item for item in request.session.items if item.module is request.module and "job" in item.fixturenames]
+    names = {item.callspec.params["job"] for item in selected}
     with ThreadPoolExecutor(5) as pool:
         return {name: pool.submit(run, name) for name in sorted(names)}

@@ -1,15 +1,18 @@
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators.duplicates import count_duplicates, key_versions
 from tallyframe.operators.gaps import fill_from_peers, fill_gaps, medians
+from tallyframe.plans import outliers, summaries
 from tallyframe.runtime import local_table
 from tallyframe.sources.store import Store
+from tallyframe.survey import exploration
 from tallyframe.survey.cleaning import audit_cleaning, clean_responses, valid_responses
-from tallyframe.survey.quality import mismatch_list, review_list
-from tallyframe.survey.tables import CLEAN_STORE_SETTING, read_clean
+from tallyframe.survey.quality import audit_responses, mismatch_list, review_list
+from tallyframe.survey.tables import CLEAN_STORE_SETTING, read_clean, read_raw
 from tests.support import assert_rows, plan_of, response, response_frame, rows_of
 
 
@@ -71,6 +74,34 @@ def test_a_stored_clean_table_is_read_in_just_the_needed_columns(spark, raw, tmp
     assert clean.count() == 4
 
 
+def test_the_quality_audit_scans_once_and_the_cleaning_audit_shuffles_only_fingerprints(spark, data_root):
+    def executed_steps(audit):
+        audit.collect()
+        return plan_of(audit).partition("== Initial Plan ==")[0]
+
+    raw = read_raw(spark, str(data_root / "sf0.001"))
+    assert executed_steps(audit_responses(raw)).count("FileScan") == 1
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+, \d+\)", executed_steps(audit_cleaning(raw))) == ["_row"]
+
+
+def test_the_capped_view_and_the_sample_read_a_stored_clean_table_and_leave_it_alone(spark, raw, tmp_path, configure):
+    store = Store(spark, tmp_path)
+    rows, folders = rows_of(store.replace("clean", clean_responses(raw))), store.folders("clean")
+    configure(CLEAN_STORE_SETTING, str(tmp_path))
+    assert outliers.sensitivity_capped_view(spark, "unused").count() == len(rows)
+    assert_rows(summaries.plot_sample(spark, "unused"), rows)
+    assert store.folders("clean") == folders
+
+
+def test_the_capped_view_notices_a_clean_table_that_changes_meanwhile(spark, raw, tmp_path, configure, monkeypatch):
+    store, capped_view = Store(spark, tmp_path), exploration.capped_view
+    store.replace("clean", clean_responses(raw))
+    configure(CLEAN_STORE_SETTING, str(tmp_path))
+    monkeypatch.setattr(exploration, "capped_view", lambda *arguments: store.replace("clean", capped_view(*arguments)))
+    with pytest.raises(RuntimeError, match="changed shape"):
+        outliers.sensitivity_capped_view(spark, "unused")
+
+
 def test_a_budget_without_employees_is_a_mismatch_unless_it_is_zero(spark):
     rows = [
         response(response_id=1, ai_investment_per_employee=1001.0),

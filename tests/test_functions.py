@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions import aggregates
 from tallyframe.functions.columns import any_of, clip, log_loss, look_up, number, one_of, round_half_even, utc_day
 from tallyframe.functions.hashing import fingerprint, uniform
-from tallyframe.functions.tails import chi_square_upper, student_t_two_sided
+from tallyframe.functions.tails import chi_square_upper, f_upper, student_t_two_sided
 from tallyframe.runtime import local_table
 
 
@@ -83,6 +83,11 @@ def test_t_tail_is_continuous_where_its_method_changes(spark):
     assert below == pytest.approx(above, rel=1e-8)
 
 
+def test_f_tail_is_continuous_where_its_method_changes(spark):
+    below, above = evaluate(spark, f_upper(F.lit(2.5), F.lit(3.0), F.col("x")), [1e7, 1e7 + 1])
+    assert below == pytest.approx(above, rel=1e-5)
+
+
 def test_chi_square_tail_matches_its_closed_form_and_floors_tiny_values(spark):
     *found, of_missing = evaluate(spark, chi_square_upper(F.col("x"), F.lit(2)), [0.0, 3.0, 50.0, 60.0, 1e12, None])
     assert found == pytest.approx([1.0, math.exp(-1.5), math.exp(-25), 0.0, 0.0], rel=1e-12, abs=0)

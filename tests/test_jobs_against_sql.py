@@ -5,7 +5,7 @@ import pytest
 from tallyframe.plans.catalog import all_jobs
 from tallyframe.plans.sql import has_statement
 from tests.awkward_data import write_awkward_folder
-from tests.support import assert_same_table, in_duckdb, run_selected_jobs
+from tests.support import assert_same_table, in_duckdb, recorded_plans, run_selected_jobs
 
 UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "collect_list", "percentile("]
 
@@ -16,13 +16,20 @@ def data_dir(request, data_root, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_dir):
-    return run_selected_jobs(request, spark, data_dir)
+def run(request, spark, data_dir):
+    with recorded_plans(spark) as plans:
+        return run_selected_jobs(request, spark, data_dir), plans
 
 
 @pytest.mark.parametrize("job", [name for name in all_jobs() if has_statement(name)])
-def test_job_equals_its_statement(outcomes, data_dir, job):
+def test_job_equals_its_statement(run, data_dir, job):
+    outcomes, _ = run
     table, plan = outcomes[job].result()
     assert table.num_rows > 0
     assert_same_table(table, in_duckdb(job, data_dir))
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+def test_no_step_on_the_way_is_unscalable(run):
+    _, plans = run
+    assert not [line for plan in plans for line in plan.splitlines() if any(step in line for step in UNSCALABLE_STEPS)]

@@ -10,8 +10,8 @@ from tallyframe.plans.sql import has_statement
 from tallyframe.survey.tables import LATER_EXTRACT, RESPONSES, SCHEMAS
 from tests.support import assert_same_table, in_duckdb, rows_of, run_selected_jobs, write_responses
 
-# The study is meant to fail without responses, and has tests of its own.
-JOBS = [name for name in all_jobs() if name != "survey_study_run"]
+# The studies are meant to fail without responses, and have tests of their own.
+JOBS = [name for name in all_jobs() if name not in ("survey_study_run", "own_layout_study")]
 
 # The jobs that list columns, measures, bins or totals, and so have rows even for empty tables.
 ROWS_WITHOUT_INPUT = {
@@ -19,6 +19,7 @@ ROWS_WITHOUT_INPUT = {
     "adoption_odds_model": 4,
     "all_measure_correlations": 276,
     "approx_column_cardinality": 43,
+    "approx_company_reach": 1,
     "approx_numeric_quartiles": 27,
     "approx_outlier_fences": 3,
     "box_summaries": 4,
@@ -45,6 +46,7 @@ ROWS_WITHOUT_INPUT = {
     "sensitivity_effect": 3,
     "size_chi_square_test": 1,
     "stage_welch_anova": 5,
+    "within_company_effects": 7,
 }
 
 

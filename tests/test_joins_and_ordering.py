@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.frequencies import value_counts, with_share
 from tallyframe.operators.joins import enrich, join_lookup
-from tallyframe.operators.ordering import first_rows, with_position
+from tallyframe.operators.ordering import first_rows, mid_ranks, with_position
 from tallyframe.operators.panel import coverage, transitions
 from tallyframe.runtime import SMALL_TABLE_SETTING, local_table
 from tests.support import assert_rows, plan_of
@@ -70,3 +70,12 @@ def test_a_panel_has_no_transition_across_a_gap(spark):
     df = local_table(spark, [(1, *answer) for answer in answers], "unit long, period long, state string, at timestamp")
     assert_rows(transitions(df, "unit", "period", "state", "at"), [("b", "c", 1, 1.0)])
     assert_rows(coverage(df, "unit", "period"), [(1, 1, 7, 4, 3, 2, 3)])
+
+
+def test_equal_values_share_their_rank_across_ranges(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    values = [None] * 30 + [7] * 90 + [i // 3 for i in range(80)]
+    present = [value for value in values if value is not None]
+    ranks = {value: sum(other < value for other in present) + (present.count(value) + 1) / 2 for value in present}
+    table = local_table(spark, enumerate(values), "id long, x long")
+    assert_rows(mid_ranks(table, ["id", "x"]), [(i + 1.0, ranks.get(value)) for i, value in enumerate(values)])

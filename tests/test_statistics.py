@@ -64,6 +64,16 @@ def test_the_strongest_pair_keeps_its_sign_and_ties_go_to_the_first_listed(spark
     assert_rows(ranked_pairs(df, ["flat", "b", "a"]), wanted)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_rounding_does_not_decide_ties_between_correlations(spark, seed):
+    names = list("abcdef")
+    two_rows = np.random.default_rng(seed).uniform(0, 99, (2, 6)).round(2).tolist()
+    table = local_table(spark, two_rows, ", ".join(f"{name} double" for name in names))
+    assert strongest_pair(table, names).first()[:2] == ("a", "b")
+    ranked = [row[:2] for row in ranked_pairs(table, names).orderBy("position").collect()]
+    assert ranked == sorted(ranked)
+
+
 def test_correlations_cope_with_more_groups_than_a_task_keeps(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1500")
     df = spark.range(0, 4800, 1, 1).selectExpr("id % 1200 AS g", "id AS x", "-2 * id AS y")
