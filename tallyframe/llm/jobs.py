@@ -116,3 +116,17 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each document's text without the runs of lines, and the long lines, that occurred earlier."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+JOBS = (
+    source_mix,
+    quality_grades,
+    target_likeness,
+    deduplicated_lines,
+    quality_rule_verdicts,
+    url_verdicts,
+    shard_placement,
+    benchmark_contamination,
+    predicted_languages,
+    near_duplicate_groups,
+)

@@ -122,16 +122,23 @@ def _common_words(docs: DataFrame, common_words: int) -> DataFrame:
 
 def _usual_classes(docs: DataFrame) -> DataFrame:
     """Take each class's median share over the documents, which junk cannot drag away as it would a pooled count."""
-    counted = docs.where(F.col("text") != "").select(
-        "lang", F.length("text").alias("chars"), F.posexplode(_class_counts(F.col("text"))).alias("class", "own")
-    )
-    steps = counted.groupBy("lang", "class", F.round(F.col("own") / F.col("chars") * _SHARE_STEPS).alias("step")).count()
+    classes = F.posexplode(_class_counts(F.col("text"))).alias("class", "own")
     alike = Window.partitionBy("lang", "class")
-    past_middle = 2 * F.sum("count").over(alike.orderBy("step")) >= F.sum("count").over(alike)
-    medians = steps.withColumn("past", past_middle).where("past").groupBy("lang", "class").agg(F.min("step").alias("step"))
-    listed = medians.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("class", "step")))["step"].alias("steps"))
     whole = total(F.col("steps"), "double")
-    return listed.select("lang", F.when(whole > 0, F.transform("steps", lambda step: step / whole)).alias("class_shares"))
+    return (
+        docs.where(F.col("text") != "")
+        .select("lang", "text", F.length("text").alias("chars"))
+        .select("lang", "chars", classes)
+        .groupBy("lang", "class", F.round(F.col("own") / F.col("chars") * _SHARE_STEPS).alias("step"))
+        .count()
+        .withColumn("past_middle", 2 * F.sum("count").over(alike.orderBy("step")) >= F.sum("count").over(alike))
+        .where("past_middle")
+        .groupBy("lang", "class")
+        .agg(F.min("step").alias("step"))
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("class", "step")))["step"].alias("steps"))
+        .select("lang", F.when(whole > 0, F.transform("steps", lambda step: step / whole)).alias("class_shares"))
+    )
 
 
 def language_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
@@ -143,6 +150,11 @@ def language_references(docs: DataFrame, common_words: int = 24) -> DataFrame:
     return stored(join_on(_common_words(docs, common_words), _usual_classes(docs), ["lang"]))
 
 
+def _computed_once(*columns: Column) -> Column:
+    """Select columns through a generator, which Spark does not copy into each expression that uses them."""
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def _too_far(distance: str, limit: float, bins: Column, size: Column) -> Column:
     by_chance = F.try_divide(bins - 1, 8 * math.log(2) * size)
     return F.coalesce(F.col(distance) ** 2 > limit**2 + 2 * by_chance, F.lit(False))
@@ -159,12 +171,12 @@ def judge_documents(docs: DataFrame, references: DataFrame, limits: Limits = Lim
     """
     text, all_words, classes, n_words = F.col("text"), F.col("words"), F.col("classes"), F.col("n_words")
     texts = join_lookup(docs.select("doc_id", "lang", or_empty("text").alias("text")), references, ["lang"])
-    # Spark does not inline what a generator returns, so these are computed once however often they are used.
-    parsed = texts.select("*", F.inline(F.array(F.struct(words(text).alias("words"), _class_counts(text).alias("classes")))))
+    parsed = texts.select("*", _computed_once(words(text).alias("words"), _class_counts(text).alias("classes")))
 
     comparable = F.col("reference_words") >= limits.min_reference_words
     class_distance = jensen_shannon(classes, F.col("class_shares"))
-    word_distance = let(_word_counts(all_words, F.col("common_words")), lambda own: jensen_shannon(own, F.col("word_shares")))
+    word_counts = _word_counts(all_words, F.col("common_words"))
+    word_distance = let(word_counts, lambda own: jensen_shannon(own, F.col("word_shares")))
     words_judged = comparable & F.col("lang").isNotNull() & (F.size(all_words) >= limits.word_guard_words)
     counts = {
         "n_words": F.size(all_words),
@@ -173,7 +185,7 @@ def judge_documents(docs: DataFrame, references: DataFrame, limits: Limits = Lim
         "n_dup_lines": let(F.filter(lines(text), has_word), lambda own: F.size(own) - F.size(F.array_distinct(own))),
         "n_repeat_words": _repeat_words(all_words),
     }
-    figures = F.struct(
+    figures = _computed_once(
         *(count.cast("long").alias(name) for name, count in counts.items()),
         F.when(comparable & (total(classes) >= limits.class_guard_chars), class_distance).alias("class_distance"),
         F.when(words_judged, word_distance).alias("word_distance"),
@@ -181,7 +193,7 @@ def judge_documents(docs: DataFrame, references: DataFrame, limits: Limits = Lim
     base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
     odd_classes = _too_far("class_distance", limits.max_class_distance, F.size(classes), n_words)
     odd_words = _too_far("word_distance", limits.max_word_distance, F.size("word_shares"), n_words)
-    return parsed.select("doc_id", "classes", "word_shares", F.inline(F.array(figures))).select(
+    return parsed.select("doc_id", "classes", "word_shares", figures).select(
         "doc_id",
         *counts,
         base_failed.alias("base_failed"),
