@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,15 +125,8 @@ def _descend(features: Features, levels: np.ndarray, penalty: float, steps: int)
     return point[:width], thresholds()
 
 
-def fit_quality_model(
-    docs: DataFrame, ratings: DataFrame, max_examples: int = 12_000, penalty: float = 1.0, steps: int = 150
-) -> OrdinalModel:
-    """Fit a model to the documents that ``ratings`` grades, as (doc_id, grade) with higher integers being better.
-
-    At most ``max_examples`` rated documents, chosen by a hash of their id, are brought to one machine as features of
-    their whole texts. Null ids, grades and texts teach nothing. An id with several ratings has the lowest, and one
-    with several texts is an example once.
-    """
+def _sample(docs: DataFrame, ratings: DataFrame, max_examples: int) -> pa.Table:
+    """Choose the examples and fetch them as (doc_id, grade, slots, values), in order of id."""
     rated = ratings.where(F.col("grade").isNotNull()).groupBy("doc_id").agg(F.min("grade").cast("long").alias("grade"))
     present = rated.join(docs.select("doc_id"), "doc_id", "semi")
     sample = F.broadcast(stored(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)))
@@ -145,19 +139,36 @@ def fit_quality_model(
             lists = {"slots": as_lists(found.slots, found.counts), "values": as_lists(found.values, found.counts)}
             yield pa.record_batch({"doc_id": piece["doc_id"], "grade": piece["grade"]} | lists)
 
-    table = examples.mapInArrow(featurize, "doc_id long, grade long, slots array<int>, values array<float>").toArrow()
-    table = table.sort_by("doc_id")
-    grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
+    schema = "doc_id long, grade long, slots array<int>, values array<float>"
+    return examples.mapInArrow(featurize, schema).toArrow().sort_by("doc_id")
+
+
+def _fit(sample: pa.Table, penalty: float, steps: int) -> OrdinalModel:
+    grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return OrdinalModel(grades, np.empty(0), np.empty(0, np.int32), np.empty(0, np.float32))
-
-    slots, values = table["slots"].combine_chunks(), table["values"].combine_chunks()
-    seen = slots.flatten().dictionary_encode()
-    features = Features(slots.value_lengths().to_numpy(), seen.indices.to_numpy(), values.flatten().to_numpy())
+    seen = pc.list_flatten(sample["slots"]).dictionary_encode().combine_chunks()
+    counts, values = pc.list_value_length(sample["slots"]), pc.list_flatten(sample["values"])
+    features = Features(counts.to_numpy(), seen.indices.to_numpy(), values.to_numpy())
     weights, thresholds = _descend(features, levels, penalty, steps)
     return OrdinalModel(grades, thresholds, seen.dictionary.to_numpy()[weights != 0], weights[weights != 0])
 
 
+def fit_quality_model(
+    docs: DataFrame, ratings: DataFrame, max_examples: int = 12_000, penalty: float = 1.0, steps: int = 150
+) -> OrdinalModel:
+    """Fit a model to the documents that ``ratings`` grades, as (doc_id, grade) with higher integers being better.
+
+    At most ``max_examples`` rated documents, chosen by a hash of their id, are brought to one machine as features of
+    their whole texts. Null ids, grades and texts teach nothing. An id with several ratings has the lowest, and one
+    with several texts is an example once.
+    """
+    model = _fit(_sample(docs, ratings, max_examples), penalty, steps)
+    # Arrow would otherwise hold on to the memory of the sample for the rest of the job.
+    pa.default_memory_pool().release_unused()
+    return model
+
+
 def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: int, min_probability: float = 0.5) -> DataFrame:
     """Give every row (doc_id, score, expected_grade, tail_probability, kept), whether its id is null or repeated.
 
