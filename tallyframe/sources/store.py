@@ -81,9 +81,12 @@ class Store:
         """Make ``df`` the whole table and return it as stored. ``df`` may be derived from the table itself.
 
         With ``buckets``, joins on their key need not shuffle the table. ``df`` should be partitioned that way already,
-        or else every task writes a file for every bucket.
+        or else every task writes a file for every bucket. A table without rows has no buckets.
         """
         folder = self._write(name, df, "replace", version, buckets)
+        if buckets and not self._files.names_in(folder, "part-"):
+            # Empty buckets get no files, which leaves nothing to tell the columns by.
+            return self.replace(name, df.limit(0))
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def append(self, name: str, df: DataFrame, version: int | None = None) -> None:

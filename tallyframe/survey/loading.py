@@ -91,18 +91,21 @@ def load_both_ways(raw: DataFrame, output: Store) -> DataFrame:
     return inventory
 
 
+def _new_buckets(store: Store) -> Buckets:
+    """Take a bucket per shuffle partition, so that grouping by id already puts every row where it belongs."""
+    return Buckets(RESPONSE_ID, int(store.spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def start_merged_table(extract: DataFrame, origin: str, store: Store) -> DataFrame:
     """Store a raw table that later extracts can be merged into: the newest version of each response, and its origin."""
     newest = greatest_per_key(extract, [RESPONSE_ID], ["submitted_at"]).withColumn("origin", F.lit(origin))
-    # With a bucket per shuffle partition, the aggregation has already put every row where it belongs.
-    buckets = Buckets(RESPONSE_ID, int(store.spark.conf.get("spark.sql.shuffle.partitions")))
-    return store.replace(RAW, newest, buckets=buckets)
+    return store.replace(RAW, newest, buckets=_new_buckets(store))
 
 
 def merge_extract(extract: DataFrame, origin: str, store: Store) -> DataFrame:
     """Update known responses and insert new ones. Merging the same extract again changes nothing."""
-    incoming, buckets = extract.withColumn("origin", F.lit(origin)), store.buckets(RAW)
-    merged = merge_newest(store.read(RAW), incoming, RESPONSE_ID, "submitted_at", buckets and buckets.count)
+    incoming, buckets = extract.withColumn("origin", F.lit(origin)), store.buckets(RAW) or _new_buckets(store)
+    merged = merge_newest(store.read(RAW), incoming, RESPONSE_ID, "submitted_at", buckets.count)
     return store.replace(RAW, merged, buckets=buckets)
 
 
