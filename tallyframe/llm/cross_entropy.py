@@ -18,16 +18,16 @@ their context, and a frequent bigram is priced where it is read.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.batches import LETTERS_AND_DIGITS, as_lists, chain, pieces, split_words
+from tallyframe.llm.batches import LETTERS_AND_DIGITS, bounds_of, chain, pieces, scramble, split_words
 from tallyframe.llm.numbering import shuffle_partitions
 from tallyframe.operators.joins import join_lookup
 from tallyframe.runtime import ship_with_tasks, stored
@@ -40,7 +40,7 @@ UNIGRAM_PRIOR = 0.5
 PARTITION_TOKENS = 1 << 19
 _MIN_PARTITIONS = 256
 _PIECE_BYTES = 1 << 22
-_BOUNDARY = 0
+_BOUNDARY = -1
 # Losses travel as whole numbers of these units per bit, so that their sum does not depend on its order.
 _UNITS = 1 << 16
 # Stands for a null id inside arrays that cannot hold one.
@@ -48,15 +48,17 @@ _NO_ID = -(2**63)
 
 # A posting is one distinct bigram of one document, with the document's own counts of bigram, word and all tokens.
 Postings = dict[str, np.ndarray]
-_POSTING = {
-    "doc_id": "long",
-    "in_target": "boolean",
-    "word": "long",
-    "context": "long",
-    "own_pairs": "int",
-    "own_words": "int",
-    "own_tokens": "int",
-}
+_POSTING = np.dtype(
+    [
+        ("doc_id", "<i8"),
+        ("in_target", "?"),
+        ("word", "<i8"),
+        ("context", "<i8"),
+        ("own_pairs", "<i4"),
+        ("own_words", "<i4"),
+        ("own_tokens", "<i4"),
+    ]
+)
 _MODELS = ("target", "background")
 _LOSSES = "doc_id long, n_tokens long, target long, background long"
 
@@ -198,29 +200,46 @@ def _frequent_losses(docs: DataFrame, shared: Broadcast) -> DataFrame:
     return docs.mapInArrow(price, _LOSSES)
 
 
+def _pack(records: np.ndarray) -> bytes:
+    """Compress postings with the same byte of each side by side, since most of those bytes hardly vary."""
+    return pa.compress(records.view(np.uint8).reshape(len(records), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, count * _POSTING.itemsize, "zstd"), np.uint8)
+    return planes.reshape(-1, count).T.ravel().view(_POSTING)
+
+
 def _rare_losses(docs: DataFrame, shared: Broadcast) -> DataFrame:
-    partitions = max(_MIN_PARTITIONS, shuffle_partitions(docs), shared.value.tokens[1].item() // PARTITION_TOKENS)
+    """Price the other postings in their partitions. Frequent words travel as their place in the list, not as hashes."""
+    tasks = shuffle_partitions(docs)
+    partitions = max(_MIN_PARTITIONS, tasks, shared.value.tokens[1].item() // PARTITION_TOKENS)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, _PIECE_BYTES):
             postings, _, word = _split(piece, shared.value, frequent=False)
             route = np.where(word >= 0, _pair(postings["context"], postings["word"]), postings["word"]) % partitions
+            for name, place in (("word", word), ("context", shared.value.words.find(postings["context"]))):
+                postings[name] = np.where(place >= 0, place, postings[name])
             order = np.argsort(route.astype(np.min_scalar_type(partitions)), kind="stable")
-            used, counts = np.unique(route, return_counts=True)
-            yield pa.record_batch({"part": used} | {name: as_lists(postings[name][order], counts) for name in _POSTING})
+            records = np.asarray(np.rec.fromarrays([postings[name][order] for name in _POSTING.names], _POSTING))
+            used, counts = np.unique(route.astype(np.int32), return_counts=True)
+            packed = [_pack(records[first:end]) for first, end in pairwise(bounds_of(counts))]
+            yield pa.record_batch({"part": used, "count": counts, "packed": pa.array(packed, pa.binary())})
 
     def price(received: pa.Table) -> pa.Table:
         corpus = shared.value
-        postings = {name: pc.list_flatten(received[name]).to_numpy() for name in _POSTING}
+        records = np.concatenate(list(map(_unpack, received["packed"].to_pylist(), received["count"].to_pylist())))
+        postings = {name: records[name].copy() for name in _POSTING.names}
         uses = postings["in_target"], postings["own_pairs"]
-        pair, pairs = _tally(_pair(postings["context"], postings["word"]), *uses)
+        pair, pairs = _tally(_pair(scramble(postings["context"]), postings["word"]), *uses)
         word, words = _tally(postings["word"], *uses)
-        listed = corpus.words.find(words.keys)
-        words.counts[:, listed >= 0] = corpus.words.counts[:, listed[listed >= 0]]
+        listed = (words.keys >= 0) & (words.keys < len(corpus.words.keys))
+        words.counts[:, listed] = corpus.words.counts[:, words.keys[listed]]
         return pa.table(_losses(postings, pairs.counts[:, pair], words.counts[:, word], corpus))
 
-    schema = ", ".join(["part long", *(f"{name} array<{kind}>" for name, kind in _POSTING.items())])
-    return docs.mapInArrow(send, schema).groupBy("part").applyInArrow(price, _LOSSES)
+    sent = docs.mapInArrow(send, "part int, count long, packed binary")
+    return sent.repartitionById(tasks, "part").groupBy("part").applyInArrow(price, _LOSSES)
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, frequent: int = 1 << 17) -> DataFrame:
