@@ -12,6 +12,8 @@ from tallyframe.runtime import is_small, materialize
 # A key outside the 1,000 most frequent holds at most a thousandth of the rows, and so does each salted share.
 HOT_KEYS = 1000
 SALTS = 1000
+# A hot key shows in any sample, and which keys are salted never changes the result.
+_SAMPLED_SHARE = 0.01
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,7 +33,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return join_on(rows, F.broadcast(lookup), keys, how)
 
     key_hash = F.xxhash64(*map(column, keys))
-    frequencies = rows.groupBy(key_hash.alias("_hot")).count().where(F.col("count") > SALTS)
+    sampled = rows.select(key_hash.alias("_hot")).sample(_SAMPLED_SHARE, seed=0)
+    frequencies = sampled.groupBy("_hot").count().where(F.col("count") > SALTS * _SAMPLED_SHARE)
     hot = F.broadcast(materialize(frequencies.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot")))
 
     def marked(side: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.operators.outliers import find_fences
+from tallyframe.operators.outliers import Fences, find_fences
+from tallyframe.runtime import local_table
 from tallyframe.sources.store import Store
 from tallyframe.streaming.sinks import StoreSink
 from tallyframe.streaming.sources import replay_table
@@ -16,6 +17,8 @@ from tallyframe.survey.rules import RULE_COLUMNS
 from tallyframe.survey.schema import INVESTMENT, MATURITY, PROFILE_MEASURES, RESPONSE_ID, SCORES, SKEWED_MEASURES, STAGE
 from tallyframe.survey.tables import EXPORT_LINES, LATER_EXTRACT, RESPONSES, SCHEMAS, read_clean, table_path
 
+_FENCES = "fences"
+
 
 def _sink(spark: SparkSession, output_dir: str | None, section: str) -> StoreSink:
     return StoreSink(Store(spark, output_dir).section(section))
@@ -25,6 +28,15 @@ def _replay(data_dir: str, table: str, sink: StoreSink, columns: Sequence[str] =
     return replay_table(table_path(data_dir, table), SCHEMAS[table], sink.store.section("replay"), columns)
 
 
+def _fixed_fences(data_dir: str, store: Store) -> dict[str, Fences]:
+    """Set the fences from the clean history on the first run, and keep them however the history changes later."""
+    if not store.has_table(_FENCES):
+        found = find_fences(read_clean(store.spark, data_dir, SKEWED_MEASURES, reused=True), SKEWED_MEASURES)
+        rows = [(measure, fences.lower, fences.upper) for measure, fences in found.items()]
+        store.replace(_FENCES, local_table(store.spark, rows, "measure string, lower double, upper double"))
+    return {measure: Fences(lower, upper) for measure, lower, upper in store.read(_FENCES).collect()}
+
+
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the CSV export into a raw table and a quarantine, each line exactly once, and count both per file."""
     sink = _sink(spark, output_dir, "csv_ingest")
@@ -73,6 +85,6 @@ def stream_latest_company_state(spark: SparkSession, data_dir: str, output_dir:
 def stream_outlier_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert for each value of the later extract that lies outside the fences of the clean history."""
     sink = _sink(spark, output_dir, "outlier_alerts")
-    fences = find_fences(read_clean(spark, data_dir, SKEWED_MEASURES, reused=True), SKEWED_MEASURES)
+    fences = _fixed_fences(data_dir, sink.store)
     arrivals = _replay(data_dir, LATER_EXTRACT, sink, [RESPONSE_ID, "company_id", *SKEWED_MEASURES])
     return monitoring.raise_outlier_alerts(arrivals, fences, sink)

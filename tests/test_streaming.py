@@ -161,6 +161,14 @@ def test_values_on_a_fence_and_missing_values_raise_no_alert(inbox):
     assert_rows(alerts.select("value", "side", "fence"), [(0.5, "low", 1.0), (21.0, "high", 20.0)])
 
 
+def test_resumed_alerts_keep_their_fences_when_the_history_changes(spark, tmp_path):
+    for run, staff in enumerate((100, 500)):
+        write_responses(tmp_path / f"{RESPONSES}.parquet", [response(num_employees=staff)])
+        write_responses(tmp_path / f"{LATER_EXTRACT}.parquet" / f"{run}.parquet", [response(num_employees=500)])
+        alerts = all_jobs()["stream_outlier_alerts"](spark, str(tmp_path), str(tmp_path / "output"))
+    assert_rows(alerts.select("value", "fence"), [(500.0, 100.0)] * 2)
+
+
 def test_the_command_line_takes_its_fences_from_a_stored_clean_table(spark, inbox, tmp_path):
     Store(spark, tmp_path / "history").replace("clean", response_frame(spark, [response()]))
     inbox.deliver(response(), response(num_employees=101))
