@@ -1,6 +1,6 @@
 """Allow or block URLs by listed host rules, and otherwise by association rules mined from labelled URLs.
 
-FP-growth finds the combinations of URL tokens that are frequent among blocked URLs. Those with enough support and
+FP-growth finds the combinations of URL tokens that often come with the label "blocked". Those with enough support and
 confidence, and no simpler rule that does the same job, are filed in an inverted index under their rarest token. A URL
 looks up its own tokens there. Only Spark's own functions run on the executors.
 """
@@ -57,6 +57,34 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return urls.join(join_lookup(entries, rules, ["index_token"], "inner"), "row").where(fulfilled)
 
 
+def _hits_and_uses() -> tuple[Column, Column]:
+    return F.count_if("blocked").alias("hits"), F.count("*").alias("uses")
+
+
+def _frequent_combinations(examples: DataFrame, size: int, least: float, max_tokens: int) -> DataFrame:
+    """Run FP-growth with the label as one more item, and return (antecedent, index_token, hits, uses)."""
+    tokens = examples.select("row", "blocked", F.explode("tokens").alias("token"))
+    frequent = stored(tokens.groupBy("token").agg(*_hits_and_uses()).where(F.col("hits") >= least))
+    item = F.struct("uses", "token").alias("item")
+    telling = F.sort_array(F.collect_list(F.struct(F.expr("hits / uses"), item)), asc=False)
+    label = F.struct(F.lit(0).cast("long").alias("uses"), F.lit("blocked").alias("token"))
+    baskets = stored(
+        join_lookup(tokens, frequent, ["token"], "inner")
+        .groupBy("row", "blocked")
+        .agg(F.slice(telling["item"], 1, max_tokens).alias("items"))
+        .select(F.when(F.col("blocked"), F.array_append("items", label)).otherwise(F.col("items")).alias("items"))
+    )
+    miner = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(size, 1)), numPartitions=shuffle_partitions(baskets))
+    hits = F.max(F.when(F.array_contains("items", label), F.col("freq")))
+    return (
+        miner.fit(baskets)
+        .freqItemsets.groupBy(F.sort_array(F.array_remove("items", label)).alias("by_rarity"))
+        .agg(hits.alias("hits"), F.max("freq").alias("uses"))
+        .where(F.size("by_rarity") > 0)
+        .selectExpr("sort_array(by_rarity.token) AS antecedent", "by_rarity[0].token AS index_token", "hits", "uses")
+    )
+
+
 def mine_block_rules(
     labelled: DataFrame,
     min_support: float = 0.0005,
@@ -73,30 +101,17 @@ def mine_block_rules(
     """
     known = labelled.select("url", "blocked").dropna().distinct()
     examples = _numbered(known.select(url_tokens("url").alias("tokens"), "blocked"))
-    size, blocked = examples.agg(F.count("*"), F.count_if("blocked")).first()
+    size = examples.count()
     least = max(min_count, min_support * size, 1)
-    figures = F.count_if("blocked").alias("hits"), F.count("*").alias("uses")
     support, confidence = F.col("hits") / max(size, 1), F.col("hits") / F.col("uses")
+    is_strong = (F.col("hits") >= least) & (confidence >= min_confidence)
 
-    uses = examples.select("row", "blocked", F.explode("tokens").alias("token"))
-    frequent = stored(uses.groupBy("token").agg(*figures).where(F.col("hits") >= least))
-    telling = F.sort_array(F.collect_list(F.struct(confidence, F.struct("uses", "token").alias("item"))), asc=False)
-    baskets = stored(
-        join_lookup(uses.where("blocked"), frequent, ["token"], "inner")
-        .groupBy("row")
-        .agg(F.slice(telling["item"], 1, max_tokens).alias("items"))
-    )
-    miner = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(blocked, 1)), numPartitions=shuffle_partitions(baskets))
-    candidates = stored(
-        miner.fit(baskets).freqItemsets.select(
-            F.sort_array("items.token").alias("antecedent"), F.array_min("items")["token"].alias("index_token")
-        )
-    )
+    proposed = stored(_frequent_combinations(examples, size, least, max_tokens).where(is_strong).drop("hits", "uses"))
     strong = stored(
-        _matches(examples, candidates)
+        _matches(examples, proposed)
         .groupBy("antecedent", "index_token")
-        .agg(*figures)
-        .where((F.col("hits") >= least) & (confidence >= min_confidence))
+        .agg(*_hits_and_uses())
+        .where(is_strong)
         .select("antecedent", "index_token", support.alias("support"), confidence.alias("confidence"))
     )
     extended = _matches(_numbered(strong.selectExpr("antecedent AS tokens")), strong).where("tokens != antecedent")
