@@ -12,10 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.functions.hashing import uniform
 from tallyframe.llm.batches import as_lists, bounds_of, pieces, utf8
 from tallyframe.llm.byte_gru import PADDING, ByteGru
 from tallyframe.llm.text import or_empty
-from tallyframe.runtime import ship_with_tasks
+from tallyframe.operators.joins import join_lookup
+from tallyframe.runtime import ship_with_tasks, stored
 
 ship_with_tasks(__name__)
 
@@ -60,6 +62,24 @@ def _train(network: ByteGru, windows: np.ndarray, labels: np.ndarray, steps: int
             weights -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
+def _sample(docs: DataFrame, per_language: int, seed: int) -> DataFrame:
+    """Number the distinct excerpts of each language with the lowest hashes, as (lang, excerpt, turn).
+
+    Only a sliver of the hash range, sized by a first pass, is shuffled. So a large language costs no more than a small.
+    """
+    content = F.col("text").cast("binary")
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length(content) - EXCERPT_BYTES + 1, F.lit(1))).cast("int") + 1
+    excerpts = (
+        docs.where(F.col("lang").isNotNull() & _has_letter())
+        .select("lang", F.substring(content, start, F.lit(EXCERPT_BYTES)).alias("excerpt"))
+        .withColumn("draw", uniform(["excerpt"], seed))
+    )
+    sizes = stored(excerpts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("size")))
+    sliver = join_lookup(excerpts, sizes, ["lang"]).where(F.col("draw") * F.col("size") <= 1.25 * per_language + 20)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return sliver.distinct().select("lang", "excerpt", turn.alias("turn")).where(F.col("turn") <= per_language)
+
+
 def fit_language_model(
     docs: DataFrame,
     per_language: int = 1000,
@@ -74,17 +94,7 @@ def fit_language_model(
     ``max_examples`` in all. The same rows give the same model in any order. Many languages need a larger ``hidden``
     state and more ``steps``.
     """
-    content = F.col("text").cast("binary")
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length(content) - EXCERPT_BYTES + 1, F.lit(1))).cast("int") + 1
-    sample = (
-        docs.where(F.col("lang").isNotNull() & _has_letter())
-        .select("lang", F.substring(content, start, F.lit(EXCERPT_BYTES)).alias("excerpt"))
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt", F.lit(seed)))))
-        .where(F.col("turn") <= per_language)
-        .orderBy("turn", "lang")
-        .limit(max_examples)
-        .collect()
-    )
+    sample = _sample(docs, per_language, seed).orderBy("turn", "lang").limit(max_examples).collect()
     languages = sorted({row.lang for row in sample})
     rng = np.random.default_rng(seed)
     network = ByteGru.random(max(len(languages), 1), hidden, hidden // 2, rng)
