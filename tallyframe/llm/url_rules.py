@@ -6,7 +6,7 @@ looks up its own tokens there. Only Spark's own functions run on the executors.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.numbering import shuffle_partitions
 from tallyframe.llm.text import or_empty
 from tallyframe.operators.joins import join_lookup
+from tallyframe.operators.reshape import stacked
 from tallyframe.runtime import stored
 
 ALLOW, BLOCK = "allow", "block"
@@ -61,43 +62,74 @@ def _hits_and_uses() -> tuple[Column, Column]:
     return F.count_if("blocked").alias("hits"), F.count("*").alias("uses")
 
 
-def _frequent_combinations(examples: DataFrame, size: int, least: float, max_tokens: int) -> DataFrame:
-    """Run FP-growth with the label as one more item, and return (antecedent, index_token, hits, uses)."""
+def _baskets(examples: DataFrame, least: float, tree_tokens: int) -> DataFrame:
+    """Give each URL its frequent tokens as ``items``, rarest first, and tell whether they are too many for the tree."""
     tokens = examples.select("row", "blocked", F.explode("tokens").alias("token"))
     frequent = stored(tokens.groupBy("token").agg(*_hits_and_uses()).where(F.col("hits") >= least))
-    item = F.struct("uses", "token").alias("item")
-    telling = F.sort_array(F.collect_list(F.struct(F.expr("hits / uses"), item)), asc=False)
-    label = F.struct(F.lit(0).cast("long").alias("uses"), F.lit("blocked").alias("token"))
-    baskets = stored(
+    return stored(
         join_lookup(tokens, frequent, ["token"], "inner")
         .groupBy("row", "blocked")
-        .agg(F.slice(telling["item"], 1, max_tokens).alias("items"))
-        .select(F.when(F.col("blocked"), F.array_append("items", label)).otherwise(F.col("items")).alias("items"))
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "token"))).alias("items"))
+        .withColumn("crowded", F.size("items") > tree_tokens)
     )
+
+
+def _frequent_combinations(baskets: DataFrame, size: int, least: float) -> DataFrame:
+    """Run FP-growth with the label as one more item, and return (antecedent, hits, uses), rarest token first."""
+    label = F.struct(F.lit(0).cast("long").alias("uses"), F.lit("blocked").alias("token"))
+    items = F.when(F.col("blocked"), F.array_append("items", label)).otherwise(F.col("items"))
     miner = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(size, 1)), numPartitions=shuffle_partitions(baskets))
     hits = F.max(F.when(F.array_contains("items", label), F.col("freq")))
     return (
-        miner.fit(baskets)
+        miner.fit(baskets.select(items.alias("items")))
         .freqItemsets.groupBy(F.sort_array(F.array_remove("items", label)).alias("by_rarity"))
         .agg(hits.alias("hits"), F.max("freq").alias("uses"))
         .where(F.size("by_rarity") > 0)
-        .selectExpr("sort_array(by_rarity.token) AS antecedent", "by_rarity[0].token AS index_token", "hits", "uses")
+        .selectExpr("by_rarity.token AS antecedent", "hits", "uses")
     )
 
 
+def _crowded_combinations(baskets: DataFrame, least: float, is_strong: Column) -> Iterator[DataFrame]:
+    """Count the frequent combinations that fit a crowded URL, as (antecedent, hits, uses), one token longer each pass.
+
+    A combination stops growing once it is strong, and goes if its last token ruled out no allowed URL. In both cases
+    every rule that starts with it has a simpler form, so nothing is lost.
+    """
+    if baskets.where("crowded").isEmpty():
+        return
+    urls = baskets.selectExpr("row", "blocked", "crowded", "items.token AS tokens")
+    fitting = urls.withColumns({"antecedent": F.array().cast("array<string>"), "misses": F.lit(-1)})
+    used = F.zeroifnull(F.array_position("tokens", F.try_element_at("antecedent", F.lit(-1))))
+    while True:
+        counted = stored(
+            fitting.withColumn("token", F.explode(F.slice("tokens", used + 1, F.size("tokens"))))
+            .groupBy(F.array_append("antecedent", F.col("token")).alias("antecedent"), "misses")
+            .agg(*_hits_and_uses(), F.bool_or("crowded").alias("crowded"))
+            .where(F.expr("crowded AND uses - hits != misses") & (F.col("hits") >= least))
+            .select("antecedent", "hits", "uses")
+        )
+        yield counted
+        weak = counted.where(~is_strong)
+        if weak.isEmpty():
+            return
+        fitting = _matches(urls, weak.selectExpr("antecedent", "antecedent[0] AS index_token", "uses - hits AS misses"))
+
+
 def mine_block_rules(
     labelled: DataFrame,
     min_support: float = 0.0005,
     min_count: int = 5,
     min_confidence: float = 0.8,
-    max_tokens: int = 10,
+    tree_tokens: int = 12,
 ) -> DataFrame:
     """Mine (antecedent, index_token, support, confidence) from all rows of (url, blocked).
 
     A rule must fit ``min_count`` blocked URLs that make up ``min_support`` of all, and ``min_confidence`` of the URLs
-    that it fits must be blocked. A rule that merely adds tokens to another is dropped. The combinations of a URL
-    double with each token, so each URL proposes those of its ``max_tokens`` most telling ones; support and confidence
-    are then counted on all tokens. Rows with a null URL or label teach nothing, and repeated rows count once.
+    that it fits must be blocked. A rule that merely adds tokens to another is dropped. Rows with a null URL or label
+    teach nothing, and repeated rows count once.
+
+    FP-growth lists every frequent combination, and those of a URL double with each token. URLs with more than
+    ``tree_tokens`` frequent tokens are therefore searched level by level instead. The setting never changes the rules.
     """
     known = labelled.select("url", "blocked").dropna().distinct()
     examples = _numbered(known.select(url_tokens("url").alias("tokens"), "blocked"))
@@ -106,7 +138,14 @@ def mine_block_rules(
     support, confidence = F.col("hits") / max(size, 1), F.col("hits") / F.col("uses")
     is_strong = (F.col("hits") >= least) & (confidence >= min_confidence)
 
-    proposed = stored(_frequent_combinations(examples, size, least, max_tokens).where(is_strong).drop("hits", "uses"))
+    baskets = _baskets(examples, least, tree_tokens)
+    in_tree = _frequent_combinations(baskets.where("NOT crowded"), size, least)
+    proposed = stored(
+        stacked(in_tree, *_crowded_combinations(baskets, least, is_strong))
+        .where(is_strong)
+        .selectExpr("sort_array(antecedent) AS antecedent", "antecedent[0] AS index_token")
+        .distinct()
+    )
     strong = stored(
         _matches(examples, proposed)
         .groupBy("antecedent", "index_token")

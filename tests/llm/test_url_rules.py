@@ -24,7 +24,8 @@ def no_rules(spark):
     return mine_block_rules(labelled(spark, []))
 
 
-def test_rules_equal_those_of_trying_every_combination_and_block_unseen_urls(spark, either_size):
+def spam_urls_and_their_rules():
+    """Label URLs by three hidden rules, with some noise, and find the strong rules by trying every combination."""
     rng, terms = random.Random(7), ["free", "prize", "casino", "news", "win", "now", "cheap"]
     baskets = [set(rng.sample(terms, rng.randint(1, 4))) for _ in range(600)]
     bad = [{"casino"}, {"free", "prize"}, {"win", "now", "cheap"}]
@@ -36,9 +37,17 @@ def test_rules_equal_those_of_trying_every_combination_and_block_unseen_urls(spa
         labels = [label for basket, label in zip(baskets, blocked) if rule <= basket]
         if sum(labels) >= max(5, 0.8 * len(labels)) and not any(simpler < rule for simpler in expected):
             expected[rule] = (sum(labels) / 600, sum(labels) / len(labels))
+    return rows, expected
+
+
+def by_terms(mined):
+    return {frozenset(token.removeprefix("path:") for token in row.antecedent): row[2:] for row in mined.collect()}
+
+
+def test_rules_equal_those_of_trying_every_combination_and_block_unseen_urls(spark, either_size):
+    rows, expected = spam_urls_and_their_rules()
     mined = mine_block_rules(labelled(spark, [*rows, *rows[:50], (None, True), ("http://a/casino", None)]))
-    found = {frozenset(t.removeprefix("path:") for t in row.antecedent): row[2:] for row in mined.collect()}
-    assert found == expected
+    assert by_terms(mined) == expected
 
     unseen = {
         "http://x.org/Prize/a/FREE": "block",
@@ -55,7 +64,25 @@ def test_rules_equal_those_of_trying_every_combination_and_block_unseen_urls(spa
 def test_urls_that_share_very_many_tokens_do_not_explode(spark):
     path = "/".join(f"part{i}" for i in range(200))
     mined = mine_block_rules(labelled(spark, [(f"http://s{i}/{path}", True) for i in range(6)]))
-    assert [len(row.antecedent) for row in mined.collect()] == [1] * 10
+    assert [len(row.antecedent) for row in mined.collect()] == [1] * 200
+
+
+def test_rules_stay_the_same_when_some_urls_are_too_long_for_the_tree(spark):
+    rows, expected = spam_urls_and_their_rules()
+    assert by_terms(mine_block_rules(labelled(spark, rows), tree_tokens=3)) == expected
+
+
+def test_a_pair_of_harmless_tokens_is_found_among_many_more_suspicious_ones(spark):
+    path = "/".join(f"part{i}" for i in range(60))
+    rows = [(f"http://s{i}/{path}/free/prize", True) for i in range(6)]
+    rows += [(f"http://t{i}/{path}", False) for i in range(3)]
+    rows += [(f"http://u{i}/{term}", False) for i in range(20) for term in ("free", "prize")]
+    assert by_terms(mine_block_rules(labelled(spark, rows))).keys() == {
+        frozenset({term, other})
+        for term in ("free", "prize")
+        for other in ("free", "prize", *path.split("/"))
+        if other != term
+    }
 
 
 def test_the_longest_fitting_host_rule_decides(spark, no_rules):
