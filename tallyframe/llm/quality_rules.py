@@ -65,14 +65,10 @@ def _class_counts(text: Column) -> Column:
     return let(without(without(text, "a-z "), _WHITE_SPACE + _SMALL_LETTERS), counts)
 
 
-def _word_counts(all_words: Column, common: Column) -> Column:
-    """Count each common word, and then all others together."""
-
-    def counts(places: Column) -> Column:
-        each = F.transform(common, lambda _, i: F.size(places) - F.size(F.array_remove(places, (i + 1).cast("long"))))
-        return F.array_append(each, F.size(all_words) - F.size(places))
-
-    return let(F.array_remove(F.transform(all_words, lambda word: F.array_position(common, word)), 0), counts)
+def _common_counts(hashes: Column, common: Column, most_common: int) -> Column:
+    """Count each of up to ``most_common`` words among the hashes. Written out, the loops compile; in a lambda, not."""
+    others = (F.size(F.array_remove(hashes, F.xxhash64(F.get(common, place)))) for place in range(most_common))
+    return F.slice(F.array(*(F.size(hashes) - count for count in others)), 1, F.array_size(common))
 
 
 def _window_hashes(hashes: Column, width: int = 1) -> Column:
@@ -88,7 +84,7 @@ def _window_hashes(hashes: Column, width: int = 1) -> Column:
     return _window_hashes(let(hashes, widen), width + step)
 
 
-def _repeat_words(all_words: Column) -> Column:
+def _repeat_words(windows: Column) -> Column:
     """Count the words that lie in a window found twice or more. Only texts that have such a window are sorted."""
 
     def from_starts(starts: Column) -> Column:
@@ -100,12 +96,9 @@ def _repeat_words(all_words: Column) -> Column:
 
         return let(F.sort_array(F.filter(ordered, has_twin)["start"]), from_starts)
 
-    def from_windows(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start")))
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(F.sort_array(placed), from_ordered))
-
-    repeats = let(_window_hashes(F.transform(all_words, lambda word: F.xxhash64(word))), from_windows)
-    return F.coalesce(F.when(F.size(all_words) > REPEAT_WINDOW, repeats), F.lit(0))
+    placed = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start")))
+    has_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
+    return F.when(has_repeat, let(F.sort_array(placed), from_ordered)).otherwise(0)
 
 
 def _common_words(docs: DataFrame, common_words: int) -> DataFrame:
@@ -169,31 +162,38 @@ def judge_documents(docs: DataFrame, references: DataFrame, limits: Limits = Lim
     the text is under its guard length or the language has no sufficient reference. Rows with a null language may be
     in any language, so only their character classes are judged.
     """
-    text, all_words, classes, n_words = F.col("text"), F.col("words"), F.col("classes"), F.col("n_words")
-    texts = join_lookup(docs.select("doc_id", "lang", or_empty("text").alias("text")), references, ["lang"])
-    parsed = texts.select("*", _computed_once(words(text).alias("words"), _class_counts(text).alias("classes")))
-
-    comparable = F.col("reference_words") >= limits.min_reference_words
-    class_distance = jensen_shannon(classes, F.col("class_shares"))
-    word_counts = _word_counts(all_words, F.col("common_words"))
-    word_distance = let(word_counts, lambda own: jensen_shannon(own, F.col("word_shares")))
-    words_judged = comparable & F.col("lang").isNotNull() & (F.size(all_words) >= limits.word_guard_words)
+    text, hashes, classes, n_words = F.col("text"), F.col("hashes"), F.col("classes"), F.col("n_words")
+    word_hashes = F.transform(words(text), lambda word: F.xxhash64(word))
+    parsed = (
+        join_lookup(docs.select("doc_id", "lang", or_empty("text").alias("text")), references, ["lang"])
+        .select("*", _computed_once(word_hashes.alias("hashes"), _class_counts(text).alias("classes")))
+        .select("*", _computed_once(F.when(F.size(hashes) > REPEAT_WINDOW, _window_hashes(hashes)).alias("windows")))
+    )
     counts = {
-        "n_words": F.size(all_words),
+        "n_words": F.size(hashes),
         "word_chars": total(classes) - classes[0],
         "n_symbols": classes[2 + _RARER_CLASSES.index(SYMBOLS)],
         "n_dup_lines": let(F.filter(lines(text), has_word), lambda own: F.size(own) - F.size(F.array_distinct(own))),
-        "n_repeat_words": _repeat_words(all_words),
+        "n_repeat_words": _repeat_words(F.col("windows")),
     }
-    figures = _computed_once(
-        *(count.cast("long").alias(name) for name, count in counts.items()),
+    most_common = references.agg(F.max(F.array_size("common_words"))).first()[0] or 1
+    counted = parsed.withColumns(
+        {name: count.cast("long") for name, count in counts.items()}
+        | {"uses": _common_counts(hashes, F.col("common_words"), most_common)}
+    )
+
+    comparable = F.col("reference_words") >= limits.min_reference_words
+    class_distance = jensen_shannon(classes, F.col("class_shares"))
+    word_distance = jensen_shannon(F.array_append("uses", n_words - total(F.col("uses"))), F.col("word_shares"))
+    words_judged = comparable & F.col("lang").isNotNull() & (n_words >= limits.word_guard_words)
+    distances = _computed_once(
         F.when(comparable & (total(classes) >= limits.class_guard_chars), class_distance).alias("class_distance"),
         F.when(words_judged, word_distance).alias("word_distance"),
     )
     base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
     odd_classes = _too_far("class_distance", limits.max_class_distance, F.size(classes), n_words)
     odd_words = _too_far("word_distance", limits.max_word_distance, F.size("word_shares"), n_words)
-    return parsed.select("doc_id", "classes", "word_shares", figures).select(
+    return counted.select("doc_id", "classes", "word_shares", *counts, distances).select(
         "doc_id",
         *counts,
         base_failed.alias("base_failed"),
