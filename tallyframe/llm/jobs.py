@@ -114,7 +114,7 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return each document's text without the runs of lines, and the long lines, that occurred earlier."""
+    """Return each document's text without the lines that occurred earlier, alone or in runs."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents"))
 
 

@@ -81,8 +81,10 @@ def _without_spans(all_lines: Column, spans: Column) -> Column:
     return F.array_join(F.flatten(kept), "\n")
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line_chars: int = 100) -> DataFrame:
-    """Delete every run of ``min_lines`` lines, and every line of ``long_line_chars``, that occurred before.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, long_line_chars: int = 100) -> DataFrame:
+    """Delete every line that occurred before, however short, and whether it repeats alone or as part of a run.
+
+    A ``min_lines`` above 1 spares the repeated runs of fewer lines, except for their lines of ``long_line_chars``.
 
     Earlier means in a document with a lower id, null first, or higher up in the same text. Lines end at line feeds and
     are compared exactly. Blank lines neither break nor form a run, and go only from between two deleted lines.

@@ -80,7 +80,7 @@ def test_target_likeness(others, texts):
 
 
 def test_deduplicated_lines(native, texts):
-    assert in_order(row[:4] for row in native[jobs.deduplicated_lines]) == in_order(plainly_deduplicated(texts, 2, 100))
+    assert in_order(row[:4] for row in native[jobs.deduplicated_lines]) == in_order(plainly_deduplicated(texts, 1, 100))
 
 
 def test_quality_rule_verdicts(native, texts):

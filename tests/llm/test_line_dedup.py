@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from tallyframe.llm.jobs import deduplicated_lines
 from tallyframe.llm.line_dedup import remove_repeated_lines
 from tallyframe.llm.suffix_array import suffix_array
 from tallyframe.runtime import local_table
@@ -42,9 +43,10 @@ def test_suffixes_are_sorted_with_their_common_prefixes(spark, configure):
     ]
 
 
-def test_later_copies_go_as_in_a_plain_scan(spark, configure, either_size):
+@pytest.mark.parametrize("single_lines", [True, False])
+def test_later_copies_go_as_in_a_plain_scan(spark, configure, either_size, single_lines):
     configure("spark.sql.adaptive.coalescePartitions.enabled", str(either_size == "small"))
-    min_lines = 2 if either_size == "small" else 3
+    min_lines = 1 if single_lines else 2 if either_size == "small" else 3
     rng = random.Random(2)
     pool = ["a", "b", "c", "d", "e", "f", "", " ", prose(1, 60), prose(2, 60)]
     rows = [(i, "\n".join(rng.choices([*pool, f"only {i}"], k=rng.randint(1, 8)))) for i in range(60)]
@@ -54,13 +56,33 @@ def test_later_copies_go_as_in_a_plain_scan(spark, configure, either_size):
     assert in_order(found) == in_order(plainly_deduplicated(rows, min_lines, 100))
 
 
-def test_a_run_stays_in_the_first_document_and_a_lone_short_line_stays_everywhere(spark):
+def test_a_run_stays_in_the_first_document_and_a_lone_short_line_is_spared_only_on_request(spark):
     rows = [(2, "intro\nmenu\n\nlogin\nend\nthanks"), (1, "thanks\nnews\nmenu\nlogin")]
     found = {row.doc_id: row for row in remove_repeated_lines(documents(spark, rows)).collect()}
     assert (found[1].text, found[1].spans) == (rows[1][1], [])
+    assert (found[2].text, found[2].spans) == ("intro\nend", [(1, 4), (5, 6)])
+
+    found = {row.doc_id: row for row in remove_repeated_lines(documents(spark, rows), min_lines=2).collect()}
+    assert (found[1].text, found[1].spans) == (rows[1][1], [])
     assert (found[2].text, found[2].spans) == ("intro\nend\nthanks", [(1, 4)])
 
 
+def test_a_short_line_in_a_third_of_the_documents_stays_only_in_the_first(spark, tmp_path, either_size):
+    own = {i: f"opening {i}\nending {i}" for i in range(90)}
+    planted = {i: f"opening {i}\nShare this page\nending {i}" for i in range(0, 90, 3)}
+    documents(spark, (own | planted).items()).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = deduplicated_lines(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row.text for row in found} == own | {0: planted[0]}
+    assert {row.doc_id: row.spans for row in found if row.n_removed} == {i: [(1, 2)] for i in planted if i}
+
+
+def test_copies_of_a_one_line_document_and_repeats_within_a_text_go(spark):
+    rows = [(i, "Not found") for i in range(20)] + [(20, "ok\nfirst\nok\nsecond\nok")]
+    found = {row.doc_id: row.text for row in remove_repeated_lines(documents(spark, rows)).collect()}
+    assert found == {0: "Not found", 20: "ok\nfirst\nsecond"} | dict.fromkeys(range(1, 20), "")
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
     with pytest.raises(ValueError):
