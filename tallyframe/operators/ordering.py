@@ -1,5 +1,6 @@
 """Number, rank and pick rows in order. Spark rows have no position, so the order is always spelled out."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,9 @@ from tallyframe.operators.joins import join_lookup
 from tallyframe.operators.reshape import melt_measures, with_room_for
 from tallyframe.runtime import is_small, materialize
 
+# Sorting this many values takes a task about 200 MB.
+VALUES_PER_RANGE = 1_000_000
+
 
 def position_in_short_list(*order: Column | str) -> Column:
     """Number rows from 1 in one task. Only for results whose length is set by the code, such as a row per column."""
@@ -56,24 +60,27 @@ def mid_ranks(df: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     All values are sorted into ranges together with their rows, so a frequent value spreads over many ranges. Only a
     range's lowest and highest value can have equals elsewhere; the rest are ranked locally. Nulls have no rank.
+    A longer table gets more ranges rather than larger ones, so the memory of a task does not grow with it.
     """
     rows = materialize(df.select(F.monotonically_increasing_id().alias("_row"), *map(quoted, measures)))
-    values = melt_measures(rows, measures, keep=["_row"]).repartitionByRange("measure", "value", "_row")
+    needed = math.ceil(rows.count() * len(measures) / VALUES_PER_RANGE)
+    tasks = max(needed, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    values = melt_measures(rows, measures, keep=["_row"]).repartitionByRange(tasks, "measure", "value", "_row")
     ranged = materialize(values.withColumn("_range", F.spark_partition_id()))
 
     value = F.col("value")
     in_range = Window.partitionBy("_range", "measure").orderBy(value.asc_nulls_last())
     local_rank = F.col("before") + (F.rank().over(in_range) + F.count("*").over(in_range)) / 2
     at_an_end = F.when(value == F.col("low"), F.col("low_rank")).when(value == F.col("high"), F.col("high_rank"))
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The ranges and measures are as many as the shuffle partitions and columns.
+    # The broadcast has a row per range, and one more for each measure that begins inside a range.
     ranked = (
         ranged.repartitionById(tasks, "_range")
         .join(F.broadcast(_range_ends(ranged)), ["_range", "measure"], "left")
         .withColumn("rank", at_an_end.when(value.isNotNull(), local_rank))
     )
     of_each_measure = [F.max(F.when(F.col("measure") == name, F.col("rank"))).alias(name) for name in measures]
-    return ranked.groupBy("_row").agg(*of_each_measure).drop("_row")
+    # A range hardly ever holds two values of one row, so grouping before the shuffle would only fill memory.
+    return ranked.repartition(tasks, "_row").groupBy("_row").agg(*of_each_measure).drop("_row")
 
 
 def _range_ends(ranged: DataFrame) -> DataFrame:

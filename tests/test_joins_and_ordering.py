@@ -3,11 +3,12 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.operators import ordering
 from tallyframe.operators.frequencies import value_counts, with_share
 from tallyframe.operators.joins import enrich, join_lookup
 from tallyframe.operators.ordering import first_rows, mid_ranks, with_position
 from tallyframe.operators.panel import coverage, transitions
-from tallyframe.runtime import SMALL_TABLE_SETTING, local_table
+from tallyframe.runtime import SMALL_TABLE_SETTING, local_table, materialize
 from tests.support import assert_rows, plan_of
 
 
@@ -79,3 +80,23 @@ def test_equal_values_share_their_rank_across_ranges(spark, configure):
     ranks = {value: sum(other < value for other in present) + (present.count(value) + 1) / 2 for value in present}
     table = local_table(spark, enumerate(values), "id long, x long")
     assert_rows(mid_ranks(table, ["id", "x"]), [(i + 1.0, ranks.get(value)) for i, value in enumerate(values)])
+
+
+@pytest.mark.parametrize("n", [1000, 4000])
+def test_a_longer_table_is_ranked_in_more_tasks_not_larger_ones(spark, configure, monkeypatch, n):
+    def largest_task(df):
+        return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    def recorded(df):
+        steps.append(materialize(df))
+        return steps[-1]
+
+    steps = []
+    configure("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr(ordering, "VALUES_PER_RANGE", 250)
+    monkeypatch.setattr(ordering, "materialize", recorded)
+    table = spark.range(n).select("id", F.greatest("id", F.lit(n // 2 - 1)).alias("hot"))
+    ranks = materialize(mid_ranks(table, ["id", "hot"]))
+    assert_rows(ranks, [(i + 1.0, i + 1.0 if i >= n // 2 else (n // 2 + 1) / 2) for i in range(n)])
+    assert largest_task(steps[-1]) < 500
+    assert largest_task(ranks) < 250
