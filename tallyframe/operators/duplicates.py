@@ -4,26 +4,58 @@ All of these are aggregations, so copies are merged on the map side and a row re
 row per task in the shuffle. Columns that are only compared travel as a 128-bit fingerprint.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import column, quoted
+from tallyframe.functions.columns import column, holds, quoted
 from tallyframe.functions.hashing import fingerprint, row_hash
 from tallyframe.operators.joins import join_lookup
 from tallyframe.operators.reshape import with_placeholders
 from tallyframe.runtime import materialize
 
+# Rows of so few columns cost about as much to shuffle as their hashes.
+_FEW_COLUMNS = 3
+# Repeated hashes are marked in a bitmap of at most this many 64-bit words, which bounds the broadcast.
+BITMAP_WORDS = 2**20
+
+
+def split_repeats(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide the rows into those that surely equal no other in ``columns``, and those that may.
+
+    Only a hash of each row is shuffled. A row without an equal lands in the second part if its hash shares a bit with
+    a repeated one: about 1.5% of the rows per million repeated hashes. ``df`` is read by this call and again by each
+    part, so it must give the same rows every time.
+    """
+    # The table may have columns of any name.
+    hash_name, word_name, bits_name = (f"_{name}_{uuid.uuid4().hex}" for name in ("hash", "word", "bits"))
+    hashed = df.withColumn(hash_name, row_hash(columns, seed=0))
+    word, bit = F.pmod(F.shiftright(hash_name, 6), BITMAP_WORDS), F.expr(f"shiftleft(1L, int({hash_name} & 63))")
+    repeated = hashed.groupBy(hash_name).count().where(F.col("count") > 1)
+    bitmap = materialize(repeated.groupBy(word.alias(word_name)).agg(F.bit_or(bit).alias(bits_name)))
+    marked = hashed.join(F.broadcast(bitmap), word == F.col(word_name), "left")
+    may_repeat = holds(F.col(bits_name).bitwiseAND(bit) != 0)
+    names = [quoted(name) for name in df.columns]
+    return marked.where(~may_repeat).select(*names), marked.where(may_repeat).select(*names)
+
 
 def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Keep one of each set of rows that are equal in all columns.
 
     With ``keep``, only those columns are shuffled and returned, though rows are still compared in all of them.
+    Without it, wide rows are shuffled and compared only if :func:`split_repeats` finds that they may have an equal.
     """
-    if keep is None:
+    if keep is not None:
+        return df.select(*map(quoted, keep), fingerprint(df.columns).alias("_row")).distinct().drop("_row")
+    if len(df.columns) <= _FEW_COLUMNS:
         return df.distinct()
-    return df.select(*map(quoted, keep), fingerprint(df.columns).alias("_row")).distinct().drop("_row")
+    alone, rest = split_repeats(df, df.columns)
+    # Merging turns -0.0 into 0.0. Adding zero does the same for the rows that need no merging.
+    floats = {name: kind for name, kind in df.dtypes if kind in ("double", "float")}
+    unsigned = alone.withColumns({name: column(name) + F.lit(0).cast(kind) for name, kind in floats.items()})
+    return unsigned.union(rest.distinct())
 
 
 def count_duplicates(df: DataFrame, merged: bool = False) -> DataFrame:

@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, quoted
 from tallyframe.functions.hashing import fingerprint
+from tallyframe.operators.duplicates import split_repeats
 from tallyframe.operators.reshape import stacked
 
 
-def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], buckets: int | None = None) -> DataFrame:
     """Keep each key's greatest row, comparing the ``order`` columns and then the rest in table order, nulls lowest.
 
     This is an aggregation rather than a window, so every task sends on at most one row per key.
+
+    With ``buckets``, each task of the result holds one bucket of the keys. Rows that :func:`split_repeats` finds to be
+    alone under their key go straight to their bucket, without the two sorts of the aggregation.
     """
+    if buckets:
+        alone, rivals = split_repeats(df, keys)
+        return alone.union(greatest_per_key(rivals, keys, order)).repartition(buckets, *map(quoted, keys))
     compared = [*order, *(name for name in df.columns if name not in (*keys, *order))]
     winners = df.groupBy(*map(quoted, keys)).agg(F.max(F.struct(*map(quoted, compared))).alias("_winner"))
     return winners.select(*map(quoted, keys), "_winner.*").select(*map(quoted, df.columns))
@@ -32,8 +39,8 @@ def merge_newest(
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(column(key).alias("key"), F.struct(*map(quoted, stored.columns)).alias(name))
 
-    newest = packed(greatest_per_key(incoming, [key], [version]), "new")
-    rivals = packed(stored, "held").join(newest.repartition(buckets, "key") if buckets else newest, "key", "full")
+    newest = packed(greatest_per_key(incoming, [key], [version], buckets), "new")
+    rivals = packed(stored, "held").join(newest, "key", "full")
     held, new = F.col("held"), F.col("new")
     stays = new.isNull() | F.coalesce(held[version] > new[version], held[version].isNotNull())
     return rivals.select(F.when(stays, held).otherwise(new).alias("winner")).select("winner.*")

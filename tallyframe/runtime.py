@@ -91,10 +91,15 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     return F.lit(8)
 
 
+def table_bytes(df: DataFrame) -> int:
+    """Measure, in one scan, about how many bytes the rows of a table take in memory."""
+    return df.agg(F.sum(_value_bytes(F.struct("*"), df.schema))).first()[0] or 0
+
+
 def is_small(df: DataFrame) -> bool:
     """Measure a stored or materialized table, and tell whether it may be broadcast or sorted by one task."""
     limit = int(df.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-    return (df.agg(F.sum(_value_bytes(F.struct("*"), df.schema))).first()[0] or 0) <= limit
+    return table_bytes(df) <= limit
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

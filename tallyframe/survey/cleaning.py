@@ -29,8 +29,9 @@ def valid_responses(raw: DataFrame) -> DataFrame:
 def clean_responses(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Clean raw responses. Unknown columns pass through, and cleaning the result again changes nothing.
 
-    Naming the ``columns`` that are needed gives the same rows with a much narrower shuffle. The medians are computed
-    by this call, from a scan of the scores and the columns of the rules.
+    The medians are computed by this call, from a scan of the scores and the columns of the rules. It also looks for
+    repeats, so that only those are shuffled whole. Naming the ``columns`` that are needed gives the same rows without
+    that search, by one narrow shuffle.
     """
     return distinct_rows(clean_with_repeats(raw), columns)
 

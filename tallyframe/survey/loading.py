@@ -1,10 +1,12 @@
 """Bring responses into a store. Every load may be stopped and run again, and then leaves the same tables."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators.versions import greatest_per_key, merge_newest
-from tallyframe.runtime import run_together
+from tallyframe.runtime import run_together, table_bytes
 from tallyframe.sources.csv_exports import parse_export
 from tallyframe.sources.csv_records import ParsedRecords
 from tallyframe.sources.deliveries import DeliveredFiles, Deliveries, failed_folders, log_failures, parse_deliveries
@@ -23,6 +25,9 @@ INVALID_RECORDS = "invalid_records"
 CSV_NAME = "responses.csv"
 ARCHIVE_NAME = "archive.zip"
 
+# A merge holds a bucket in memory twice: sorted for the join, and sorted for the write.
+BUCKET_BYTES = 256 * 1024 * 1024
+
 
 def _set_aside(rows: DataFrame, name: str, store: Store) -> DataFrame:
     """Store the few rows filtered from a large table, which would otherwise make a tiny file per input split."""
@@ -91,21 +96,24 @@ def load_both_ways(raw: DataFrame, output: Store) -> DataFrame:
     return inventory
 
 
-def _new_buckets(store: Store) -> Buckets:
-    """Take a bucket per shuffle partition, so that grouping by id already puts every row where it belongs."""
-    return Buckets(RESPONSE_ID, int(store.spark.conf.get("spark.sql.shuffle.partitions")))
+def _new_buckets(rows: DataFrame) -> Buckets:
+    """Take a bucket per shuffle partition, or more if a task could not sort one without spilling it to disk."""
+    needed = math.ceil(table_bytes(rows) / BUCKET_BYTES)
+    return Buckets(RESPONSE_ID, max(needed, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def start_merged_table(extract: DataFrame, origin: str, store: Store) -> DataFrame:
     """Store a raw table that later extracts can be merged into: the newest version of each response, and its origin."""
-    newest = greatest_per_key(extract, [RESPONSE_ID], ["submitted_at"]).withColumn("origin", F.lit(origin))
-    return store.replace(RAW, newest, buckets=_new_buckets(store))
+    buckets = _new_buckets(extract)
+    newest = greatest_per_key(extract, [RESPONSE_ID], ["submitted_at"], buckets.count)
+    return store.replace(RAW, newest.withColumn("origin", F.lit(origin)), buckets=buckets)
 
 
 def merge_extract(extract: DataFrame, origin: str, store: Store) -> DataFrame:
     """Update known responses and insert new ones. Merging the same extract again changes nothing."""
-    incoming, buckets = extract.withColumn("origin", F.lit(origin)), store.buckets(RAW) or _new_buckets(store)
-    merged = merge_newest(store.read(RAW), incoming, RESPONSE_ID, "submitted_at", buckets.count)
+    held = store.read(RAW)
+    incoming, buckets = extract.withColumn("origin", F.lit(origin)), store.buckets(RAW) or _new_buckets(held)
+    merged = merge_newest(held, incoming, RESPONSE_ID, "submitted_at", buckets.count)
     return store.replace(RAW, merged, buckets=buckets)
 
 

@@ -111,6 +111,18 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(df: DataFrame) -> int:
+    """Run ``df`` and add up what its shuffles wrote. Adaptive execution, which hides them, must be off."""
+
+    def written(step) -> int:
+        own, children = step.metrics().get("shuffleBytesWritten"), step.children()
+        below = sum(written(children.apply(i)) for i in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     """Note the plan of every table that is collected, checkpointed or written meanwhile, in any thread."""

@@ -4,7 +4,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.operators.duplicates import count_duplicates, key_versions
+from tallyframe.operators import duplicates
+from tallyframe.operators.duplicates import count_duplicates, distinct_rows, key_versions
 from tallyframe.operators.gaps import fill_from_peers, fill_gaps, medians
 from tallyframe.plans import outliers, summaries
 from tallyframe.runtime import local_table
@@ -13,7 +14,7 @@ from tallyframe.survey import exploration
 from tallyframe.survey.cleaning import audit_cleaning, clean_responses, valid_responses
 from tallyframe.survey.quality import audit_responses, mismatch_list, review_list
 from tallyframe.survey.tables import CLEAN_STORE_SETTING, read_clean, read_raw
-from tests.support import assert_rows, plan_of, response, response_frame, rows_of
+from tests.support import assert_rows, plan_of, response, response_frame, rows_of, shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -128,3 +129,23 @@ def test_nulls_are_equal_when_counting_repeats(spark):
     df = local_table(spark, [(1, None), (1, None), (1, 2), (None, 1)], "a long, b long")
     assert_rows(count_duplicates(df), [(4, 1)])
     assert_rows(key_versions(df, "a"), [(1, 3, 2, 1), (None, 1, 1, 0)])
+
+
+def test_a_full_cleaning_does_not_shuffle_the_rows_that_have_no_equal(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    raw = response_frame(spark, [response(response_id=i, company_id=i % 3000) for i in range(3005)])
+    clean = clean_responses(raw)
+    assert shuffled_bytes(clean) < shuffled_bytes(raw.repartition("response_id")) / 4
+    assert_rows(clean.select("company_id"), [(i,) for i in range(3000)])
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_wide_rows_merge_exactly_however_crowded_the_bitmap_is(spark, monkeypatch, words):
+    monkeypatch.setattr(duplicates, "BITMAP_WORDS", words)
+    values = [0.0, -0.0, math.nan, -math.nan, None, None, 1.5]
+    repeated = [(i, x, x, text) for i in range(3) for x in values for text in ("a", "A", "", None)]
+    lone = [(i, -0.0, -0.0, None) for i in range(3, 100)]
+    df = local_table(spark, [*repeated, *lone, *[(None,) * 4] * 50], "id long, x double, `a.b` float, _hash string")
+    merged = distinct_rows(df)
+    assert merged.schema == df.schema
+    assert sorted(map(repr, rows_of(merged))) == sorted(map(repr, rows_of(df.distinct())))

@@ -106,6 +106,17 @@ def test_a_merge_does_not_shuffle_the_stored_table(spark, store, configure):
     assert not spark.catalog.listTables("default", "tallyframe_*")
 
 
+def test_a_large_merged_table_gets_more_buckets_with_one_file_each(spark, store, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr(loading, "BUCKET_BYTES", 20_000)
+    first = [response(response_id=i % 300, remarks="a" if i < 300 else "b") for i in range(310)]
+    later = [response(response_id=i, remarks="c") for i in (299, 300, 300)]
+    started = loading.start_merged_table(response_frame(spark, first), "first", store)
+    merged = loading.merge_extract(response_frame(spark, later), "later", store)
+    assert len(started.inputFiles()) == len(merged.inputFiles()) == store.buckets("raw").count == 6
+    assert_rows(merged.select("response_id", "remarks"), list(enumerate("b" * 10 + "a" * 289 + "c" * 2)))
+
+
 def test_a_changed_row_counts_as_removed_and_added(spark):
     before = local_table(spark, [("a", 1), ("a", None), ("a", None), (None, 3)], "key string, x long")
     after = local_table(spark, [("a", 2), ("a", None), ("b", 3)], "key string, x long")
